@@ -3,8 +3,7 @@
 from collections import Counter
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from loanloom.errors import InputError
 
@@ -91,9 +90,9 @@ EXTRACT_SCHEMA = schema_of(*EXTRACT_TYPES)
 CONFORMED_SCHEMA = schema_of(*CONFORMED_COLUMNS)
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it may hold spaces, dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def repeated_names(names: Iterable[str]) -> list[str]:

@@ -1,6 +1,7 @@
 """What a loan's status code and opening date say about it."""
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ class Routing:
     open_date: Column
 
     @classmethod
+    @cache
     def of_conformed(cls) -> "Routing":
         """The rule over conformed columns. Status codes compare as exact text."""
         return cls(F.col(STATUS).isin(*EXCLUDED_STATUSES), F.col(OPEN_DATE))
@@ -53,6 +55,7 @@ class Routing:
         return ~self.excluded & ~self.unopened
 
 
+@cache
 def route() -> Column:
     """The one route of a conformed row, which for unrouted rows gives the reason."""
     rule = Routing.of_conformed()
@@ -70,6 +73,7 @@ def has_closed_status() -> Column:
     return F.col(STATUS).isin(*CLOSED_STATUSES)
 
 
+@cache
 def loan_state() -> Column:
     """Accepted loans are live or closed; all other rows are "other"."""
     opened_state = F.when(has_closed_status(), CLOSED).otherwise(LIVE)

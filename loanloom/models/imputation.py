@@ -16,7 +16,7 @@ from loanloom.models.features import (
     term_months,
 )
 from loanloom.operators.grouping import last_per_key
-from loanloom.operators.snapshots import BATCH_NO, account_timeline
+from loanloom.operators.snapshots import BATCH_NO, BATCHES_LEFT, account_timeline
 from loanloom.runtime.workspace import materialize
 
 _HASHED_FEATURES = 2048
@@ -54,8 +54,8 @@ def suggest_types(records: DataFrame) -> DataFrame:
         .when(F.col(BATCH_NO) == 0, "train")
         .otherwise("test")
     )
-    candidates = live.select(ACCOUNT, BATCH_NO, "known_type", *features)
-    earliest = last_per_key(candidates, [ACCOUNT], [-F.col(BATCH_NO)])
+    candidates = live.select(ACCOUNT, BATCH_NO, BATCHES_LEFT, "known_type", *features)
+    earliest = last_per_key(candidates, [ACCOUNT], [BATCHES_LEFT])
     accounts = materialize(earliest.withColumn("role", role), "first-live-snapshots")
     training = accounts.where(F.col("role") == "train")
     if training.isEmpty():

@@ -7,8 +7,7 @@ a logistic regression is fitted, so its iterations cost the same for any size of
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -86,7 +85,12 @@ def describe(records: DataFrame, risk: Risk) -> DataFrame:
     )
 
 
-def train(described: DataFrame) -> PipelineModel:
+def _with_feature_vector(rows: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
+    return hasher.transform(rows)
+
+
+def train(described: DataFrame) -> LogisticRegressionModel:
     """Fit to the snapshots whose outcome is known.
 
     A history shorter than the horizon is used as far as it goes, its events weighted up to match.
@@ -101,16 +105,14 @@ def train(described: DataFrame) -> PipelineModel:
         .select(*FEATURES, F.posexplode("weights").alias("label", "weight"))
         .withColumn("weight", F.col("weight") + _PRIOR_WEIGHT)
     )
-    stages = [
-        FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(weightCol="weight", regParam=0.002, maxIter=25, tol=1e-5),
-    ]
-    return Pipeline(stages=stages).fit(materialize(cells, "training-cells"))
+    regression = LogisticRegression(weightCol="weight", regParam=0.002, maxIter=25, tol=1e-5)
+    return regression.fit(_with_feature_vector(materialize(cells, "training-cells")))
 
 
 def score(described: DataFrame, model_path: str) -> DataFrame:
     """The stored model's probability of the event for each exposed account of the last batch."""
-    scored = PipelineModel.load(model_path).transform(described.where(F.col(BATCHES_LEFT) == 0))
+    latest = _with_feature_vector(described.where(F.col(BATCHES_LEFT) == 0))
+    scored = LogisticRegressionModel.load(model_path).transform(latest)
     return scored.select(ACCOUNT, vector_to_array(F.col("probability"))[1].alias("score"))
 
 

@@ -3,13 +3,15 @@
 Both are one projection: a row in gives a row out, and no value can fail the job.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cache, reduce
 from operator import add
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import StringType
 
 from loanloom.columns import PUBLISHED_AT, RECORD_ID, require_columns
 from loanloom.functions.keys import LEGACY_ACCOUNT_WIDTH, account_number, customer_key
@@ -22,46 +24,70 @@ LEGACY_BALANCE_FIELDS = ("capod121", "scpod121", "baldd121")
 BALANCE_FIELDS = (*LEGACY_BALANCE_FIELDS, "intod121", "sinod121")
 DATE_FIELDS = ("dtscd121", "efdcd121", "dtlid121", "enceladus_info_date")
 CODE_FIELDS = ("acnod121", "fintd121", "acstd121", "actpd121", "clcad121", "clcnd121", "siald121")
+CURRENT_FIELDS = (*CODE_FIELDS, *BALANCE_FIELDS, *DATE_FIELDS)
+LEGACY_FIELDS = (*CODE_FIELDS, "flind121", *LEGACY_BALANCE_FIELDS, *DATE_FIELDS)
 
 LOAN_PRODUCT = "LOAN"
 WIDE_AMOUNT_TYPE = "decimal(38,10)"
 PUBLICATION_STAMPS = (RECORD_ID, PUBLISHED_AT)
 
 
+@dataclass(frozen=True)
 class ExtractFields:
-    """Reads an extract's fields whether they arrive typed or as text."""
+    """Reads an extract's fields whether they arrive typed or as text.
 
-    def __init__(self, extract: DataFrame, required: Sequence[str]) -> None:
-        require_columns(extract, required, "the loan extract")
-        self._types = {field.name.lower(): field.dataType for field in extract.schema}
+    Extracts with the same text fields give equal objects. The expressions that are built from one
+    take hundreds of calls to the JVM, so they are cached by it.
+    """
+
+    text_fields: frozenset[str]
 
-    def _is_text(self, name: str) -> bool:
-        return isinstance(self._types[name], StringType)
+    @classmethod
+    def of(cls, extract: DataFrame, required: Sequence[str]) -> "ExtractFields":
+        """The ``required`` fields of ``extract``, which is refused if it lacks one."""
+        require_columns(extract, required, "the loan extract")
+        text = {f.name.lower() for f in extract.schema if isinstance(f.dataType, StringType)}
+        return cls(frozenset(text.intersection(required)))
 
     def text(self, name: str) -> Column:
-        return F.col(name) if self._is_text(name) else F.col(name).cast("string")
+        return F.col(name) if name in self.text_fields else F.col(name).cast("string")
 
     def integer(self, name: str) -> Column:
-        return parse_integer(F.col(name)) if self._is_text(name) else F.col(name).try_cast("int")
+        field = F.col(name)
+        return parse_integer(field) if name in self.text_fields else field.try_cast("int")
 
     def date(self, name: str) -> Column:
-        return parse_date(F.col(name)) if self._is_text(name) else F.col(name).cast("date")
+        field = F.col(name)
+        return parse_date(field) if name in self.text_fields else field.cast("date")
 
     def amount(self, *names: str, as_type: str) -> Column:
         """The sum of the fields; null if one of them is null or the sum does not fit."""
-        parts = (parse_amount(F.col(n)) if self._is_text(n) else F.col(n) for n in names)
+        parts = (parse_amount(F.col(n)) if n in self.text_fields else F.col(n) for n in names)
         return reduce(add, parts).try_cast(as_type)
 
     def has_status(self, codes: Sequence[str]) -> Column:
         """Tests the status in its own type, which lets Parquet evaluate the test in the scan."""
-        numeric = isinstance(self._types["acstd121"], NumericType)
-        return F.col("acstd121").isin([int(code) if numeric else code for code in codes])
+        as_stored = str if "acstd121" in self.text_fields else int
+        return F.col("acstd121").isin(*map(as_stored, codes))
 
 
-def current_layout(extract: DataFrame) -> dict[str, Column]:
+def current_layout(extract: DataFrame) -> Mapping[str, Column]:
     """The 19 reporting columns as expressions over ``extract``."""
-    raw = ExtractFields(extract, (*CODE_FIELDS, *BALANCE_FIELDS, *DATE_FIELDS))
-    return {
+    return _current_layout(ExtractFields.of(extract, CURRENT_FIELDS))
+
+
+def legacy_layout(extract: DataFrame) -> Mapping[str, Column]:
+    """The 15 columns of the legacy layout, in which INITIAL_INTEREST holds the capital."""
+    return _legacy_layout(ExtractFields.of(extract, LEGACY_FIELDS))
+
+
+def _named(layout: dict[str, Column]) -> Mapping[str, Column]:
+    return MappingProxyType({name: column.alias(name) for name, column in layout.items()})
+
+
+@cache
+def _current_layout(raw: ExtractFields) -> Mapping[str, Column]:
+    layout = {
         "FINANCE_TYPE": or_zero(raw.integer("fintd121")),
         "ACCOUNT_BALANCE": raw.amount(*BALANCE_FIELDS, as_type="decimal(19,2)"),
         "ACCOUNT_NUMBER": account_number(raw.text("acnod121")),
@@ -82,12 +108,12 @@ def current_layout(extract: DataFrame) -> dict[str, Column]:
         "PRODUCT_CODE": F.lit(LOAN_PRODUCT),
         "PRODUCT_SUB_STATUS": F.lit(None).cast("string"),
     }
+    return _named(layout)
 
 
-def legacy_layout(extract: DataFrame) -> dict[str, Column]:
-    """The 15 columns of the legacy layout, in which INITIAL_INTEREST holds the capital."""
-    raw = ExtractFields(extract, (*CODE_FIELDS, "flind121", *LEGACY_BALANCE_FIELDS, *DATE_FIELDS))
-    return {
+@cache
+def _legacy_layout(raw: ExtractFields) -> Mapping[str, Column]:
+    layout = {
         "FINANCE_TYPE": raw.text("fintd121"),
         "FLEXI_LOAN_FLAG": raw.text("flind121"),
         "ACCOUNT_BALANCE": raw.amount(*LEGACY_BALANCE_FIELDS, as_type=AMOUNT_TYPE),
@@ -104,11 +130,12 @@ def legacy_layout(extract: DataFrame) -> dict[str, Column]:
         "BALANCE_DUE": raw.amount("baldd121", as_type=AMOUNT_TYPE),
         "CONTRACT_TERM_CLOSE_DATE": raw.date("dtlid121"),
     }
+    return _named(layout)
 
 
-def _project(extract: DataFrame, keep: Sequence[str], layout: dict[str, Column]) -> DataFrame:
+def _project(extract: DataFrame, keep: Sequence[str], layout: Mapping[str, Column]) -> DataFrame:
     require_columns(extract, keep, "the loan extract")
-    return extract.select(*keep, *(column.alias(name) for name, column in layout.items()))
+    return extract.select(*keep, *layout.values())
 
 
 def conform(extract: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -9,17 +9,18 @@ from loanloom.functions.keys import KEY_HASH, key_hash
 
 
 def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:
     """The row that is greatest by ``order`` for each key, with further aggregates of the key.
 
     Each task reduces its own rows to one per key before the shuffle, so hot keys cost nothing.
     An aggregate that is named like a column replaces it.
     """
-    carried = [name for name in rows.columns if name not in (*keys, *aggregates)]
+    others = (name for name in rows.columns if name not in (*keys, *order, *aggregates))
+    carried = [*order, *others]
     winners = rows.groupBy(key_hash(keys).alias(KEY_HASH), *keys).agg(
-        F.max_by(F.struct(*carried), F.struct(*order)).alias("_winner"),
+        F.max(F.struct(*carried)).alias("_winner"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
     names = dict.fromkeys([*rows.columns, *aggregates])
-    return winners.select(*(f"_winner.{name}" if name in carried else name for name in names))
+    return winners.selectExpr(*(f"_winner.{name}" if name in carried else name for name in names))

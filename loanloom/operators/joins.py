@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.columns import column_named
+from loanloom.columns import quoted
 from loanloom.functions.keys import key_hash
 from loanloom.operators.skew import HotKeys
 from loanloom.runtime.sizes import fits_broadcast
@@ -31,7 +31,7 @@ def left_join(
         joined = left.join(F.broadcast(right), keys, "left")
     else:
         joined = _join_in_pieces(left, right.dropna(subset=keys), keys)
-    return joined.select(*map(column_named, columns))
+    return joined.selectExpr(*map(quoted, columns))
 
 
 def _join_in_pieces(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

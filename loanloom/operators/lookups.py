@@ -14,7 +14,7 @@ from loanloom.columns import (
     PRODUCT,
     STATUS,
     TYPE_CODE,
-    column_named,
+    quoted,
     repeated_names,
     require_columns,
 )
@@ -69,7 +69,7 @@ class Lookup:
         return LookupTable(self, entries, payload)
 
     def _value(self, name: str) -> Column:
-        value = column_named(name)
+        value = F.col(quoted(name))
         return F.nullif(value.cast("string"), F.lit("")) if self.hand_kept else value
 
     def _key(self, name: str) -> Column:

@@ -4,6 +4,7 @@ The rule is applied to the raw fields before conforming, so that it reaches the
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,11 @@ from loanloom.operators.conform import ExtractFields, conform
 
 def extract_routing(extract: DataFrame) -> Routing:
     """The routing rule over the raw fields of ``extract``."""
-    raw = ExtractFields(extract, ("acstd121", "efdcd121"))
+    return _routing(ExtractFields.of(extract, ("acstd121", "efdcd121")))
+
+
+@cache
+def _routing(raw: ExtractFields) -> Routing:
     return Routing(raw.has_status(EXCLUDED_STATUSES), raw.date("efdcd121"))
 
 

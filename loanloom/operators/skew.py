@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.columns import column_named
+from loanloom.columns import quoted
 from loanloom.functions.keys import KEY_HASH, key_hash
 
 # A key is hot when it has more rows than this setting allows in one piece.
@@ -75,7 +75,7 @@ class HotKeys:
         """
         if not self:
             return rows.withColumn(piece, F.lit(0))
-        salt = F.xxhash64(F.spark_partition_id(), *map(column_named, rows.columns))
+        salt = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
         return rows.withColumn(piece, F.when(self.is_hot, F.pmod(salt, self.pieces)).otherwise(0))
 
     def replicate(self, rows: DataFrame, piece: str) -> DataFrame:

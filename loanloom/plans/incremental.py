@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanloom.operators.lookups import Tables
 from loanloom.operators.report import DEFAULT_SOURCE_CODE, loan_report
 from loanloom.operators.routing import extract_routing
-from loanloom.sinks.files import write_parquet
+from loanloom.sinks.files import over_all_cores, write_parquet
 from loanloom.sinks.versioned_table import VersionedTable
 
 LEDGER_SCHEMA = (
@@ -54,7 +54,7 @@ class IncrementalReport:
 
     def write_rows(self, load_no: int, extract: DataFrame) -> int:
         """The first half of ``append``: store the load's report rows, not yet visible."""
-        report = loan_report(extract, self._tables, self._source_code)
+        report = loan_report(over_all_cores(extract), self._tables, self._source_code)
         return write_parquet(report, self._folder(load_no))
 
     def append(self, load_no: int, extract: DataFrame) -> bool:

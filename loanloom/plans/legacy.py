@@ -7,7 +7,13 @@ from loanloom.operators.lookups import LEGACY_LOOKUPS
 from loanloom.operators.report import report_rows
 from loanloom.plans.paths import JobOptions, LegacyPaths, refuse_overlaps
 from loanloom.runtime.session import run_together
-from loanloom.sinks.files import decimal_layout, write_csv, write_parquet
+from loanloom.sinks.files import (
+    decimal_layout,
+    into_files,
+    over_all_cores,
+    write_csv,
+    write_parquet,
+)
 
 
 def run_legacy_job(
@@ -16,12 +22,12 @@ def run_legacy_job(
     """Replace staging and the report from the job's seven paths, and return their row counts."""
     refuse_overlaps(spark, paths)
     extract = spark.read.parquet(paths.extract)
-    loans = conform_legacy(extract)
-    report = report_rows(loans, paths.read_code_tables(spark, LEGACY_LOOKUPS), options.source_code)
-    files = options.files_for(extract)
+    tables = paths.read_code_tables(spark, LEGACY_LOOKUPS)
+    staging = conform_legacy(into_files(extract, options.files))
+    report = report_rows(conform_legacy(over_all_cores(extract)), tables, options.source_code)
     writes = [
-        lambda: write_csv(loans, paths.staging, files),
-        lambda: write_parquet(report, paths.report, files),
+        lambda: write_csv(staging, paths.staging),
+        lambda: write_parquet(report, paths.report, options.files),
     ]
     with decimal_layout(spark, options.legacy_decimals):
         staged, reported = run_together(spark, writes)

@@ -4,14 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from loanloom.errors import InputError
 from loanloom.operators.lookups import Lookup, LookupTable, Tables
 from loanloom.operators.report import DEFAULT_SOURCE_CODE
 from loanloom.runtime import filesystem
 from loanloom.runtime.session import run_together
-from loanloom.sinks.files import default_file_count
 from loanloom.sources.delimited import read_code_table
 
 
@@ -21,8 +20,8 @@ class JobOptions:
 
     Attributes:
         source_code: The tag in the report's last column.
-        files: Files per output. By default two, or a file per task, without a shuffle, when the
-            input is too large for two tasks.
+        files: Files per output. By default staging and exceptions get two, or a file per task when
+            the extract is too large for two tasks, and the report always gets a file per task.
         legacy_decimals: Whether the report uses the Parquet decimal layout of old Hive readers.
     """
 
@@ -30,10 +29,6 @@ class JobOptions:
     files: int | None = None
     legacy_decimals: bool = False
 
-    def files_for(self, source: DataFrame) -> int | None:
-        """The number of files for an output that is made from ``source``."""
-        return self.files or default_file_count(source)
-
 
 @dataclass(frozen=True)
 class _InputPaths:

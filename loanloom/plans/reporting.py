@@ -14,11 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.operators.conform import conform
 from loanloom.operators.lookups import CODE_LOOKUPS, MASTER, Tables
 from loanloom.operators.report import loan_report
-from loanloom.operators.routing import exception_loans
+from loanloom.operators.routing import extract_routing
 from loanloom.plans.paths import JobOptions, ReportingPaths, refuse_overlaps
 from loanloom.runtime.session import run_together
 from loanloom.sinks.control_files import EXCEPTION_COUNT, REPORT_COUNT, SOURCE_COUNT, ControlFiles
-from loanloom.sinks.files import decimal_layout, write_csv, write_parquet
+from loanloom.sinks.files import (
+    decimal_layout,
+    into_files,
+    over_all_cores,
+    write_csv,
+    write_parquet,
+)
 
 
 @dataclass(frozen=True)
@@ -38,14 +44,15 @@ def read_report_tables(spark: SparkSession, paths: ReportingPaths) -> Tables:
 
 def export_exceptions(extract: DataFrame, folder: str, options: JobOptions = JobOptions()) -> int:
     """Overwrite ``folder`` with the exceptions as CSV, then add their count to it."""
-    count = write_csv(exception_loans(extract), folder, options.files_for(extract))
+    exceptions = extract.where(extract_routing(extract).exception)
+    count = write_csv(conform(into_files(exceptions, options.files)), folder)
     ControlFiles(extract.sparkSession, folder).write_count(EXCEPTION_COUNT, count)
     return count
 
 
 def export_staging(extract: DataFrame, folder: str, options: JobOptions = JobOptions()) -> int:
     """Overwrite ``folder`` with every conformed row as CSV, whatever its route."""
-    return write_csv(conform(extract), folder, options.files_for(extract))
+    return write_csv(conform(into_files(extract, options.files)), folder)
 
 
 class ReportingJob:
@@ -61,7 +68,7 @@ class ReportingJob:
         self._spark = extract.sparkSession
         refuse_overlaps(self._spark, paths)
         self._extract = extract
-        self._report = loan_report(extract, tables, options.source_code)
+        self._report = loan_report(over_all_cores(extract), tables, options.source_code)
         self._paths = paths
         self._options = options
         self._controls = ControlFiles(self._spark, paths.exceptions)
@@ -76,9 +83,8 @@ class ReportingJob:
         return count
 
     def _write_report(self) -> int:
-        files = self._options.files_for(self._extract)
         with decimal_layout(self._spark, self._options.legacy_decimals):
-            return write_parquet(self._report, self._paths.report, files)
+            return write_parquet(self._report, self._paths.report, self._options.files)
 
     def run(self) -> DeliveryCounts:
         """Replace all six outputs."""

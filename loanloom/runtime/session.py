@@ -19,7 +19,10 @@ def build_session(app_name: str = "loanloom", *, hive: bool = False) -> SparkSes
 
     ``hive`` attaches the cluster's metastore, so that published tables outlive the session.
     """
-    builder = SparkSession.builder.appName(app_name)
+    # Recording the call site of every expression makes building a plan several times slower.
+    builder = SparkSession.builder.appName(app_name).config(
+        "spark.python.sql.dataFrameDebugging.enabled", "false"
+    )
     return (builder.enableHiveSupport() if hive else builder).getOrCreate()
 
 

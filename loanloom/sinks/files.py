@@ -10,29 +10,45 @@ from loanloom.runtime.session import session_settings
 from loanloom.runtime.sizes import estimated_bytes
 
 DEFAULT_FILES = 2
-MAX_INPUT_BYTES_PER_FILE = 32 * 1024 * 1024
 
+# Bounds on the compressed input that one writing task is given.
+_LEAST_BYTES_PER_TASK = 1024 * 1024
+_MOST_BYTES_PER_TASK = 16 * 1024 * 1024
 
-def default_file_count(source: DataFrame) -> int | None:
-    """Two files, unless ``source`` is too large for two tasks: then ``None``, a file per task."""
-    fits = estimated_bytes(source) <= DEFAULT_FILES * MAX_INPUT_BYTES_PER_FILE
-    return DEFAULT_FILES if fits else None
 
+def into_files(source: DataFrame, files: int | None = None) -> DataFrame:
+    """``source`` divided so that what is made of it row by row is written as ``files`` files.
 
-def counted(rows: DataFrame, files: int | None = None) -> tuple[DataFrame, Observation]:
+    The default is two files. If that is too much for two tasks, ``source`` is left as it is read,
+    which gives a file per task and needs no shuffle.
+    """
+    if files is None and estimated_bytes(source) > DEFAULT_FILES * _MOST_BYTES_PER_TASK:
+        return source
+    return source.repartition(files or DEFAULT_FILES)
+
+
+def over_all_cores(source: DataFrame) -> DataFrame:
+    """``source``, dealt out anew only if it has too few row groups to keep the cores writing."""
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(source)
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    too_few_splits = tasks > 1 and size <= cores * _MOST_BYTES_PER_TASK
+    return source.repartition(tasks) if too_few_splits else source
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """``rows`` ready for writing, and the observation whose ``rows`` will count them.
 
-    The count is taken after any shuffle. Spark adds up the final stage's metrics once per
-    partition, so it stays exact when tasks are retried.
+    No shuffle may follow. Spark adds up the final stage's metrics once per partition, so there the
+    count stays exact when tasks are retried.
     """
     written = Observation()
-    divided = rows if files is None else rows.repartition(files)
-    return divided.observe(written, F.count("*").alias("rows")), written
+    return rows.observe(written, F.count("*").alias("rows")), written
 
 
-def write_csv(rows: DataFrame, path: str, files: int | None = None) -> int:
+def write_csv(rows: DataFrame, path: str) -> int:
     """Overwrite ``path`` with CSV, a header in every file and outer spaces kept; count the rows."""
-    rows, written = counted(rows, files)
+    rows, written = counted(rows)
     rows.write.csv(
         path,
         mode="overwrite",
@@ -44,8 +60,8 @@ def write_csv(rows: DataFrame, path: str, files: int | None = None) -> int:
 
 
 def write_parquet(rows: DataFrame, path: str, files: int | None = None) -> int:
-    """Overwrite ``path`` with Parquet and count the rows."""
-    rows, written = counted(rows, files)
+    """Overwrite ``path`` with Parquet, in ``files`` files if that is given; count the rows."""
+    rows, written = counted(rows if files is None else rows.repartition(files))
     rows.write.parquet(path, mode="overwrite")
     return written.get["rows"]
 
