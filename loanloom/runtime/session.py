@@ -30,14 +30,17 @@ def build_session(app_name: str = "loanloom", *, hive: bool = False) -> SparkSes
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings that Spark offers only per session, and restore them afterwards."""
     with _settings_lock:
-        before = {key: spark.conf.get(key) for key in settings}
+        before = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():
                 spark.conf.set(key, value)
             yield
         finally:
             for key, value in before.items():
-                spark.conf.set(key, value)
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
