@@ -91,14 +91,23 @@ def as_text(row: dict) -> dict:
     }
 
 
-def arrow_table(name: str, rows: Iterable[dict | tuple]) -> pa.Table:
-    """The named input table. A tuple fills the first columns; the others are null."""
-    types = TABLE_TYPES[name]
+def _to_arrow(types: dict[str, str], rows: Iterable[dict | tuple]) -> pa.Table:
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in types.items()})
     named = [row if isinstance(row, dict) else dict(zip(types, row)) for row in rows]
     return pa.Table.from_pylist(named, schema)
 
 
+def arrow_table(name: str, rows: Iterable[dict | tuple]) -> pa.Table:
+    """The named input table. A tuple fills the first columns; the others are null."""
+    return _to_arrow(TABLE_TYPES[name], rows)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Rows of integers and text as a DataFrame whose size Spark knows."""
+    types = dict(column.split() for column in schema.split(", "))
+    return spark.createDataFrame(_to_arrow(types, rows), schema)
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[dict | tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), schema_of(**TABLE_TYPES[name]))
 
