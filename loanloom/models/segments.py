@@ -1,37 +1,80 @@
-"""Dividing customers into segments by their number of loans, balance and arrears."""
+"""Dividing customers into segments by their number of loans, balance and arrears.
+
+Customers are counted per cell of a grid before they are clustered, so that the iterations of
+k-means cost the same for any size of book.
+"""
+
+from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.runtime.session import run_together
 from loanloom.runtime.workspace import materialize
 
 MEASURES = ("loans", "balance_total", "due_total")
 _COORDINATES = [f"log_{name}" for name in MEASURES]
 
+# Cells are a tenth of a standard deviation wide. If that leaves too few to tell segments apart,
+# the points themselves are used.
+_GRID_DIGITS = (1, 15)
+_ENOUGH_CELLS = 50
+# Spark ignores weights when it draws the first centres, so a cell is repeated for each such share
+# of all customers that it holds.
+_SHARE_PER_COPY = 0.001
+# K-means can settle in a poor division, so the best of several starts is kept.
+_STARTS = 4
+
 
 def _with_coordinates(customers: DataFrame) -> DataFrame:
     logs = (F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES)
     return customers.withColumns(dict(zip(_COORDINATES, logs, strict=True)))
 
 
-def fit_segments(customers: DataFrame, segments: int = 5, seed: int = 1) -> PipelineModel:
-    """The scaling and the k-means centres of the logarithms of the measures.
+def _weighted_cells(scaled: DataFrame) -> tuple[DataFrame, int]:
+    """The occupied cells as weighted points, and how many of these differ."""
+    coordinates = vector_to_array(F.col("_scaled"))
+    for digits in _GRID_DIGITS:
+        cell = F.array(*(F.round(coordinates[axis], digits) for axis in range(len(MEASURES))))
+        cells = materialize(scaled.groupBy(cell.alias("cell")).count(), "segment-cells")
+        occupied, customers = cells.agg(F.count("*"), F.sum("count")).first()
+        if occupied >= _ENOUGH_CELLS:
+            break
+    copies = F.ceil(F.col("count") / (customers * _SHARE_PER_COPY)).cast("int")
+    points = cells.select(
+        array_to_vector(F.col("cell")).alias("_scaled"),
+        F.explode(F.array_repeat(F.col("count") / copies, copies)).alias("weight"),
+    )
+    return points, occupied
 
-    Customers at the same point enter once, with their number as the weight, so that a common
-    point cannot be drawn as several of the first centres.
-    """
+
+def _fit_centres(scaled: DataFrame, segments: int) -> KMeansModel:
+    points, occupied = _weighted_cells(scaled)
+    k_means = KMeans(
+        k=min(segments, occupied),
+        featuresCol="_scaled",
+        weightCol="weight",
+        predictionCol="segment",
+        tol=0.01,
+    )
+    starts = (partial(k_means.fit, points, {k_means.seed: seed}) for seed in range(_STARTS))
+    return min(run_together(scaled.sparkSession, starts), key=lambda fit: fit.summary.trainingCost)
+
+
+def fit_segments(customers: DataFrame, segments: int = 5) -> PipelineModel | None:
+    """The scaling and the centres of the logarithms of the measures; None if nobody differs."""
+    if customers.isEmpty():
+        return None
     assembler = VectorAssembler(inputCols=_COORDINATES, outputCol="_point")
-    located = _with_coordinates(customers)
-    scaler = StandardScaler(inputCol="_point", outputCol="_scaled", withMean=True)
-    scaling = scaler.fit(assembler.transform(located))
-    points = materialize(located.groupBy(*_COORDINATES).count(), "segment-points")
-    centres = KMeans(
-        k=segments, seed=seed, featuresCol="_scaled", weightCol="count", predictionCol="segment"
-    ).fit(scaling.transform(assembler.transform(points)))
-    return PipelineModel([assembler, scaling, centres])
+    points = assembler.transform(_with_coordinates(customers))
+    scaling = StandardScaler(inputCol="_point", outputCol="_scaled", withMean=True).fit(points)
+    if not scaling.std.numNonzeros():
+        return None
+    return PipelineModel([assembler, scaling, _fit_centres(scaling.transform(points), segments)])
 
 
 def assign_segments(model: PipelineModel, customers: DataFrame) -> DataFrame:
@@ -40,10 +83,13 @@ def assign_segments(model: PipelineModel, customers: DataFrame) -> DataFrame:
 
 
 def segment_customers(customers: DataFrame, model_path: str) -> DataFrame:
-    """Fit segments to ``customers``, store them at ``model_path``, and assign them."""
+    """Fit segments to ``customers``, store them at ``model_path``, and assign them.
+
+    Customers that are all alike form segment 0, and no model is stored.
+    """
     customers = materialize(customers, "customers")
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
     model = fit_segments(customers)
+    if model is None:
+        return customers.withColumn("segment", F.lit(0))
     model.write().save(model_path)
     return assign_segments(model, customers)

@@ -117,7 +117,7 @@ class VersionedTable:
         change = F.col(CHANGE) if CHANGE in rows.columns else F.lit(UPDATE)
         self._write_part(_CHANGES, version, rows.select(*self.columns, change.alias(CHANGE)))
         parts = [(_CHANGES, version), *self._parts(before=version)]
-        if len(parts) > self._compact_after:
+        if sum(kind == _CHANGES for kind, _ in parts) > self._compact_after:
             self.write_full(version, self._merge(parts))
 
     def replace_within(self, version: int, scope: DataFrame, rows: DataFrame) -> None:

@@ -47,8 +47,8 @@ def test_risk_scores_separate_later_outcomes(spark, large_dir, query, exposed, e
     assert scored["score"].mean() == pytest.approx(scored["outcome"].mean(), rel=0.25)
 
 
-def test_later_records_do_not_influence_a_score(spark, odd_dir, tmp_path):
-    history = read_records(spark, odd_dir)
+def test_later_records_do_not_influence_a_score(spark, small_dir, tmp_path):
+    history = read_records(spark, small_dir)
     status = F.col("SOURCE_ACCOUNT_STATUS_CODE")
     is_later = F.col("INFORMATION_DATE") > batch_dates(history)[-4]
     all_close = F.when(is_later, "99").otherwise(status)
@@ -133,3 +133,17 @@ def test_planted_faults_rank_first_with_their_reason(spark):
     assert [row[0] for row in rows] == list(range(1, 104))
     assert {row[2:] for row in rows[:3]} == {(r["record_id"], why) for why, r in faults.items()}
     assert rows[2][1] > 2 * rows[3][1]
+
+
+def test_one_distinct_point_makes_one_segment(spark, tmp_path):
+    schema = "name string, loans int, balance_total int, due_total int"
+    customers = frame(spark, schema, [("a", 1, 5, 0), ("b", 1, 5, -1)])
+    segmented = segments.segment_customers(customers, str(tmp_path / "model"))
+    assert tuples(segmented, "segment") == [(0,), (0,)]
+
+
+def test_all_segments_are_used_when_customers_crowd_into_two_spots(spark, tmp_path):
+    schema = "name string, loans int, balance_total int, due_total int"
+    crowded = [(str(n), 1 + n % 2, 10 ** (9 - 3 * (n % 2)) + n, 0) for n in range(120)]
+    segmented = segments.segment_customers(frame(spark, schema, crowded), str(tmp_path / "model"))
+    assert {segment for (segment,) in tuples(segmented, "segment")} == set(range(5))
