@@ -5,6 +5,10 @@ ordinary or not: a large balance is normal for a truck and not for a motorcycle.
 record's bins are, the higher it scores (a histogram-based outlier score).
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,59 +27,82 @@ from loanloom.columns import (
 from loanloom.functions.status import has_closed_status
 from loanloom.models import features
 from loanloom.operators.joins import left_join
+from loanloom.operators.lookups import CODE_TABLE_BROADCAST_BYTES
 from loanloom.operators.ordering import RUNNING_TOTAL, with_running_total
 from loanloom.runtime.workspace import materialize
 
+# Each trait, and the traits within whose bins its own are compared.
+CONTEXTS = {
+    "balance": ("closed", "type"),
+    "arrears": ("status",),
+    "interest": ("closed",),
+    "term": ("type",),
+    "age": ("closed",),
+    "expiry": ("closed",),
+    "closing_date": ("closed",),
+    "finance_type": ("type",),
+    "status": (),
+    "type": (),
+    "site": (),
+}
+
 
-def _traits() -> dict[str, tuple[Column, Column]]:
-    """Each trait's context and the bin of the record's value."""
-    closed, anywhere = has_closed_status(), F.lit(True)
+def _bins() -> dict[str, Column]:
     magnitude = features.magnitude
     return {
-        "balance": (F.when(~closed, F.col(TYPE_CODE)), magnitude(F.col(BALANCE))),
-        "arrears": (F.col(STATUS), magnitude(F.col(DUE), 0.25)),
-        "interest": (closed, magnitude(100 * features.share_of_capital())),
-        "term": (F.col(TYPE_CODE), magnitude(features.term_months())),
-        "age": (closed, magnitude(features.months_on_book(), 0.5)),
-        "expiry": (closed, magnitude(features.months_to_expiry(), 0.5)),
-        "closing_date": (closed, magnitude(features.months_from(CLOSED_DATE, BATCH), 0.5)),
-        "finance_type": (F.col(TYPE_CODE), F.col(FINANCE_TYPE)),
-        "status": (anywhere, F.col(STATUS)),
-        "type": (anywhere, F.col(TYPE_CODE)),
-        "site": (anywhere, F.col(SITE)),
+        "closed": has_closed_status(),
+        "balance": magnitude(F.col(BALANCE)),
+        "arrears": magnitude(F.col(DUE), 0.25),
+        "interest": magnitude(100 * features.share_of_capital()),
+        "term": magnitude(features.term_months()),
+        "age": magnitude(features.months_on_book(), 0.5),
+        "expiry": magnitude(features.months_to_expiry(), 0.5),
+        "closing_date": magnitude(features.months_from(CLOSED_DATE, BATCH), 0.5),
+        "finance_type": F.col(FINANCE_TYPE),
+        "status": F.col(STATUS),
+        "type": F.col(TYPE_CODE),
+        "site": F.col(SITE),
     }
 
 
-def _surprises(bins: DataFrame) -> DataFrame:
-    """Per bin, the logarithm of how much rarer it is than the commonest bin of its context."""
-    context = ["trait", "context"]
-    counts = materialize(bins.groupBy(*context, "bin").count(), "trait-counts")
-    commonest = counts.groupBy(*context).agg(F.max("count").alias("commonest"))
+def _numbered(trait: str, names: Sequence[str]) -> Column:
+    """One number for the values of ``names``. The hash skips nulls, so each is marked too."""
+    return F.xxhash64(F.lit(trait), *(part for name in names for part in (F.isnull(name), name)))
+
+
+def _cell(trait: str) -> Column:
+    return _numbered(trait, [*CONTEXTS[trait], trait])
+
+
+def _surprises(binned: DataFrame) -> DataFrame:
+    """Per cell, the logarithm of how much rarer it is than the commonest cell of its context."""
+    cells = (
+        F.struct(_numbered(trait, context).alias("context"), _cell(trait).alias("cell"))
+        for trait, context in CONTEXTS.items()
+    )
+    counts = binned.select(F.inline(F.array(*cells))).groupBy("context", "cell").count()
+    counts = materialize(counts, "cell-counts")
+    commonest = counts.groupBy("context").agg(F.max("count").alias("commonest"))
     surprise = F.log(F.col("commonest") / F.col("count")).alias("surprise")
-    table = left_join(counts, commonest, context).select(*context, "bin", surprise)
-    return materialize(table, "trait-surprises")
+    return materialize(left_join(counts, commonest, ["context"]).select("cell", surprise), "cells")
 
 
 def rank_anomalies(accepted: DataFrame) -> DataFrame:
     """Every record once, with its ``score``, its ``place`` from 1 and its oddest trait."""
     identity = [RECORD_ID, ACCOUNT, BATCH]
-    traits = (
-        F.struct(
-            F.lit(name).alias("trait"),
-            *(v.alias(n) for n, v in features.as_categories({"context": c, "bin": b}).items()),
-        )
-        for name, (c, b) in _traits().items()
-    )
-    bins = accepted.distinct().select(*identity, F.inline(F.array(*traits)))
-    # Summed as decimals, so that the order of the traits cannot change a score or a place.
-    surprise = F.col("surprise").cast("decimal(8,6)")
-    scores = (
-        left_join(bins, _surprises(bins), ["trait", "context", "bin"])
-        .groupBy(*identity)
-        .agg(
-            F.sum(surprise).cast("double").alias("score"),
-            F.max(F.when(surprise > 0, F.struct(surprise, "trait")))["trait"].alias("main_reason"),
-        )
+    binned = accepted.select(*identity, *(value.alias(name) for name, value in _bins().items()))
+    binned = materialize(binned.distinct(), "binned-records")
+    surprises = _surprises(binned)
+    scored = binned.select(*identity, *(_cell(trait).alias(f"{trait}_cell") for trait in CONTEXTS))
+    for trait in CONTEXTS:
+        table = surprises.toDF(f"{trait}_cell", trait)
+        scored = left_join(scored, table, [f"{trait}_cell"], CODE_TABLE_BROADCAST_BYTES)
+    greatest = F.greatest(*CONTEXTS)
+    reasons = (F.when(F.col(trait) == F.col("greatest"), trait) for trait in CONTEXTS)
+    scores = scored.withColumn("greatest", F.when(greatest > 0, greatest)).select(
+        *identity,
+        reduce(add, map(F.col, CONTEXTS)).alias("score"),
+        F.coalesce(*reasons).alias("main_reason"),
     )
     ranked = with_running_total(scores, [], [F.desc("score"), RECORD_ID], F.lit(1))
     return ranked.select(*scores.columns, F.col(RUNNING_TOTAL).alias("place"))

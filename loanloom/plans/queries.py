@@ -29,6 +29,7 @@ from loanloom.plans.reporting import (
 )
 from loanloom.runtime.workspace import new_folder
 from loanloom.sinks.control_files import EXCEPTION_COUNT, REPORT_COUNT, SOURCE_COUNT, ControlFiles
+from loanloom.sinks.files import over_all_cores
 from loanloom.sinks.report_table import ReportTable
 from loanloom.sources.delimited import read_delivery
 from loanloom.sources.loads import DEFAULT_CUTOFFS, published_between, split_into_loads
@@ -119,7 +120,7 @@ def report_table_publish(
 ) -> DataFrame:
     """Publish the earlier batches as a named table, add the latest, and summarise each date."""
     extract = read_extract(spark, data_dir)
-    report = loan_report(extract, read_lookups(spark, data_dir, REPORT_LOOKUPS))
+    report = loan_report(over_all_cores(extract), read_lookups(spark, data_dir, REPORT_LOOKUPS))
     latest = _latest_batch(extract)
     name = f"loan_report_{uuid.uuid4().hex}"
     table = ReportTable(spark, new_folder(spark, "report-table"), name, legacy_decimals)
@@ -147,7 +148,7 @@ def batch_date_reload(spark: SparkSession, data_dir: str, batch: date | None = N
     extract = read_extract(spark, data_dir)
     tables = read_lookups(spark, data_dir, REPORT_LOOKUPS)
     table = ReportTable(spark, new_folder(spark, "report-table"))
-    on_time = accepted_loans(extract, PUBLICATION_STAMPS).where(~is_late())
+    on_time = accepted_loans(over_all_cores(extract), PUBLICATION_STAMPS).where(~is_late())
     table.publish(report_rows(on_time.drop(*PUBLICATION_STAMPS), tables))
     report = loan_report(extract, tables)
     if batch := batch or _latest_batch(extract):

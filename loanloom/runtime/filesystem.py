@@ -30,6 +30,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Move a file or folder to ``target``, whose parent is made if it is missing."""
+    filesystem, location = locate(spark, path)
+    _, target_location = locate(spark, target)
+    filesystem.mkdirs(target_location.getParent())
+    if not filesystem.rename(location, target_location):
+        raise OSError(f"could not move {path} to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace one small text file."""
     filesystem, location = locate(spark, path)

@@ -14,6 +14,8 @@ DEFAULT_FILES = 2
 # Bounds on the compressed input that one writing task is given.
 _LEAST_BYTES_PER_TASK = 1024 * 1024
 _MOST_BYTES_PER_TASK = 16 * 1024 * 1024
+# A Parquet row group is read by one task, and is commonly up to this large.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def into_files(source: DataFrame, files: int | None = None) -> DataFrame:
@@ -32,8 +34,10 @@ def over_all_cores(source: DataFrame) -> DataFrame:
     cores = source.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(source)
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    too_few_splits = tasks > 1 and size <= cores * _MOST_BYTES_PER_TASK
-    return source.repartition(tasks) if too_few_splits else source
+    if tasks < 2 or size > cores * _ROW_GROUP_BYTES:
+        return source
+    busy_tasks = len(source.select(F.spark_partition_id()).distinct().take(tasks))
+    return source.repartition(tasks) if 2 * busy_tasks <= tasks else source
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:

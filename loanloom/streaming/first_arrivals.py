@@ -22,7 +22,7 @@ class FirstArrivals(StreamJob):
         return self.spark.read.schema(schema).parquet(f"{self.path}/records")
 
     def store(self, rows: DataFrame, delivery: int) -> None:
-        arrivals = rows.distinct()
+        arrivals = rows.dropDuplicates([RECORD_ID])
         if filesystem.exists(self.spark, f"{self.path}/records"):
             day = F.col(PUBLISHED_AT).cast("date")
             days = [row[0] for row in rows.select(day).distinct().collect()]

@@ -1,14 +1,14 @@
 """The streaming jobs backfilled from a data folder.
 
-The extract is replayed as one delivery per load, and the job stops and resumes between them.
+The extract reaches each job in several deliveries, and the job's stored result is returned.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators.lookups import REPORT_LOOKUPS
 from loanloom.runtime.workspace import new_folder
-from loanloom.sources.loads import DEFAULT_CUTOFFS, split_into_loads
-from loanloom.sources.tables import read_extract, read_lookups
+from loanloom.sources.tables import LOAN_EXTRACT, read_lookups, table_path
+from loanloom.streaming.backfill import backfill
 from loanloom.streaming.closures import ClosureEvents
 from loanloom.streaming.exposure import CustomerExposure
 from loanloom.streaming.first_arrivals import FirstArrivals
@@ -18,8 +18,8 @@ from loanloom.streaming.runner import StreamJob
 
 
 def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
-    loads = split_into_loads(read_extract(job.spark, data_dir), DEFAULT_CUTOFFS)
-    return job.backfill(loads.values())
+    backfill(job, table_path(data_dir, LOAN_EXTRACT))
+    return job.result()
 
 
 def stream_reporting_job(spark: SparkSession, data_dir: str) -> DataFrame:

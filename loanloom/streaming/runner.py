@@ -1,22 +1,26 @@
 """Reading an inbox of extract files as a stream, and running a job over it."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from loanloom.columns import EXTRACT_SCHEMA, EXTRACT_TYPES, require_columns
+from loanloom.columns import EXTRACT_SCHEMA
 from loanloom.runtime.session import session_settings
 
 # Outputs that are only appended to keep each delivery in a folder "delivery=n".
 DELIVERY = "delivery"
 
+# By default Spark skips a file that was last changed a week before the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 def read_inbox(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
-    """The Parquet extract files that arrive in ``inbox``, at most ``max_files`` per delivery."""
-    reader = spark.readStream.schema(EXTRACT_SCHEMA)
+    """The Parquet extract files that arrive under ``inbox``, at most ``max_files`` per delivery."""
+    reader = spark.readStream.schema(EXTRACT_SCHEMA).options(
+        maxFileAge=_ANY_FILE_AGE, recursiveFileLookup=True
+    )
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(inbox)
@@ -59,12 +63,3 @@ class StreamJob(ABC):
     def catch_up(self, extract: DataFrame) -> None:
         """Process all files that have arrived, then stop."""
         self.start(extract, availableNow=True).awaitTermination()
-
-    def backfill(self, loads: Iterable[DataFrame]) -> DataFrame:
-        """Replay past loads through an inbox of the job's own, resuming for each; the result."""
-        inbox = f"{self.path}/inbox"
-        for load in loads:
-            require_columns(load, EXTRACT_TYPES, "the loan extract")
-            load.to(StructType.fromDDL(EXTRACT_SCHEMA)).write.parquet(inbox, mode="append")
-            self.catch_up(read_inbox(self.spark, inbox))
-        return self.result()

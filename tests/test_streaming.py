@@ -1,5 +1,6 @@
 """Streams under out-of-order deliveries, with a crash between storing and committing each."""
 
+import os
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from loanloom.sinks.control_files import EXCEPTION_COUNT, REPORT_COUNT, SOURCE_COUNT
 from loanloom.sources.delimited import read_delivery
+from loanloom.streaming.backfill import backfill
 from loanloom.streaming.closures import ClosureEvents
 from loanloom.streaming.exposure import CustomerExposure
 from loanloom.streaming.first_arrivals import FirstArrivals
@@ -111,3 +113,29 @@ def test_closure_events_are_added_corrected_and_withdrawn(spark, tmp_path, deliv
     assert events == [(padded("2"), FEB), (padded("3"), JAN)]
     notices = tuples(job.notices(1), "ACCOUNT_NUMBER", "change")
     assert [change for _, change in notices] == ["delete", "update", "insert"]
+
+
+def test_file_with_an_old_modification_time_is_not_skipped(spark, tmp_path, deliver):
+    job = FirstArrivals(spark, str(tmp_path))
+    deliver(job, record(record_id=1))
+    from_the_archive = tmp_path / "inbox" / "restored.parquet"
+    pq.write_table(arrow_table("loan_extract", [record(record_id=2)]), from_the_archive)
+    os.utime(from_the_archive, (NOON.timestamp(), NOON.timestamp()))
+    assert tuples(deliver(job), "record_id") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize(("id_type", "deliveries"), [("int64", [2, 2, 1]), ("int32", [5, 0, 0])])
+def test_backfill_streams_a_folder_where_it_lies_if_the_types_allow(
+    spark, tmp_path, id_type, deliveries
+):
+    (tmp_path / "extract").mkdir()
+    for n in range(5):
+        rows = arrow_table("loan_extract", [record(record_id=n)])
+        rows = rows.set_column(0, "record_id", rows["record_id"].cast(id_type))
+        pq.write_table(rows, tmp_path / "extract" / f"{n}.parquet")
+    job = FirstArrivals(spark, str(tmp_path / "job"))
+    backfill(job, str(tmp_path / "extract"))
+
+    assert tuples(job.result(), "record_id") == [(n,) for n in range(5)]
+    folders = sorted((tmp_path / "job" / "records").iterdir())
+    assert [spark.read.parquet(str(folder)).count() for folder in folders] == deliveries
