@@ -1,33 +1,73 @@
-"""The command line: the reporting jobs by their paths, and any query by its name."""
+"""Run the loan reporting jobs, their checks and any query."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from loanloom.catalog import all_queries
-from loanloom.errors import InputError, SetupError
+from loanloom.commands import COMMANDS
+from loanloom.errors import CheckError, InputError, SetupError
 from loanloom.plans.legacy import run_legacy_job
 from loanloom.plans.paths import JobOptions, LegacyPaths, ReportingPaths
 from loanloom.plans.recovery import rebuild_report
 from loanloom.plans.reporting import run_reporting_job
 from loanloom.runtime.session import build_session
 from loanloom.runtime.workspace import discard_working_folders
-from loanloom.sinks.files import counted
 
 _JOBS = {
     "report": (run_reporting_job, ReportingPaths),
     "rebuild-report": (rebuild_report, ReportingPaths),
     "legacy-report": (run_legacy_job, LegacyPaths),
 }
+_OPTION_HELP = {
+    "source_code": "the source tag in the report's last column",
+    "legacy_decimals": "write Parquet decimals as old Hive readers expect them",
+    "name": "the table's name in the catalog",
+    "max_files": "the most files per delivery",
+    "every": "keep running and look for files at this interval, such as '5 minutes'",
+}
 
 
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _add_option(parser: argparse.ArgumentParser, name: str, default: str | int | bool) -> None:
+    kind = {"action": "store_true"} if default is False else {"type": type(default)}
+    flag = f"--{name.replace('_', '-')}"
+    parser.add_argument(flag, default=default, help=_OPTION_HELP[name], **kind)
+
+
+def _add_job(parser: argparse.ArgumentParser, job: Callable, paths_type: type) -> None:
+    def run(
+        spark: SparkSession, source_code: str, files: int, legacy_decimals: bool, **paths: str
+    ) -> str:
+        options = JobOptions(source_code, files, legacy_decimals)
+        return f"rows written: {job(spark, paths_type(**paths), options)}"
+
+    for path in fields(paths_type):
+        parser.add_argument(path.name)
+    _add_option(parser, "source_code", JobOptions.source_code)
+    _add_option(parser, "legacy_decimals", JobOptions.legacy_decimals)
+    parser.add_argument("--files", type=int, help="the number of files per output")
+    parser.set_defaults(run=run)
+
+
+def _add_command(parser: argparse.ArgumentParser, command: Callable) -> None:
+    _session, *parameters = inspect.signature(command).parameters.values()
+    for parameter in parameters:
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            _add_option(parser, parameter.name, parameter.default)
+        else:
+            kind = parameter.annotation
+            parser.add_argument(parameter.name, type=date.fromisoformat if kind is date else kind)
+    parser.set_defaults(run=command)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="loanloom", description=__doc__)
@@ -35,48 +75,30 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--keep-work", action="store_true", help="keep working folders, such as stored models"
     )
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (job, paths_type) in _JOBS.items():
-        command = commands.add_parser(name, help=_summary(job))
-        for path in fields(paths_type):
-            command.add_argument(path.name)
-        command.add_argument("--source-code", default=JobOptions.source_code, help="source tag")
-        command.add_argument("--files", type=int, help="files per output")
-        command.add_argument("--legacy-decimals", action="store_true", help="for old Hive readers")
-    query = commands.add_parser("query", help="Run one query and write its result as Parquet.")
-    query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("data_dir", help="folder with one <table>.parquet per input table")
-    query.add_argument("output", help="folder for the result; must not exist yet")
+        _add_job(commands.add_parser(name, help=_summary(job)), job, paths_type)
+    for command in COMMANDS:
+        name = command.__name__.replace("_", "-")
+        _add_command(commands.add_parser(name, help=_summary(command)), command)
     commands.add_parser("list", help="List the queries.")
     return parser
 
 
-def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> object:
-    job, paths_type = _JOBS[arguments.command]
-    paths = paths_type(*(getattr(arguments, path.name) for path in fields(paths_type)))
-    options = JobOptions(arguments.source_code, arguments.files, arguments.legacy_decimals)
-    return job(spark, paths, options)
-
-
-def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    rows, written = counted(all_queries()[arguments.name](spark, arguments.data_dir))
-    rows.write.parquet(arguments.output)
-    return written.get["rows"]
-
-
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A refused input ends the process with its reason and status 1."""
-    arguments = build_parser().parse_args(argv)
-    if arguments.command == "list":
+    """Run one command. A refusal or a failed check ends the process with its reason, status 1."""
+    arguments = vars(build_parser().parse_args(argv))
+    command, hive, keep_work = (arguments.pop(name) for name in ("command", "hive", "keep_work"))
+    if command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {_summary(query)}")
         return
-    spark = build_session(f"loanloom {arguments.command}", hive=arguments.hive)
-    run = _run_query if arguments.command == "query" else _run_job
+    run = arguments.pop("run")
+    spark = build_session(f"loanloom {command}", hive=hive)
     try:
-        print("rows written:", run(spark, arguments))
-    except (InputError, SetupError) as error:
+        print(run(spark, **arguments))
+    except (CheckError, InputError, SetupError) as error:
         raise SystemExit(f"loanloom: {error}") from error
     finally:
-        if not arguments.keep_work:
+        if not keep_work:
             discard_working_folders(spark)

@@ -1,4 +1,4 @@
-"""Errors raised when a job refuses its input or its set-up."""
+"""Errors raised when a job refuses its input or its set-up, or when a check fails."""
 
 
 class InputError(ValueError):
@@ -7,3 +7,7 @@ class InputError(ValueError):
 
 class SetupError(RuntimeError):
     """The Spark session lacks a setting that a job needs."""
+
+
+class CheckError(RuntimeError):
+    """A delivery or a batch did not pass a check."""

@@ -1,4 +1,4 @@
-"""What a loan's status code and opening date say about it."""
+"""What a loan's status code and dates say about it."""
 
 from dataclasses import dataclass
 from functools import cache
@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanloom.columns import OPEN_DATE, STATUS
+from loanloom.columns import EXPIRY_DATE, OPEN_DATE, STATUS
 
 # Status codes of the source system: applied or cancelled, closed, closed in the legacy layout.
 EXCLUDED_STATUSES = ("0", "2", "3", "4", "5", "6", "7", "8")
@@ -14,6 +14,8 @@ CLOSED_STATUSES = ("10", "97", "98", "99")
 LEGACY_CLOSED_STATUSES = ("2",)
 # The opening date of a loan that was never opened.
 NEVER_OPENED = "9999-01-01"
+# The year of the filler that stands in for an unknown expiry date.
+_FILLER_YEAR = 9999
 
 # Where a row goes. Rows that are neither exceptions nor accepted are only staged.
 ROUTE = "route"
@@ -73,6 +75,11 @@ def has_closed_status() -> Column:
     return F.col(STATUS).isin(*CLOSED_STATUSES)
 
 
+def known_expiry() -> Column:
+    """A conformed row's expiry date; null if it is a filler."""
+    return F.when(F.year(EXPIRY_DATE) != _FILLER_YEAR, F.col(EXPIRY_DATE))
+
+
 @cache
 def loan_state() -> Column:
     """Accepted loans are live or closed; all other rows are "other"."""

@@ -19,6 +19,7 @@ from loanloom.operators.ordering import PREVIOUS, successions
 from loanloom.operators.snapshots import (
     BATCH_NO,
     BATCHES_LEFT,
+    LOAN_COLUMNS,
     PREVIOUS_DATE,
     PUBLICATION_ORDER,
     account_timeline,
@@ -28,12 +29,10 @@ from loanloom.operators.snapshots import (
     with_account,
 )
 
-_LOAN_COLUMNS = [name for name in CONFORMED_COLUMNS if name not in (ACCOUNT, BATCH)]
-
 
 def full_snapshots(records: DataFrame) -> DataFrame:
     """Every snapshot whole, with the number of ``versions`` that it was chosen from."""
-    chosen = snapshots(records, *_LOAN_COLUMNS, versions=F.count_distinct(RECORD_ID))
+    chosen = snapshots(records, *LOAN_COLUMNS, versions=F.count_distinct(RECORD_ID))
     return chosen.select(RECORD_ID, *CONFORMED_COLUMNS, "versions", STATE)
 
 
@@ -42,12 +41,12 @@ def change_feed(records: DataFrame) -> DataFrame:
 
     An account that skips a batch is deleted and then inserted again.
     """
-    timeline = account_timeline(records, *_LOAN_COLUMNS)
+    timeline = account_timeline(records, *LOAN_COLUMNS)
     before, after = F.col("before"), F.col("after")
-    differing = (F.when(~before[n].eqNullSafe(after[n]), n) for n in sorted(_LOAN_COLUMNS))
+    differing = (F.when(~before[n].eqNullSafe(after[n]), n) for n in sorted(LOAN_COLUMNS))
     change = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
     return (
-        batch_steps(timeline, F.struct(RECORD_ID, *_LOAN_COLUMNS))
+        batch_steps(timeline, F.struct(RECORD_ID, *LOAN_COLUMNS))
         .where(F.col(PREVIOUS_DATE).isNotNull())
         .select(
             BATCH,

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.columns import ACCOUNT, BALANCE, BATCH, CLOSED_DATE, CUSTOMER, SITE, STATUS, schema_of
-from loanloom.functions.keys import KEY_HASH, key_hash
 from loanloom.functions.status import CLOSED, LIVE, STATE, in_state
-from loanloom.operators.snapshots import PUBLICATION_ORDER, history_of, snapshots
+from loanloom.operators.snapshots import PUBLICATION_ORDER, by_account, history_of, snapshots
 from loanloom.sinks.versioned_table import VersionedTable
 
 _VERSIONED_COLUMNS = (STATUS, CUSTOMER, SITE)
@@ -110,5 +109,5 @@ class DerivedTable:
             return
         self._snapshots.write_changes(version, snapshots(records, *self._derivation.columns))
         touched = self._snapshots.changes(version).select(ACCOUNT).distinct()
-        timeline = self._snapshots.read(only=touched).withColumn(KEY_HASH, key_hash([ACCOUNT]))
+        timeline = by_account(self._snapshots.read(only=touched))
         self.table.replace_within(version, touched, self._derivation.derive(timeline))

@@ -5,12 +5,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.history import changes
+from loanloom.history import changes, lateness
 from loanloom.history.current_accounts import CurrentAccounts
 from loanloom.history.derived_tables import STATUS_HISTORY, DerivedTable
+from loanloom.history.trusted_report import one_row_per_loan
+from loanloom.operators.lookups import REPORT_LOOKUPS
 from loanloom.runtime.workspace import new_folder
 from loanloom.sources.loads import DEFAULT_CUTOFFS, split_into_loads
-from loanloom.sources.tables import read_records
+from loanloom.sources.tables import read_lookups, read_records
 
 
 def account_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +20,22 @@ def account_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.full_snapshots(read_records(spark, data_dir))
 
 
+def trusted_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report with one row per opened loan and batch, so that its balances can be added up."""
+    tables = read_lookups(spark, data_dir, REPORT_LOOKUPS)
+    return one_row_per_loan(read_records(spark, data_dir), tables)
+
+
+def publication_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each batch was on each day after it, for choosing when to deliver."""
+    return lateness.completeness_by_day(read_records(spark, data_dir))
+
+
+def late_record_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far late records moved each batch after its delivery, for deciding on a reload."""
+    return lateness.revisions_after_delivery(read_records(spark, data_dir))
+
+
 def batch_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive full batches as a feed of inserts, updates and deletes."""
     return changes.change_feed(read_records(spark, data_dir))

@@ -24,8 +24,9 @@ from loanloom.columns import (
     STATUS,
     TYPE_CODE,
 )
+from loanloom.functions.months import months_from, months_on_book, months_to_expiry, term_months
 from loanloom.functions.status import has_closed_status
-from loanloom.models import features
+from loanloom.models.features import magnitude, share_of_capital
 from loanloom.operators.joins import left_join
 from loanloom.operators.lookups import CODE_TABLE_BROADCAST_BYTES
 from loanloom.operators.ordering import RUNNING_TOTAL, with_running_total
@@ -48,16 +49,15 @@ CONTEXTS = {
 
 
 def _bins() -> dict[str, Column]:
-    magnitude = features.magnitude
     return {
         "closed": has_closed_status(),
         "balance": magnitude(F.col(BALANCE)),
         "arrears": magnitude(F.col(DUE), 0.25),
-        "interest": magnitude(100 * features.share_of_capital()),
-        "term": magnitude(features.term_months()),
-        "age": magnitude(features.months_on_book(), 0.5),
-        "expiry": magnitude(features.months_to_expiry(), 0.5),
-        "closing_date": magnitude(features.months_from(CLOSED_DATE, BATCH), 0.5),
+        "interest": magnitude(100 * share_of_capital()),
+        "term": magnitude(term_months()),
+        "age": magnitude(months_on_book(), 0.5),
+        "expiry": magnitude(months_to_expiry(), 0.5),
+        "closing_date": magnitude(months_from(CLOSED_DATE, BATCH), 0.5),
         "finance_type": F.col(FINANCE_TYPE),
         "status": F.col(STATUS),
         "type": F.col(TYPE_CODE),

@@ -5,24 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanloom.columns import BATCH, CAPITAL, EXPIRY_DATE, INTEREST, OPEN_DATE
-
-
-def months_from(start: str, end: str) -> Column:
-    """Calendar months between two date columns, ignoring the days."""
-    return 12 * (F.year(end) - F.year(start)) + F.month(end) - F.month(start)
-
-
-def months_on_book() -> Column:
-    return months_from(OPEN_DATE, BATCH)
-
-
-def months_to_expiry() -> Column:
-    return months_from(BATCH, EXPIRY_DATE)
-
-
-def term_months() -> Column:
-    return months_from(OPEN_DATE, EXPIRY_DATE)
+from loanloom.columns import CAPITAL, INTEREST
 
 
 def share_of_capital(amount: str = INTEREST) -> Column:

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.columns import BATCH, CAPITAL, FINANCE_TYPE, OPEN_DATE
+from loanloom.functions.months import months_on_book
 from loanloom.functions.status import CLOSED, LIVE, STATE, in_state
-from loanloom.models.features import months_on_book
 from loanloom.operators.snapshots import account_timeline, on_next_batch
 from loanloom.portfolio.movements import GONE, status_moves
 from loanloom.runtime.workspace import materialize

@@ -7,14 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.columns import ACCOUNT, CAPITAL, FINANCE_TYPE, TYPE_CODE
+from loanloom.functions.months import months_to_expiry, term_months
 from loanloom.functions.status import LIVE, in_state
-from loanloom.models.features import (
-    as_categories,
-    magnitude,
-    months_to_expiry,
-    share_of_capital,
-    term_months,
-)
+from loanloom.models.features import as_categories, magnitude, share_of_capital
 from loanloom.operators.grouping import last_per_key
 from loanloom.operators.snapshots import BATCH_NO, BATCHES_LEFT, account_timeline
 from loanloom.runtime.workspace import materialize

@@ -14,14 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.columns import ACCOUNT, BATCH, DUE, FINANCE_TYPE, STATUS, TYPE_CODE
+from loanloom.functions.months import months_on_book, months_to_expiry
 from loanloom.functions.status import CLOSED, LIVE, in_state
-from loanloom.models.features import (
-    as_categories,
-    band,
-    months_on_book,
-    months_to_expiry,
-    share_of_capital,
-)
+from loanloom.models.features import as_categories, band, share_of_capital
 from loanloom.operators.snapshots import (
     BATCH_NO,
     BATCHES_LEFT,

@@ -58,15 +58,21 @@ def _join_in_pieces(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
 
 
 def asof_join(
-    rows: DataFrame, states: DataFrame, key: str, row_date: str, state_date: str
+    rows: DataFrame,
+    states: DataFrame,
+    key: str,
+    row_date: str,
+    state_date: str,
+    one_row_per_day: bool = False,
 ) -> DataFrame:
     """Give each row the latest state of its key that began on or before the row's date.
 
     ``states`` has at most one row per key and day, so the calendar bounds a key's states. They
     are sorted in among the rows and carried forward, which compares no row with every state.
+    ``one_row_per_day`` promises the same of ``rows``, which saves sampling them for hot keys.
     """
     state_columns = [name for name in states.columns if name != key]
-    hot = HotKeys.find(rows, [key])
+    hot = HotKeys([key], {}) if one_row_per_day else HotKeys.find(rows, [key])
     changes = states.dropna(subset=[key, state_date]).select(
         key, F.col(state_date).alias(row_date), F.struct(*state_columns).alias(_STATE)
     )

@@ -1,7 +1,7 @@
 """The account master and the code lookups: their keys, and how loans are matched with them."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import mul
 
@@ -101,6 +101,17 @@ class LookupTable:
         counts = self.entries.groupBy(*self.lookup.loan_keys).agg(F.count("*").alias(as_name))
         return self._join(loans, counts).withColumn(as_name, or_zero(as_name))
 
+    def unambiguous(self) -> "LookupTable":
+        """The table with one entry per key. A value on which its entries disagree becomes null."""
+
+        def agreed(name: str) -> Column:
+            least, greatest = F.min(quoted(name)), F.max(quoted(name))
+            return F.when(least == greatest, least).alias(name)
+
+        keys = self.lookup.loan_keys
+        entries = self.entries.groupBy(*keys).agg(F.count("*"), *map(agreed, self.payload))
+        return replace(self, entries=entries.select(*keys, *map(quoted, self.payload)))
+
 
 MASTER = Lookup(
     "account_master",

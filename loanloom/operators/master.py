@@ -16,7 +16,9 @@ def with_master_rows(loans: DataFrame, master: LookupTable) -> DataFrame:
     return replace(master, entries=flagged).attach(loans).fillna({"in_master": False})
 
 
-def with_master_state(loans: DataFrame, master: LookupTable) -> DataFrame:
+def with_master_state(
+    loans: DataFrame, master: LookupTable, one_row_per_day: bool = False
+) -> DataFrame:
     """Each loan once, with the latest master state up to its batch date.
 
     Of several states that begin on the same day, the greatest counts.
@@ -26,4 +28,4 @@ def with_master_state(loans: DataFrame, master: LookupTable) -> DataFrame:
         .agg(F.max("dm9_status").alias("dm9_status"))
         .select(ACCOUNT, "dm9_status", "dm9_status_date")
     )
-    return asof_join(loans, states, ACCOUNT, row_date=BATCH, state_date="dm9_status_date")
+    return asof_join(loans, states, ACCOUNT, BATCH, "dm9_status_date", one_row_per_day)

@@ -46,14 +46,16 @@ from loanloom.operators.lookups import (
     enrich,
 )
 from loanloom.operators.master import with_master_rows, with_master_state
-from loanloom.operators.report import loan_report, report_rows
+from loanloom.operators.report import DEFAULT_SOURCE_CODE, combined_report, loan_report, report_rows
 from loanloom.operators.routing import accepted_loans, exception_loans
 from loanloom.sources.tables import (
+    TEXT_EXTRACT,
     read_accepted,
     read_extract,
     read_lookup,
     read_lookups,
     read_records,
+    read_table,
 )
 
 Layout = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -142,6 +144,15 @@ def reporting_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return loan_report(read_extract(spark, data_dir), read_lookups(spark, data_dir, REPORT_LOOKUPS))
 
 
+def combined_feeds_report(spark: SparkSession, data_dir: str, text_tag: str = "TXT") -> DataFrame:
+    """The current report over both the typed and the text feed, told apart by the source tag."""
+    feeds = {
+        DEFAULT_SOURCE_CODE: read_extract(spark, data_dir),
+        text_tag: read_table(spark, data_dir, TEXT_EXTRACT),
+    }
+    return combined_report(feeds, read_lookups(spark, data_dir, REPORT_LOOKUPS))
+
+
 def legacy_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy report as one lazy plan that writes nothing."""
     loans = conform_legacy(read_extract(spark, data_dir))

@@ -1,9 +1,12 @@
 """The rows of the current and of the legacy report."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.columns import SOURCE_CODE, repeated_names
+from loanloom.columns import SOURCE_CODE, quoted, repeated_names
 from loanloom.errors import InputError
 from loanloom.operators.lookups import Tables, enrich
 from loanloom.operators.routing import accepted_loans
@@ -26,3 +29,14 @@ def loan_report(
 ) -> DataFrame:
     """The current report: the accepted loans of a raw extract, enriched."""
     return report_rows(accepted_loans(extract), tables, source_code)
+
+
+def combined_report(feeds: Mapping[str, DataFrame], tables: Tables) -> DataFrame:
+    """One report of several raw extracts, typed or text, each under the source tag that names it.
+
+    The feeds are united before they are enriched, so the master is read and shuffled once.
+    """
+    tagged = (accepted_loans(f).withColumn(SOURCE_CODE, F.lit(tag)) for tag, f in feeds.items())
+    report = enrich(reduce(DataFrame.unionByName, tagged), tables)
+    others = (quoted(name) for name in report.columns if name != SOURCE_CODE)
+    return report.select(*others, SOURCE_CODE)

@@ -11,12 +11,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loanloom.columns import ACCOUNT, BATCH, PUBLISHED_AT, RECORD_ID
+from loanloom.columns import ACCOUNT, BATCH, CONFORMED_COLUMNS, PUBLISHED_AT, RECORD_ID
 from loanloom.functions.keys import KEY_HASH, key_hash
 from loanloom.functions.status import STATE, loan_state
 from loanloom.operators.grouping import last_per_key
 
 PUBLICATION_ORDER = (PUBLISHED_AT, RECORD_ID)
+# The conformed columns that describe a snapshot, as opposed to the two that identify it.
+LOAN_COLUMNS = tuple(name for name in CONFORMED_COLUMNS if name not in (ACCOUNT, BATCH))
 
 BATCH_NO = "batch_no"
 BATCHES_LEFT = "batches_left"
@@ -84,6 +86,11 @@ def account_timeline(records: DataFrame, *columns: Column | str, **aggregates: C
     return along_batches(snapshots(records, *columns, **aggregates), calendar, [ACCOUNT])
 
 
+def by_account(rows: DataFrame) -> DataFrame:
+    """Prepare snapshots for ``history_of`` where the batches between them do not matter."""
+    return rows.withColumn(KEY_HASH, key_hash([ACCOUNT]))
+
+
 def history_of(keys: Sequence[str] = (ACCOUNT,)) -> WindowSpec:
     """The rows of one account, or of another key of a timeline, in date order."""
     return Window.partitionBy(KEY_HASH, *keys).orderBy(BATCH)

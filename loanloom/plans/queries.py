@@ -103,7 +103,7 @@ def reporting_job_restart(
     job = ReportingJob(extract, tables, paths)
     job.write_exceptions()
     job.run()
-    return audit_delivery(spark, paths)
+    return audit_delivery(spark, paths.staging, paths.exceptions, paths.report)
 
 
 def report_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,12 +45,15 @@ def rebuild_report(
     return count
 
 
-def audit_delivery(spark: SparkSession, paths: ReportingPaths) -> DataFrame:
-    """Per output, the rows found in it, the rows that its count file declares, and its balance."""
+def audit_delivery(spark: SparkSession, staging: str, exceptions: str, report: str) -> DataFrame:
+    """Per output, the rows found in it, the rows that its count file declares, and its balance.
+
+    ``rows_declared`` is null where the count is missing, as after a run that stopped.
+    """
     outputs = {
-        EXCEPTION_COUNT: ("exceptions", read_delivery(spark, paths.exceptions)),
-        SOURCE_COUNT: ("staging", read_delivery(spark, paths.staging)),
-        REPORT_COUNT: ("report", spark.read.parquet(paths.report)),
+        EXCEPTION_COUNT: ("exceptions", read_delivery(spark, exceptions)),
+        SOURCE_COUNT: ("staging", read_delivery(spark, staging)),
+        REPORT_COUNT: ("report", spark.read.parquet(report)),
     }
     found = (
         rows.agg(
@@ -61,7 +64,7 @@ def audit_delivery(spark: SparkSession, paths: ReportingPaths) -> DataFrame:
         )
         for count_file, (name, rows) in outputs.items()
     )
-    declared = ControlFiles(spark, paths.exceptions).counts(*outputs)
+    declared = ControlFiles(spark, exceptions).counts(*outputs)
     return (
         reduce(DataFrame.unionByName, found)
         .join(declared.withColumnRenamed("row_count", "rows_declared"), "file_name", "left")

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.columns import ACCOUNT, BALANCE, BATCH, DUE, EXPIRY_DATE, FINANCE_TYPE, OPEN_DATE
+from loanloom.columns import ACCOUNT, BALANCE, BATCH, DUE, FINANCE_TYPE, OPEN_DATE
 from loanloom.functions.money import or_zero, total
-from loanloom.functions.status import CLOSED, LIVE, in_state
+from loanloom.functions.status import CLOSED, LIVE, in_state, known_expiry
 from loanloom.operators.snapshots import snapshots
 
 # Each band and the most days to expiry that fall into it.
@@ -15,12 +15,11 @@ MATURITY_BANDS = {
     "within_year": 365,
     "within_five_years": 1825,
 }
-_FILLER_YEAR = 9999
 
 
 def _maturity_band() -> Column:
-    expiry = F.col(EXPIRY_DATE)
-    band = F.when(expiry.isNull() | (F.year(expiry) == _FILLER_YEAR), "undated")
+    expiry = known_expiry()
+    band = F.when(expiry.isNull(), "undated")
     for name, most_days in MATURITY_BANDS.items():
         band = band.when(F.datediff(expiry, BATCH) <= most_days, name)
     return band.otherwise("later")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.columns import ACCOUNT, BALANCE, BATCH, DUE, STATUS
+from loanloom.columns import ACCOUNT, BALANCE, BATCH, DUE, FINANCE_TYPE, STATUS
 from loanloom.functions.keys import KEY_HASH
 from loanloom.functions.money import TOTAL_TYPE, or_zero, total
 from loanloom.functions.status import CLOSED, LIVE, in_state
@@ -16,6 +16,7 @@ from loanloom.operators.snapshots import (
     batch_steps,
     history_of,
     on_next_batch,
+    on_previous_batch,
     with_account,
 )
 
@@ -97,3 +98,26 @@ def spells_in_arrears(records: DataFrame) -> DataFrame:
         )
         .drop(KEY_HASH, "spell")
     )
+
+
+def arrears_by_age(records: DataFrame, oldest_bucket: int = 4) -> DataFrame:
+    """The live book of each batch and finance type, by consecutive batches in arrears so far.
+
+    ``batches_behind`` is 0 for loans not in arrears, and ``oldest_bucket`` stands for "or more".
+    """
+    behind = F.coalesce(in_state(LIVE) & (F.col(DUE) > 0), F.lit(False))
+    falls_behind = behind & ~on_previous_batch(behind).eqNullSafe(True)
+    age = F.col(BATCH_NO) - F.max("fell_behind").over(history_of()) + 1
+    bucket = F.when(behind, F.least(age, F.lit(oldest_bucket))).otherwise(0)
+    return (
+        account_timeline(records, FINANCE_TYPE, BALANCE, DUE)
+        .withColumn("fell_behind", F.when(falls_behind, F.col(BATCH_NO)))
+        .withColumn("batches_behind", bucket)
+        .where(in_state(LIVE))
+        .groupBy(BATCH, FINANCE_TYPE, "batches_behind")
+        .agg(
+            F.count("*").alias("loans"),
+            total(BALANCE).alias("balance_total"),
+            total(DUE).alias("due_total"),
+        )
+    )

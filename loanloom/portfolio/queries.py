@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators.lookups import PRODUCT_CODES, REPORT_LOOKUPS
-from loanloom.portfolio import cohorts, cube, customers, exposure, movements
+from loanloom.portfolio import cohorts, cube, customers, exposure, movements, repayments
 from loanloom.sources.tables import read_accepted, read_lookup, read_lookups, read_records
 
 
@@ -43,6 +43,21 @@ def arrears_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.spells_in_arrears(read_records(spark, data_dir))
 
 
+def arrears_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's live loans by how many batches in a row they have been in arrears."""
+    return movements.arrears_by_age(read_records(spark, data_dir))
+
+
+def prepayment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch and finance type, the share of capital that is settled ahead of its expiry."""
+    return repayments.early_settlements(read_records(spark, data_dir))
+
+
+def repayment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The capital that the current book is due to repay in each coming month."""
+    return repayments.scheduled_repayments(read_records(spark, data_dir))
+
+
 def maturity_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's live balances by finance type and time left to expiry."""
     return cohorts.ladder(read_records(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators.lookups import CODE_LOOKUPS, LEGACY_LOOKUPS, MASTER, REPORT_LOOKUPS
-from loanloom.quality import matching, profiling, reconciliation, releases, rules
+from loanloom.quality import comparison, gate, matching, profiling, reconciliation, releases, rules
 from loanloom.runtime.workspace import materialize
 from loanloom.sources.tables import (
     LOOKUP_FILES,
@@ -23,6 +23,16 @@ def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile_batches(read_records(spark, data_dir), tables)
 
 
+def batch_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each batch keeps within the limits on its size, balance and share of bad rows."""
+    return gate.check_batches(read_records(spark, data_dir))
+
+
+def batch_hash_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A total over all values of each batch, with which a receiver can verify its loaded copy."""
+    return comparison.hash_totals(read_records(spark, data_dir))
+
+
 def master_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account numbers that only the extract or only the master knows."""
     master = read_lookup(spark, data_dir, MASTER)
@@ -92,6 +102,11 @@ def record_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.broken_rules(read_accepted(spark, data_dir), rules.standard_rules())
 
 
+def fixed_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opened loans whose opening date, finance type or account type changed between batches."""
+    return rules.changed_terms(read_records(spark, data_dir))
+
+
 def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account numbers and customer keys into which padding or cutting merges different values."""
     return rules.merged_keys(read_extract(spark, data_dir))

@@ -1,10 +1,10 @@
-"""Faults of single records: unreadable text, broken rules and keys that padding merges."""
+"""Faults of records: unreadable text, broken rules, shifting terms and keys that padding merges."""
 
 from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.columns import (
@@ -14,14 +14,17 @@ from loanloom.columns import (
     CLOSED_DATE,
     CUSTOMER,
     EXPIRY_DATE,
+    FINANCE_TYPE,
     OPEN_DATE,
     RECORD_ID,
+    TYPE_CODE,
     require_columns,
 )
 from loanloom.functions import keys
 from loanloom.functions.parsing import parse_amount, parse_date, parse_integer
-from loanloom.functions.status import has_closed_status
+from loanloom.functions.status import CLOSED, LIVE, has_closed_status, in_state
 from loanloom.operators.conform import BALANCE_FIELDS, DATE_FIELDS
+from loanloom.operators.snapshots import by_account, history_of, snapshots
 
 _PARSERS = {
     "fintd121": parse_integer,
@@ -77,6 +80,35 @@ def broken_rules(loans: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def changed_terms(records: DataFrame) -> DataFrame:
+    """Each time that an opened loan shows another opening date, finance type or account type.
+
+    These are fixed when a loan is opened. A missing value is no change: the next one is compared
+    with the last that was known.
+    """
+    terms = {
+        OPEN_DATE: F.col(OPEN_DATE),
+        FINANCE_TYPE: F.nullif(FINANCE_TYPE, F.lit(0)),
+        TYPE_CODE: F.col(TYPE_CODE),
+    }
+    earlier = history_of().rowsBetween(Window.unboundedPreceding, -1)
+    opened = snapshots(records, *(value.alias(name) for name, value in terms.items()))
+    comparisons = (
+        F.struct(
+            F.lit(name).alias("field"),
+            F.last(name, ignorenulls=True).over(earlier).cast("string").alias("old_value"),
+            F.col(name).cast("string").alias("new_value"),
+        )
+        for name in terms
+    )
+    return (
+        by_account(opened.where(in_state(LIVE, CLOSED)))
+        .withColumn("comparisons", F.array(*comparisons))
+        .select(ACCOUNT, BATCH, RECORD_ID, F.inline("comparisons"))
+        .where(F.col("old_value") != F.col("new_value"))
+    )
+
+
 def merged_keys(extract: DataFrame) -> DataFrame:
     """Conformed keys that come from several raw values, and whether one of those was cut."""
     number, name, sequence = (F.col(f).cast("string") for f in ("acnod121", "clcad121", "clcnd121"))

@@ -51,9 +51,10 @@ class ControlFiles:
         self._write(CONTROL_TOTALS, f"[{count},{amount}]")
 
     def lines(self, *names: str) -> DataFrame:
-        """``file_name`` and ``line`` of the named control files."""
+        """``file_name`` and ``line`` of those of the named control files that exist."""
         folder_name = F.element_at(F.split("_metadata.file_path", "/"), -2)
-        text = self._spark.read.text([self._path(name) for name in names])
+        files = [file for file in map(self._path, names) if filesystem.exists(self._spark, file)]
+        text = self._spark.read.text(files)
         return text.select(folder_name.alias("file_name"), F.col("value").alias("line"))
 
     def counts(self, *names: str) -> DataFrame:
@@ -72,7 +73,7 @@ class ControlFiles:
 
     def read_count(self, name: str) -> int:
         """The number in one count file, refused if the file is absent or damaged."""
-        row = filesystem.exists(self._spark, self._path(name)) and self.counts(name).first()
-        if not row or row["row_count"] is None:
+        row = self.counts(name).first()
+        if row is None or row["row_count"] is None:
             raise InputError(f"{self._folder} holds no valid {name}")
         return row["row_count"]

@@ -63,10 +63,12 @@ def write_csv(rows: DataFrame, path: str) -> int:
     return written.get["rows"]
 
 
-def write_parquet(rows: DataFrame, path: str, files: int | None = None) -> int:
-    """Overwrite ``path`` with Parquet, in ``files`` files if that is given; count the rows."""
+def write_parquet(
+    rows: DataFrame, path: str, files: int | None = None, overwrite: bool = True
+) -> int:
+    """Write Parquet to ``path``, in ``files`` files if that is given, and count the rows."""
     rows, written = counted(rows if files is None else rows.repartition(files))
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(path, mode="overwrite" if overwrite else "error")
     return written.get["rows"]
 
 

@@ -37,8 +37,8 @@ class ReportTable:
             else:
                 writer.option("path", self.path).saveAsTable(self.name)
 
-    def replace_batch(self, report: DataFrame, batch: date) -> None:
-        """Replace or add one date's folder with that date's rows of ``report``.
+    def replace_batch(self, report: DataFrame, batch: date) -> int:
+        """Replace or add one date's folder with that date's rows of ``report``, and count them.
 
         The old folder is swapped out only when the new one is complete, and the files of other
         dates are not touched. Readers of the name see an added date after ``refresh``.
@@ -50,9 +50,14 @@ class ReportTable:
                 # A dynamic overwrite leaves a date alone when it has no rows to put there.
                 nothing = report.drop(BATCH).limit(0)
                 nothing.write.parquet(f"{self.path}/{BATCH}={batch}", mode="overwrite")
+        return written.get["rows"]
 
     def refresh(self) -> None:
-        """Make folders that were added or replaced visible under the table's name."""
-        if self.name is not None:
-            self._spark.catalog.recoverPartitions(self.name)
-            self._spark.catalog.refreshTable(self.name)
+        """Make all of the table's folders visible under its name, registering that if need be."""
+        if self.name is None:
+            return
+        catalog = self._spark.catalog
+        if not catalog.tableExists(self.name):
+            catalog.createTable(self.name, self.path, "parquet")
+        catalog.recoverPartitions(self.name)
+        catalog.refreshTable(self.name)

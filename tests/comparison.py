@@ -37,13 +37,15 @@ def assert_matches_statement(result: DataFrame, data_dir: str, name: str) -> Non
 
         columns = [column[:2] for column in rows("DESCRIBE expected")]
         assert [column[:2] for column in rows("DESCRIBE actual")] == columns
-        exact = ", ".join(f'"{column}"' for column, kind in columns if kind != "DOUBLE")
+        exact = ", ".join(
+            f'"{column}" IS NULL' if kind == "DOUBLE" else f'"{column}"' for column, kind in columns
+        )
         for have, lack in (("actual", "expected"), ("expected", "actual")):
             surplus = rows(f"SELECT {exact} FROM {have} EXCEPT ALL SELECT {exact} FROM {lack}")
             assert not surplus, f"{len(surplus)} rows only in {have}, such as {surplus[:3]}"
         for column in (column for column, kind in columns if kind == "DOUBLE"):
+            values = f'SELECT "{column}" FROM {{}} WHERE "{column}" IS NOT NULL ORDER BY {exact}'
             actual, expected = (
-                [value for (value,) in rows(f'SELECT "{column}" FROM {side} ORDER BY {exact}')]
-                for side in ("actual", "expected")
+                [value for (value,) in rows(values.format(side))] for side in ("actual", "expected")
             )
             assert actual == pytest.approx(expected, rel=1e-7, abs=1e-9), column

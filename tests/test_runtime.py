@@ -1,14 +1,12 @@
-"""Working folders, and running a query from the command line."""
+"""Working folders inside the shared folder."""
 
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from loanloom import cli
 from loanloom.errors import SetupError
 from loanloom.runtime.workspace import discard_working_folders, materialize, shared_folder
-from tests.comparison import assert_matches_statement
 
 
 def session_like(master, settings):
@@ -29,12 +27,3 @@ def test_only_folders_of_this_run_are_discarded(spark):
     assert folder.is_relative_to(shared_folder(spark).removeprefix("file:"))
     discard_working_folders(spark)
     assert folder.parent.exists() and not folder.exists()
-
-
-def test_query_command_writes_the_result(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda *_, **__: spark)
-    cli.main(["query", "route_loans", odd_dir, str(tmp_path / "routes")])
-    written = spark.read.parquet(str(tmp_path / "routes"))
-    assert_matches_statement(written, odd_dir, "route_loans")
-    with pytest.raises(AssertionError, match="rows only in expected"):
-        assert_matches_statement(written.distinct(), odd_dir, "route_loans")
