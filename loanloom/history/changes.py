@@ -22,8 +22,10 @@ from loanloom.operators.snapshots import (
     LOAN_COLUMNS,
     PREVIOUS_DATE,
     PUBLICATION_ORDER,
+    SNAPSHOT_KEY,
     account_timeline,
     batch_steps,
+    contested_snapshots,
     history_of,
     snapshots,
     with_account,
@@ -32,8 +34,12 @@ from loanloom.operators.snapshots import (
 
 def full_snapshots(records: DataFrame) -> DataFrame:
     """Every snapshot whole, with the number of ``versions`` that it was chosen from."""
-    chosen = snapshots(records, *LOAN_COLUMNS, versions=F.count_distinct(RECORD_ID))
-    return chosen.select(RECORD_ID, *CONFORMED_COLUMNS, "versions", STATE)
+    versions = F.coalesce("versions", F.lit(1)).alias("versions")
+    return (
+        snapshots(records, *LOAN_COLUMNS)
+        .join(contested_snapshots(records, RECORD_ID, "versions"), SNAPSHOT_KEY, "left")
+        .select(RECORD_ID, *CONFORMED_COLUMNS, versions, STATE)
+    )
 
 
 def change_feed(records: DataFrame) -> DataFrame:

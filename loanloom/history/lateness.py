@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from loanloom.columns import BALANCE, BATCH, RECORD_ID
 from loanloom.functions.money import total
 from loanloom.functions.publication import delay_days, is_late
-from loanloom.functions.status import LIVE, STATE
-from loanloom.operators.snapshots import PUBLICATION_ORDER, snapshots
+from loanloom.functions.status import LIVE, STATE, loan_state
+from loanloom.operators.snapshots import PUBLICATION_ORDER, SNAPSHOT_KEY, by_account
 
 
 def completeness_by_day(records: DataFrame) -> DataFrame:
@@ -26,18 +26,27 @@ def revisions_after_delivery(records: DataFrame) -> DataFrame:
 
     Both snapshots of an account are chosen in the same aggregation.
     """
-    version = F.struct(*PUBLICATION_ORDER, STATE, BALANCE)
-    chosen = snapshots(records, BALANCE, delivered=F.max(F.when(~is_late(), version)))
-    delivered = F.col("delivered")
+    version = F.struct(*PUBLICATION_ORDER, loan_state().alias(STATE), BALANCE)
+    delivered, final = F.col("delivered"), F.col("final")
 
     def live_balance(snapshot: Column) -> Column:
         return total(F.when(snapshot[STATE] == LIVE, snapshot[BALANCE]))
 
-    return chosen.groupBy(BATCH).agg(
-        F.count("*").alias("accounts"),
-        F.count_if(delivered.isNull()).alias("added_accounts"),
-        F.count_if(delivered[RECORD_ID] != F.col(RECORD_ID)).alias("restated_accounts"),
-        F.count_if(delivered[STATE] != F.col(STATE)).alias("changed_states"),
-        live_balance(delivered).alias("delivered_balance"),
-        live_balance(version).alias("final_balance"),
+    return (
+        by_account(records)
+        .select(*SNAPSHOT_KEY, version.alias("version"), is_late().alias("late"))
+        .groupBy(SNAPSHOT_KEY)
+        .agg(
+            F.max(F.when(~F.col("late"), F.col("version"))).alias("delivered"),
+            F.max("version").alias("final"),
+        )
+        .groupBy(BATCH)
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count_if(delivered.isNull()).alias("added_accounts"),
+            F.count_if(delivered[RECORD_ID] != final[RECORD_ID]).alias("restated_accounts"),
+            F.count_if(delivered[STATE] != final[STATE]).alias("changed_states"),
+            live_balance(delivered).alias("delivered_balance"),
+            live_balance(final).alias("final_balance"),
+        )
     )

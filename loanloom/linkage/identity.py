@@ -17,7 +17,7 @@ from loanloom.columns import CUSTOMER
 from loanloom.functions.keys import NAME_WIDTH, SEQUENCE_WIDTH, without_leading_zeros
 from loanloom.operators.graphs import connected_groups, replace_by_root
 from loanloom.operators.joins import left_join
-from loanloom.operators.snapshots import account_timeline, history_of
+from loanloom.operators.snapshots import SNAPSHOT_KEY, contested_snapshots, history_of, snapshots
 from loanloom.runtime.workspace import materialize
 
 # The accented letters of Unicode's Latin blocks, and the plain letter under each.
@@ -50,9 +50,11 @@ def _respellings(records: DataFrame) -> DataFrame:
         | name.startswith(earlier_name)
         | earlier_name.startswith(name)
     )
+    shared = contested_snapshots(records, CUSTOMER, "holders")
+    placeholders = shared.where(F.col("holders") > _MOST_HOLDERS_PER_BATCH)
     return (
-        account_timeline(records, CUSTOMER, holders=F.count_distinct(CUSTOMER))
-        .where(F.col("holders") <= _MOST_HOLDERS_PER_BATCH)
+        snapshots(records, CUSTOMER)
+        .join(placeholders, SNAPSHOT_KEY, "left_anti")
         .dropna(subset=[CUSTOMER])
         .withColumn("earlier_key", F.lag(CUSTOMER).over(history_of()))
         .where(F.col("earlier_key") != F.col(CUSTOMER))

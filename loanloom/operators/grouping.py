@@ -2,25 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.keys import KEY_HASH, key_hash
+from loanloom.functions.keys import key_hash
 
 
-def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+def last_in_group(
+    rows: DataFrame, group: Sequence[Column | str], order: Sequence[str]
 ) -> DataFrame:
-    """The row that is greatest by ``order`` for each key, with further aggregates of the key.
+    """The row of each group that is greatest by ``order``.
 
-    Each task reduces its own rows to one per key before the shuffle, so hot keys cost nothing.
-    An aggregate that is named like a column replaces it.
+    Spark cuts every task's rows down to one per group before the shuffle, so the task that
+    finishes a hot group gets one row from each task rather than the whole group.
     """
-    others = (name for name in rows.columns if name not in (*keys, *order, *aggregates))
-    carried = [*order, *others]
-    winners = rows.groupBy(key_hash(keys).alias(KEY_HASH), *keys).agg(
-        F.max(F.struct(*carried)).alias("_winner"),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-    )
-    names = dict.fromkeys([*rows.columns, *aggregates])
-    return winners.selectExpr(*(f"_winner.{name}" if name in carried else name for name in names))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*map(F.desc, order)))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``last_in_group`` for keys that would be slow to sort without a hash in front of them."""
+    return last_in_group(rows, [key_hash(keys), *keys], order)

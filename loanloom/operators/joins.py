@@ -1,6 +1,7 @@
 """Left joins that stay balanced when one key holds a large share of either side."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from loanloom.columns import quoted
 from loanloom.functions.keys import key_hash
 from loanloom.operators.skew import HotKeys
+from loanloom.runtime.session import run_together
 from loanloom.runtime.sizes import fits_broadcast
 
 _PIECE = "_piece"
@@ -36,7 +38,8 @@ def left_join(
 
 def _join_in_pieces(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Scatter a hot key's left rows over pieces and give every piece that key's right rows."""
-    hot_left, hot_right = HotKeys.find(left, keys), HotKeys.find(right, keys)
+    searches = (partial(HotKeys.find, side, keys) for side in (left, right))
+    hot_left, hot_right = run_together(left.sparkSession, searches)
     on = [_SLOT, *keys]
 
     def slotted(side: DataFrame) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from loanloom.columns import ACCOUNT, BATCH, CONFORMED_COLUMNS, PUBLISHED_AT, RECORD_ID
 from loanloom.functions.keys import KEY_HASH, key_hash
 from loanloom.functions.status import STATE, loan_state
-from loanloom.operators.grouping import last_per_key
+from loanloom.operators.grouping import last_in_group
 
 PUBLICATION_ORDER = (PUBLISHED_AT, RECORD_ID)
+SNAPSHOT_KEY = [KEY_HASH, ACCOUNT, BATCH]
 # The conformed columns that describe a snapshot, as opposed to the two that identify it.
 LOAN_COLUMNS = tuple(name for name in CONFORMED_COLUMNS if name not in (ACCOUNT, BATCH))
 
@@ -31,15 +32,30 @@ def with_account(records: DataFrame) -> DataFrame:
     return records.where(F.col(ACCOUNT).isNotNull())
 
 
-def snapshots(records: DataFrame, *columns: Column | str, **aggregates: Column) -> DataFrame:
-    """Account, batch date, publication stamps, ``loan_state`` and ``columns`` of each snapshot.
+def by_account(rows: DataFrame) -> DataFrame:
+    """The rows that have an account number, with the hash that ``history_of`` sorts them by."""
+    return with_account(rows).withColumn(KEY_HASH, key_hash([ACCOUNT]))
+
+
+def snapshots(records: DataFrame, *columns: Column | str) -> DataFrame:
+    """The key, publication stamps, ``loan_state`` and ``columns`` of each snapshot."""
+    narrow = by_account(records).select(
+        *SNAPSHOT_KEY, *PUBLICATION_ORDER, loan_state().alias(STATE), *columns
+    )
+    return last_in_group(narrow, SNAPSHOT_KEY, PUBLICATION_ORDER)
 
-    Only these columns are shuffled. ``aggregates`` are taken over all records of the snapshot.
+
+def contested_snapshots(records: DataFrame, column: str, as_name: str) -> DataFrame:
+    """The keys of the snapshots whose records differ in ``column``, with the number of values.
+
+    The result is partitioned like ``snapshots``, so joining the two shuffles neither again.
     """
-    narrow = with_account(records).select(
-        ACCOUNT, BATCH, *PUBLICATION_ORDER, loan_state().alias(STATE), *columns
+    return (
+        by_account(records)
+        .groupBy(SNAPSHOT_KEY)
+        .agg(F.count_distinct(column).alias(as_name))
+        .where(F.col(as_name) > 1)
     )
-    return last_per_key(narrow, [ACCOUNT, BATCH], PUBLICATION_ORDER, **aggregates)
 
 
 def batch_dates(records: DataFrame) -> list[date]:
@@ -72,23 +88,19 @@ def batch_calendar(rows: DataFrame) -> DataFrame:
     )
 
 
-def along_batches(rows: DataFrame, calendar: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Prepare rows that are unique by ``keys`` and batch date for ``history_of`` those keys.
-
-    The calendar is safe to broadcast: it has one short row per day at most.
-    """
-    return rows.join(F.broadcast(calendar), BATCH).withColumn(KEY_HASH, key_hash(keys))
+def _with_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The calendar is safe to broadcast: it has one short row per day at most."""
+    return rows.join(F.broadcast(calendar), BATCH)
 
 
-def account_timeline(records: DataFrame, *columns: Column | str, **aggregates: Column) -> DataFrame:
-    """``snapshots`` with the columns of ``batch_calendar``, ready for ``history_of``."""
-    calendar = batch_calendar(with_account(records))
-    return along_batches(snapshots(records, *columns, **aggregates), calendar, [ACCOUNT])
+def along_batches(rows: DataFrame, calendar: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare rows that are unique by ``keys`` and batch date for ``history_of`` those keys."""
+    return _with_calendar(rows, calendar).withColumn(KEY_HASH, key_hash(keys))
 
 
-def by_account(rows: DataFrame) -> DataFrame:
-    """Prepare snapshots for ``history_of`` where the batches between them do not matter."""
-    return rows.withColumn(KEY_HASH, key_hash([ACCOUNT]))
+def account_timeline(records: DataFrame, *columns: Column | str) -> DataFrame:
+    """``snapshots`` with the columns of ``batch_calendar``, ready for ``history_of``."""
+    return _with_calendar(snapshots(records, *columns), batch_calendar(with_account(records)))
 
 
 def history_of(keys: Sequence[str] = (ACCOUNT,)) -> WindowSpec:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.columns import ACCOUNT, BALANCE, BATCH, DUE, FINANCE_TYPE, OPEN_DATE
-from loanloom.functions.money import or_zero, total
+from loanloom.functions.money import total
 from loanloom.functions.status import CLOSED, LIVE, in_state, known_expiry
 from loanloom.operators.snapshots import snapshots
 
@@ -40,25 +40,32 @@ def ladder(records: DataFrame) -> DataFrame:
 
 
 def vintages(records: DataFrame) -> DataFrame:
-    """Per opening quarter and batch: live loans, those in arrears, and accounts closed so far."""
+    """Per opening quarter and batch: live loans, those in arrears, and accounts closed so far.
+
+    Live loans are added up at once. Only closed snapshots keep their account, for finding the
+    first of each.
+    """
     quarter = F.when(F.col(OPEN_DATE) <= F.col(BATCH), F.trunc(OPEN_DATE, "quarter"))
     opened = snapshots(
         records, BALANCE, quarter.alias("open_quarter"), (F.col(DUE) > 0).alias("behind")
     ).where(in_state(LIVE, CLOSED) & F.col("open_quarter").isNotNull())
     cell, live = ["open_quarter", BATCH], in_state(LIVE)
-    standing = opened.groupBy(*cell).agg(
-        F.count_if(live).alias("live_loans"),
-        F.count_if(live & F.col("behind")).alias("arrears_loans"),
-        total(F.when(live, F.col(BALANCE))).alias("live_balance"),
-    )
-    first_closures = (
-        opened.where(in_state(CLOSED))
-        .groupBy("open_quarter", ACCOUNT)
-        .agg(F.min(BATCH).alias(BATCH))
-        .groupBy(*cell)
-        .count()
-    )
+    closures = Window.partitionBy("open_quarter", "closed_account").orderBy(BATCH)
+    newly_closed = F.when(F.row_number().over(closures) == 1, F.col("closed_account"))
     so_far = Window.partitionBy("open_quarter").orderBy(BATCH)
-    return standing.join(first_closures, cell, "left").select(
-        *standing.columns, or_zero(F.sum("count").over(so_far)).alias("closed_to_date")
+    return (
+        opened.groupBy(*cell, F.when(~live, F.col(ACCOUNT)).alias("closed_account"))
+        .agg(
+            F.count_if(live).alias("live_loans"),
+            F.count_if(live & F.col("behind")).alias("arrears_loans"),
+            F.sum(F.when(live, F.col(BALANCE))).alias("live_balance"),
+        )
+        .withColumn("newly_closed", newly_closed)
+        .groupBy(*cell)
+        .agg(
+            F.sum("live_loans").alias("live_loans"),
+            F.sum("arrears_loans").alias("arrears_loans"),
+            total("live_balance").alias("live_balance"),
+            F.sum(F.count("newly_closed")).over(so_far).alias("closed_to_date"),
+        )
     )

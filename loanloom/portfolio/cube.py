@@ -1,10 +1,27 @@
-"""The report summarised by site, canonical status and product, with all subtotals."""
+"""The report summarised by site, canonical status and product, with all subtotals.
 
-from pyspark.sql import Column, DataFrame
+A cube repeats each input row for every subset of the dimensions. So the loans are first reduced to
+the finest cells, and the report itself is never built.
+"""
+
+from itertools import combinations
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.columns import ACCOUNT, BALANCE, BATCH, DUE, PRODUCT, SITE
-from loanloom.functions.money import TOTAL_TYPE, total
+from loanloom.columns import (
+    ACCOUNT,
+    BALANCE,
+    BATCH,
+    DUE,
+    FINANCE_TYPE,
+    PRODUCT,
+    SITE,
+    STATUS,
+    TYPE_CODE,
+)
+from loanloom.functions.keys import key_hash
+from loanloom.functions.money import or_zero, total
 from loanloom.operators.lookups import (
     ACCOUNT_STATUS,
     PRODUCT_CODES,
@@ -14,52 +31,65 @@ from loanloom.operators.lookups import (
     with_match_counts,
 )
 
-# What each dimension adds to ``rolled_up`` when it is totalled over.
-DIMENSION_BITS = {SITE: 4, "account_status_code": 2, "product_sub_code": 1}
-_MEASURES = ("row_count", "balance_total", "due_total")
+DIMENSIONS = (SITE, "account_status_code", "product_sub_code")
+
+
+def _amounts(accepted: DataFrame, describing: Tables, weighting: Tables) -> DataFrame:
+    """Report rows, balance and arrears per cell. Tables without a dimension only weight a loan."""
+    weight = F.col(REPORT_ROWS)
+    per_code = (
+        with_match_counts(accepted, weighting, [BATCH, SITE, PRODUCT, BALANCE, DUE])
+        .groupBy(BATCH, SITE, STATUS, TYPE_CODE, FINANCE_TYPE, PRODUCT, weight)
+        .agg(F.count("*").alias("loans"), total(BALANCE).alias("balance"), total(DUE).alias("due"))
+    )
+    return enrich(per_code, describing).select(
+        BATCH,
+        *DIMENSIONS,
+        (weight * F.col("loans")).alias("row_count"),
+        (weight * F.col("balance")).alias("balance"),
+        (weight * F.col("due")).alias("due"),
+    )
+
 
+def _accounts(accepted: DataFrame, describing: Tables) -> DataFrame:
+    """Per cell, the number of accounts that lie in no other cell, and a row for each that does.
 
-def _summed() -> list[Column]:
-    return [F.sum(name).alias(name) for name in _MEASURES]
+    The former can be added up over cells. Only the few latter need a distinct count.
+    """
+    key = [BATCH, ACCOUNT]
+    cells = F.count("*").over(Window.partitionBy(key_hash(key), *key))
+    return (
+        enrich(accepted.dropna(subset=[ACCOUNT]), describing)
+        .select(*key, *DIMENSIONS)
+        .distinct()
+        .withColumn("shared_account", F.when(cells > 1, F.col(ACCOUNT)))
+        .groupBy(BATCH, *DIMENSIONS, "shared_account")
+        .agg(F.count_if(F.isnull("shared_account")).alias("own_accounts"))
+    )
 
 
 def report_cube(accepted: DataFrame, tables: Tables) -> DataFrame:
     """Rows, distinct accounts, balance and arrears of each batch for all subsets of the dimensions.
 
-    Tables that supply no dimension only weight a loan. Rows are brought together by account
-    before they are repeated for the eight subsets, so that counting distinct accounts is local
-    work, whereas ``cube`` would send all eight copies through a shuffle.
+    ``rolled_up`` adds 4 where sites are totalled over, 2 for statuses and 1 for products.
     """
     describing = {lookup: tables[lookup] for lookup in (ACCOUNT_STATUS, PRODUCT_CODES)}
     weighting = {lookup: table for lookup, table in tables.items() if lookup not in describing}
-    weighted = with_match_counts(accepted, weighting, [BATCH, SITE, PRODUCT, BALANCE, DUE])
-    weight = F.col(REPORT_ROWS)
-    per_account = (
-        enrich(weighted, describing)
-        .groupBy(BATCH, ACCOUNT, *DIMENSION_BITS)
-        .agg(
-            F.sum(weight).alias("row_count"),
-            F.sum(weight * F.col(BALANCE)).alias("balance_total"),
-            F.sum(weight * F.col(DUE).cast(TOTAL_TYPE)).alias("due_total"),
-        )
-    )
-    subsets = F.sequence(F.lit(0), F.lit(sum(DIMENSION_BITS.values())))
-    kept = {
-        name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
-        for name, bit in DIMENSION_BITS.items()
+    sizes = range(len(DIMENSIONS) + 1)
+    subsets = [[BATCH, *kept] for size in sizes for kept in combinations(DIMENSIONS, size)]
+    measures = {
+        "row_count": F.sum("row_count"),
+        "accounts": or_zero(F.sum("own_accounts")) + F.count_distinct("shared_account"),
+        "balance_total": total("balance"),
+        "due_total": total("due"),
     }
-    cell = [BATCH, "rolled_up", *DIMENSION_BITS]
     return (
-        per_account.repartition(BATCH, ACCOUNT)
-        .withColumn("rolled_up", F.explode(subsets))
-        .withColumns(kept)
-        .groupBy(*cell, ACCOUNT)
-        .agg(*_summed())
-        .groupBy(*cell)
+        _amounts(accepted, describing, weighting)
+        .unionByName(_accounts(accepted, describing), allowMissingColumns=True)
+        .groupingSets(subsets, BATCH, *DIMENSIONS)
         .agg(
-            F.sum("row_count").alias("row_count"),
-            F.count(ACCOUNT).alias("accounts"),
-            total("balance_total").alias("balance_total"),
-            total("due_total").alias("due_total"),
+            F.grouping_id().cast("int").alias("rolled_up"),
+            *(measure.alias(name) for name, measure in measures.items()),
         )
+        .select(BATCH, "rolled_up", *DIMENSIONS, *measures)
     )

@@ -24,7 +24,7 @@ from loanloom.functions import keys
 from loanloom.functions.parsing import parse_amount, parse_date, parse_integer
 from loanloom.functions.status import CLOSED, LIVE, has_closed_status, in_state
 from loanloom.operators.conform import BALANCE_FIELDS, DATE_FIELDS
-from loanloom.operators.snapshots import by_account, history_of, snapshots
+from loanloom.operators.snapshots import history_of, snapshots
 
 _PARSERS = {
     "fintd121": parse_integer,
@@ -102,7 +102,7 @@ def changed_terms(records: DataFrame) -> DataFrame:
         for name in terms
     )
     return (
-        by_account(opened.where(in_state(LIVE, CLOSED)))
+        opened.where(in_state(LIVE, CLOSED))
         .withColumn("comparisons", F.array(*comparisons))
         .select(ACCOUNT, BATCH, RECORD_ID, F.inline("comparisons"))
         .where(F.col("old_value") != F.col("new_value"))

@@ -47,7 +47,7 @@ def test_oversized_code_table_is_not_broadcast(plan_of, monkeypatch):
 def test_snapshots_read_only_their_columns_and_are_reduced_before_the_shuffle(plan_of):
     plan = plan_of("maturity_ladder")
     assert "clcad121" not in plan
-    assert "partial_max" in plan
+    assert "row_number(), 1, Partial" in plan
     assert operators(plan, "Exchange") == 2
 
 
