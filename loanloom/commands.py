@@ -7,24 +7,31 @@ and the four current lookups.
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.catalog import all_queries
 from loanloom.columns import BATCH
 from loanloom.errors import CheckError, InputError
 from loanloom.history.current_accounts import CurrentAccounts
 from loanloom.history.derived_tables import STATUS_HISTORY, DerivedTable
+from loanloom.models import risk
 from loanloom.operators.conform import conform_records
-from loanloom.operators.lookups import REPORT_LOOKUPS
+from loanloom.operators.lookups import MASTER, REPORT_LOOKUPS
 from loanloom.operators.report import DEFAULT_SOURCE_CODE, loan_report
 from loanloom.plans.incremental import IncrementalReport
+from loanloom.plans.month_end import write_pack
+from loanloom.plans.paths import refuse_overlaps
 from loanloom.plans.recovery import audit_delivery, expected_totals
+from loanloom.plans.views import register_views
 from loanloom.quality.comparison import differing_rows
 from loanloom.quality.gate import check_batches
+from loanloom.quality.rules import records_with_unreadable_values
+from loanloom.runtime.workspace import materialize
 from loanloom.sinks.control_files import ControlFiles
 from loanloom.sinks.files import write_parquet
 from loanloom.sinks.report_table import ReportTable
-from loanloom.sources.tables import read_lookups
+from loanloom.sketches.membership import screen_accounts, summarise_accounts
+from loanloom.sources.tables import read_extract, read_lookups
 from loanloom.streaming.closures import ClosureEvents
 from loanloom.streaming.exposure import CustomerExposure
 from loanloom.streaming.first_arrivals import FirstArrivals
@@ -42,6 +49,10 @@ STREAM_JOBS = {
 }
 
 
+def _records(spark: SparkSession, extract: str) -> DataFrame:
+    return conform_records(spark.read.parquet(extract))
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output: str) -> str:
     """Run one query over a data folder and write its result to a new Parquet folder."""
     queries = all_queries()
@@ -51,9 +62,35 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str) -> str:
     return f"rows written: {rows}"
 
 
+def sql(spark: SparkSession, statement: str, data_dir: str, output: str) -> str:
+    """Run Spark SQL over the stages of the reporting flow; write the result to a new folder."""
+    register_views(read_extract(spark, data_dir), read_lookups(spark, data_dir, REPORT_LOOKUPS))
+    return f"rows written: {write_parquet(spark.sql(statement), output, overwrite=False)}"
+
+
+def quarantine(spark: SparkSession, text_extract: str, output: str) -> str:
+    """Write the text feed's records that have unreadable values, unchanged, to a new folder."""
+    affected = records_with_unreadable_values(spark.read.parquet(text_extract))
+    return f"records quarantined: {write_parquet(affected, output, overwrite=False)}"
+
+
+def summarise_master(spark: SparkSession, master: str, summary: str) -> str:
+    """Write a compact summary of the master's account numbers to a new folder."""
+    accounts = MASTER.bind(spark.read.parquet(master)).entries
+    blocks = write_parquet(summarise_accounts(accounts), summary, overwrite=False)
+    return f"blocks written: {blocks}"
+
+
+def screen(spark: SparkSession, extract: str, summary: str, output: str) -> str:
+    """Write the extract's accounts that a master summary certainly lacks to a new folder."""
+    screened = screen_accounts(_records(spark, extract), spark.read.parquet(summary))
+    unknown = screened.where(~screened["maybe_known"]).drop("maybe_known")
+    return f"unknown accounts: {write_parquet(unknown, output, overwrite=False)}"
+
+
 def gate(spark: SparkSession, extract: str, batch: date) -> str:
     """Fail unless one batch of the extract passes the quality checks."""
-    checks = check_batches(conform_records(spark.read.parquet(extract)))
+    checks = check_batches(_records(spark, extract))
     results = checks.where(checks[BATCH] == batch).collect()
     if not results:
         raise CheckError(f"{extract} has no rows of {batch}")
@@ -125,16 +162,44 @@ def append_report(
 
 def merge_accounts(spark: SparkSession, extract: str, table: str, load_no: int) -> str:
     """Merge one load into the table of each account's current record."""
-    CurrentAccounts(spark, table).merge(load_no, conform_records(spark.read.parquet(extract)))
+    CurrentAccounts(spark, table).merge(load_no, _records(spark, extract))
     return f"load {load_no} was merged"
 
 
 def merge_history(spark: SparkSession, extract: str, table: str) -> str:
     """Merge one load into the history of each account's status, customer and site."""
-    DerivedTable(spark, table, STATUS_HISTORY).merge(conform_records(spark.read.parquet(extract)))
+    DerivedTable(spark, table, STATUS_HISTORY).merge(_records(spark, extract))
     return "the load was merged"
 
 
+def month_end(spark: SparkSession, extract: str, output: str, *, name: str = "snapshots") -> str:
+    """Replace the table of snapshots and the month-end views under one folder."""
+    refuse_overlaps(spark, [extract], [output])
+    counts = write_pack(_records(spark, extract), output, name)
+    return "rows written: " + ", ".join(f"{view} {rows}" for view, rows in counts.items())
+
+
+def _describe_risk(spark: SparkSession, event: str, extract: str) -> DataFrame:
+    if event not in risk.RISKS:
+        raise InputError(f"the events are {', '.join(risk.RISKS)}")
+    return risk.describe(_records(spark, extract), risk.RISKS[event])
+
+
+def train_risk(spark: SparkSession, event: str, extract: str, model: str) -> str:
+    """Learn the probability of "closure" or "arrears" and store the model in a new folder."""
+    described = materialize(_describe_risk(spark, event, extract), "features")
+    if described.isEmpty():
+        raise InputError(f"{extract} has no loan to learn {event} from")
+    risk.train(described).write().save(model)
+    return f"the model is in {model}"
+
+
+def score_risk(spark: SparkSession, event: str, extract: str, model: str, output: str) -> str:
+    """Score the extract's last batch with a stored model and write the scores to a new folder."""
+    scores = risk.score(_describe_risk(spark, event, extract), model)
+    return f"accounts scored: {write_parquet(scores, output, overwrite=False)}"
+
+
 def _run_stream(job: StreamJob, inbox: str, max_files: int, every: str) -> str:
     extract = read_inbox(job.spark, inbox, max_files or None)
     if every:
@@ -170,6 +235,10 @@ def stream(
 
 COMMANDS = (
     query,
+    sql,
+    quarantine,
+    summarise_master,
+    screen,
     gate,
     control_totals,
     audit,
@@ -178,6 +247,9 @@ COMMANDS = (
     append_report,
     merge_accounts,
     merge_history,
+    month_end,
+    train_risk,
+    score_risk,
     stream_report,
     stream,
 )

@@ -108,6 +108,6 @@ class DerivedTable:
         if self.table.has(version):
             return
         self._snapshots.write_changes(version, snapshots(records, *self._derivation.columns))
-        touched = self._snapshots.changes(version).select(ACCOUNT).distinct()
+        touched = self._snapshots.changes(version).select(ACCOUNT).distinct() if version else None
         timeline = by_account(self._snapshots.read(only=touched))
         self.table.replace_within(version, touched, self._derivation.derive(timeline))

@@ -48,10 +48,14 @@ ARREARS = Risk(
     exposed=lambda: in_state(LIVE) & (F.col(DUE) <= 0),
     event=lambda: in_state(LIVE) & (F.col(DUE) > 0),
 )
+RISKS = {"closure": CLOSURE, "arrears": ARREARS}
 
 
 def describe(records: DataFrame, risk: Risk) -> DataFrame:
-    """The exposed snapshots with their features, and ``followed`` if the event came in time."""
+    """The exposed snapshots by their features and by whether the event ``followed`` in time.
+
+    Those of the last batch keep their account, for scoring. Earlier ones are only counted.
+    """
     own_features = {
         "status": F.col(STATUS),
         "type": F.col(TYPE_CODE),
@@ -66,6 +70,7 @@ def describe(records: DataFrame, risk: Risk) -> DataFrame:
     earlier = history_of().rowsBetween(Window.unboundedPreceding, -1)
     later = history_of().rowsBetween(1, HORIZON)
     next_event = F.min(F.when(risk.event(), F.col(BATCH_NO))).over(later)
+    scored_account = F.when(F.col(BATCHES_LEFT) == 0, F.col(ACCOUNT)).alias(ACCOUNT)
     return (
         timeline.withColumns(
             {
@@ -75,8 +80,9 @@ def describe(records: DataFrame, risk: Risk) -> DataFrame:
             }
         )
         .where(risk.exposed())
+        .groupBy(scored_account, BATCH_NO, BATCHES_LEFT, "followed", *FEATURES)
+        .count()
         .withColumns(as_categories({name: F.col(name) for name in FEATURES}))
-        .select(ACCOUNT, BATCH_NO, BATCHES_LEFT, "followed", *FEATURES)
     )
 
 
@@ -92,8 +98,9 @@ def train(described: DataFrame) -> LogisticRegressionModel:
     """
     horizon = F.greatest(F.least(F.col(BATCH_NO) + F.col(BATCHES_LEFT), F.lit(HORIZON)), F.lit(1))
     known, followed = F.col(BATCHES_LEFT) >= horizon, F.col("followed")
-    without_event = F.count_if(known & ~followed).cast("double")
-    with_event = F.sum(F.when(known & followed, HORIZON / horizon).otherwise(0.0))
+    loans = F.when(known, F.col("count")).otherwise(0.0)
+    without_event = F.sum(F.when(~followed, loans).otherwise(0.0))
+    with_event = F.sum(F.when(followed, loans * HORIZON / horizon).otherwise(0.0))
     cells = (
         described.groupBy(*FEATURES)
         .agg(F.array(without_event, with_event).alias("weights"))

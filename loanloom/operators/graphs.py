@@ -20,19 +20,20 @@ _BROADCAST_HOPS = 5
 def follow_to_root(links: DataFrame) -> DataFrame:
     """Follow each link to the end of its chain.
 
-    ``links`` has one row (``node``, ``parent``) per node that has a parent. The result has
-    ``node``, ``root`` and ``depth``; the last two are null if the chain runs into a loop.
+    ``links`` has one row (``node``, ``parent``) per node that has a parent, and should be cheap to
+    read again. The result has ``node``, ``root`` and ``depth``; the last two are null if the chain
+    runs into a loop.
 
     Each pass at least doubles the distance covered. A chain holds every depth up to its length,
     so once a pass finishes no walk, all that are left go in circles.
     """
-    start = links.select(
+    walks = links.select(
         "node",
         F.col("parent").alias("reached"),
         F.lit(1).cast("bigint").alias("depth"),
         F.lit(False).alias("finished"),
     )
-    walks, unfinished = _store_walks(start)
+    walks, unfinished = _store_walks(_extend_walks(walks))
     before = None
     while unfinished and unfinished != before:
         before = unfinished
@@ -55,14 +56,15 @@ def _extend_walks(walks: DataFrame) -> DataFrame:
     onward = walks.select(
         F.col("node").alias("reached"), F.struct("reached", "depth", "finished").alias("onward")
     )
+    one_hop_on = [
+        F.col("node"),
+        F.coalesce("onward.reached", "reached").alias("reached"),
+        (F.col("depth") + or_zero("onward.depth")).alias("depth"),
+        F.coalesce("onward.finished", F.lit(True)).alias("finished"),
+    ]
     moving = walks.where(~F.col("finished"))
     for _ in range(_BROADCAST_HOPS if fits_broadcast(onward) else 1):
-        moving = left_join(moving, onward, ["reached"]).select(
-            "node",
-            F.coalesce("onward.reached", "reached").alias("reached"),
-            (F.col("depth") + or_zero("onward.depth")).alias("depth"),
-            F.coalesce("onward.finished", F.lit(True)).alias("finished"),
-        )
+        moving = left_join(moving, onward, ["reached"]).select(one_hop_on)
     return walks.where("finished").unionByName(moving)
 
 
@@ -76,7 +78,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     merges = []
     while not merges or not edges.isEmpty():
         least = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
-        merges.append(follow_to_root(least).select("node", "root"))
+        merges.append(follow_to_root(materialize(least, "links")).select("node", "root"))
         for end in ("high", "low"):
             edges = replace_by_root(edges, end, merges[-1])
         edges = _store_edges(edges)

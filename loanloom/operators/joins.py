@@ -10,7 +10,7 @@ from loanloom.columns import quoted
 from loanloom.functions.keys import key_hash
 from loanloom.operators.skew import HotKeys
 from loanloom.runtime.session import run_together
-from loanloom.runtime.sizes import fits_broadcast
+from loanloom.runtime.sizes import fits_broadcast, fits_in_partitions
 
 _PIECE = "_piece"
 _RIGHT_PIECE = "_right_piece"
@@ -47,7 +47,11 @@ def _join_in_pieces(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
 
     left = slotted(hot_left.scatter(left, _PIECE))
     if not hot_right:
-        return left.join(slotted(hot_left.replicate(right, _PIECE)), on, "left")
+        copies = slotted(hot_left.replicate(right, _PIECE))
+        # Hashing the right side spares the wide left rows a sort, but a hash table cannot spill.
+        if fits_in_partitions(right):
+            copies = copies.hint("shuffle_hash")
+        return left.join(copies, on, "left")
 
     # The same the other way. A left row whose key is known on the right has a match in some
     # piece, so its copies that land in an empty piece must not come out as unmatched.

@@ -156,34 +156,33 @@ _LEGACY_WITHHELD = (
     "fintd121",
     "flind121",
 )
-LEGACY_LOOKUPS = (
-    Lookup(
-        "legacy_account_status_lookup",
-        keys={"if_account_status_code": STATUS},
-        payload=("account_status_code",),
-        withheld=_LEGACY_WITHHELD,
-        also_required=("account_status_code",),
-    ),
-    Lookup(
-        "legacy_type_lookup",
-        keys={"if_account_type_code_source": TYPE_CODE},
-        payload=("source_account_type",),
-        withheld=_LEGACY_WITHHELD,
-    ),
-    # Chained: it describes the canonical status that the first lookup supplies.
-    Lookup(
-        "legacy_source_status_lookup",
-        keys={"if_account_status_code": "account_status_code"},
-        payload=("account_status_desc",),
-        withheld=_LEGACY_WITHHELD,
-    ),
-    Lookup(
-        "legacy_product_lookup",
-        keys={"actpd121": TYPE_CODE, "fintd121": FINANCE_TYPE, "flind121": "FLEXI_LOAN_FLAG"},
-        payload=("product_code",),
-        withheld=_LEGACY_WITHHELD,
-    ),
+LEGACY_STATUS = Lookup(
+    "legacy_account_status_lookup",
+    keys={"if_account_status_code": STATUS},
+    payload=("account_status_code",),
+    withheld=_LEGACY_WITHHELD,
+    also_required=("account_status_code",),
+)
+LEGACY_TYPE = Lookup(
+    "legacy_type_lookup",
+    keys={"if_account_type_code_source": TYPE_CODE},
+    payload=("source_account_type",),
+    withheld=_LEGACY_WITHHELD,
+)
+# Chained: it describes the canonical status that the legacy status lookup supplies.
+LEGACY_STATUS_TEXT = Lookup(
+    "legacy_source_status_lookup",
+    keys={"if_account_status_code": "account_status_code"},
+    payload=("account_status_desc",),
+    withheld=_LEGACY_WITHHELD,
+)
+LEGACY_PRODUCT = Lookup(
+    "legacy_product_lookup",
+    keys={"actpd121": TYPE_CODE, "fintd121": FINANCE_TYPE, "flind121": "FLEXI_LOAN_FLAG"},
+    payload=("product_code",),
+    withheld=_LEGACY_WITHHELD,
 )
+LEGACY_LOOKUPS = (LEGACY_STATUS, LEGACY_TYPE, LEGACY_STATUS_TEXT, LEGACY_PRODUCT)
 
 # What checks call each table in their column names.
 SHORT_NAMES = {

@@ -5,14 +5,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.columns import ACCOUNT, BATCH
+from loanloom.columns import ACCOUNT, BATCH, quoted
 from loanloom.operators.joins import asof_join
 from loanloom.operators.lookups import LookupTable
 
 
 def with_master_rows(loans: DataFrame, master: LookupTable) -> DataFrame:
     """One row per loan and master row; ``in_master`` tells a miss from an empty master row."""
-    flagged = master.entries.select(ACCOUNT, F.lit(True).alias("in_master"), *master.payload)
+    payload = map(quoted, master.payload)
+    flagged = master.entries.select(ACCOUNT, F.lit(True).alias("in_master"), *payload)
     return replace(master, entries=flagged).attach(loans).fillna({"in_master": False})
 
 

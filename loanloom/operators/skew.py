@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loanloom.columns import quoted
 from loanloom.functions.keys import KEY_HASH, key_hash
+from loanloom.runtime.sizes import shuffle_partitions
 
 # A key is hot when it has more rows than this setting allows in one piece.
 ROWS_PER_PIECE_SETTING = "spark.loanloom.rowsPerPiece"
@@ -33,9 +34,9 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Estimate key sizes in one pass over the key columns."""
-        conf = rows.sparkSession.conf
-        rows_per_piece = int(conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
-        most_pieces = _PIECES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+        spark = rows.sparkSession
+        rows_per_piece = int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
+        most_pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
         sampled_per_piece = min(rows_per_piece, _SAMPLED_ROWS_PER_PIECE)
         heaviest = (
             rows.select(*keys)

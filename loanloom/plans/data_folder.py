@@ -9,15 +9,17 @@ from loanloom.operators.lookups import CODE_LOOKUPS, LEGACY_LOOKUPS, MASTER, Loo
 from loanloom.plans.paths import LegacyPaths, ReportingPaths
 from loanloom.runtime.session import run_together
 from loanloom.sinks.files import write_csv
-from loanloom.sources.tables import LOAN_EXTRACT, read_table, table_path
+from loanloom.sources.tables import LOAN_EXTRACT, code_table_csv, read_table, table_path
 
 
 def _export_code_tables(
     spark: SparkSession, data_dir: str, lookups: Sequence[Lookup], folder: str
 ) -> list[str]:
-    """The jobs take their lookups as CSV, while a data folder keeps them as Parquet."""
+    """The jobs take their lookups as CSV, so those that are kept as Parquet are exported."""
 
     def export(lookup: Lookup) -> str:
+        if delivered := code_table_csv(spark, data_dir, lookup):
+            return delivered
         path = f"{folder}/lookups/{lookup.name}"
         write_csv(read_table(spark, data_dir, lookup.name), path)
         return path

@@ -20,7 +20,7 @@ def run_legacy_job(
     spark: SparkSession, paths: LegacyPaths, options: JobOptions = JobOptions()
 ) -> tuple[int, int]:
     """Replace staging and the report from the job's seven paths, and return their row counts."""
-    refuse_overlaps(spark, paths)
+    refuse_overlaps(spark, paths.inputs, paths.outputs)
     extract = spark.read.parquet(paths.extract)
     tables = paths.read_code_tables(spark, LEGACY_LOOKUPS)
     staging = conform_legacy(into_files(extract, options.files))

@@ -88,9 +88,14 @@ class LegacyPaths(_InputPaths):
         return (self.staging, self.report)
 
 
-def refuse_overlaps(spark: SparkSession, paths: ReportingPaths | LegacyPaths) -> None:
-    """Refuse an output folder whose overwriting would take another of the job's paths with it."""
-    folders = [f"{filesystem.qualified(spark, path)}/" for path in paths.outputs + paths.inputs]
-    for output in folders[: len(paths.outputs)]:
-        if sum(folder.startswith(output) for folder in folders) > 1:
+def refuse_overlaps(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:
+    """Refuse an output that would overwrite another path of the job, or end up inside an input."""
+    read, written = (
+        [f"{filesystem.qualified(spark, path).rstrip('/')}/" for path in paths]
+        for paths in (inputs, outputs)
+    )
+    for output in written:
+        if sum(folder.startswith(output) for folder in read + written) > 1:
             raise InputError(f"the output {output} is or holds another path of the job")
+        if output.startswith(tuple(read)):
+            raise InputError(f"the output {output} lies inside an input of the job")

@@ -18,8 +18,9 @@ from loanloom.operators.routing import accepted_loans
 from loanloom.plans.data_folder import legacy_paths, reporting_paths
 from loanloom.plans.incremental import IncrementalReport
 from loanloom.plans.legacy import run_legacy_job
+from loanloom.plans.month_end import pack_contents, write_pack
 from loanloom.plans.paths import JobOptions
-from loanloom.plans.recovery import audit_delivery, expected_totals, rebuild_report
+from loanloom.plans.recovery import audit_delivery, expected_counts, expected_totals, rebuild_report
 from loanloom.plans.reporting import (
     ReportingJob,
     export_exceptions,
@@ -33,7 +34,13 @@ from loanloom.sinks.files import over_all_cores
 from loanloom.sinks.report_table import ReportTable
 from loanloom.sources.delimited import read_delivery
 from loanloom.sources.loads import DEFAULT_CUTOFFS, published_between, split_into_loads
-from loanloom.sources.tables import TEXT_EXTRACT, read_extract, read_lookups, read_table
+from loanloom.sources.tables import (
+    TEXT_EXTRACT,
+    read_extract,
+    read_lookups,
+    read_records,
+    read_table,
+)
 
 _log = logging.getLogger(__name__)
 
@@ -85,6 +92,12 @@ def control_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ControlFiles(spark, paths.exceptions).counts(SOURCE_COUNT, EXCEPTION_COUNT, REPORT_COUNT)
 
 
+def control_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the current job: the three counts that it would declare; nothing is written."""
+    tables = read_lookups(spark, data_dir, REPORT_LOOKUPS)
+    return expected_counts(read_records(spark, data_dir), tables)
+
+
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the row count and balance that the report must have, and return that control file."""
     controls = ControlFiles(spark, new_folder(spark, "exceptions"))
@@ -178,3 +191,10 @@ def text_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform and route the feed whose fields are all text; unreadable values become null."""
     extract = read_table(spark, data_dir, TEXT_EXTRACT)
     return conform(extract, keep=[RECORD_ID]).withColumn(ROUTE, route())
+
+
+def month_end_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the snapshots once, write the month-end views from them, and list what was written."""
+    folder = new_folder(spark, "month-end")
+    write_pack(read_records(spark, data_dir), folder, f"loan_snapshots_{uuid.uuid4().hex}")
+    return pack_contents(spark, folder)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanloom.columns import BALANCE
 from loanloom.errors import InputError
 from loanloom.functions.money import or_zero, total
-from loanloom.functions.status import Routing
+from loanloom.functions.status import ACCEPTED, EXCEPTION, ROUTE, Routing, route
 from loanloom.operators.lookups import REPORT_ROWS, Tables, with_match_counts
 from loanloom.operators.report import report_rows
 from loanloom.operators.routing import accepted_loans
@@ -29,7 +29,7 @@ def rebuild_report(
     The CSV is parsed once. A differing header, a malformed line or a row count other than the
     declared one stops the job while the old report is still in place.
     """
-    refuse_overlaps(spark, paths)
+    refuse_overlaps(spark, paths.inputs, paths.outputs)
     controls = ControlFiles(spark, paths.exceptions)
     declared = controls.read_count(SOURCE_COUNT)
     tables = read_report_tables(spark, paths)
@@ -72,6 +72,16 @@ def audit_delivery(spark: SparkSession, staging: str, exceptions: str, report: s
     )
 
 
+def expected_counts(loans: DataFrame, tables: Tables) -> DataFrame:
+    """One row with the three counts that a delivery of these conformed loans will declare."""
+    taken = F.col(ROUTE)
+    return with_match_counts(loans.withColumn(ROUTE, route()), tables, keep=[ROUTE]).agg(
+        F.count("*").alias("source_rows"),
+        F.count_if(taken == EXCEPTION).alias("exception_rows"),
+        or_zero(F.sum(F.when(taken == ACCEPTED, F.col(REPORT_ROWS)))).alias("report_rows"),
+    )
+
+
 def expected_totals(extract: DataFrame, tables: Tables) -> tuple[int, Decimal | None]:
     """The row count and balance that the report of ``extract`` must have.
 

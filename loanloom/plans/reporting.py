@@ -66,7 +66,7 @@ class ReportingJob:
         options: JobOptions = JobOptions(),
     ) -> None:
         self._spark = extract.sparkSession
-        refuse_overlaps(self._spark, paths)
+        refuse_overlaps(self._spark, paths.inputs, paths.outputs)
         self._extract = extract
         self._report = loan_report(over_all_cores(extract), tables, options.source_code)
         self._paths = paths

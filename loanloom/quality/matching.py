@@ -1,7 +1,7 @@
 """How well loans match the master and the lookups. Matches are counted, never multiplied out."""
 
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from loanloom.operators.lookups import (
     matches_in,
     with_match_counts,
 )
+from loanloom.runtime.workspace import materialize
 
 _KEY_COLUMNS = ("key_1", "key_2", "key_3")
 
@@ -79,17 +80,41 @@ def missing_codes(accepted: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def _keyed_payloads(table: LookupTable) -> DataFrame:
-    """A table's matchable rows in a shape that all tables share."""
-    lookup = table.lookup
+def _named_key(lookup: Lookup) -> list[Column]:
+    """A table's name and key in a shape that all tables share."""
     key = F.array(*(F.col(name).cast("string") for name in lookup.loan_keys))
-    return table.entries.dropna(subset=lookup.loan_keys).select(
-        F.lit(lookup.name).alias("table_name"),
-        *(F.get(key, place).alias(name) for place, name in enumerate(_KEY_COLUMNS)),
-        F.array(*(F.col(name).cast("string") for name in lookup.payload)).alias("payload"),
+    parts = (F.get(key, place).alias(name) for place, name in enumerate(_KEY_COLUMNS))
+    return [F.lit(lookup.name).alias("table_name"), *parts]
+
+
+def idle_entries(loans: DataFrame, tables: Tables) -> DataFrame:
+    """The keys of the lookups that no loan matches, and how many entries hold each.
+
+    ``reason`` is "unusable_key" if part of the key is empty or unreadable, else "no_loans".
+    """
+    codes = dict.fromkeys(name for lookup in tables for name in lookup.loan_keys)
+    in_use = materialize(loans.select(*codes).distinct(), "codes-in-use")
+
+    def idle(table: LookupTable) -> DataFrame:
+        keys = table.lookup.loan_keys
+        reason = F.when(reduce(or_, map(F.isnull, keys)), "unusable_key").otherwise("no_loans")
+        unmatched = table.entries.join(in_use, keys, "left_anti")
+        return unmatched.select(*_named_key(table.lookup), reason.alias("reason"))
+
+    return (
+        reduce(DataFrame.unionByName, map(idle, tables.values()))
+        .groupBy("table_name", *_KEY_COLUMNS, "reason")
+        .agg(F.count("*").alias("row_count"))
     )
 
 
+def _keyed_payloads(table: LookupTable) -> DataFrame:
+    lookup = table.lookup
+    payload = F.array(*(F.col(name).cast("string") for name in lookup.payload))
+    matchable = table.entries.dropna(subset=lookup.loan_keys)
+    return matchable.select(*_named_key(lookup), payload.alias("payload"))
+
+
 def repeated_keys(tables: Tables) -> DataFrame:
     """Each key that several rows of a table hold. More than one payload variant is a conflict."""
     return (

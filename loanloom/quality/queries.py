@@ -2,8 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.operators.lookups import CODE_LOOKUPS, LEGACY_LOOKUPS, MASTER, REPORT_LOOKUPS
-from loanloom.quality import comparison, gate, matching, profiling, reconciliation, releases, rules
+from loanloom.operators.lookups import (
+    CODE_LOOKUPS,
+    LEGACY_LOOKUPS,
+    LEGACY_PRODUCT,
+    MASTER,
+    PRODUCT_CODES,
+    REPORT_LOOKUPS,
+)
+from loanloom.quality import (
+    comparison,
+    gate,
+    matching,
+    migration,
+    profiling,
+    reconciliation,
+    releases,
+    rules,
+)
 from loanloom.runtime.workspace import materialize
 from loanloom.sources.tables import (
     LOOKUP_FILES,
@@ -41,7 +57,13 @@ def master_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_migration_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changes for consumers who move from the legacy layout to the current one."""
-    return reconciliation.compare_layouts(read_extract(spark, data_dir))
+    return migration.compare_layouts(read_extract(spark, data_dir))
+
+
+def product_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which current products the loans of each legacy product get, for remapping old reports."""
+    legacy, current = read_lookups(spark, data_dir, [LEGACY_PRODUCT, PRODUCT_CODES]).values()
+    return migration.compare_products(read_extract(spark, data_dir), legacy, current)
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +89,12 @@ def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.missing_codes(read_accepted(spark, data_dir), tables)
 
 
+def unused_lookup_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup keys that match no loan on any route, for their keepers to correct or retire."""
+    tables = read_lookups(spark, data_dir, CODE_LOOKUPS)
+    return matching.idle_entries(read_records(spark, data_dir), tables)
+
+
 def duplicate_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys in the master and all eight lookups, telling copies from conflicts."""
     return matching.repeated_keys(read_lookups(spark, data_dir, REPORT_LOOKUPS + LEGACY_LOOKUPS))

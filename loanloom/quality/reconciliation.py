@@ -1,13 +1,12 @@
-"""Reconciling the extract with the report, with the master and with its legacy layout."""
+"""Reconciling the extract with the report and with the master, and sampling it for auditors."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.columns import ACCOUNT, BALANCE, BATCH, CLOSED_DATE, FINANCE_TYPE, RECORD_ID, STATUS
+from loanloom.columns import ACCOUNT, BALANCE, BATCH, RECORD_ID
 from loanloom.functions.keys import without_leading_zeros
 from loanloom.functions.money import TOTAL_TYPE, or_zero, total
 from loanloom.functions.status import ACCEPTED, EXCEPTION, LIVE, ROUTE, in_state, route
-from loanloom.operators.conform import current_layout, legacy_layout
 from loanloom.operators.lookups import REPORT_ROWS, LookupTable, Tables, with_match_counts
 from loanloom.operators.ordering import GROUP_TOTAL, RUNNING_TOTAL, with_running_total
 from loanloom.operators.snapshots import snapshots
@@ -70,28 +69,6 @@ def unmatched_accounts(loans: DataFrame, master: LookupTable) -> DataFrame:
     )
 
 
-def compare_layouts(extract: DataFrame) -> DataFrame:
-    """Per batch and status, how many rows read differently in the legacy and the current layout."""
-    old = F.struct(*(column.alias(name) for name, column in legacy_layout(extract).items()))
-    both = extract.withColumns({**current_layout(extract), "legacy": old})
-    legacy = F.col("legacy")
-
-    def differing(current: Column, before: Column) -> Column:
-        return F.count_if(~current.eqNullSafe(before))
-
-    numbers = (without_leading_zeros(F.col(ACCOUNT)), without_leading_zeros(legacy[ACCOUNT]))
-    finance_types = (F.col(FINANCE_TYPE).cast("string"), legacy[FINANCE_TYPE])
-    return both.groupBy(BATCH, STATUS).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(route() != ACCEPTED).alias("dropped_rows"),
-        differing(F.col(BALANCE), legacy[BALANCE]).alias("balance_differs"),
-        differing(F.col(CLOSED_DATE), legacy[CLOSED_DATE]).alias("closed_date_differs"),
-        differing(*numbers).alias("number_differs"),
-        differing(*finance_types).alias("finance_type_differs"),
-        total(F.col(BALANCE) - legacy[BALANCE]).alias("balance_gap"),
-    )
-
-
 def monetary_unit_sample(records: DataFrame, points: int = 100) -> DataFrame:
     """The live loans of each batch that evenly spaced points in its running balance fall on.
 

@@ -1,6 +1,6 @@
 """Size checks that cost no Spark job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -8,8 +8,23 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
     """Whether ``rows`` is within ``limit`` bytes, by default the session's broadcast threshold."""
     if limit is None:
-        limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        limit = _broadcast_threshold(rows.sparkSession)
     return estimated_bytes(rows) <= limit
+
+
+def fits_in_partitions(rows: DataFrame) -> bool:
+    """Whether an even share of ``rows`` per shuffle partition is within the broadcast threshold."""
+    spark = rows.sparkSession
+    return estimated_bytes(rows) <= _broadcast_threshold(spark) * shuffle_partitions(spark)

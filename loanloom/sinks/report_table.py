@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from loanloom.columns import BATCH
+from loanloom.runtime.filesystem import qualified
 from loanloom.sinks.files import counted, decimal_layout
 
 
@@ -20,7 +21,8 @@ class ReportTable:
     ) -> None:
         self._spark = spark
         self._legacy_decimals = legacy_decimals
-        self.path = path
+        # The catalog would look for a relative path inside its warehouse folder.
+        self.path = qualified(spark, path)
         self.name = name
 
     @staticmethod

@@ -89,7 +89,8 @@ class VersionedTable:
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was ``before`` a version.
 
-        ``only`` holds values of some key columns; other rows are left out before any merging.
+        ``only`` holds values of some key columns. Other rows are left out before any merging, and
+        the rest are partitioned by those columns, so that work per value needs no further shuffle.
         """
         return self._merge(self._parts(before), only)
 
@@ -99,7 +100,7 @@ class VersionedTable:
         numbered = (self._read_part(*part).withColumn(_VERSION, F.lit(part[1])) for part in parts)
         rows = reduce(DataFrame.unionByName, numbered)
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
+            rows = rows.join(only, only.columns, "left_semi").repartition(*only.columns)
         if len(parts) > 1:
             rows = last_per_key(rows, self._key, [*self._precedence, _VERSION])
         return rows.where(~F.col(CHANGE).eqNullSafe(DELETE)).select(*self.columns)
@@ -120,8 +121,8 @@ class VersionedTable:
         if sum(kind == _CHANGES for kind, _ in parts) > self._compact_after:
             self.write_full(version, self._merge(parts))
 
-    def replace_within(self, version: int, scope: DataFrame, rows: DataFrame) -> None:
-        """Let ``rows`` replace those that match ``scope``, writing only what differs."""
+    def replace_within(self, version: int, scope: DataFrame | None, rows: DataFrame) -> None:
+        """Let ``rows`` replace those that match ``scope``, or all, writing only what differs."""
         values = F.struct(*(name for name in self.columns if name not in self._key))
         stored = self.read(before=version, only=scope).select(*self._key, values.alias("old"))
         old, new = F.col("old"), F.col("new")

@@ -1,4 +1,7 @@
-"""A data folder: one ``<name>.parquet`` file or directory per input table."""
+"""A data folder: one ``<name>.parquet`` file or directory per input table.
+
+A code table may lie there as ``<name>.csv`` instead, as its keepers deliver it.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -9,7 +12,9 @@ from loanloom.columns import RECORD_ID
 from loanloom.operators.conform import conform_records
 from loanloom.operators.lookups import Lookup, LookupTable, Tables
 from loanloom.operators.routing import accepted_loans
+from loanloom.runtime import filesystem
 from loanloom.runtime.session import run_together
+from loanloom.sources.delimited import read_code_table
 
 LOAN_EXTRACT = "loan_extract"
 TEXT_EXTRACT = "loan_extract_text"
@@ -41,8 +46,16 @@ def read_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_loans(read_extract(spark, data_dir), keep=[RECORD_ID])
 
 
+def code_table_csv(spark: SparkSession, data_dir: str, lookup: Lookup) -> str | None:
+    """The path of a code table's CSV, if the data folder has one."""
+    path = f"{data_dir}/{lookup.name}.csv"
+    return path if lookup.hand_kept and filesystem.exists(spark, path) else None
+
+
 def read_lookup(spark: SparkSession, data_dir: str, lookup: Lookup) -> LookupTable:
     """The master or one code table, ready for matching."""
+    if path := code_table_csv(spark, data_dir, lookup):
+        return lookup.bind(read_code_table(spark, path))
     return lookup.bind(read_table(spark, data_dir, lookup.name))
 
 

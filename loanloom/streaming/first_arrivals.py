@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loanloom.columns import CONFORMED_COLUMNS, PUBLISHED_AT, RECORD_ID, schema_of
 from loanloom.operators.conform import PUBLICATION_STAMPS, conform_records
+from loanloom.operators.grouping import last_in_group
 from loanloom.runtime import filesystem
 from loanloom.streaming.runner import DELIVERY, StreamJob
 
@@ -22,7 +23,7 @@ class FirstArrivals(StreamJob):
         return self.spark.read.schema(schema).parquet(f"{self.path}/records")
 
     def store(self, rows: DataFrame, delivery: int) -> None:
-        arrivals = rows.dropDuplicates([RECORD_ID])
+        arrivals = last_in_group(rows, [RECORD_ID], [PUBLISHED_AT])
         if filesystem.exists(self.spark, f"{self.path}/records"):
             day = F.col(PUBLISHED_AT).cast("date")
             days = [row[0] for row in rows.select(day).distinct().collect()]

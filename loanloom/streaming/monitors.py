@@ -17,19 +17,26 @@ from loanloom.operators.conform import conform_records
 from loanloom.sinks.versioned_table import VersionedTable
 from loanloom.streaming.runner import StreamJob
 
+# A stream cannot merge state partitions later and commits each of them on every delivery, so a
+# small state gets far fewer partitions than a shuffle of the extract would.
+_CORES_PER_STATE_PARTITION = 16
+_LEAST_STATE_PARTITIONS = 4
+
 
 class Monitor(StreamJob):
     """A streaming aggregate that is copied into a table after every delivery."""
 
     schema: str
     key: Sequence[str]
-    # A stream cannot merge state partitions later, and commits each of them on every delivery.
-    settings = {"spark.sql.shuffle.partitions": "4"}
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self._table = VersionedTable(spark, f"{path}/table", self.schema, self.key)
 
+    def settings(self) -> dict[str, str]:
+        partitions = self.spark.sparkContext.defaultParallelism // _CORES_PER_STATE_PARTITION
+        return {"spark.sql.shuffle.partitions": str(max(partitions, _LEAST_STATE_PARTITIONS))}
+
     def store(self, rows: DataFrame, delivery: int) -> None:
         if self.output_mode == "complete":
             self._table.write_full(delivery, rows)
@@ -106,11 +113,11 @@ class PublishingSessions(Monitor):
     key = (SITE, "first_published")
     # A late row can join two sessions into one, which only the complete output expresses.
     output_mode = "complete"
-    # Without the local merge, all rows of a site would be sent to one task.
-    settings = {
-        **Monitor.settings,
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
+
+    def settings(self) -> dict[str, str]:
+        """Without the local merge, all rows of a site would be sent to one task."""
+        local_merge = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+        return super().settings() | {local_merge: "true"}
 
     def transform(self, extract: DataFrame) -> DataFrame:
         return (

@@ -1,7 +1,6 @@
 """Reading an inbox of extract files as a stream, and running a job over it."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -29,14 +28,16 @@ def read_inbox(spark: SparkSession, inbox: str, max_files: int | None = None) ->
 class StreamJob(ABC):
     """A job that turns each delivery of a stream into stored output under ``path``."""
 
-    # SQL settings that the stream keeps for its whole life.
-    settings: Mapping[str, str] = {}
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
 
+    def settings(self) -> dict[str, str]:
+        """SQL settings that the stream keeps for its whole life."""
+        return {}
+
     def transform(self, extract: DataFrame) -> DataFrame:
         """The streaming plan over the raw extract."""
         return extract
@@ -57,7 +58,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(self.store)
         )
-        with session_settings(self.spark, self.settings):
+        with session_settings(self.spark, self.settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, extract: DataFrame) -> None:

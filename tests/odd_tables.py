@@ -154,5 +154,7 @@ def odd_tables(seed: int) -> dict[str, list]:
         "legacy_type_lookup": [("1", "Car"), ("2", "Van"), ("2", "Van"), ("03", "Bus")],
         "legacy_source_status_lookup": [("ACT", "Active"), ("ACT", "On"), ("1", "Old"), ("", "?")],
         "legacy_product_lookup": [("1", "1", "N", "A"), ("1", "01", "N", "B"), ("1", "", "N", "C")],
-        "lookup_files": [(n, name, BATCHES[0], text) for n, (name, text) in enumerate(LOOKUP_FILES)],
+        "lookup_files": [
+            (n, name, BATCHES[0], text) for n, (name, text) in enumerate(LOOKUP_FILES)
+        ],
     }

@@ -14,7 +14,18 @@ from loanloom.plans.reporting import run_reporting_job
 from loanloom.sinks.control_files import REPORT_COUNT, ControlFiles
 from loanloom.streaming.monitors import ControlTotals
 from tests.comparison import assert_matches_statement
-from tests.rows import FEB, JAN, MAR, NEVER, arrow_table, padded, record, tuples, write_tables
+from tests.rows import (
+    FEB,
+    JAN,
+    MAR,
+    NEVER,
+    arrow_table,
+    as_text,
+    padded,
+    record,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -63,7 +74,8 @@ def test_gate_holds_back_a_shrunken_or_missing_batch(run, load):
 
 def test_audit_and_control_totals_vouch_for_a_delivery(spark, run, tmp_path):
     loans = [record("1"), record("2", acstd121=2, efdcd121=NEVER)]
-    data_dir = write_tables(tmp_path / "in", loan_extract=loans, account_master=[(padded("1"),)] * 2)
+    master = [(padded("1"),)] * 2
+    data_dir = write_tables(tmp_path / "in", loan_extract=loans, account_master=master)
     paths = reporting_paths(spark, data_dir, str(tmp_path))
     run_reporting_job(spark, paths)
     controls = ControlFiles(spark, paths.exceptions)
@@ -118,3 +130,49 @@ def test_streams_resume_where_the_last_call_ended(spark, run, load, empty_dir, t
     run("stream-report", inbox, empty_dir, tmp_path / "out", "--max-files", 1, "--source-code", "X")
     report = spark.read.parquet(str(tmp_path / "out" / "report"))
     assert tuples(report, "delivery", "SOURCE_CODE") == [(0, "X"), (1, "X")]
+
+
+def test_sql_reads_the_stages_of_the_flow(spark, run, tmp_path):
+    loans = [record("1"), record("1"), record("2", acstd121=2, efdcd121=NEVER), record(acstd121=2)]
+    data_dir = write_tables(tmp_path / "in", loan_extract=loans)
+    views = ("loan_records", "exception_loans", "loan_report", "account_snapshots")
+    counts = ", ".join(f"(SELECT count(*) FROM {view}) AS {view}" for view in views)
+    run("sql", f"SELECT {counts}", data_dir, tmp_path / "counts")
+    assert tuples(spark.read.parquet(str(tmp_path / "counts"))) == [(4, 1, 2, 2)]
+
+
+def test_code_table_in_a_data_folder_may_be_csv(spark, run, tmp_path):
+    data_dir = write_tables(tmp_path / "in", loan_extract=[record(record_id=1)])
+    delivered = "Source,SOURCE_ACCOUNT_STATUS_CODE,canonical\nx,1,ACT\n"
+    (tmp_path / "in" / "account_status_lookup.csv").write_text(delivered)
+    run("query", "lookup_account_status", data_dir, tmp_path / "out")
+    assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(1, "1", "ACT")]
+
+
+def test_quarantine_keeps_a_damaged_record_whole_and_once(run, tmp_path):
+    # The decimal comma is made up for the test.
+    sound, damaged = as_text(record("1")), as_text(record("2", capod121="12,50"))
+    pq.write_table(arrow_table("loan_extract_text", [sound, damaged, damaged]), tmp_path / "text")
+    assert run("quarantine", tmp_path / "text", tmp_path / "out") == "records quarantined: 1"
+    assert pq.read_table(tmp_path / "out").to_pylist() == [damaged]
+
+
+def test_screen_needs_only_the_summary_of_the_master(run, load, tmp_path):
+    pq.write_table(arrow_table("account_master", [(padded("1"),), (None,)]), tmp_path / "master")
+    run("summarise-master", tmp_path / "master", tmp_path / "summary")
+    extract = load("extract", record("1"), record("2"), record("2"), record(None))
+    run("screen", extract, tmp_path / "summary", tmp_path / "unknown")
+    unknown = pq.read_table(tmp_path / "unknown").to_pylist()
+    assert unknown == [{"ACCOUNT_NUMBER": padded("2"), "row_count": 2}]
+
+
+def test_stored_model_scores_a_later_batch(spark, run, load, tmp_path):
+    closing = [record("1", JAN, actpd121=2), record("1", FEB, acstd121=99)]
+    history = load("history", *closing, record("2", JAN), record("2", FEB))
+    run("train-risk", "closure", history, tmp_path / "model")
+    later = load("later", record("3", MAR, actpd121=2), record("4", MAR))
+    run("score-risk", "closure", later, tmp_path / "model", tmp_path / "scores")
+    scores = dict(tuples(spark.read.parquet(str(tmp_path / "scores"))))
+    assert scores[padded("3")] > 0.5 > scores[padded("4")]
+    with pytest.raises(SystemExit, match="the events are closure, arrears"):
+        run("train-risk", "default", history, tmp_path / "other")

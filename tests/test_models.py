@@ -100,7 +100,8 @@ def test_suggested_types_beat_the_commonest_type_on_later_loans(spark, medium_di
         medium_dir,
         "snapshots_with_next",
         """SELECT ACCOUNT_NUMBER,
-                  if(SOURCE_ACCOUNT_TYPE_CODE IS NULL, 'missing', if(batch_no = 1, 'train', 'test')),
+                  if(SOURCE_ACCOUNT_TYPE_CODE IS NULL, 'missing',
+                     if(batch_no = 1, 'train', 'test')),
                   SOURCE_ACCOUNT_TYPE_CODE
            FROM result WHERE loan_state = 'live'
            QUALIFY batch_no = min(batch_no) OVER (PARTITION BY ACCOUNT_NUMBER)""",

@@ -15,7 +15,8 @@ from tests.rows import frame, tuples
 
 
 def skewed_keys(random, hot, size):
-    return [hot if random.random() < 0.4 else random.choice([*range(30), None]) for _ in range(size)]
+    others = [*range(30), None]
+    return [hot if random.random() < 0.4 else random.choice(others) for _ in range(size)]
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

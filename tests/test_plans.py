@@ -6,6 +6,7 @@ import pytest
 
 from loanloom.catalog import all_queries
 from loanloom.operators import lookups
+from loanloom.runtime.session import session_settings
 
 QUERIES = all_queries()
 
@@ -38,6 +39,14 @@ def test_master_beyond_the_threshold_is_the_only_shuffled_join(plan_of):
     assert operators(plan, "Exchange") == 2
 
 
+@pytest.mark.parametrize(
+    ("threshold", "join"), [("4k", "ShuffledHashJoin"), ("1", "SortMergeJoin")]
+)
+def test_master_is_hashed_only_while_a_partition_of_it_is_small(spark, plan_of, threshold, join):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert operators(plan_of("join_account_master"), join) == 1
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_oversized_code_table_is_not_broadcast(plan_of, monkeypatch):
     monkeypatch.setattr(lookups, "CODE_TABLE_BROADCAST_BYTES", 1)

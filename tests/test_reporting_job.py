@@ -115,6 +115,11 @@ def test_output_that_holds_an_input_is_refused(spark, paths, tmp_path):
         run_reporting_job(spark, replace(paths, report=f"file:{tmp_path}/"))
 
 
+def test_output_inside_an_input_is_refused(spark, paths):
+    with pytest.raises(InputError, match="inside an input"):
+        run_reporting_job(spark, replace(paths, report=f"{paths.extract}/report"))
+
+
 @pytest.mark.parametrize(("files", "expected"), [(None, 2), (3, 3)])
 def test_staging_has_a_header_in_each_of_its_files(spark, odd_dir, tmp_path, files, expected):
     rows = spark.read.parquet(f"{odd_dir}/loan_extract.parquet")
