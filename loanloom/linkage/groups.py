@@ -43,4 +43,4 @@ def customer_groups(records: DataFrame) -> DataFrame:
         F.sum("accounts").alias("group_accounts"),
         total("balance").alias("group_balance"),
     )
-    return left_join(members.select(CUSTOMER, "group_key"), groups, ["group_key"])
+    return left_join(members.select(CUSTOMER, "group_key"), groups, ["group_key"], unique=True)

@@ -90,7 +90,7 @@ def customer_identities(records: DataFrame) -> DataFrame:
         .when(F.col("spelling") == main["spelling"], "spelling")
         .otherwise("shared_account")
     )
-    return left_join(keys, identities, ["identity"]).select(
+    return left_join(keys, identities, ["identity"], unique=True).select(
         CUSTOMER,
         main[CUSTOMER].alias("customer_id"),
         matched_by.alias("matched_by"),

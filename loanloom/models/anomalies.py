@@ -84,7 +84,8 @@ def _surprises(binned: DataFrame) -> DataFrame:
     counts = materialize(counts, "cell-counts")
     commonest = counts.groupBy("context").agg(F.max("count").alias("commonest"))
     surprise = F.log(F.col("commonest") / F.col("count")).alias("surprise")
-    return materialize(left_join(counts, commonest, ["context"]).select("cell", surprise), "cells")
+    compared = left_join(counts, commonest, ["context"], unique=True)
+    return materialize(compared.select("cell", surprise), "cells")
 
 
 def rank_anomalies(accepted: DataFrame) -> DataFrame:
@@ -95,8 +96,9 @@ def rank_anomalies(accepted: DataFrame) -> DataFrame:
     surprises = _surprises(binned)
     scored = binned.select(*identity, *(_cell(trait).alias(f"{trait}_cell") for trait in CONTEXTS))
     for trait in CONTEXTS:
-        table = surprises.toDF(f"{trait}_cell", trait)
-        scored = left_join(scored, table, [f"{trait}_cell"], CODE_TABLE_BROADCAST_BYTES)
+        cell = f"{trait}_cell"
+        table = surprises.toDF(cell, trait)
+        scored = left_join(scored, table, [cell], CODE_TABLE_BROADCAST_BYTES, unique=True)
     greatest = F.greatest(*CONTEXTS)
     reasons = (F.when(F.col(trait) == F.col("greatest"), trait) for trait in CONTEXTS)
     scores = scored.withColumn("greatest", F.when(greatest > 0, greatest)).select(

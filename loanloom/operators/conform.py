@@ -3,7 +3,7 @@
 Both are one projection: a row in gives a row out, and no value can fail the job.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
 from operator import add
@@ -27,6 +27,26 @@ CODE_FIELDS = ("acnod121", "fintd121", "acstd121", "actpd121", "clcad121", "clcn
 CURRENT_FIELDS = (*CODE_FIELDS, *BALANCE_FIELDS, *DATE_FIELDS)
 LEGACY_FIELDS = (*CODE_FIELDS, "flind121", *LEGACY_BALANCE_FIELDS, *DATE_FIELDS)
 
+# The extract fields behind each column of the current layout that is not a constant.
+_LINEAGE = {
+    "FINANCE_TYPE": ("fintd121",),
+    "ACCOUNT_BALANCE": BALANCE_FIELDS,
+    "ACCOUNT_NUMBER": ("acnod121",),
+    "SOURCE_ACCOUNT_STATUS_CODE": ("acstd121",),
+    "SOURCE_ACCOUNT_TYPE_CODE": ("actpd121",),
+    "CLOSED_DATE": ("acstd121", "dtscd121"),
+    "CIF_CUSTOMER_KEY": ("clcad121", "clcnd121"),
+    "INFORMATION_DATE": ("enceladus_info_date",),
+    "OPEN_DATE": ("efdcd121",),
+    "SITE_CODE": ("siald121",),
+    "CAPITAL_OUSTANDING": ("capod121",),
+    "SUPPLEMENTRY_CAPITAL_OUTSTANDING": ("scpod121",),
+    "BALANCE_DUE": ("baldd121",),
+    "INTEREST_OUSTANDING": ("intod121",),
+    "SUPPLEMENTARY_INTEREST_OUTSTANDING": ("sinod121",),
+    "EXPIRY_DATE": ("dtlid121",),
+}
+
 LOAN_PRODUCT = "LOAN"
 WIDE_AMOUNT_TYPE = "decimal(38,10)"
 PUBLICATION_STAMPS = (RECORD_ID, PUBLISHED_AT)
@@ -71,6 +91,11 @@ class ExtractFields:
         return F.col("acstd121").isin(*map(as_stored, codes))
 
 
+def source_fields(columns: Iterable[str]) -> list[str]:
+    """The extract fields that the given columns of the current layout are made of."""
+    return list(dict.fromkeys(field for name in columns for field in _LINEAGE.get(name, ())))
+
+
 def current_layout(extract: DataFrame) -> Mapping[str, Column]:
     """The 19 reporting columns as expressions over ``extract``."""
     return _current_layout(ExtractFields.of(extract, CURRENT_FIELDS))

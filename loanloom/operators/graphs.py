@@ -64,7 +64,7 @@ def _extend_walks(walks: DataFrame) -> DataFrame:
     ]
     moving = walks.where(~F.col("finished"))
     for _ in range(_BROADCAST_HOPS if fits_broadcast(onward) else 1):
-        moving = left_join(moving, onward, ["reached"]).select(one_hop_on)
+        moving = left_join(moving, onward, ["reached"], unique=True).select(one_hop_on)
     return walks.where("finished").unionByName(moving)
 
 
@@ -90,7 +90,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 
 def replace_by_root(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in column ``name`` by their roots from ``connected_groups``."""
-    joined = left_join(rows, roots.toDF(name, "_root"), [name])
+    joined = left_join(rows, roots.toDF(name, "_root"), [name], unique=True)
     return joined.withColumn(name, F.coalesce("_root", name)).drop("_root")
 
 

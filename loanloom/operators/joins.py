@@ -19,48 +19,72 @@ _STATE = "_state"
 
 
 def left_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast_limit: int | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    broadcast_limit: int | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """The columns of ``left``, then the other columns of each matching row of ``right``.
 
     ``right`` is broadcast only if it is within ``broadcast_limit`` bytes, by default the session's
-    threshold. Otherwise both sides are sampled for hot keys and shuffled, so pass inputs that are
-    cheap to read twice.
+    threshold. Otherwise the sides are sampled for hot keys and shuffled, so pass inputs that are
+    cheap to read twice. ``unique`` says that ``right`` has one row per key and needs no sampling.
     """
     keys = list(keys)
     columns = [*left.columns, *(name for name in right.columns if name not in keys)]
     if fits_broadcast(right, broadcast_limit):
-        joined = left.join(F.broadcast(right), keys, "left")
+        return left.join(F.broadcast(right), keys, "left").selectExpr(*map(quoted, columns))
+
+    right = right.dropna(subset=keys)
+    if unique:
+        hot_left, hot_right = HotKeys.find(left, keys), HotKeys(keys, {})
+    else:
+        searches = (partial(HotKeys.find, side, keys) for side in (left, right))
+        hot_left, hot_right = run_together(left.sparkSession, searches)
+    if hot_right:
+        joined = _join_splitting_both(left, right, hot_left, hot_right)
     else:
-        joined = _join_in_pieces(left, right.dropna(subset=keys), keys)
+        joined = _join_splitting_left(left, right, hot_left, hashed=fits_in_partitions(right))
     return joined.selectExpr(*map(quoted, columns))
 
 
-def _join_in_pieces(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Scatter a hot key's left rows over pieces and give every piece that key's right rows."""
-    searches = (partial(HotKeys.find, side, keys) for side in (left, right))
-    hot_left, hot_right = run_together(left.sparkSession, searches)
-    on = [_SLOT, *keys]
+def _join_splitting_left(
+    left: DataFrame,
+    right: DataFrame,
+    hot: HotKeys,
+    also_on: Sequence[str] = (),
+    hashed: bool = False,
+) -> DataFrame:
+    """Scatter a hot key's left rows over pieces and give every piece that key's right rows.
+
+    A ``hashed`` right side spares the wide left rows a sort, but it cannot spill to disk.
+    """
 
     def slotted(side: DataFrame) -> DataFrame:
-        return side.withColumn(_SLOT, key_hash(keys).bitwiseXOR(F.col(_PIECE))).drop(_PIECE)
-
-    left = slotted(hot_left.scatter(left, _PIECE))
-    if not hot_right:
-        copies = slotted(hot_left.replicate(right, _PIECE))
-        # Hashing the right side spares the wide left rows a sort, but a hash table cannot spill.
-        if fits_in_partitions(right):
-            copies = copies.hint("shuffle_hash")
-        return left.join(copies, on, "left")
-
-    # The same the other way. A left row whose key is known on the right has a match in some
-    # piece, so its copies that land in an empty piece must not come out as unmatched.
+        return side.withColumn(_SLOT, key_hash(hot.keys).bitwiseXOR(F.col(_PIECE))).drop(_PIECE)
+
+    left, right = slotted(hot.scatter(left, _PIECE)), slotted(hot.replicate(right, _PIECE))
+    on = [_SLOT, *hot.keys, *also_on]
+    return left.join(right.hint("shuffle_hash") if hashed else right, on, "left")
+
+
+def _join_splitting_both(
+    left: DataFrame, right: DataFrame, hot_left: HotKeys, hot_right: HotKeys
+) -> DataFrame:
+    """Also scatter a hot key's right rows, and give every such piece that key's left rows.
+
+    A left row whose key is known on the right has a match in some piece, so its copies that land
+    in an empty piece must not come out as unmatched.
+    """
+    keys = list(hot_right.keys)
+    # One row per hot key, of which a fixed number is tracked at most.
     known = right.where(hot_right.is_hot).select(*keys, hot_right.pieces.alias("_pieces"))
     left = left.join(F.broadcast(known.distinct()), keys, "left").withColumn(
         _RIGHT_PIECE, F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
     )
     right = hot_right.scatter(right, _RIGHT_PIECE).withColumn("_matched", F.lit(True))
-    joined = left.join(slotted(hot_left.replicate(right, _PIECE)), [*on, _RIGHT_PIECE], "left")
+    joined = _join_splitting_left(left, right, hot_left, also_on=[_RIGHT_PIECE])
     return joined.where(F.col("_matched") | F.col("_pieces").isNull())
 
 

@@ -1,6 +1,6 @@
 """The account master and the code lookups: their keys, and how loans are matched with them."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import mul
@@ -22,6 +22,8 @@ from loanloom.errors import InputError
 from loanloom.functions.money import or_zero
 from loanloom.functions.parsing import parse_integer
 from loanloom.operators.joins import left_join
+from loanloom.runtime.sizes import fits_broadcast
+from loanloom.runtime.workspace import materialize
 
 # Hand-kept code tables are a few kilobytes. One that outgrows this is joined by shuffle instead.
 CODE_TABLE_BROADCAST_BYTES = 16 * 1024 * 1024
@@ -85,9 +87,15 @@ class LookupTable:
     entries: DataFrame
     payload: list[str]
 
-    def _join(self, loans: DataFrame, right: DataFrame) -> DataFrame:
-        limit = CODE_TABLE_BROADCAST_BYTES if self.lookup.hand_kept else None
-        return left_join(loans, right, self.lookup.loan_keys, limit)
+    @property
+    def _broadcast_limit(self) -> int | None:
+        return CODE_TABLE_BROADCAST_BYTES if self.lookup.hand_kept else None
+
+    def _join(self, loans: DataFrame, right: DataFrame, unique: bool = False) -> DataFrame:
+        return left_join(loans, right, self.lookup.loan_keys, self._broadcast_limit, unique)
+
+    def _key_counts(self, as_name: str) -> DataFrame:
+        return self.entries.groupBy(*self.lookup.loan_keys).agg(F.count("*").alias(as_name))
 
     def attach(self, loans: DataFrame) -> DataFrame:
         """One row per loan and matching entry; a loan without a match gets a null payload."""
@@ -98,8 +106,19 @@ class LookupTable:
 
     def count_matches(self, loans: DataFrame, as_name: str) -> DataFrame:
         """Each loan once, with the number of entries that it matches."""
-        counts = self.entries.groupBy(*self.lookup.loan_keys).agg(F.count("*").alias(as_name))
-        return self._join(loans, counts).withColumn(as_name, or_zero(as_name))
+        counted = self._join(loans, self._key_counts(as_name), unique=True)
+        return counted.withColumn(as_name, or_zero(as_name))
+
+    def count_repeats(self, loans: DataFrame, as_name: str) -> DataFrame:
+        """Each loan once, with its number of matches if there are several, and otherwise null.
+
+        Few keys are repeated. Storing those of a large table reveals their true size, which may
+        allow a broadcast where the table itself would need the loans to be shuffled.
+        """
+        repeated = self._key_counts(as_name).where(F.col(as_name) > 1)
+        if not fits_broadcast(repeated, self._broadcast_limit):
+            repeated = materialize(repeated, "repeated-keys")
+        return self._join(loans, repeated, unique=True)
 
     def unambiguous(self) -> "LookupTable":
         """The table with one entry per key. A value on which its entries disagree becomes null."""
@@ -209,15 +228,32 @@ def matches_in(lookup: Lookup) -> str:
     return f"{SHORT_NAMES[lookup]}_matches"
 
 
+def _narrowed(loans: DataFrame, tables: Tables, keep: Iterable[str]) -> DataFrame:
+    join_keys = (key for lookup in tables for key in lookup.loan_keys)
+    return loans.select(*dict.fromkeys([*keep, *join_keys]))
+
+
+def _report_rows(tables: Tables) -> Column:
+    return reduce(mul, (F.greatest(matches_in(lookup), F.lit(1)) for lookup in tables))
+
+
 def with_match_counts(loans: DataFrame, tables: Tables, keep: Iterable[str]) -> DataFrame:
     """Each loan once, with its matches per table and the ``report_rows`` that they would make.
 
-    Totals over the report can be weighted by ``report_rows`` instead of multiplying any row. Of
-    the loan's own columns only the join keys and ``keep`` are carried along.
+    Of the loan's own columns only the join keys and ``keep`` are carried along.
     """
-    join_keys = (key for lookup in tables for key in lookup.loan_keys)
-    loans = loans.select(*dict.fromkeys([*keep, *join_keys]))
+    loans = _narrowed(loans, tables, keep)
     for lookup, table in tables.items():
         loans = table.count_matches(loans, matches_in(lookup))
-    factors = (F.greatest(matches_in(lookup), F.lit(1)) for lookup in tables)
-    return loans.withColumn(REPORT_ROWS, reduce(mul, factors))
+    return loans.withColumn(REPORT_ROWS, _report_rows(tables))
+
+
+def with_report_rows(loans: DataFrame, tables: Tables, keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep`` of each loan, and the ``report_rows`` that it would make.
+
+    Totals over the report can be weighted by that number instead of multiplying any row.
+    """
+    loans = _narrowed(loans, tables, keep)
+    for lookup, table in tables.items():
+        loans = table.count_repeats(loans, matches_in(lookup))
+    return loans.select(*keep, _report_rows(tables).alias(REPORT_ROWS))

@@ -28,10 +28,10 @@ from loanloom.columns import (
 )
 from loanloom.functions.status import ROUTE, route
 from loanloom.operators.conform import (
-    BALANCE_FIELDS,
     LEGACY_BALANCE_FIELDS,
     conform,
     conform_legacy,
+    source_fields,
 )
 from loanloom.operators.lookups import (
     ACCOUNT_STATUS,
@@ -159,30 +159,29 @@ def legacy_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_rows(loans, read_lookups(spark, data_dir, LEGACY_LOOKUPS))
 
 
-def _trace(
-    spark: SparkSession,
-    data_dir: str,
-    fields: Sequence[str],
-    columns: Sequence[str],
-    layout: Layout = conform,
-) -> DataFrame:
+def _trace(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    raw = [RECORD_ID, *source_fields(columns)]
+    return conform(read_extract(spark, data_dir), raw).select(*raw, *columns)
+
+
+def _legacy_trace(spark: SparkSession, data_dir: str, column: str, *fields: str) -> DataFrame:
     raw = [RECORD_ID, *fields]
-    return layout(read_extract(spark, data_dir), raw).select(*raw, *columns)
+    return conform_legacy(read_extract(spark, data_dir), raw).select(*raw, column)
 
 
 def finance_type_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace of the finance type, which is 0 where the field is null or unreadable."""
-    return _trace(spark, data_dir, ["fintd121"], [FINANCE_TYPE])
+    return _trace(spark, data_dir, FINANCE_TYPE)
 
 
 def code_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace of the status, type and site codes, which become text and keep their nulls."""
-    return _trace(spark, data_dir, ["acstd121", "actpd121", "siald121"], [STATUS, TYPE_CODE, SITE])
+    return _trace(spark, data_dir, STATUS, TYPE_CODE, SITE)
 
 
 def account_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace of the balance, the exact sum of five amounts."""
-    return _trace(spark, data_dir, BALANCE_FIELDS, [BALANCE])
+    return _trace(spark, data_dir, BALANCE)
 
 
 def decimal_widen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,40 +193,39 @@ def decimal_widen(spark: SparkSession, data_dir: str) -> DataFrame:
         INTEREST,
         "SUPPLEMENTARY_INTEREST_OUTSTANDING",
     ]
-    return _trace(spark, data_dir, BALANCE_FIELDS, amounts)
+    return _trace(spark, data_dir, *amounts)
 
 
 def account_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace of the account number, padded or cut to 25 characters."""
-    return _trace(spark, data_dir, ["acnod121"], [ACCOUNT])
+    return _trace(spark, data_dir, ACCOUNT)
 
 
 def customer_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace of the customer key, made of the name code and the sequence number."""
-    return _trace(spark, data_dir, ["clcad121", "clcnd121"], [CUSTOMER])
+    return _trace(spark, data_dir, CUSTOMER)
 
 
 def normalise_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace of the batch, opening and expiry dates, which lose their time of day."""
-    fields = ["enceladus_info_date", "efdcd121", "dtlid121"]
-    return _trace(spark, data_dir, fields, [BATCH, OPEN_DATE, EXPIRY_DATE])
+    return _trace(spark, data_dir, BATCH, OPEN_DATE, EXPIRY_DATE)
 
 
 def closed_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace of the closing date, which only closed statuses have."""
-    return _trace(spark, data_dir, ["acstd121", "dtscd121"], [CLOSED_DATE])
+    return _trace(spark, data_dir, CLOSED_DATE)
 
 
 def legacy_account_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace of the legacy balance, which leaves out interest and is null when it overflows."""
-    return _trace(spark, data_dir, LEGACY_BALANCE_FIELDS, [BALANCE], conform_legacy)
+    return _legacy_trace(spark, data_dir, BALANCE, *LEGACY_BALANCE_FIELDS)
 
 
 def legacy_account_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace of the legacy account number, padded or cut to 16 characters."""
-    return _trace(spark, data_dir, ["acnod121"], [ACCOUNT], conform_legacy)
+    return _legacy_trace(spark, data_dir, ACCOUNT, "acnod121")
 
 
 def legacy_closed_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace of the legacy closing date, which only status 2 has."""
-    return _trace(spark, data_dir, ["acstd121", "dtscd121"], [CLOSED_DATE], conform_legacy)
+    return _legacy_trace(spark, data_dir, CLOSED_DATE, "acstd121", "dtscd121")

@@ -10,7 +10,7 @@ from loanloom.columns import BALANCE
 from loanloom.errors import InputError
 from loanloom.functions.money import or_zero, total
 from loanloom.functions.status import ACCEPTED, EXCEPTION, ROUTE, Routing, route
-from loanloom.operators.lookups import REPORT_ROWS, Tables, with_match_counts
+from loanloom.operators.lookups import REPORT_ROWS, Tables, with_report_rows
 from loanloom.operators.report import report_rows
 from loanloom.operators.routing import accepted_loans
 from loanloom.plans.paths import JobOptions, ReportingPaths, refuse_overlaps
@@ -75,7 +75,7 @@ def audit_delivery(spark: SparkSession, staging: str, exceptions: str, report: s
 def expected_counts(loans: DataFrame, tables: Tables) -> DataFrame:
     """One row with the three counts that a delivery of these conformed loans will declare."""
     taken = F.col(ROUTE)
-    return with_match_counts(loans.withColumn(ROUTE, route()), tables, keep=[ROUTE]).agg(
+    return with_report_rows(loans.withColumn(ROUTE, route()), tables, keep=[ROUTE]).agg(
         F.count("*").alias("source_rows"),
         F.count_if(taken == EXCEPTION).alias("exception_rows"),
         or_zero(F.sum(F.when(taken == ACCEPTED, F.col(REPORT_ROWS)))).alias("report_rows"),
@@ -88,7 +88,7 @@ def expected_totals(extract: DataFrame, tables: Tables) -> tuple[int, Decimal |
     They come from counting each loan's matches, so they do not depend on the report that they
     are meant to check.
     """
-    weighted = with_match_counts(accepted_loans(extract), tables, keep=[BALANCE])
+    weighted = with_report_rows(accepted_loans(extract), tables, keep=[BALANCE])
     totals = weighted.agg(or_zero(F.sum(REPORT_ROWS)), F.sum(F.col(BALANCE) * F.col(REPORT_ROWS)))
     count, balance = totals.first()
     return count, balance

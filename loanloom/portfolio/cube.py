@@ -1,7 +1,7 @@
 """The report summarised by site, canonical status and product, with all subtotals.
 
-A cube repeats each input row for every subset of the dimensions. So the loans are first reduced to
-the finest cells, and the report itself is never built.
+A cube repeats each input row for every subset of the dimensions. So loans are added up by their
+codes before they are decoded and repeated, and the report itself is never built.
 """
 
 from itertools import combinations
@@ -28,43 +28,45 @@ from loanloom.operators.lookups import (
     REPORT_ROWS,
     Tables,
     enrich,
-    with_match_counts,
+    with_report_rows,
 )
 
 DIMENSIONS = (SITE, "account_status_code", "product_sub_code")
+_CODES = (SITE, STATUS, TYPE_CODE, FINANCE_TYPE, PRODUCT)
 
 
-def _amounts(accepted: DataFrame, describing: Tables, weighting: Tables) -> DataFrame:
-    """Report rows, balance and arrears per cell. Tables without a dimension only weight a loan."""
+def _amounts(accepted: DataFrame, weighting: Tables) -> DataFrame:
+    """Rows, balance and arrears per batch and codes, as often as ``weighting`` repeats a loan."""
     weight = F.col(REPORT_ROWS)
-    per_code = (
-        with_match_counts(accepted, weighting, [BATCH, SITE, PRODUCT, BALANCE, DUE])
-        .groupBy(BATCH, SITE, STATUS, TYPE_CODE, FINANCE_TYPE, PRODUCT, weight)
-        .agg(F.count("*").alias("loans"), total(BALANCE).alias("balance"), total(DUE).alias("due"))
-    )
-    return enrich(per_code, describing).select(
-        BATCH,
-        *DIMENSIONS,
-        (weight * F.col("loans")).alias("row_count"),
-        (weight * F.col("balance")).alias("balance"),
-        (weight * F.col("due")).alias("due"),
+    return (
+        with_report_rows(accepted, weighting, [BATCH, *_CODES, BALANCE, DUE])
+        .groupBy(BATCH, *_CODES, weight)
+        .agg(
+            (weight * F.count("*")).alias("row_count"),
+            (weight * total(BALANCE)).alias("balance"),
+            (weight * total(DUE)).alias("due"),
+        )
+        .drop(REPORT_ROWS)
     )
 
 
-def _accounts(accepted: DataFrame, describing: Tables) -> DataFrame:
-    """Per cell, the number of accounts that lie in no other cell, and a row for each that does.
+def _account_groups(accepted: DataFrame) -> DataFrame:
+    """A batch's accounts in groups that fall into the same cells, with a row per group and codes.
 
-    The former can be added up over cells. Only the few latter need a distinct count.
+    Accounts with a single combination of codes form one group per combination. The few that have
+    several are each a group of their own.
     """
     key = [BATCH, ACCOUNT]
-    cells = F.count("*").over(Window.partitionBy(key_hash(key), *key))
+    has_several = F.count("*").over(Window.partitionBy(key_hash(key), *key)) > 1
+    alone = F.col("alone")
     return (
-        enrich(accepted.dropna(subset=[ACCOUNT]), describing)
-        .select(*key, *DIMENSIONS)
+        accepted.dropna(subset=[ACCOUNT])
+        .select(*key, *_CODES)
         .distinct()
-        .withColumn("shared_account", F.when(cells > 1, F.col(ACCOUNT)))
-        .groupBy(BATCH, *DIMENSIONS, "shared_account")
-        .agg(F.count_if(F.isnull("shared_account")).alias("own_accounts"))
+        .withColumn("alone", F.when(has_several, F.col(ACCOUNT)))
+        .groupBy(BATCH, *_CODES, alone)
+        .agg(F.count("*").alias("accounts"))
+        .withColumn("shared_codes", F.when(alone.isNull(), F.struct(*_CODES)))
     )
 
 
@@ -75,21 +77,26 @@ def report_cube(accepted: DataFrame, tables: Tables) -> DataFrame:
     """
     describing = {lookup: tables[lookup] for lookup in (ACCOUNT_STATUS, PRODUCT_CODES)}
     weighting = {lookup: table for lookup, table in tables.items() if lookup not in describing}
+    coded = _amounts(accepted, weighting).unionByName(
+        _account_groups(accepted), allowMissingColumns=True
+    )
+    group = (BATCH, "alone", "shared_codes")
     sizes = range(len(DIMENSIONS) + 1)
-    subsets = [[BATCH, *kept] for size in sizes for kept in combinations(DIMENSIONS, size)]
-    measures = {
-        "row_count": F.sum("row_count"),
-        "accounts": or_zero(F.sum("own_accounts")) + F.count_distinct("shared_account"),
-        "balance_total": total("balance"),
-        "due_total": total("due"),
-    }
+    subsets = [[*group, *kept] for size in sizes for kept in combinations(DIMENSIONS, size)]
     return (
-        _amounts(accepted, describing, weighting)
-        .unionByName(_accounts(accepted, describing), allowMissingColumns=True)
-        .groupingSets(subsets, BATCH, *DIMENSIONS)
+        enrich(coded, describing)
+        .groupingSets(subsets, *group, *DIMENSIONS)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
-            *(measure.alias(name) for name, measure in measures.items()),
+            # A group counts once in a cell, however many of its rows fall into it.
+            F.max("accounts").alias("accounts"),
+            *(F.sum(name).alias(name) for name in ("row_count", "balance", "due")),
+        )
+        .groupBy(BATCH, "rolled_up", *DIMENSIONS)
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            or_zero(F.sum("accounts")).alias("accounts"),
+            total("balance").alias("balance_total"),
+            total("due").alias("due_total"),
         )
-        .select(BATCH, "rolled_up", *DIMENSIONS, *measures)
     )

@@ -57,7 +57,7 @@ def follow_on_loans(records: DataFrame, within_days: int = 90) -> DataFrame:
 
     counts_itself = F.datediff(OPEN_DATE, CLOSED_DATE).between(0, within_days)
     follower = F.get(F.filter("earliest", lambda loan: loan[ACCOUNT] != F.col(ACCOUNT)), 0)
-    return left_join(closed, ahead, [CUSTOMER, CLOSED_DATE]).select(
+    return left_join(closed, ahead, [CUSTOMER, CLOSED_DATE], unique=True).select(
         ACCOUNT,
         CUSTOMER,
         CLOSED_DATE,

@@ -7,14 +7,14 @@ from loanloom.columns import ACCOUNT, BALANCE, BATCH, RECORD_ID
 from loanloom.functions.keys import without_leading_zeros
 from loanloom.functions.money import TOTAL_TYPE, or_zero, total
 from loanloom.functions.status import ACCEPTED, EXCEPTION, LIVE, ROUTE, in_state, route
-from loanloom.operators.lookups import REPORT_ROWS, LookupTable, Tables, with_match_counts
+from loanloom.operators.lookups import REPORT_ROWS, LookupTable, Tables, with_report_rows
 from loanloom.operators.ordering import GROUP_TOTAL, RUNNING_TOTAL, with_running_total
 from loanloom.operators.snapshots import snapshots
 
 
 def reconcile_batches(loans: DataFrame, tables: Tables) -> DataFrame:
     """Rows and balance of each batch at the source, on each route and in the report."""
-    routed = with_match_counts(loans.withColumn(ROUTE, route()), tables, [BATCH, BALANCE, ROUTE])
+    routed = with_report_rows(loans.withColumn(ROUTE, route()), tables, [BATCH, BALANCE, ROUTE])
     taken = F.col(ROUTE)
     weights = {
         "source": F.lit(1),

@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from loanloom.columns import EXTRACT_SCHEMA, EXTRACT_TYPES, require_columns
+from loanloom.columns import EXTRACT_TYPES, require_columns, schema_of
+from loanloom.operators.conform import PUBLICATION_STAMPS, source_fields
 from loanloom.runtime import filesystem
 from loanloom.runtime.session import run_together
 from loanloom.runtime.workspace import new_folder
@@ -20,8 +21,9 @@ from loanloom.streaming.runner import StreamJob, read_inbox
 def backfill(job: StreamJob, extract_path: str, cutoffs: Sequence[date] = DEFAULT_CUTOFFS) -> None:
     """Pass the whole extract through ``job``, in about as many deliveries as ``cutoffs`` make.
 
-    A folder of files with the declared types is streamed where it lies. Any other extract is first
-    cut into loads by time of publication, and the job stops and resumes between them.
+    A folder of files with the declared types is streamed where it lies. Of any other extract, the
+    fields that the job needs are first cut into loads by time of publication, and the job stops
+    and resumes between them.
     """
     extract = job.spark.read.parquet(extract_path)
     require_columns(extract, EXTRACT_TYPES, "the loan extract")
@@ -40,7 +42,8 @@ def _has_declared_types(job: StreamJob, file: str) -> bool:
 
 def _replay_loads(job: StreamJob, extract: DataFrame, cutoffs: Sequence[date]) -> None:
     folder = new_folder(job.spark, "replay")
-    declared = over_all_cores(extract).to(StructType.fromDDL(EXTRACT_SCHEMA))
+    needed = schema_of(*PUBLICATION_STAMPS, *source_fields(job.columns))
+    declared = over_all_cores(extract.to(StructType.fromDDL(needed)))
     loads = split_into_loads(declared, cutoffs)
     writes = (partial(load.write.parquet, f"{folder}/waiting/{n}") for n, load in loads.items())
     run_together(job.spark, writes)

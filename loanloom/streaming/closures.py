@@ -2,20 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.columns import ACCOUNT, BATCH, OPEN_DATE
 from loanloom.history.derived_tables import CLOSURE_EVENTS, DerivedTable
-from loanloom.operators.conform import conform_records
 from loanloom.streaming.runner import StreamJob
 
 
 class ClosureEvents(StreamJob):
     """Keeps the table of live loans that closed."""
 
+    columns = (ACCOUNT, BATCH, OPEN_DATE, *CLOSURE_EVENTS.columns)
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self._events = DerivedTable(spark, path, CLOSURE_EVENTS)
 
+    def transform(self, extract: DataFrame) -> DataFrame:
+        return self.records(extract)
+
     def store(self, rows: DataFrame, delivery: int) -> None:
-        self._events.merge(conform_records(rows), delivery)
+        self._events.merge(rows, delivery)
 
     def notices(self, delivery: int) -> DataFrame:
         """The events that a delivery added (insert), corrected (update) or withdrew (delete)."""

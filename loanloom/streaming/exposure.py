@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.columns import ACCOUNT, BALANCE, BATCH, CUSTOMER, schema_of
+from loanloom.columns import ACCOUNT, BALANCE, BATCH, CUSTOMER, OPEN_DATE, STATUS, schema_of
 from loanloom.functions.money import TOTAL_TYPE, total
 from loanloom.functions.status import LIVE, loan_state
 from loanloom.history.current_accounts import RECENCY
-from loanloom.operators.conform import conform_records
 from loanloom.operators.grouping import last_per_key
 from loanloom.operators.snapshots import with_account
 from loanloom.sinks.versioned_table import CHANGE, DELETE, INSERT, UPDATE, VersionedTable
@@ -32,6 +31,8 @@ class CustomerExposure(StreamJob):
     Its subtotals per batch date let ``as_of`` fall back when the newest loan closes.
     """
 
+    columns = (ACCOUNT, BATCH, STATUS, OPEN_DATE, CUSTOMER, BALANCE)
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self._accounts = VersionedTable(spark, f"{path}/accounts", _ACCOUNTS_SCHEMA, [ACCOUNT])
@@ -40,7 +41,7 @@ class CustomerExposure(StreamJob):
     def transform(self, extract: DataFrame) -> DataFrame:
         counts = (loan_state() == LIVE) & F.col(CUSTOMER).isNotNull()
         holding = F.when(counts, F.struct(CUSTOMER, BATCH, BALANCE)).alias("holding")
-        return with_account(conform_records(extract)).select(ACCOUNT, *RECENCY, holding)
+        return with_account(self.records(extract)).select(ACCOUNT, *RECENCY, holding)
 
     def store(self, rows: DataFrame, delivery: int) -> None:
         if not self.customers.has(delivery):

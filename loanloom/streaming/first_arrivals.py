@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.columns import CONFORMED_COLUMNS, PUBLISHED_AT, RECORD_ID, schema_of
-from loanloom.operators.conform import PUBLICATION_STAMPS, conform_records
+from loanloom.operators.conform import PUBLICATION_STAMPS
 from loanloom.operators.grouping import last_in_group
 from loanloom.runtime import filesystem
 from loanloom.streaming.runner import DELIVERY, StreamJob
@@ -22,17 +22,25 @@ class FirstArrivals(StreamJob):
         schema = schema_of(*PUBLICATION_STAMPS, *CONFORMED_COLUMNS, **{DELIVERY: "bigint"})
         return self.spark.read.schema(schema).parquet(f"{self.path}/records")
 
+    def _ids_to_check(self, rows: DataFrame, delivery: int) -> DataFrame | None:
+        """The ids of earlier deliveries that ``rows`` could repeat; None if there are none."""
+        if not filesystem.exists(self.spark, f"{self.path}/records"):
+            return None
+        day = F.col(PUBLISHED_AT).cast("date")
+        per_day = rows.groupBy(day).agg(F.min(RECORD_ID), F.max(RECORD_ID)).collect()
+        if not per_day:
+            return None
+        days, least_ids, greatest_ids = zip(*per_day, strict=True)
+        # Parquet statistics skip files by the range of ids; the days then thin out the rest.
+        in_reach = F.col(RECORD_ID).between(min(least_ids), max(greatest_ids)) & day.isin(*days)
+        return self._passed_on().where((F.col(DELIVERY) < delivery) & in_reach).select(RECORD_ID)
+
     def store(self, rows: DataFrame, delivery: int) -> None:
         arrivals = last_in_group(rows, [RECORD_ID], [PUBLISHED_AT])
-        if filesystem.exists(self.spark, f"{self.path}/records"):
-            day = F.col(PUBLISHED_AT).cast("date")
-            days = [row[0] for row in rows.select(day).distinct().collect()]
-            # Parquet statistics can skip files by the range; the list then thins out the rest.
-            same_days = day.between(min(days), max(days)) & day.isin(days) if days else F.lit(False)
-            seen = self._passed_on().where((F.col(DELIVERY) < delivery) & same_days)
-            arrivals = arrivals.join(seen.select(RECORD_ID), RECORD_ID, "left_anti")
+        if (seen := self._ids_to_check(rows, delivery)) is not None:
+            arrivals = arrivals.join(seen, RECORD_ID, "left_anti")
         folder = f"{self.path}/records/{DELIVERY}={delivery}"
-        conform_records(arrivals).write.parquet(folder, mode="overwrite")
+        self.records(arrivals).write.parquet(folder, mode="overwrite")
 
     def result(self) -> DataFrame:
         return self._passed_on().drop(DELIVERY)

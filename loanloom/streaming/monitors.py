@@ -9,11 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.columns import BALANCE, BATCH, PUBLISHED_AT, SITE, schema_of
+from loanloom.columns import BALANCE, BATCH, OPEN_DATE, PUBLISHED_AT, SITE, STATUS, schema_of
 from loanloom.functions.money import TOTAL_TYPE, total
 from loanloom.functions.publication import delay_days, is_late
 from loanloom.functions.status import ROUTE, Routing, route
-from loanloom.operators.conform import conform_records
 from loanloom.sinks.versioned_table import VersionedTable
 from loanloom.streaming.runner import StreamJob
 
@@ -50,6 +49,7 @@ class Monitor(StreamJob):
 class ControlTotals(Monitor):
     """Rows, balance and last publication per batch date and route."""
 
+    columns = (BATCH, STATUS, OPEN_DATE, BALANCE)
     schema = schema_of(
         BATCH,
         route="string",
@@ -62,7 +62,7 @@ class ControlTotals(Monitor):
 
     def transform(self, extract: DataFrame) -> DataFrame:
         return (
-            conform_records(extract)
+            self.records(extract)
             .groupBy(BATCH, route().alias(ROUTE))
             .agg(
                 F.count("*").alias("row_count"),
@@ -75,6 +75,7 @@ class ControlTotals(Monitor):
 class HourlyArrivals(Monitor):
     """Rows, late rows and exceptions per clock hour of publication."""
 
+    columns = (BATCH, STATUS, OPEN_DATE)
     schema = schema_of(
         hour_start="timestamp_ntz",
         row_count="bigint",
@@ -87,7 +88,7 @@ class HourlyArrivals(Monitor):
 
     def transform(self, extract: DataFrame) -> DataFrame:
         return (
-            conform_records(extract)
+            self.records(extract)
             .groupBy(F.window(PUBLISHED_AT, "1 hour"))
             .agg(
                 F.count("*").alias("row_count"),
@@ -102,6 +103,7 @@ class HourlyArrivals(Monitor):
 class PublishingSessions(Monitor):
     """Each site's bursts of publishing; a pause of more than 30 minutes ends one."""
 
+    columns = (BATCH, SITE)
     schema = schema_of(
         SITE,
         first_published="timestamp_ntz",
@@ -121,7 +123,7 @@ class PublishingSessions(Monitor):
 
     def transform(self, extract: DataFrame) -> DataFrame:
         return (
-            conform_records(extract)
+            self.records(extract)
             .groupBy(SITE, F.session_window(PUBLISHED_AT, "30 minutes"))
             .agg(
                 F.min(PUBLISHED_AT).alias("first_published"),

@@ -1,11 +1,13 @@
 """Reading an inbox of extract files as a stream, and running a job over it."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loanloom.columns import EXTRACT_SCHEMA
+from loanloom.columns import CONFORMED_COLUMNS, EXTRACT_SCHEMA
+from loanloom.operators.conform import PUBLICATION_STAMPS, conform_records
 from loanloom.runtime.session import session_settings
 
 # Outputs that are only appended to keep each delivery in a folder "delivery=n".
@@ -28,6 +30,8 @@ def read_inbox(spark: SparkSession, inbox: str, max_files: int | None = None) ->
 class StreamJob(ABC):
     """A job that turns each delivery of a stream into stored output under ``path``."""
 
+    # The conformed columns that the job works on.
+    columns: Sequence[str] = CONFORMED_COLUMNS
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -38,6 +42,10 @@ class StreamJob(ABC):
         """SQL settings that the stream keeps for its whole life."""
         return {}
 
+    def records(self, extract: DataFrame) -> DataFrame:
+        """The publication stamps and the job's ``columns`` of raw extract rows."""
+        return conform_records(extract).select(*PUBLICATION_STAMPS, *self.columns)
+
     def transform(self, extract: DataFrame) -> DataFrame:
         """The streaming plan over the raw extract."""
         return extract

@@ -12,6 +12,7 @@ from loanloom.runtime.workspace import discard_working_folders
 from tests.odd_tables import odd_tables
 from tests.rows import write_tables
 
+TASK_ATTEMPTS = 2
 # Tests run many short plans, for which the optimising compiler costs more than it saves.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -19,7 +20,7 @@ QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+U
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master(f"local[*,{TASK_ATTEMPTS}]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_START_JVM)

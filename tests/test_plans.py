@@ -5,7 +5,9 @@ import re
 import pytest
 
 from loanloom.catalog import all_queries
+from loanloom.columns import CONFORMED_COLUMNS
 from loanloom.operators import lookups
+from loanloom.operators.conform import source_fields
 from loanloom.runtime.session import session_settings
 
 QUERIES = all_queries()
@@ -67,3 +69,16 @@ def test_top_customers_are_cut_down_before_the_ranking_shuffle(plan_of):
 def test_cube_shuffles_no_rows_repeated_per_subset(plan_of):
     shuffles = re.findall(r"Arguments: hashpartitioning\((.*)", plan_of("portfolio_cube"))
     assert not [keys for keys in shuffles if "rolled_up" in keys and "ACCOUNT_NUMBER" in keys]
+
+
+@pytest.mark.parametrize("column", CONFORMED_COLUMNS)
+def test_column_reads_just_its_source_fields(spark, small_dir, capsys, column):
+    QUERIES["conform_loans"](spark, small_dir).select(column).explain("formatted")
+    read = re.search(r"ReadSchema: struct<(.*)>", capsys.readouterr().out)[1]
+    assert sorted(re.findall(r"(\w+):", read)) == sorted(source_fields([column]))
+
+
+def test_totals_need_no_shuffle_of_loans_while_the_repeated_master_keys_are_few(spark, plan_of):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        assert "hashpartitioning(_slot" in plan_of("enrichment_coverage")
+        assert "hashpartitioning(_slot" not in plan_of("batch_reconciliation")

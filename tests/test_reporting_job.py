@@ -6,12 +6,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 
 from loanloom import cli
 from loanloom.errors import InputError
 from loanloom.plans import reporting
 from loanloom.plans.paths import JobOptions, ReportingPaths
-from loanloom.plans.recovery import rebuild_report
+from loanloom.plans.recovery import audit_delivery, rebuild_report
 from loanloom.plans.reporting import DeliveryCounts, export_staging, run_reporting_job
 from loanloom.sinks.control_files import SOURCE_COUNT, ControlFiles
 from tests.rows import NEVER, arrow_table, padded, record, tuples
@@ -92,6 +93,22 @@ def test_stopped_run_has_no_report_count_and_a_rerun_replaces_everything(spark,
     assert no_exceptions.read_text().startswith("FINANCE_TYPE,ACCOUNT_BALANCE,")
 
 
+def test_tasks_that_fail_after_their_last_row_double_nothing(spark, paths, tmp_path):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "a task failed").touch()
+            raise ConnectionError
+
+    extract = spark.read.parquet(paths.extract)
+    unreliable = extract.mapInArrow(fail_at_first, extract.schema)
+    reporting.ReportingJob(unreliable, reporting.read_report_tables(spark, paths), paths).run()
+
+    assert (tmp_path / "a task failed").exists()
+    audit = audit_delivery(spark, *paths.outputs).drop("balance_total")
+    assert tuples(audit) == [("exceptions", 1, 1), ("report", 3, 3), ("staging", 4, 4)]
+
+
 @pytest.mark.parametrize(
     ("header", "reason"),
     [
