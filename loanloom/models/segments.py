@@ -2,10 +2,15 @@
 
 Customers are counted per cell of a grid before they are clustered, so that the iterations of
 k-means cost the same for any size of book.
+
+With only a few centres, k-means often settles in a poor division. So it is asked for several times
+as many clusters as there are segments, and these are then merged by Ward's criterion.
 """
 
-from functools import partial
+from itertools import combinations
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -13,7 +18,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.runtime.session import run_together
 from loanloom.runtime.workspace import materialize
 
 MEASURES = ("loans", "balance_total", "due_total")
@@ -23,11 +27,12 @@ _COORDINATES = [f"log_{name}" for name in MEASURES]
 # the points themselves are used.
 _GRID_DIGITS = (1, 15)
 _ENOUGH_CELLS = 50
-# Spark ignores weights when it draws the first centres, so a cell is repeated for each such share
-# of all customers that it holds.
-_SHARE_PER_COPY = 0.001
-# K-means can settle in a poor division, so the best of several starts is kept.
-_STARTS = 4
+_CLUSTERS_PER_SEGMENT = 8
+
+
+class _Cluster(NamedTuple):
+    centre: np.ndarray
+    customers: int
 
 
 def _with_coordinates(customers: DataFrame) -> DataFrame:
@@ -35,34 +40,54 @@ def _with_coordinates(customers: DataFrame) -> DataFrame:
     return customers.withColumns(dict(zip(_COORDINATES, logs, strict=True)))
 
 
-def _weighted_cells(scaled: DataFrame) -> tuple[DataFrame, int]:
-    """The occupied cells as weighted points, and how many of these differ."""
+def _weighted_cells(scaled: DataFrame) -> DataFrame:
+    """The occupied cells as points, each with its ``count`` of customers."""
     coordinates = vector_to_array(F.col("_scaled"))
     for digits in _GRID_DIGITS:
         cell = F.array(*(F.round(coordinates[axis], digits) for axis in range(len(MEASURES))))
         cells = materialize(scaled.groupBy(cell.alias("cell")).count(), "segment-cells")
-        occupied, customers = cells.agg(F.count("*"), F.sum("count")).first()
-        if occupied >= _ENOUGH_CELLS:
+        if cells.count() >= _ENOUGH_CELLS:
             break
-    copies = F.ceil(F.col("count") / (customers * _SHARE_PER_COPY)).cast("int")
-    points = cells.select(
-        array_to_vector(F.col("cell")).alias("_scaled"),
-        F.explode(F.array_repeat(F.col("count") / copies, copies)).alias("weight"),
-    )
-    return points, occupied
+    return cells.select(array_to_vector(F.col("cell")).alias("_scaled"), "count")
+
+
+def _fine_clusters(cells: DataFrame, most: int) -> list[_Cluster]:
+    # Only the row solver copes with fewer distinct points than centres.
+    model = KMeans(
+        k=most, featuresCol="_scaled", weightCol="count", tol=0.01, seed=0, solver="row"
+    ).fit(cells)
+    centres = model.clusterCenters()
+    sizes = model.transform(cells).groupBy("prediction").sum("count").collect()
+    return [_Cluster(centres[number], customers) for number, customers in sorted(sizes)]
+
+
+def _merging_cost(one: _Cluster, other: _Cluster) -> float:
+    """How much the squared distances to the centre grow if the two clusters become one."""
+    weight = one.customers * other.customers / (one.customers + other.customers)
+    return weight * np.square(one.centre - other.centre).sum()
+
+
+def _merge_closest(clusters: list[_Cluster]) -> list[_Cluster]:
+    one, other = min(combinations(clusters, 2), key=lambda pair: _merging_cost(*pair))
+    centres, customers = zip(one, other, strict=True)
+    merged = _Cluster(np.average(centres, axis=0, weights=customers), sum(customers))
+    return [merged, *(rest for rest in clusters if rest is not one and rest is not other)]
 
 
 def _fit_centres(scaled: DataFrame, segments: int) -> KMeansModel:
-    points, occupied = _weighted_cells(scaled)
-    k_means = KMeans(
-        k=min(segments, occupied),
-        featuresCol="_scaled",
-        weightCol="weight",
-        predictionCol="segment",
-        tol=0.01,
+    clusters = _fine_clusters(_weighted_cells(scaled), _CLUSTERS_PER_SEGMENT * segments)
+    while len(clusters) > segments:
+        clusters = _merge_closest(clusters)
+    # Fitted to as many points as it has centres, k-means is a storable model of just those points.
+    centres = F.array(*(F.lit(cluster.centre.tolist()) for cluster in clusters))
+    points = (
+        scaled.sparkSession.range(1, numPartitions=1)
+        .select(F.explode(centres).alias("centre"))
+        .select(array_to_vector(F.col("centre")).alias("_scaled"))
     )
-    starts = (partial(k_means.fit, points, {k_means.seed: seed}) for seed in range(_STARTS))
-    return min(run_together(scaled.sparkSession, starts), key=lambda fit: fit.summary.trainingCost)
+    return KMeans(
+        k=len(clusters), featuresCol="_scaled", predictionCol="segment", initMode="random", seed=0
+    ).fit(points)
 
 
 def fit_segments(customers: DataFrame, segments: int = 5) -> PipelineModel | None:
