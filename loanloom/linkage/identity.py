@@ -40,16 +40,8 @@ def standard_spelling(key: Column) -> Column:
     return F.when(name != "", F.struct(name.alias("name"), sequence.alias("sequence")))
 
 
-def _respellings(records: DataFrame) -> DataFrame:
-    """Pairs of nearly equal spellings that followed each other on an account."""
-    now, before = F.col("spelling"), F.col("before")
-    name, earlier_name = now["name"], before["name"]
-    long_enough = F.least(F.length(name), F.length(earlier_name)) >= _SHORTEST_COMPARABLE_NAME
-    alike = (
-        (F.levenshtein(name, earlier_name) == 1)
-        | name.startswith(earlier_name)
-        | earlier_name.startswith(name)
-    )
+def _handovers(records: DataFrame) -> DataFrame:
+    """The spellings ``before`` and ``after`` each change of an account's customer key."""
     shared = contested_snapshots(records, CUSTOMER, "holders")
     placeholders = shared.where(F.col("holders") > _MOST_HOLDERS_PER_BATCH)
     return (
@@ -59,14 +51,21 @@ def _respellings(records: DataFrame) -> DataFrame:
         .withColumn("earlier_key", F.lag(CUSTOMER).over(history_of()))
         .where(F.col("earlier_key") != F.col(CUSTOMER))
         .select(
-            standard_spelling(F.col(CUSTOMER)).alias("spelling"),
             standard_spelling(F.col("earlier_key")).alias("before"),
+            standard_spelling(F.col(CUSTOMER)).alias("after"),
         )
-        .where(now["sequence"] == before["sequence"])
-        .where(alike & long_enough)
     )
 
 
+def _is_respelling() -> Column:
+    """Whether the two spellings of a handover are nearly equal."""
+    before, after = F.col("before"), F.col("after")
+    old, new = before["name"], after["name"]
+    long_enough = F.least(F.length(old), F.length(new)) >= _SHORTEST_COMPARABLE_NAME
+    alike = (F.levenshtein(old, new) == 1) | new.startswith(old) | old.startswith(new)
+    return (before["sequence"] == after["sequence"]) & long_enough & alike
+
+
 def customer_identities(records: DataFrame) -> DataFrame:
     """Each customer key that names someone, with the key under which that customer should go.
 
@@ -75,7 +74,9 @@ def customer_identities(records: DataFrame) -> DataFrame:
     """
     usage = records.groupBy(CUSTOMER).agg(F.count("*").alias("row_count"))
     spelled = usage.withColumn("spelling", standard_spelling(F.col(CUSTOMER))).dropna()
-    roots = connected_groups(_respellings(records))
+    # Stored, or else Spark would derive the spellings again for each use, on every snapshot.
+    handovers = materialize(_handovers(records), "handovers")
+    roots = connected_groups(handovers.where(_is_respelling()))
     keys = materialize(
         replace_by_root(spelled.withColumn("identity", F.col("spelling")), "identity", roots),
         "identities",

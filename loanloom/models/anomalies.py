@@ -29,7 +29,7 @@ from loanloom.functions.status import has_closed_status
 from loanloom.models.features import magnitude, share_of_capital
 from loanloom.operators.joins import left_join
 from loanloom.operators.lookups import CODE_TABLE_BROADCAST_BYTES
-from loanloom.operators.ordering import RUNNING_TOTAL, with_running_total
+from loanloom.operators.ordering import GROUP_SIZE, with_place
 from loanloom.runtime.workspace import materialize
 
 # Each trait, and the traits within whose bins its own are compared.
@@ -106,5 +106,4 @@ def rank_anomalies(accepted: DataFrame) -> DataFrame:
         reduce(add, map(F.col, CONTEXTS)).alias("score"),
         F.coalesce(*reasons).alias("main_reason"),
     )
-    ranked = with_running_total(scores, [], [F.desc("score"), RECORD_ID], F.lit(1))
-    return ranked.select(*scores.columns, F.col(RUNNING_TOTAL).alias("place"))
+    return with_place(scores, [], [F.desc("score"), RECORD_ID]).drop(GROUP_SIZE)

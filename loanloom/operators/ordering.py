@@ -1,7 +1,7 @@
-"""Exact running totals and predecessors within groups that are too large for one task.
+"""Exact places, running totals and predecessors within groups that are too large for one task.
 
-Rows are cut into consecutive slices of the sort order. Each slice is handled by a window of its
-own, and a summary of one row per group and slice carries the result across the seams.
+Rows are cut into consecutive slices of the sort order. Each slice is handled by one task, and a
+summary of one row per group and slice carries the result across the seams.
 """
 
 from collections.abc import Sequence
@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.keys import KEY_HASH, key_hash
+from loanloom.operators.joins import left_join
 from loanloom.operators.skew import HotKeys
 from loanloom.runtime.workspace import materialize
 
+PLACE = "place"
+GROUP_SIZE = "group_size"
 RUNNING_TOTAL = "running_total"
 GROUP_TOTAL = "group_total"
 PREVIOUS = "previous"
@@ -26,26 +29,47 @@ def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(sliced, "slices")
 
 
+def _slice_totals(
+    sliced: DataFrame, group: Sequence[str], value: Column, *aggregates: Column
+) -> DataFrame:
+    """Per group and slice, the sum of ``value`` in the slices before it and in the whole group."""
+    in_group = Window.partitionBy(*group)
+    before = F.sum("_own").over(in_group.orderBy(_SLICE)) - F.col("_own")
+    return (
+        sliced.groupBy(_SLICE, *group)
+        .agg(F.sum(value).alias("_own"), *aggregates)
+        .withColumns({"_before": before, GROUP_TOTAL: F.sum("_own").over(in_group)})
+        .drop("_own")
+    )
+
+
+def with_place(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``place`` in its group, counted from 1, and the ``group_size``.
+
+    The group columns must not be null, and ``order`` must leave no ties, so that a retried task
+    numbers its rows in the same way. Rows are numbered as they are sorted and need no window.
+    """
+    sliced = materialize(
+        rows.repartitionByRange(*group, *order)
+        .sortWithinPartitions(*group, *order)
+        .withColumns({_SLICE: F.spark_partition_id(), "_row": F.monotonically_increasing_id()}),
+        "slices",
+    )
+    offsets = _slice_totals(sliced, group, F.lit(1), F.min("_row").alias("_first_row"))
+    place = F.col("_before") + (F.col("_row") - F.col("_first_row")) + 1
+    return left_join(sliced, materialize(offsets, "offsets"), [_SLICE, *group], unique=True).select(
+        *rows.columns, place.alias(PLACE), F.col(GROUP_TOTAL).alias(GROUP_SIZE)
+    )
+
+
 def with_running_total(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column
 ) -> DataFrame:
     """Add the ``running_total`` of ``value``, each row included, and its ``group_total``.
 
-    The group columns and the value must not be null, and ``order`` must leave no ties. The running
-    total of 1 is the row number.
+    The group columns and the value must not be null, and ``order`` must leave no ties.
     """
     sliced = _in_slices(rows, [*group, *order])
-    in_group = Window.partitionBy(*group)
-    offsets = (
-        sliced.groupBy(_SLICE, *group)
-        .agg(F.sum(value).alias("_own"))
-        .select(
-            _SLICE,
-            *group,
-            (F.sum("_own").over(in_group.orderBy(_SLICE)) - F.col("_own")).alias("_before"),
-            F.sum("_own").over(in_group).alias(GROUP_TOTAL),
-        )
-    )
     so_far = (
         Window.partitionBy(_SLICE, *group)
         .orderBy(*order)
@@ -53,7 +77,7 @@ def with_running_total(
     )
     return (
         sliced.withColumn("_within", F.sum(value).over(so_far))
-        .join(offsets, [_SLICE, *group])
+        .join(_slice_totals(sliced, group, value), [_SLICE, *group])
         .withColumn(RUNNING_TOTAL, F.col("_before") + F.col("_within"))
         .select(*rows.columns, RUNNING_TOTAL, GROUP_TOTAL)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanloom.columns import ACCOUNT, BALANCE, BATCH, CUSTOMER, DUE, EXPIRY_DATE, OPEN_DATE, SITE
 from loanloom.functions.money import total
 from loanloom.functions.status import LIVE, in_state
-from loanloom.operators.ordering import GROUP_TOTAL, RUNNING_TOTAL, with_running_total
+from loanloom.operators.ordering import GROUP_SIZE, PLACE, with_place
 from loanloom.operators.snapshots import snapshots
 
 
@@ -66,8 +66,8 @@ def deciles(records: DataFrame) -> DataFrame:
         .agg(total(BALANCE).alias("owed"))
         .where(F.col("owed") > 0)
     )
-    ranked = with_running_total(owed, [BATCH], [F.desc("owed"), CUSTOMER], F.lit(1))
-    decile = F.call_function("div", 10 * (F.col(RUNNING_TOTAL) - 1), F.col(GROUP_TOTAL)) + 1
+    ranked = with_place(owed, [BATCH], [F.desc("owed"), CUSTOMER])
+    decile = F.call_function("div", 10 * (F.col(PLACE) - 1), F.col(GROUP_SIZE)) + 1
     of_batch = Window.partitionBy(BATCH)
     so_far = F.sum("exposure").over(of_batch.orderBy("decile"))
     whole = F.sum("exposure").over(of_batch)

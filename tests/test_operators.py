@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanloom.operators.graphs import connected_groups, follow_to_root
 from loanloom.operators.joins import asof_join, left_join
-from loanloom.operators.ordering import successions, with_running_total
+from loanloom.operators.ordering import successions, with_place, with_running_total
 from loanloom.operators.skew import HotKeys
 from tests.rows import frame, tuples
 
@@ -56,6 +56,18 @@ def test_asof_join_takes_the_latest_state_not_after_the_row(spark):
     assert tuples(joined) == [(n, key, day, latest(key, day)) for n, key, day in rows]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_places_carry_across_slices(spark):
+    random = Random(6)
+    rows = [(n, random.choice("aaaabc")) for n in random.sample(range(200), 200)]
+    placed = with_place(frame(spark, "n int, g string", rows), ["g"], [F.desc("n")])
+
+    def rows_from(first, group):
+        return sum(n >= first and g == group for n, g in rows)
+
+    assert tuples(placed) == [(n, g, rows_from(n, g), rows_from(0, g)) for n, g in sorted(rows)]
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_running_totals_carry_across_slices(spark):
     random = Random(3)

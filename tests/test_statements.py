@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its DuckDB statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loanloom.catalog import all_queries
@@ -15,9 +17,18 @@ def check(spark, data_dir, name):
     assert_matches_statement(QUERIES[name](spark, data_dir), data_dir, name)
 
 
+@pytest.fixture(scope="module")
+def odd_table_checks(spark, odd_dir, request):
+    """The selected checks, run side by side because each leaves most cores idle."""
+    tests = (test for test in request.session.items if test.originalname == "test_on_odd_tables")
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(check, spark, odd_dir, name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables(spark, odd_dir, name):
-    check(spark, odd_dir, name)
+def test_on_odd_tables(odd_table_checks, name):
+    odd_table_checks[name].result()
 
 
 @pytest.mark.parametrize(
