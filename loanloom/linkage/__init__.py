@@ -1 +1 @@
-"""Which accounts and which customer keys belong together."""
+"""Which records, accounts and customer keys belong together."""

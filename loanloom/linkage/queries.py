@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.linkage import accounts, groups, identity
+from loanloom.linkage import accounts, groups, identity, unnumbered
 from loanloom.operators.lookups import MASTER
-from loanloom.sources.tables import read_lookup, read_records
+from loanloom.sources.tables import read_accepted, read_lookup, read_records
 
 
 def account_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +20,8 @@ def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_identity_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer key with the main key of the customer that it is a spelling of."""
     return identity.customer_identities(read_records(spark, data_dir))
+
+
+def unnumbered_record_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted records with no account number or a placeholder, and the account that each fits."""
+    return unnumbered.suggest_accounts(read_accepted(spark, data_dir))

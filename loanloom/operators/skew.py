@@ -3,6 +3,7 @@
 A sample decides only how work is divided. Every row is processed whatever the sample finds.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from loanloom.columns import quoted
 from loanloom.functions.keys import KEY_HASH, key_hash
 from loanloom.runtime.sizes import shuffle_partitions
 
+_log = logging.getLogger(__name__)
+
 # A key is hot when it has more rows than this setting allows in one piece.
 ROWS_PER_PIECE_SETTING = "spark.loanloom.rowsPerPiece"
 DEFAULT_ROWS_PER_PIECE = 20_000
@@ -47,10 +50,9 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .take(_HOT_KEYS_TRACKED)
         )
-        return cls(
-            keys,
-            {key: min(most_pieces, math.ceil(size / sampled_per_piece)) for key, size in heaviest},
-        )
+        pieces = {key: min(most_pieces, math.ceil(n / sampled_per_piece)) for key, n in heaviest}
+        _log.info("%d hot values of %s make %d pieces", len(pieces), keys, sum(pieces.values()))
+        return cls(keys, pieces)
 
     def __bool__(self) -> bool:
         return bool(self.pieces_by_hash)

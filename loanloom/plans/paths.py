@@ -29,6 +29,10 @@ class JobOptions:
     files: int | None = None
     legacy_decimals: bool = False
 
+    def __post_init__(self) -> None:
+        if self.files is not None and self.files < 1:
+            raise InputError("an output needs at least one file")
+
 
 @dataclass(frozen=True)
 class _InputPaths:

@@ -1,5 +1,6 @@
 """Writing CSV and Parquet folders, counting the rows as they are written."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from loanloom.runtime.session import session_settings
 from loanloom.runtime.sizes import estimated_bytes
 
+_log = logging.getLogger(__name__)
+
 DEFAULT_FILES = 2
 
 # Bounds on the compressed input that one writing task is given.
@@ -50,6 +53,12 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(written, F.count("*").alias("rows")), written
 
 
+def _logged_count(written: Observation, path: str) -> int:
+    count = written.get["rows"]
+    _log.info("wrote %d rows to %s", count, path)
+    return count
+
+
 def write_csv(rows: DataFrame, path: str) -> int:
     """Overwrite ``path`` with CSV, a header in every file and outer spaces kept; count the rows."""
     rows, written = counted(rows)
@@ -60,7 +69,7 @@ def write_csv(rows: DataFrame, path: str) -> int:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    return written.get["rows"]
+    return _logged_count(written, path)
 
 
 def write_parquet(
@@ -69,7 +78,7 @@ def write_parquet(
     """Write Parquet to ``path``, in ``files`` files if that is given, and count the rows."""
     rows, written = counted(rows if files is None else rows.repartition(files))
     rows.write.parquet(path, mode="overwrite" if overwrite else "error")
-    return written.get["rows"]
+    return _logged_count(written, path)
 
 
 @contextmanager

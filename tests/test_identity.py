@@ -1,7 +1,8 @@
-"""Matching customer keys. The names are made up for the test."""
+"""Matching customer keys and unnumbered records. The names are made up for the tests."""
 
 from loanloom.linkage.identity import customer_identities
-from tests.rows import FEB, JAN, MAR, record, records, tuples
+from loanloom.linkage.unnumbered import suggest_accounts
+from tests.rows import FEB, JAN, MAR, padded, record, records, tuples
 
 
 def test_keys_are_merged_only_on_spelling_or_a_shared_account(spark):
@@ -28,3 +29,21 @@ def test_keys_are_merged_only_on_spelling_or_a_shared_account(spark):
         ("o'brien001", "OBRIEN 001", "spelling"),
     ]
     assert len(identities) == 12
+
+
+def test_account_is_suggested_only_if_no_other_fits(spark):
+    in_suspense = record("99999999999", MAR, record_id=1)
+    loans = records(
+        spark,
+        *(record("1", batch) for batch in (JAN, FEB)),
+        *(record(account, clcad121="TWINS") for account in "23"),
+        in_suspense,
+        in_suspense,
+        record(None, MAR, record_id=2, clcad121="TWINS"),
+        record("", MAR, record_id=3, dtlid121=None),
+    )
+    assert tuples(suggest_accounts(loans), "record_id", "candidates", "suggested_account") == [
+        (1, 1, padded("1")),
+        (2, 2, None),
+        (3, 0, None),
+    ]

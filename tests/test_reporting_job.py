@@ -132,6 +132,11 @@ def test_output_that_holds_an_input_is_refused(spark, paths, tmp_path):
         run_reporting_job(spark, replace(paths, report=f"file:{tmp_path}/"))
 
 
+def test_output_without_files_is_refused():
+    with pytest.raises(InputError, match="at least one file"):
+        JobOptions(files=0)
+
+
 def test_output_inside_an_input_is_refused(spark, paths):
     with pytest.raises(InputError, match="inside an input"):
         run_reporting_job(spark, replace(paths, report=f"{paths.extract}/report"))
