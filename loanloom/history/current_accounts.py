@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from loanloom.columns import ACCOUNT, BATCH, CONFORMED_COLUMNS, PUBLISHED_AT, schema_of
 from loanloom.functions.keys import KEY_HASH
 from loanloom.operators.conform import PUBLICATION_STAMPS
-from loanloom.operators.grouping import last_in_group
-from loanloom.operators.snapshots import PUBLICATION_ORDER, by_account
+from loanloom.operators.snapshots import LOAN_COLUMNS, PUBLICATION_ORDER, by_account
 from loanloom.sinks.versioned_table import VersionedTable
 
 # A record of a later batch beats one of an earlier batch, however late that was published.
@@ -30,11 +29,15 @@ class CurrentAccounts:
         unnumbered = records.where(F.col(ACCOUNT).isNull())
         unnumbered.write.parquet(f"{self.quarantine_path}/load_no={load_no}", mode="overwrite")
         arriving = records.withColumn("first_seen", F.col(BATCH))
-        candidates = by_account(self._table.read().unionByName(arriving))
-        account = [KEY_HASH, ACCOUNT]
-        current = last_in_group(candidates.drop("first_seen"), account, RECENCY)
-        first_seen = candidates.groupBy(account).agg(F.min("first_seen").alias("first_seen"))
-        merged = current.join(first_seen, account)
+        merged = (
+            by_account(self._table.read().unionByName(arriving))
+            .groupBy(KEY_HASH, ACCOUNT)
+            .agg(
+                F.max(F.struct(*RECENCY, *LOAN_COLUMNS)).alias("newest"),
+                F.min("first_seen").alias("first_seen"),
+            )
+            .select(ACCOUNT, "newest.*", "first_seen")
+        )
         self._table.write_full(self._table.next_version(), merged)
 
     def read(self) -> DataFrame:
