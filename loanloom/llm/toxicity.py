@@ -25,7 +25,7 @@ from loanloom.llm.tasks import Batches, map_batches, map_values
 # The score from which a text counts as toxic.
 THRESHOLD = 0.7
 # A text is measured as if it were this many words longer, so that one word does not condemn it.
-LENGTH_PADDING = 100
+LENGTH_PADDING = 400
 
 # Cyrillic and Greek letters that look like the Latin one.
 _HOMOGLYPHS = {
@@ -59,6 +59,9 @@ _SPACE, _INVISIBLE = 32, 0
 
 # Learning weighs the examples as if there were nine clean ones for each toxic one.
 _CLEAN_PER_TOXIC = 9
+# A use in a text of this many words counts half as much as one in a very short text.
+_HALVING_WORDS = 100
+_LEAST_TOXIC_CONTEXTS = 5
 _STEM_LETTERS = range(3, 9)
 _LEARNING_SLICE_BYTES = 1 << 22
 
@@ -75,7 +78,7 @@ class Lexicon:
 
     weights: Mapping[str, float]
     exceptions: Sequence[str] = ()
-    tolerated: float = 0.8
+    tolerated: float = 0.3
 
 
 class Match(NamedTuple):
@@ -275,7 +278,7 @@ def _word_uses(examples: DataFrame) -> DataFrame:
             {
                 "word": words,
                 "context": pa.array((scrambled(before) + after).view(np.int64), mask=~toxic),
-                "use": np.repeat(LENGTH_PADDING / (sizes + LENGTH_PADDING), sizes),
+                "use": np.repeat(_HALVING_WORDS / (sizes + _HALVING_WORDS), sizes),
             }
         )
         grouped = table.group_by(["word", "context"], use_threads=False)
@@ -308,8 +311,12 @@ def _learn_weights(uses: DataFrame, max_terms: int, min_weight: float) -> dict[s
         uses.select(F.explode(F.array(word, *stems)).alias("term"), toxic, clean)
         .dropna(subset=["term"])
         .groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where(toxic / (toxic + 1) >= min_weight)
+        .agg(
+            F.sum(toxic).alias("toxic"),
+            F.sum(clean).alias("clean"),
+            F.count_if(toxic > 0).alias("contexts"),
+        )
+        .where(F.col("contexts") >= _LEAST_TOXIC_CONTEXTS)
     )
     with Scratch(uses.sparkSession, "lexicon") as scratch:
         terms = scratch.store(terms)
