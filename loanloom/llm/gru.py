@@ -23,8 +23,8 @@ class Shape:
     """The sizes of a network."""
 
     hidden: int = 16
-    classes: int = 32
-    class_size: int = 32
+    classes: int = 48
+    class_size: int = 48
 
     @property
     def units(self) -> int:
