@@ -104,8 +104,10 @@ def _templates(rows: DataFrame) -> DataFrame:
     written, tokens, plain = F.col("written"), F.col("tokens"), F.col("plain")
 
     def coded(token: Column) -> Column:
+        # Digits sort before all letters.
         is_number = (token < "A") | token.isin(_NUMBER_WORDS)
-        return F.when(is_number, _NUMBER).when(token.isin(_UNITS), _UNIT).otherwise(F.xxhash64(token))
+        slot = F.when(is_number, _NUMBER).when(token.isin(_UNITS), _UNIT)
+        return slot.otherwise(F.xxhash64(token))
 
     def named(code: Column, at: Column) -> Column:
         return F.when((written[at] != tokens[at]) & ~_is_slot(code), _NAME).otherwise(code)

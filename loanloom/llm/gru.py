@@ -111,7 +111,7 @@ class Window:
         self._order = classes.astype(np.uint16).argsort(kind="stable")
         self._sorted = self._states.take(self._order, axis=0)
         bounds = offsets_of(np.bincount(classes, minlength=len(to_class))).tolist()
-        self._spans = [(c, slice(*span)) for c, span in enumerate(pairwise(bounds)) if span[0] < span[1]]
+        self._spans = [(n, slice(*span)) for n, span in enumerate(pairwise(bounds))]
         every = np.arange(len(targets))
         self._true_class = classes[self._order].astype(np.intp) * len(every) + every
         self._true_member = members[self._order].astype(np.intp) * len(every) + every
@@ -135,15 +135,14 @@ class Window:
         class_errors.reshape(-1)[self._true_class] -= 1
         member_errors.reshape(-1)[self._true_member] -= 1
         gradients["to_class"][:] = class_errors @ self._sorted
-        gradients["to_member"][:] = 0
         by_class = class_errors.T @ layers["to_class"]
         for number, span in self._spans:
-            np.matmul(member_errors[:, span], self._sorted[span], out=gradients["to_member"][number])
+            gradients["to_member"][number] = member_errors[:, span] @ self._sorted[span]
             by_class[span] += member_errors[:, span].T @ layers["to_member"][number]
         places = np.empty_like(self._order)
         places[self._order] = np.arange(len(places))
-        errors = by_class.take(places, axis=0).reshape(*self._inputs.shape, -1)
-        self._back_through_time(np.ascontiguousarray(errors[..., :-1].transpose(0, 2, 1)), gradients)
+        errors = by_class.take(places, axis=0).reshape(*self._inputs.shape, -1)[..., :-1]
+        self._back_through_time(errors.transpose(0, 2, 1).copy(), gradients)
 
     def _back_through_time(self, errors: np.ndarray, gradients: dict[str, np.ndarray]) -> None:
         """Overwrite the gates and the recalled values with their errors, last step first."""

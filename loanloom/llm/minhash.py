@@ -38,7 +38,7 @@ class Banding:
         percent: Two documents are linked if they share this much of the union of their shingles.
         shingle_words: The words in a shingle.
         minhashes_per_half: More of them give fewer false candidates, and need more tables.
-        miss: The chance that a pair at exactly ``percent`` shares no table; closer ones fare better.
+        miss: The chance that a pair at exactly ``percent`` shares no table.
         cell_members: The number of candidates that one task compares at a time.
     """
 
@@ -171,7 +171,8 @@ def _linked_classes(
     divided = members.where(F.col("cells") > 1)
     if divided.isEmpty():
         return roots
-    links = verifier.links_across_cells(_outside_main_group(divided, roots, scratch), texts, scratch)
+    marked = _outside_main_group(divided, roots, scratch)
+    links = verifier.links_across_cells(marked, texts, scratch)
     return connected_roots(scratch.store(roots.union(links).distinct()), scratch)
 
 

@@ -63,7 +63,8 @@ class Verifier:
         members = buckets.join(scratch.store(leaders), "bucket")
         members = scratch.store(members.select("leader", "key", room.alias("room")).distinct())
         large = members.groupBy("leader").agg(self._cells("cells")).where(F.col("cells") > 1)
-        return scratch.store(members.join(scratch.store(large), "leader", "left").fillna(1, "cells"))
+        sized = members.join(scratch.store(large), "leader", "left")
+        return scratch.store(sized.fillna(1, "cells"))
 
     def links_within_cells(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Compare each member with the others of its cell.
@@ -90,7 +91,8 @@ class Verifier:
             return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
 
         along_row = members.select("leader", "key", _share("cells"), every("columns"))
-        down_column = members.where("open").select("leader", "key", every("cells"), _share("columns"))
+        still_open = members.where("open")
+        down_column = still_open.select("leader", "key", every("cells"), _share("columns"))
         grid = along_row.union(down_column).toDF("leader", "key", "row", "column")
         placed = grid.select(F.xxhash64("leader", "row", "column").alias("cell"), "key")
         return self._links(placed.distinct(), texts)

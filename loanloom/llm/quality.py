@@ -173,7 +173,8 @@ def _profiles(docs: DataFrame) -> DataFrame:
 
 def _normalised(line: Column) -> Column:
     """A line in lower case, with even spacing and with 0 for every number."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\d+", "0"), _UNEVEN_SPACE, " "))
+    evened = F.trim(F.regexp_replace(F.lower(line), _UNEVEN_SPACE, " "))
+    return F.regexp_replace(evened, r"\d+", "0")
 
 
 def _total(numbers: Column) -> Column:

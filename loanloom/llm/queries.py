@@ -1,4 +1,4 @@
-"""The text operators over a data folder with ``documents``, ``pages``, ``labels``, ``benchmark``."""
+"""The text operators over the tables of a data folder: documents, pages, labels and benchmark."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -49,7 +49,7 @@ def judge_urls(
 
     The columns are ``page_id``, ``host``, ``path``, ``rule`` (the longest that fits, and of equally
     long ones the first listed), ``verdict``, ``log_ratio`` and ``block_probability``. Where no rule
-    fits, a probability over ``block_above`` blocks. ``order`` is the longest context, in characters.
+    fits, a probability over ``block_above`` blocks. ``order`` is the longest context.
 
     A null URL is empty, and one without ``://`` has an empty host and path. Unless the rules give
     examples of both verdicts, the probability is null and what they leave open is allowed. Null

@@ -32,7 +32,9 @@ RESPONSE, REVISIT = "response", "revisit"
 
 _PAGE_ID_FIELD = "Page-ID"
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NOT_FOR_HEADERS = re.compile(r"[\x00-\x20\x7f]")
 _BATCH_BYTES = 1 << 22
 _CONTENTS = pa.schema(

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use inside, or for their results.
-CLASHING = ["owner", "variant", "key", "size", "score", "kept", "row", "_finding", "_DOCUMENT", "a.b"]
+CLASHING = "owner variant key size score kept row host _finding _DOCUMENT a.b".split()
 
 
 def words(text):
@@ -22,8 +22,8 @@ def lowered_words(text):
 
 def prose(seed, length):
     """A list of made-up words, which is different for each seed."""
-    pick = random.Random(seed)
-    return ["".join(pick.choices("bcdfghkmnprstvwaeiou", k=pick.randint(4, 9))) for _ in range(length)]
+    pick, letters = random.Random(seed), "bcdfghkmnprstvwaeiou"
+    return ["".join(pick.choices(letters, k=pick.randint(4, 9))) for _ in range(length)]
 
 
 def sentence(seed, length):

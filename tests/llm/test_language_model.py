@@ -103,7 +103,8 @@ def test_empty_tables(spark):
 
 def test_word_order_is_learned(spark):
     pick, cycle = random.Random(4), prose(1, 30)
-    texts = [" ".join((cycle * 9)[pick.randrange(30) :][: pick.randint(50, 200)]) for _ in range(600)]
+    runs = ((cycle * 9)[pick.randrange(30) :][: pick.randint(50, 200)] for _ in range(600))
+    texts = [" ".join(run) for run in runs]
     model = train_language_model(documents(spark, texts), Training(streams=16))
     probes = documents(spark, [" ".join(cycle), " ".join(pick.sample(cycle, 30))])
     ordered, shuffled = score_documents(probes, model).orderBy("doc_id").collect()

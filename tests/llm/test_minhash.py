@@ -59,7 +59,8 @@ def families():
     texts += [" ".join(drifting[start : start + 100]) for start in range(0, 200, 6)]
     # These share exactly 17 of 20 shingles, and 16 of 19.
     texts += [sentence("at", 24), sentence("at", 21), sentence("below", 23), sentence("below", 20)]
-    texts += ["Few Words", "few\twords", "words few", "É", "é", "a " * 9, "A " * 6, "a " * 4, "", ""]
+    texts += ["Few Words", "few\twords", "words few", "É", "é"]
+    texts += ["a " * 9, "A " * 6, "a " * 4, "", ""]
     pick.shuffle(texts)
     return texts
 
@@ -105,4 +106,5 @@ def test_groups_are_connected_across_tasks(spark):
     with Scratch(spark, "test") as scratch:
         stored = scratch.store(spark.createDataFrame(links, "node bigint, root bigint"))
         found = bag(connected_roots(stored, scratch, links_per_task=25))
-    assert found == bag(pair for pair in least_reachable(nodes, links).items() if len(set(pair)) == 2)
+    roots = least_reachable(nodes, links)
+    assert found == bag((node, root) for node, root in roots.items() if node != root)

@@ -65,8 +65,8 @@ def test_frequent_lines_go_and_depleted_documents_are_rejected(spark, as_on_a_cl
     docs = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
     rules = QualityRules(max_line_documents=3)
 
-    verdicts = {r.doc_id: (r.kept, r.removed_lines) for r in judge_quality(docs, rules=rules).collect()}
-    assert verdicts == {
+    verdicts = judge_quality(docs, rules=rules).collect()
+    assert {row.doc_id: (row.kept, row.removed_lines) for row in verdicts} == {
         **dict.fromkeys(range(3), (True, [1])),
         3: (False, [0]),
         **dict.fromkeys(range(4, 11), (True, [])),

@@ -43,7 +43,10 @@ def test_totals_follow_the_changes(ledger, counted):
     assert not ledger.commit("purge", deleted(counted(book, page)))
 
     assert bag(ledger.totals()) == [("web", "en", "v1", 2, 8, 5)]
-    assert bag(ledger.changes("fix")) == [("web", "en", "v1", 1, 5, 3), ("web", None, "v1", -1, -3, -2)]
+    assert bag(ledger.changes("fix")) == [
+        ("web", "en", "v1", 1, 5, 3),
+        ("web", None, "v1", -1, -3, -2),
+    ]
     assert ledger.totals(as_of="load").count() == 3
     assert [commit.batch_id for commit in ledger.commits()] == ["load", "fix", "purge", "nothing"]
 

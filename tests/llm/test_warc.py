@@ -102,7 +102,7 @@ def test_records_of_other_writers_are_read():
 
 
 def test_a_damaged_archive_reports_its_gap_and_its_orphaned_revisits(spark, tmp_path):
-    rows = [(1, "http://a.test/", SHARED), (2, "http://a.test/", SHARED), (3, "http://b.test/", "b")]
+    rows = [(n, "http://a.test/", html) for n, html in enumerate([SHARED, SHARED, "b"], 1)]
     pages = spark.createDataFrame(rows, SCHEMA).coalesce(1)
     (written,) = write_archives(pages, str(tmp_path)).collect()
     archive = tmp_path / written.archive
