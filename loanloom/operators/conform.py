@@ -101,6 +101,11 @@ def current_layout(extract: DataFrame) -> Mapping[str, Column]:
     return _current_layout(ExtractFields.of(extract, CURRENT_FIELDS))
 
 
+def batch_date(extract: DataFrame) -> Column:
+    """The batch date of a raw row, for choosing batches before anything else is done to them."""
+    return ExtractFields.of(extract, CURRENT_FIELDS).date("enceladus_info_date")
+
+
 def legacy_layout(extract: DataFrame) -> Mapping[str, Column]:
     """The 15 columns of the legacy layout, in which INITIAL_INTEREST holds the capital."""
     return _legacy_layout(ExtractFields.of(extract, LEGACY_FIELDS))

@@ -1,6 +1,6 @@
 """Left joins that stay balanced when one key holds a large share of either side."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from loanloom.columns import quoted
 from loanloom.functions.keys import key_hash
-from loanloom.operators.skew import HotKeys
+from loanloom.operators.skew import PIECES, HotKeys
 from loanloom.runtime.session import run_together
-from loanloom.runtime.sizes import fits_broadcast, fits_in_partitions
+from loanloom.runtime.sizes import fits_broadcast
+from loanloom.runtime.workspace import materialize
 
 _PIECE = "_piece"
 _RIGHT_PIECE = "_right_piece"
+_RIGHT_PIECES = "_right_pieces"
 _SLOT = "_slot"
 _STATE = "_state"
+_KEY_LIST_BROADCAST_BYTES = 8 * 1024 * 1024
 
 
 def left_join(
@@ -24,12 +27,15 @@ def left_join(
     keys: Sequence[str],
     broadcast_limit: int | None = None,
     unique: bool = False,
+    salt: Sequence[str] = (),
 ) -> DataFrame:
     """The columns of ``left``, then the other columns of each matching row of ``right``.
 
     ``right`` is broadcast only if it is within ``broadcast_limit`` bytes, by default the session's
-    threshold. Otherwise the sides are sampled for hot keys and shuffled, so pass inputs that are
-    cheap to read twice. ``unique`` says that ``right`` has one row per key and needs no sampling.
+    threshold. Otherwise the sides are sampled for hot keys at once, so pass inputs that are
+    filtered already and cheap to read twice. ``unique`` says that ``right`` has one row per key and
+    needs no sampling. ``salt`` names left columns that vary within a hot key; only with them can
+    a later filter reach the scan.
     """
     keys = list(keys)
     columns = [*left.columns, *(name for name in right.columns if name not in keys)]
@@ -38,14 +44,12 @@ def left_join(
 
     right = right.dropna(subset=keys)
     if unique:
-        hot_left, hot_right = HotKeys.find(left, keys), HotKeys(keys, {})
+        hot_left, hot_right = HotKeys.find(left, keys), HotKeys(keys)
     else:
         searches = (partial(HotKeys.find, side, keys) for side in (left, right))
         hot_left, hot_right = run_together(left.sparkSession, searches)
-    if hot_right:
-        joined = _join_splitting_both(left, right, hot_left, hot_right)
-    else:
-        joined = _join_splitting_left(left, right, hot_left, hashed=fits_in_partitions(right))
+    join = partial(_join_splitting_left, hot=hot_left, salt=salt)
+    joined = _join_splitting_both(left, right, hot_right, join) if hot_right else join(left, right)
     return joined.selectExpr(*map(quoted, columns))
 
 
@@ -53,39 +57,37 @@ def _join_splitting_left(
     left: DataFrame,
     right: DataFrame,
     hot: HotKeys,
+    salt: Sequence[str],
     also_on: Sequence[str] = (),
-    hashed: bool = False,
 ) -> DataFrame:
-    """Scatter a hot key's left rows over pieces and give every piece that key's right rows.
-
-    A ``hashed`` right side spares the wide left rows a sort, but it cannot spill to disk.
-    """
+    """Scatter a hot key's left rows over pieces and give every piece that key's right rows."""
 
     def slotted(side: DataFrame) -> DataFrame:
         return side.withColumn(_SLOT, key_hash(hot.keys).bitwiseXOR(F.col(_PIECE))).drop(_PIECE)
 
-    left, right = slotted(hot.scatter(left, _PIECE)), slotted(hot.replicate(right, _PIECE))
-    on = [_SLOT, *hot.keys, *also_on]
-    return left.join(right.hint("shuffle_hash") if hashed else right, on, "left")
+    left, right = slotted(hot.scatter(left, _PIECE, salt)), slotted(hot.replicate(right, _PIECE))
+    return left.join(right, [_SLOT, *hot.keys, *also_on], "left")
 
 
 def _join_splitting_both(
-    left: DataFrame, right: DataFrame, hot_left: HotKeys, hot_right: HotKeys
+    left: DataFrame, right: DataFrame, hot: HotKeys, join: Callable[..., DataFrame]
 ) -> DataFrame:
     """Also scatter a hot key's right rows, and give every such piece that key's left rows.
 
     A left row whose key is known on the right has a match in some piece, so its copies that land
     in an empty piece must not come out as unmatched.
     """
-    keys = list(hot_right.keys)
-    # One row per hot key, of which a fixed number is tracked at most.
-    known = right.where(hot_right.is_hot).select(*keys, hot_right.pieces.alias("_pieces"))
-    left = left.join(F.broadcast(known.distinct()), keys, "left").withColumn(
-        _RIGHT_PIECE, F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
-    )
-    right = hot_right.scatter(right, _RIGHT_PIECE).withColumn("_matched", F.lit(True))
-    joined = _join_splitting_left(left, right, hot_left, also_on=[_RIGHT_PIECE])
-    return joined.where(F.col("_matched") | F.col("_pieces").isNull())
+    keys = list(hot.keys)
+    known = hot.with_pieces(right.select(*keys)).where(F.col(PIECES) > 1).distinct()
+    known = materialize(known.withColumnRenamed(PIECES, _RIGHT_PIECES), "hot-keys")
+    if fits_broadcast(known, _KEY_LIST_BROADCAST_BYTES):
+        left = left.join(F.broadcast(known), keys, "left")
+    else:
+        left = join(left, known)
+    every_piece = F.explode(F.sequence(F.lit(0), F.coalesce(_RIGHT_PIECES, F.lit(1)) - 1))
+    right = hot.scatter(right, _RIGHT_PIECE).withColumn("_matched", F.lit(True))
+    joined = join(left.withColumn(_RIGHT_PIECE, every_piece), right, also_on=[_RIGHT_PIECE])
+    return joined.where(F.col("_matched") | F.col(_RIGHT_PIECES).isNull())
 
 
 def asof_join(
@@ -103,7 +105,7 @@ def asof_join(
     ``one_row_per_day`` promises the same of ``rows``, which saves sampling them for hot keys.
     """
     state_columns = [name for name in states.columns if name != key]
-    hot = HotKeys([key], {}) if one_row_per_day else HotKeys.find(rows, [key])
+    hot = HotKeys([key]) if one_row_per_day else HotKeys.find(rows, [key])
     changes = states.dropna(subset=[key, state_date]).select(
         key, F.col(state_date).alias(row_date), F.struct(*state_columns).alias(_STATE)
     )

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from loanloom.columns import (
     ACCOUNT,
+    BALANCE,
+    BATCH,
+    CUSTOMER,
     FINANCE_TYPE,
+    OPEN_DATE,
     PRODUCT,
     STATUS,
     TYPE_CODE,
@@ -27,6 +31,8 @@ from loanloom.runtime.workspace import materialize
 
 # Hand-kept code tables are a few kilobytes. One that outgrows this is joined by shuffle instead.
 CODE_TABLE_BROADCAST_BYTES = 16 * 1024 * 1024
+# These tell apart the many loans that stand under one placeholder account or one code.
+_TELLING_COLUMNS = (BATCH, CUSTOMER, OPEN_DATE, BALANCE)
 
 
 @dataclass(frozen=True, eq=False)
@@ -92,7 +98,8 @@ class LookupTable:
         return CODE_TABLE_BROADCAST_BYTES if self.lookup.hand_kept else None
 
     def _join(self, loans: DataFrame, right: DataFrame, unique: bool = False) -> DataFrame:
-        return left_join(loans, right, self.lookup.loan_keys, self._broadcast_limit, unique)
+        salt = _TELLING_COLUMNS if set(_TELLING_COLUMNS) <= set(loans.columns) else ()
+        return left_join(loans, right, self.lookup.loan_keys, self._broadcast_limit, unique, salt)
 
     def _key_counts(self, as_name: str) -> DataFrame:
         return self.entries.groupBy(*self.lookup.loan_keys).agg(F.count("*").alias(as_name))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.keys import KEY_HASH, key_hash
 from loanloom.operators.joins import left_join
-from loanloom.operators.skew import HotKeys
+from loanloom.operators.skew import PIECES, HotKeys
 from loanloom.runtime.workspace import materialize
 
 PLACE = "place"
@@ -90,15 +90,16 @@ def successions(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     groups are sliced; all others take a single shuffle.
     """
     hot = HotKeys.find(rows, group)
+    marked, is_hot = hot.with_pieces(rows), F.col(PIECES) > 1
     row = F.struct(*(name for name in rows.columns if name not in group))
     in_group = Window.partitionBy(KEY_HASH, *group).orderBy(*order)
     linked = (
-        rows.where(~hot.is_hot)
+        marked.where(~is_hot)
         .withColumn(KEY_HASH, key_hash(group))
         .select(*rows.columns, F.lag(row).over(in_group).alias(PREVIOUS))
     )
     if hot:
-        crowded = rows.where(hot.is_hot).distinct()
+        crowded = marked.where(is_hot).drop(PIECES).distinct()
         linked = linked.unionByName(_link_across_slices(crowded, group, order, row))
     return linked.where(F.col(PREVIOUS) != row)
 

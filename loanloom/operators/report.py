@@ -1,6 +1,7 @@
 """The rows of the current and of the legacy report."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanloom.columns import SOURCE_CODE, quoted, repeated_names
 from loanloom.errors import InputError
+from loanloom.operators.conform import batch_date
 from loanloom.operators.lookups import Tables, enrich
 from loanloom.operators.routing import accepted_loans
 
@@ -31,6 +33,13 @@ def loan_report(
     return report_rows(accepted_loans(extract), tables, source_code)
 
 
+def batch_report(
+    extract: DataFrame, batch: date, tables: Tables, source_code: str = DEFAULT_SOURCE_CODE
+) -> DataFrame:
+    """The current report of one batch date. Not even the search for hot keys reads another."""
+    return loan_report(extract.where(batch_date(extract) == batch), tables, source_code)
+
+
 def combined_report(feeds: Mapping[str, DataFrame], tables: Tables) -> DataFrame:
     """One report of several raw extracts, typed or text, each under the source tag that names it.
 

@@ -4,35 +4,42 @@ A sample decides only how work is divided. Every row is processed whatever the s
 """
 
 import logging
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loanloom.columns import quoted
 from loanloom.functions.keys import KEY_HASH, key_hash
 from loanloom.runtime.sizes import shuffle_partitions
+from loanloom.runtime.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
 # A key is hot when it has more rows than this setting allows in one piece.
 ROWS_PER_PIECE_SETTING = "spark.loanloom.rowsPerPiece"
 DEFAULT_ROWS_PER_PIECE = 20_000
+PIECES = "_pieces"
 
 _SAMPLED_ROWS_PER_PIECE = 20
 _PIECES_PER_PARTITION = 4
-# A key beyond the heaviest 1,000 holds under 0.1% of the rows; adaptive execution copes with it.
-_HOT_KEYS_TRACKED = 1_000
+# Hot keys are listed by bucket, so the list fits a broadcast however many they are. An ordinary
+# key in the bucket of a hot one is split with it, which changes no result.
+_BUCKETS = 1 << 20
+_BUCKET = "_key_bucket"
+
+
+def _bucket(hashed: Column) -> Column:
+    return F.pmod(hashed, F.lit(_BUCKETS)).alias(_BUCKET)
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest values of ``keys``, by their hash, and the pieces that each is cut into."""
+    """The pieces that each hot value of ``keys`` is cut into; no ``table`` if none is hot."""
 
     keys: Sequence[str]
-    pieces_by_hash: Mapping[int, int]
+    table: DataFrame | None = None
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -41,48 +48,48 @@ class HotKeys:
         rows_per_piece = int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
         most_pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
         sampled_per_piece = min(rows_per_piece, _SAMPLED_ROWS_PER_PIECE)
-        heaviest = (
+        pieces = F.least(F.ceil(F.max("count") / sampled_per_piece), F.lit(most_pieces))
+        found = Observation()
+        table = materialize(
             rows.select(*keys)
             .sample(sampled_per_piece / rows_per_piece, seed=0)
             .groupBy(key_hash(keys).alias(KEY_HASH))
             .count()
             .where(F.col("count") > sampled_per_piece)
-            .orderBy(F.desc("count"))
-            .take(_HOT_KEYS_TRACKED)
+            .groupBy(_bucket(F.col(KEY_HASH)))
+            .agg(pieces.cast("int").alias(PIECES))
+            .observe(found, F.count("*").alias("keys")),
+            "hot-keys",
         )
-        pieces = {key: min(most_pieces, math.ceil(n / sampled_per_piece)) for key, n in heaviest}
-        _log.info("%d hot values of %s make %d pieces", len(pieces), keys, sum(pieces.values()))
-        return cls(keys, pieces)
+        _log.info("%d values of %s are hot", found.get["keys"], keys)
+        return cls(keys, table if found.get["keys"] else None)
 
     def __bool__(self) -> bool:
-        return bool(self.pieces_by_hash)
-
-    @property
-    def is_hot(self) -> Column:
-        """Whether a row's key is one of the hot ones. Never null."""
-        return key_hash(self.keys).isin(*self.pieces_by_hash) if self else F.lit(False)
+        return self.table is not None
 
-    @property
-    def pieces(self) -> Column:
-        """The number of pieces of a row's key; 1 unless it is hot."""
+    def with_pieces(self, rows: DataFrame) -> DataFrame:
+        """Add the number of ``PIECES`` of each row's key; 1 unless it is hot."""
         if not self:
-            return F.lit(1)
-        table = F.create_map(*(F.lit(n) for entry in self.pieces_by_hash.items() for n in entry))
-        return F.when(self.is_hot, table[key_hash(self.keys)]).otherwise(1)
+            return rows.withColumn(PIECES, F.lit(1))
+        bucketed = rows.select("*", _bucket(key_hash(self.keys)))
+        joined = bucketed.join(F.broadcast(self.table), _BUCKET, "left").drop(_BUCKET)
+        return joined.withColumn(PIECES, F.coalesce(PIECES, F.lit(1)))
 
-    def scatter(self, rows: DataFrame, piece: str) -> DataFrame:
-        """Put each row into one piece of its key.
+    def scatter(self, rows: DataFrame, piece: str, salt: Sequence[str] = ()) -> DataFrame:
+        """Put each row into one piece of its key, in a way that a retried task repeats.
 
-        The piece follows from the row's values and its input partition. So a retried task makes
-        the same choice, and even a mass of identical rows is spread out.
+        The piece follows from the ``salt`` columns, which should vary within a hot key. Without
+        them it follows from the whole row and its input partition. That spreads even a mass of
+        identical rows, but Spark then pushes no later filter down to the scan.
         """
         if not self:
             return rows.withColumn(piece, F.lit(0))
-        salt = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
-        return rows.withColumn(piece, F.when(self.is_hot, F.pmod(salt, self.pieces)).otherwise(0))
+        draw = F.xxhash64(*(salt or [F.spark_partition_id(), *map(quoted, rows.columns)]))
+        return self.with_pieces(rows).withColumn(piece, F.pmod(draw, PIECES)).drop(PIECES)
 
     def replicate(self, rows: DataFrame, piece: str) -> DataFrame:
         """Put a copy of each row into every piece of its key."""
         if not self:
             return rows.withColumn(piece, F.lit(0))
-        return rows.withColumn(piece, F.explode(F.sequence(F.lit(0), self.pieces - 1)))
+        every_piece = F.explode(F.sequence(F.lit(0), F.col(PIECES) - 1))
+        return self.with_pieces(rows).withColumn(piece, every_piece).drop(PIECES)

@@ -22,9 +22,3 @@ def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
     if limit is None:
         limit = _broadcast_threshold(rows.sparkSession)
     return estimated_bytes(rows) <= limit
-
-
-def fits_in_partitions(rows: DataFrame) -> bool:
-    """Whether an even share of ``rows`` per shuffle partition is within the broadcast threshold."""
-    spark = rows.sparkSession
-    return estimated_bytes(rows) <= _broadcast_threshold(spark) * shuffle_partitions(spark)

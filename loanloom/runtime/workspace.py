@@ -34,10 +34,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table that outlives any executor, and read it back."""
+def materialize(rows: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table that outlives any executor, and read it back.
+
+    The table goes into a working folder, unless a ``folder`` that does not exist yet is given.
+    """
     spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
+    folder = folder or new_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -7,10 +7,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from loanloom.operators import joins
 from loanloom.operators.graphs import connected_groups, follow_to_root
 from loanloom.operators.joins import asof_join, left_join
 from loanloom.operators.ordering import successions, with_place, with_running_total
-from loanloom.operators.skew import HotKeys
+from loanloom.operators.skew import PIECES, HotKeys
 from tests.rows import frame, tuples
 
 
@@ -36,6 +37,19 @@ def test_identical_rows_of_a_hot_key_are_spread_over_pieces(spark):
     assert max(size for (size,) in tuples(pieces, "count")) <= 600
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_any_number_of_hot_keys_is_split(spark):
+    rows = spark.range(15_000).select((F.col("id") % 1_500).alias("key"))
+    marked = HotKeys.find(rows, ["key"]).with_pieces(rows.distinct())
+    assert tuples(marked.groupBy(PIECES).count()) == [(3, 1_500)]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_left_join_is_exact_with_more_hot_keys_than_a_broadcast_holds(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_KEY_LIST_BROADCAST_BYTES", 0)
+    test_left_join_is_exact_whichever_side_is_hot(spark, 1, 1)
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_asof_join_takes_the_latest_state_not_after_the_row(spark):
     random = Random(2)
