@@ -6,7 +6,7 @@ codes before they are decoded and repeated, and the report itself is never built
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.columns import (
@@ -57,13 +57,14 @@ def _account_groups(accepted: DataFrame) -> DataFrame:
     several are each a group of their own.
     """
     key = [BATCH, ACCOUNT]
-    has_several = F.count("*").over(Window.partitionBy(key_hash(key), *key)) > 1
     alone = F.col("alone")
     return (
         accepted.dropna(subset=[ACCOUNT])
-        .select(*key, *_CODES)
-        .distinct()
-        .withColumn("alone", F.when(has_several, F.col(ACCOUNT)))
+        .groupBy(key_hash(key), *key)
+        # The code tables bound this set, however many records an account has.
+        .agg(F.collect_set(F.struct(*_CODES)).alias("codes"))
+        .withColumn("alone", F.when(F.size("codes") > 1, F.col(ACCOUNT)))
+        .select(BATCH, alone, F.inline("codes"))
         .groupBy(BATCH, *_CODES, alone)
         .agg(F.count("*").alias("accounts"))
         .withColumn("shared_codes", F.when(alone.isNull(), F.struct(*_CODES)))

@@ -22,7 +22,7 @@ def exposures(records: DataFrame) -> DataFrame:
     largest_first = F.struct(balance.isNull(), -balance, ACCOUNT)
     measures = {
         "loans": F.count("*"),
-        "sites": F.count_distinct(SITE),
+        "sites": F.size(F.collect_set(SITE)).cast("bigint"),
         "balance_total": total(BALANCE),
         "due_total": total(DUE),
         "largest_account": F.min(largest_first)[ACCOUNT],

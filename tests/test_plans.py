@@ -3,12 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanloom.catalog import all_queries
-from loanloom.columns import CONFORMED_COLUMNS
+from loanloom.columns import BATCH, CONFORMED_COLUMNS
 from loanloom.operators import lookups
 from loanloom.operators.conform import source_fields
+from loanloom.operators.report import batch_report, loan_report
 from loanloom.runtime.session import session_settings
+from loanloom.sources.tables import read_lookups
+from tests.rows import FEB, JAN, extract, record
 
 QUERIES = all_queries()
 
@@ -37,22 +41,44 @@ def test_report_of_small_tables_needs_no_shuffle_and_filters_in_the_scan(plan_of
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_master_beyond_the_threshold_is_the_only_shuffled_join(plan_of):
     plan = plan_of("reporting_flow")
-    assert operators(plan, "BroadcastHashJoin") == 4
+    assert operators(plan, "SortMergeJoin") == 1
     assert operators(plan, "Exchange") == 2
 
 
-@pytest.mark.parametrize(
-    ("threshold", "join"), [("4k", "ShuffledHashJoin"), ("1", "SortMergeJoin")]
-)
-def test_master_is_hashed_only_while_a_partition_of_it_is_small(spark, plan_of, threshold, join):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        assert operators(plan_of("join_account_master"), join) == 1
+def test_master_join_can_spill_however_small_the_master_looks(spark, plan_of):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        assert operators(plan_of("join_account_master"), "SortMergeJoin") == 1
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_one_date_is_read_alone_despite_a_hot_key(spark, small_dir, tmp_path, capsys):
+    by_date = extract(spark, *(record("99999999999", day) for day in [JAN, FEB] * 20))
+    by_date = by_date.withColumn("enceladus_info_date", F.to_date("enceladus_info_date"))
+    by_date.write.parquet(str(tmp_path / "extract"), partitionBy="enceladus_info_date")
+    stored = spark.read.parquet(str(tmp_path / "extract"))
+    tables = read_lookups(spark, small_dir, [lookups.MASTER])
+
+    loan_report(stored, tables).where(F.col(BATCH) == FEB).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "hot-keys" in plan
+    assert re.search(rf"PartitionFilters: .*{FEB}", plan)
+
+    for file in tmp_path.glob(f"extract/*={JAN}/*.parquet"):
+        file.write_text("made unreadable, so that any look at January fails")
+    assert batch_report(stored, FEB, tables).count() >= 20
+
+
+@pytest.mark.parametrize(("name", "shuffles"), [("customer_exposure", 2), ("portfolio_cube", 8)])
+def test_number_of_shuffles(plan_of, name, shuffles):
+    assert operators(plan_of(name), "Exchange") <= shuffles
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_oversized_code_table_is_not_broadcast(plan_of, monkeypatch):
     monkeypatch.setattr(lookups, "CODE_TABLE_BROADCAST_BYTES", 1)
-    assert "Broadcast" not in plan_of("lookup_account_status")
+    plan = plan_of("lookup_account_status")
+    assert operators(plan, "SortMergeJoin") == 1
+    assert operators(plan, "BroadcastExchange") == plan.count("/hot-keys-")
 
 
 def test_snapshots_read_only_their_columns_and_are_reduced_before_the_shuffle(plan_of):
