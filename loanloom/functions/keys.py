@@ -11,6 +11,9 @@ LEGACY_ACCOUNT_WIDTH = 16
 NAME_WIDTH = 7
 SEQUENCE_WIDTH = 3
 
+# Account numbers that name no loan: the empty or zero number, and the suspense account.
+PLACEHOLDER_NUMBERS = ("0", "99999999999")
+
 KEY_HASH = "_key_hash"
 
 
@@ -26,6 +29,12 @@ def customer_key(name_code: Column, sequence: Column) -> Column:
     return F.concat(name_part, sequence_part)
 
 
+def names_a_loan(account: Column, placeholders: Sequence[str] = PLACEHOLDER_NUMBERS) -> Column:
+    """Whether a conformed account number is present and no placeholder. Never null."""
+    padded = [number.rjust(ACCOUNT_WIDTH, "0") for number in placeholders]
+    return account.isNotNull() & ~account.isin(padded)
+
+
 def names_a_customer(key: Column) -> Column:
     """Whether a customer key is present and its name code is not blank. Never null."""
     return key.isNotNull() & ~key.startswith(" " * NAME_WIDTH)

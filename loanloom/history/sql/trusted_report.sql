@@ -1,4 +1,4 @@
--- uses: account_snapshots, master_asof_join, decoded_records
+-- uses: conformed_records, master_asof_join, decoded_records
 WITH agreed AS (
     SELECT record_id,
            if(count(DISTINCT account_status_code) = 1, max(account_status_code), NULL)
@@ -10,9 +10,21 @@ WITH agreed AS (
            if(count(DISTINCT product_sub_code) = 1, max(product_sub_code), NULL) AS product_sub_code
     FROM decoded_records
     GROUP BY record_id
+), marked AS (
+    SELECT DISTINCT *, coalesce(ltrim(ACCOUNT_NUMBER, '0') IN ('', '99999999999'), true) AS no_loan
+    FROM conformed_records
+), loans AS (
+    FROM marked
+    QUALIFY route = 'accepted' AND (no_loan OR 1 = row_number() OVER (
+        PARTITION BY ACCOUNT_NUMBER, INFORMATION_DATE ORDER BY published_at DESC, record_id DESC))
 )
-SELECT * EXCLUDE (record_id, versions, loan_state), 'SRC' AS SOURCE_CODE
-FROM account_snapshots
+SELECT loans.* EXCLUDE (record_id, published_at, route, no_loan),
+       if(no_loan, NULL, dm9_status) AS dm9_status,
+       if(no_loan, NULL, dm9_status_date) AS dm9_status_date,
+       no_loan AS unnumbered,
+       agreed.* EXCLUDE (record_id),
+       'SRC' AS SOURCE_CODE
+FROM loans
 JOIN (SELECT DISTINCT record_id, dm9_status, dm9_status_date FROM master_asof_join)
     USING (record_id)
 JOIN agreed USING (record_id)

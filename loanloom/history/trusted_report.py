@@ -5,9 +5,12 @@ in the master or a lookup. This one has exactly one row per opened loan and batc
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loanloom.columns import CONFORMED_COLUMNS
-from loanloom.functions.status import CLOSED, LIVE, in_state
+from loanloom.columns import ACCOUNT, CONFORMED_COLUMNS, PUBLISHED_AT, RECORD_ID
+from loanloom.functions.keys import names_a_loan
+from loanloom.functions.status import CLOSED, LIVE, Routing, in_state
+from loanloom.operators.grouping import last_in_group
 from loanloom.operators.lookups import MASTER, Tables
 from loanloom.operators.master import with_master_state
 from loanloom.operators.report import DEFAULT_SOURCE_CODE, report_rows
@@ -19,11 +22,17 @@ def one_row_per_loan(
 ) -> DataFrame:
     """Each live or closed snapshot with the master state of its date and its decoded codes.
 
-    A code on which a lookup contradicts itself stays undecoded, rather than being guessed.
+    Records without an account number, or under a placeholder, are different loans. Each accepted
+    one is kept once per record id, marked as ``unnumbered`` and without a master state. A code on
+    which a lookup contradicts itself stays undecoded, rather than being guessed.
     """
-    opened = snapshots(records, *LOAN_COLUMNS).where(in_state(LIVE, CLOSED))
-    loans = with_master_state(
+    is_numbered = names_a_loan(F.col(ACCOUNT))
+    opened = snapshots(records.where(is_numbered), *LOAN_COLUMNS).where(in_state(LIVE, CLOSED))
+    numbered = with_master_state(
         opened.select(*CONFORMED_COLUMNS), tables[MASTER], one_row_per_day=True
     )
+    others = records.where(~is_numbered & Routing.of_conformed().accepted)
+    unnumbered = last_in_group(others, [RECORD_ID], [PUBLISHED_AT]).select(*CONFORMED_COLUMNS)
+    loans = numbered.unionByName(unnumbered, allowMissingColumns=True)
     codes = {lookup: table.unambiguous() for lookup, table in tables.items() if lookup != MASTER}
-    return report_rows(loans, codes, source_code)
+    return report_rows(loans.withColumn("unnumbered", ~is_numbered), codes, source_code)

@@ -11,13 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.columns import ACCOUNT, BATCH, CUSTOMER, EXPIRY_DATE, OPEN_DATE, RECORD_ID
-from loanloom.functions.keys import ACCOUNT_WIDTH
+from loanloom.functions.keys import PLACEHOLDER_NUMBERS, names_a_loan
 from loanloom.functions.money import or_zero
 from loanloom.operators.joins import left_join
 
-# Numbers that name no loan: the empty or zero number, and the suspense account.
-PLACEHOLDER_NUMBERS = ("0", "99999999999")
-
 _TERMS = [CUSTOMER, OPEN_DATE, EXPIRY_DATE]
 
 
@@ -28,8 +25,7 @@ def suggest_accounts(
 
     ``candidates`` counts those accounts. ``suggested_account`` is null unless there is just one.
     """
-    padded = [number.rjust(ACCOUNT_WIDTH, "0") for number in placeholders]
-    is_unnumbered = F.isnull(ACCOUNT) | F.col(ACCOUNT).isin(padded)
+    is_unnumbered = ~names_a_loan(F.col(ACCOUNT), placeholders)
     identity = [RECORD_ID, ACCOUNT, BATCH]
     unnumbered = accepted.where(is_unnumbered).select(*identity, *_TERMS)
     known = (

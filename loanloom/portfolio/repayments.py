@@ -1,10 +1,13 @@
 """When the book's capital comes back: on schedule, or early."""
 
+from datetime import date
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.columns import BATCH, CAPITAL, EXPIRY_DATE, FINANCE_TYPE
-from loanloom.functions.money import total
+from loanloom.functions.money import TOTAL_TYPE, or_zero, total
 from loanloom.functions.months import months_to_expiry
 from loanloom.functions.status import CLOSED, LIVE, STATE, in_state, known_expiry
 from loanloom.operators.snapshots import (
@@ -15,6 +18,10 @@ from loanloom.operators.snapshots import (
     snapshots,
 )
 
+# Besides the year 9999, the source fills an unknown expiry with this date.
+_NO_EXPIRY = date(1900, 1, 1)
+_CENT = Decimal("0.01")
+
 
 def early_settlements(records: DataFrame, early_days: int = 31) -> DataFrame:
     """Per batch and finance type, the share of capital that is settled early by the next batch.
@@ -43,29 +50,35 @@ def early_settlements(records: DataFrame, early_days: int = 31) -> DataFrame:
 def scheduled_repayments(records: DataFrame) -> DataFrame:
     """The capital that the last batch's live loans will repay in each coming month.
 
-    A loan repays equal parts up to the month of its expiry, or everything next month if that month
-    has come. Loans without an expiry date get a null ``month_end``. Loans are added up by the
-    months that they have left before any is spread over months.
+    A loan repays equal whole cents up to the month of its expiry, and the odd cents in that month.
+    If that month has come, it repays everything next month. Loans whose expiry is missing or a
+    filler get a null ``month_end``. Loans are added up by the months that they have left before
+    any is spread over months.
     """
-    months_left = F.when(known_expiry().isNotNull(), F.greatest(months_to_expiry(), F.lit(1)))
+    term, cents = F.col("term"), (100 * F.col(CAPITAL)).cast("bigint")
+    months_left = F.when(known_expiry() != _NO_EXPIRY, F.greatest(months_to_expiry(), F.lit(1)))
+    parts = F.coalesce(term, F.lit(1))
     terms = (
-        snapshots(last_batch(records), FINANCE_TYPE, CAPITAL, months_left.alias("months_left"))
+        snapshots(last_batch(records), FINANCE_TYPE, CAPITAL, months_left.alias("term"))
         .where(in_state(LIVE) & (F.col(CAPITAL) > 0))
-        .groupBy(BATCH, FINANCE_TYPE, "months_left")
-        .agg(F.count("*").alias("loans"), F.sum(CAPITAL).cast("double").alias("capital"))
+        .groupBy(BATCH, FINANCE_TYPE, term)
+        .agg(
+            F.count("*").alias("loans"),
+            total(F.call_function("div", cents, parts) * _CENT).alias("instalments"),
+            total(cents % parts * _CENT).alias("odd_cents"),
+        )
     )
-    term = F.col("months_left")
     longest_first = Window.partitionBy(FINANCE_TYPE, term.isNull()).orderBy(term.desc())
-    instalment = F.col("capital") / F.coalesce(term, F.lit(1))
     after_next_shorter = F.lead(term, default=0).over(longest_first) + 1
     still_paying = {
         "months": F.sequence(after_next_shorter, term),
         "loans": F.sum("loans").over(longest_first),
-        "repayment": F.sum(instalment).over(longest_first),
+        "instalments": F.sum("instalments").over(longest_first),
     }
-    month_end = F.last_day(F.add_months(BATCH, "month"))
+    month_end = F.last_day(F.add_months(BATCH, "month")).alias("month_end")
+    repayment = F.col("instalments") + or_zero(F.when(F.col("month") == term, F.col("odd_cents")))
     return (
         terms.withColumns(still_paying)
         .withColumn("month", F.explode_outer("months"))
-        .select(FINANCE_TYPE, month_end.alias("month_end"), "loans", "repayment")
+        .select(FINANCE_TYPE, month_end, "loans", repayment.cast(TOTAL_TYPE).alias("repayment"))
     )
