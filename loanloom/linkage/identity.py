@@ -1,10 +1,12 @@
 """Deciding which differently spelled or cut customer keys belong to the same customer.
 
 Name codes are short, so that codes one letter apart are usually different people. Keys are
-therefore merged on two grounds only, and never compared all with all:
+therefore merged on three grounds only, and never compared all with all:
 
 * *spelling*: they are equal once case, accents, punctuation and spacing are ignored;
-* *shared account*: one followed the other on the same account, their sequence numbers are equal,
+* *only fit*: one has a stray sign, such as a tab, in place of a letter or pushing its last letter
+  out, and exactly one intact key fits the rest of it;
+* *shared account*: any records of one real account carry both, their sequence numbers are equal,
   and one name is a single slip away from the other or is its cut-off beginning.
 """
 
@@ -13,11 +15,10 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.columns import CUSTOMER
-from loanloom.functions.keys import NAME_WIDTH, SEQUENCE_WIDTH, without_leading_zeros
+from loanloom.columns import ACCOUNT, CUSTOMER
+from loanloom.functions.keys import NAME_WIDTH, SEQUENCE_WIDTH, names_a_loan, without_leading_zeros
 from loanloom.operators.graphs import connected_groups, replace_by_root
 from loanloom.operators.joins import left_join
-from loanloom.operators.snapshots import SNAPSHOT_KEY, contested_snapshots, history_of, snapshots
 from loanloom.runtime.workspace import materialize
 
 # The accented letters of Unicode's Latin blocks, and the plain letter under each.
@@ -27,68 +28,102 @@ _PLAIN_LETTERS = {
     if (base := unicodedata.normalize("NFD", letter)[0]).isascii() and letter.isupper()
 }
 _SHORTEST_COMPARABLE_NAME = 4
-# An account with more holders than this in one batch is a placeholder, and no evidence.
-_MOST_HOLDERS_PER_BATCH = 2
+_ANY_LETTER = "?"
+
+
+def _plain_name(key: Column) -> Column:
+    name = F.upper(F.rtrim(F.substring(key, 1, NAME_WIDTH)))
+    return F.translate(name, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
 
 
 def standard_spelling(key: Column) -> Column:
     """A customer key's bare ``name`` and ``sequence``; null if no letter or digit names anyone."""
-    name = F.upper(F.substring(key, 1, NAME_WIDTH))
-    name = F.translate(name, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    name = F.regexp_replace(name, r"[^\p{L}\p{N}]", "")
+    name = F.regexp_replace(_plain_name(key), r"[^\p{L}\p{N}]", "")
     sequence = without_leading_zeros(F.trim(F.substring(key, NAME_WIDTH + 1, SEQUENCE_WIDTH)))
     return F.when(name != "", F.struct(name.alias("name"), sequence.alias("sequence")))
 
 
-def _handovers(records: DataFrame) -> DataFrame:
-    """The spellings ``before`` and ``after`` each change of an account's customer key."""
-    shared = contested_snapshots(records, CUSTOMER, "holders")
-    placeholders = shared.where(F.col("holders") > _MOST_HOLDERS_PER_BATCH)
+def _each_letter_as(name: Column, replacement: str) -> Column:
+    places = F.sequence(F.lit(1), F.length(name))
+    return F.transform(places, lambda place: F.overlay(name, F.lit(replacement), place, 1))
+
+
+def _only_fits(keys: DataFrame) -> DataFrame:
+    """The ``spelling`` of each key with one stray sign, and that of its one intact ``fit``."""
+    name, spelling = F.col("name"), F.col("spelling")
+    keys = keys.select(spelling, _plain_name(F.col(CUSTOMER)).alias("name"))
+    letters = F.regexp_replace(name, "[^A-Z]", "")
+    strays = F.length(name) - F.length(letters)
+    cut_short = F.when(F.length(name) == NAME_WIDTH, F.concat(letters, F.lit(_ANY_LETTER)))
+    readings = F.array(letters, F.regexp_replace(name, "[^A-Z]", _ANY_LETTER), cut_short)
+
+    def patterns(rows: DataFrame, options: Column, as_name: str) -> DataFrame:
+        pattern = F.explode(options).alias("pattern")
+        return rows.select(spelling.alias(as_name), "spelling.sequence", pattern)
+
+    damaged = keys.where((strays == 1) & (F.length(letters) > _SHORTEST_COMPARABLE_NAME))
+    offers = F.array_append(_each_letter_as(name, _ANY_LETTER), name)
     return (
-        snapshots(records, CUSTOMER)
-        .join(placeholders, SNAPSHOT_KEY, "left_anti")
-        .dropna(subset=[CUSTOMER])
-        .withColumn("earlier_key", F.lag(CUSTOMER).over(history_of()))
-        .where(F.col("earlier_key") != F.col(CUSTOMER))
-        .select(
-            standard_spelling(F.col("earlier_key")).alias("before"),
-            standard_spelling(F.col(CUSTOMER)).alias("after"),
-        )
+        patterns(damaged, readings, "spelling")
+        .join(patterns(keys.where(strays == 0), offers, "fit"), ["sequence", "pattern"])
+        .groupBy(spelling)
+        .agg(F.min("fit").alias("fit"), F.max("fit").alias("last_fit"))
+        .where(F.col("fit") == F.col("last_fit"))
+        .drop("last_fit")
     )
 
 
-def _is_respelling() -> Column:
-    """Whether the two spellings of a handover are nearly equal."""
-    before, after = F.col("before"), F.col("after")
-    old, new = before["name"], after["name"]
-    long_enough = F.least(F.length(old), F.length(new)) >= _SHORTEST_COMPARABLE_NAME
-    alike = (F.levenshtein(old, new) == 1) | new.startswith(old) | old.startswith(new)
-    return (before["sequence"] == after["sequence"]) & long_enough & alike
+def _respellings(records: DataFrame) -> DataFrame:
+    """Pairs of nearly equal spellings that occur on one account, in restated records too.
+
+    Two such names have the same beginning, or are equal once a letter is left out of either. Each
+    spelling is compared only with the least one of its account that shares such a *trace*.
+    """
+    holders = records.where(names_a_loan(F.col(ACCOUNT))).select(ACCOUNT, CUSTOMER).distinct()
+    shared = holders.groupBy(ACCOUNT).count().where(F.col("count") > 1)
+    spelled = holders.join(shared, ACCOUNT, "left_semi").select(
+        ACCOUNT, standard_spelling(F.col(CUSTOMER)).alias("spelling")
+    )
+    name, other = F.col("spelling.name"), F.col("least.name")
+    beginning = F.left(name, F.lit(_SHORTEST_COMPARABLE_NAME))
+    traces = F.explode(F.array_union(F.array(name, beginning), _each_letter_as(name, "")))
+    # Stored, or else Spark would derive the spellings for this filter from every record.
+    traced = (
+        materialize(spelled, "shared-accounts")
+        .where(F.length(name) >= _SHORTEST_COMPARABLE_NAME)
+        .select(ACCOUNT, "spelling.sequence", traces.alias("trace"), "spelling")
+    )
+    block = [ACCOUNT, "sequence", "trace"]
+    least = traced.groupBy(block).agg(F.min("spelling").alias("least"))
+    alike = (F.levenshtein(name, other) == 1) | name.startswith(other)
+    return traced.join(least, block).where(alike).select("spelling", "least")
 
 
 def customer_identities(records: DataFrame) -> DataFrame:
     """Each customer key that names someone, with the key under which that customer should go.
 
     ``customer_id`` is the customer's most used key, ties to the least. ``keys`` counts the
-    customer's keys, and ``matched_by`` is "self", "spelling" or "shared_account".
+    customer's keys, and ``matched_by`` is "self", "spelling", "only_fit" or "shared_account".
     """
     usage = records.groupBy(CUSTOMER).agg(F.count("*").alias("row_count"))
-    spelled = usage.withColumn("spelling", standard_spelling(F.col(CUSTOMER))).dropna()
-    # Stored, or else Spark would derive the spellings again for each use, on every snapshot.
-    handovers = materialize(_handovers(records), "handovers")
-    roots = connected_groups(handovers.where(_is_respelling()))
+    spelled = materialize(usage.withColumn("spelling", standard_spelling(F.col(CUSTOMER))), "keys")
+    spelled = spelled.dropna()
+    fits = materialize(_only_fits(spelled), "fits")
+    roots = connected_groups(_respellings(records).union(fits))
+    fitted = left_join(spelled, fits, ["spelling"], unique=True)
     keys = materialize(
-        replace_by_root(spelled.withColumn("identity", F.col("spelling")), "identity", roots),
+        replace_by_root(fitted.withColumn("identity", F.col("spelling")), "identity", roots),
         "identities",
     )
     identities = keys.groupBy("identity").agg(
-        F.min(F.struct(-F.col("row_count"), CUSTOMER, "spelling")).alias("main"),
+        F.min(F.struct(-F.col("row_count"), CUSTOMER, "spelling", "fit")).alias("main"),
         F.count("*").alias("keys"),
     )
     main = F.col("main")
     matched_by = (
         F.when(F.col(CUSTOMER) == main[CUSTOMER], "self")
         .when(F.col("spelling") == main["spelling"], "spelling")
+        .when(F.coalesce("fit", "spelling") == F.coalesce("main.fit", "main.spelling"), "only_fit")
         .otherwise("shared_account")
     )
     return left_join(keys, identities, ["identity"], unique=True).select(

@@ -1,5 +1,9 @@
 """Matching customer keys and unnumbered records. The names are made up for the tests."""
 
+from itertools import combinations
+from random import Random
+from string import ascii_uppercase
+
 from loanloom.linkage.identity import customer_identities
 from loanloom.linkage.unnumbered import suggest_accounts
 from tests.rows import FEB, JAN, MAR, padded, record, records, tuples
@@ -9,7 +13,7 @@ def test_keys_are_merged_only_on_spelling_or_a_shared_account(spark):
     def held(account, *names):
         return [record(account, day, clcad121=name) for day, name in zip((JAN, FEB, MAR), names)]
 
-    placeholder = [record("99", JAN, clcad121=name) for name in ("ONE", "TWO", "PARKER")]
+    placeholder = [record("99999999999", JAN, clcad121=name) for name in ("ONE", "TWO", "PARKER")]
     loans = records(
         spark,
         *held("1", "OBRIEN", "OBRIEN", "OBRIEN"),
@@ -20,7 +24,7 @@ def test_keys_are_merged_only_on_spelling_or_a_shared_account(spark):
         *held("6", "", None),
         record("7", clcad121="OBRIEN", clcnd121="2"),
         *placeholder,
-        record("99", FEB, clcad121="BARKER"),
+        record("99999999999", FEB, clcad121="BARKER"),
     )
     identities = tuples(customer_identities(loans), "CIF_CUSTOMER_KEY", "customer_id", "matched_by")
     assert [row for row in identities if row[2] != "self"] == [
@@ -31,6 +35,40 @@ def test_keys_are_merged_only_on_spelling_or_a_shared_account(spark):
     assert len(identities) == 12
 
 
+def test_planted_cuts_tabs_and_slips_are_matched(spark):
+    random, rows, owners = Random(1), [], {}
+
+    def hold(customer, account, name, batch=JAN):
+        rows.append(record(account, batch, clcad121=name))
+        owners[f"{name:7.7}001"] = customer
+
+    for n in range(200):
+        name = "".join(random.choices(ascii_uppercase, k=7))
+        slip = name[:3] + ascii_uppercase.replace(name[3], "")[n % 25] + name[4:]
+        hold(n, f"1{n:03d}", name)
+        if n % 5 == 0:
+            hold(n, f"1{n:03d}", name[:5], FEB)
+        elif n % 5 == 1:
+            # Three spellings in one batch, of which only the last is the snapshot.
+            hold(n, f"1{n:03d}", slip)
+            hold(n, f"1{n:03d}", name[1:])
+        elif n % 5 == 2:
+            hold(n, f"2{n:03d}", f"\t{name[1:]}")
+        elif n % 5 == 3:
+            hold(n, f"2{n:03d}", f"\t{name}")
+        else:
+            hold(f"namesake of {n}", f"2{n:03d}", slip)
+            hold(f"either {n}", f"3{n:03d}", f"{name[:3]}\t{name[4:]}")
+
+    def pairs(groups):
+        return {(a, b) for a, b in combinations(sorted(groups), 2) if groups[a] == groups[b]}
+
+    matched = tuples(customer_identities(records(spark, *rows)), "CIF_CUSTOMER_KEY", "customer_id")
+    found, planted = pairs(dict(matched)), pairs(owners)
+    assert len(found & planted) / len(found) == 1
+    assert len(found & planted) / len(planted) >= 0.98
+
+
 def test_account_is_suggested_only_if_no_other_fits(spark):
     in_suspense = record("99999999999", MAR, record_id=1)
     loans = records(
