@@ -1,4 +1,7 @@
-"""Forecasts, scores and segments over a data folder. Models are stored in working folders."""
+"""Forecasts, scores and segments over a data folder.
+
+A model is stored in the new folder ``store``, or else in a working folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,23 +28,23 @@ def closure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.survival_curves(read_records(spark, data_dir))
 
 
-def closure_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def closure_propensity(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Learn which live loans will close within three batches, and test it on the last three."""
-    model_path = new_folder(spark, "closure-model")
+    model_path = store or new_folder(spark, "closure-model")
     return risk.back_test(read_records(spark, data_dir), risk.CLOSURE, model_path)
 
 
-def arrears_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrears_risk(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Learn which up-to-date loans will fall behind, and test it on the last three batches."""
-    model_path = new_folder(spark, "arrears-model")
+    model_path = store or new_folder(spark, "arrears-model")
     return risk.back_test(read_records(spark, data_dir), risk.ARREARS, model_path)
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The customers of the last batch in five segments by loans, balance and arrears."""
     current = exposures(last_batch(read_records(spark, data_dir)))
     customers = current.select(CUSTOMER, *segments.MEASURES)
-    return segments.segment_customers(customers, new_folder(spark, "segment-model"))
+    return segments.segment_customers(customers, store or new_folder(spark, "segment-model"))
 
 
 def type_code_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Dividing customers into segments by their number of loans, balance and arrears.
 
-Customers are counted per cell of a grid before they are clustered, so that the iterations of
-k-means cost the same for any size of book.
+Customers with equal measures are clustered as one point with their number as its weight.
 
 With only a few centres, k-means often settles in a poor division. So it is asked for several times
 as many clusters as there are segments, and these are then merged by Ward's criterion.
@@ -23,10 +22,6 @@ from loanloom.runtime.workspace import materialize
 MEASURES = ("loans", "balance_total", "due_total")
 _COORDINATES = [f"log_{name}" for name in MEASURES]
 
-# Cells are a tenth of a standard deviation wide. If that leaves too few to tell segments apart,
-# the points themselves are used.
-_GRID_DIGITS = (1, 15)
-_ENOUGH_CELLS = 50
 _CLUSTERS_PER_SEGMENT = 8
 
 
@@ -40,24 +35,20 @@ def _with_coordinates(customers: DataFrame) -> DataFrame:
     return customers.withColumns(dict(zip(_COORDINATES, logs, strict=True)))
 
 
-def _weighted_cells(scaled: DataFrame) -> DataFrame:
-    """The occupied cells as points, each with its ``count`` of customers."""
-    coordinates = vector_to_array(F.col("_scaled"))
-    for digits in _GRID_DIGITS:
-        cell = F.array(*(F.round(coordinates[axis], digits) for axis in range(len(MEASURES))))
-        cells = materialize(scaled.groupBy(cell.alias("cell")).count(), "segment-cells")
-        if cells.count() >= _ENOUGH_CELLS:
-            break
-    return cells.select(array_to_vector(F.col("cell")).alias("_scaled"), "count")
+def _weighted_points(scaled: DataFrame) -> DataFrame:
+    """The distinct points, each with its ``count`` of customers."""
+    points = scaled.groupBy(vector_to_array(F.col("_scaled")).alias("point")).count()
+    stored = materialize(points, "segment-points")
+    return stored.select(array_to_vector(F.col("point")).alias("_scaled"), "count")
 
 
-def _fine_clusters(cells: DataFrame, most: int) -> list[_Cluster]:
+def _fine_clusters(points: DataFrame, most: int) -> list[_Cluster]:
     # Only the row solver copes with fewer distinct points than centres.
     model = KMeans(
         k=most, featuresCol="_scaled", weightCol="count", tol=0.01, seed=0, solver="row"
-    ).fit(cells)
+    ).fit(points)
     centres = model.clusterCenters()
-    sizes = model.transform(cells).groupBy("prediction").sum("count").collect()
+    sizes = model.transform(points).groupBy("prediction").sum("count").collect()
     return [_Cluster(centres[number], customers) for number, customers in sorted(sizes)]
 
 
@@ -75,7 +66,7 @@ def _merge_closest(clusters: list[_Cluster]) -> list[_Cluster]:
 
 
 def _fit_centres(scaled: DataFrame, segments: int) -> KMeansModel:
-    clusters = _fine_clusters(_weighted_cells(scaled), _CLUSTERS_PER_SEGMENT * segments)
+    clusters = _fine_clusters(_weighted_points(scaled), _CLUSTERS_PER_SEGMENT * segments)
     while len(clusters) > segments:
         clusters = _merge_closest(clusters)
     # Fitted to as many points as it has centres, k-means is a storable model of just those points.

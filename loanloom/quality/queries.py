@@ -119,10 +119,10 @@ def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.code_drift(read_records(spark, data_dir))
 
 
-def text_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_cast_failures(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Quarantine the text feed's records that have unreadable values, and list those values."""
     affected = rules.records_with_unreadable_values(read_table(spark, data_dir, TEXT_EXTRACT))
-    return rules.unreadable_values(materialize(affected, "quarantine"))
+    return rules.unreadable_values(materialize(affected, "quarantine", store))
 
 
 def record_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:

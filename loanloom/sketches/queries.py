@@ -1,4 +1,7 @@
-"""Estimates over a data folder."""
+"""Estimates over a data folder.
+
+A summary is stored in the new folder ``store``, or else in a working folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,10 +11,12 @@ from loanloom.sketches import membership, summaries
 from loanloom.sources.tables import read_accepted, read_lookup, read_records
 
 
-def approx_distinct_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_holders(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Store a sketch per batch and site; from those, estimate distinct accounts and customers."""
     sketches = summaries.holder_sketches(read_accepted(spark, data_dir))
-    return summaries.holder_estimates(materialize(sketches, "holder-sketches"))
+    return summaries.holder_estimates(materialize(sketches, "holder-sketches", store))
 
 
 def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +29,10 @@ def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.frequent_keys(read_records(spark, data_dir))
 
 
-def master_membership_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def master_membership_screen(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Store a compact summary of the master, and screen the extract's accounts against it alone."""
     summary = membership.summarise_accounts(read_lookup(spark, data_dir, MASTER).entries)
-    stored = materialize(summary, "master-summary")
+    stored = materialize(summary, "master-summary", store)
     return membership.screen_accounts(read_records(spark, data_dir), stored)
