@@ -28,6 +28,7 @@ _OPTION_HELP = {
     "source_code": "the source tag in the report's last column",
     "legacy_decimals": "write Parquet decimals as old Hive readers expect them",
     "name": "the table's name in the catalog",
+    "store": "a new folder for the model, summary or quarantine that the query makes",
     "max_files": "the most files per delivery",
     "every": "keep running and look for files at this interval, such as '5 minutes'",
 }
@@ -44,17 +45,16 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: str | int |
 
 
 def _add_job(parser: argparse.ArgumentParser, job: Callable, paths_type: type) -> None:
-    def run(
-        spark: SparkSession, source_code: str, files: int, legacy_decimals: bool, **paths: str
-    ) -> str:
-        options = JobOptions(source_code, files, legacy_decimals)
-        return f"rows written: {job(spark, paths_type(**paths), options)}"
+    def run(spark: SparkSession, **arguments: str | int | bool | None) -> str:
+        options = JobOptions(**{each.name: arguments.pop(each.name) for each in fields(JobOptions)})
+        return f"rows written: {job(spark, paths_type(**arguments), options)}"
 
     for path in fields(paths_type):
         parser.add_argument(path.name)
     _add_option(parser, "source_code", JobOptions.source_code)
     _add_option(parser, "legacy_decimals", JobOptions.legacy_decimals)
-    parser.add_argument("--files", type=int, help="the number of files per output")
+    parser.add_argument("--files", type=int, help="files per output; by default one per task")
+    parser.add_argument("--tasks", type=int, help="first deal the extract out to so many tasks")
     parser.set_defaults(run=run)
 
 
@@ -73,9 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="loanloom", description=__doc__)
     parser.add_argument("--hive", action="store_true", help="attach the Hive metastore")
-    parser.add_argument(
-        "--keep-work", action="store_true", help="keep working folders, such as stored models"
-    )
+    parser.add_argument("--keep-work", action="store_true", help="keep the working folders")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (job, paths_type) in _JOBS.items():
         _add_job(commands.add_parser(name, help=_summary(job)), job, paths_type)

@@ -1,9 +1,10 @@
 """Column names and the declared schemas of the extract and of conformed loans."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.errors import InputError
 
@@ -95,6 +96,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def map_texts(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``rows`` with ``change`` applied to each text column."""
+    texts = (name for name, data_type in rows.dtypes if data_type == "string")
+    return rows.withColumns({name: change(F.col(quoted(name))) for name in texts})
+
+
 def repeated_names(names: Iterable[str]) -> list[str]:
     """The names that occur more than once when case is ignored."""
     counts = Counter(name.lower() for name in names)

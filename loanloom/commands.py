@@ -5,6 +5,7 @@ its options. It returns the line to print. ``tables`` is always a data folder th
 and the four current lookups.
 """
 
+import inspect
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from loanloom.history.derived_tables import STATUS_HISTORY, DerivedTable
 from loanloom.models import risk
 from loanloom.operators.conform import conform_records
 from loanloom.operators.lookups import MASTER, REPORT_LOOKUPS
-from loanloom.operators.report import DEFAULT_SOURCE_CODE, loan_report
+from loanloom.operators.report import DEFAULT_SOURCE_CODE, batch_report
 from loanloom.plans.incremental import IncrementalReport
 from loanloom.plans.month_end import write_pack
 from loanloom.plans.paths import refuse_overlaps
@@ -53,12 +54,15 @@ def _records(spark: SparkSession, extract: str) -> DataFrame:
     return conform_records(spark.read.parquet(extract))
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output: str) -> str:
+def query(spark: SparkSession, name: str, data_dir: str, output: str, *, store: str = "") -> str:
     """Run one query over a data folder and write its result to a new Parquet folder."""
     queries = all_queries()
     if name not in queries:
         raise InputError(f"there is no query {name}; see the command list")
-    rows = write_parquet(queries[name](spark, data_dir), output, overwrite=False)
+    if store and "store" not in inspect.signature(queries[name]).parameters:
+        raise InputError(f"{name} stores no model, summary or quarantine")
+    options = {"store": store} if store else {}
+    rows = write_parquet(queries[name](spark, data_dir, **options), output, overwrite=False)
     return f"rows written: {rows}"
 
 
@@ -137,7 +141,7 @@ def load_batch(
 ) -> str:
     """Add or replace one batch date of a report table, and publish it under a name if given."""
     lookups = read_lookups(spark, tables, REPORT_LOOKUPS)
-    report = loan_report(spark.read.parquet(extract), lookups, source_code)
+    report = batch_report(spark.read.parquet(extract), batch, lookups, source_code)
     stored = ReportTable(spark, table, name or None, legacy_decimals)
     rows = stored.replace_batch(report, batch)
     stored.refresh()

@@ -95,8 +95,11 @@ class DerivedTable:
             schema_of(ACCOUNT, BATCH, *PUBLICATION_ORDER, *derivation.columns, **{STATE: "string"}),
             key=[ACCOUNT, BATCH],
             precedence=PUBLICATION_ORDER,
+            bucketed=True,
+        )
+        self.table = VersionedTable(
+            spark, f"{path}/table", derivation.schema, derivation.key, bucketed=True
         )
-        self.table = VersionedTable(spark, f"{path}/table", derivation.schema, derivation.key)
 
     def merge(self, records: DataFrame, version: int | None = None) -> None:
         """Bring the table up to date with a load. Merging a load again changes no row.

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from loanloom.operators.lookups import CODE_LOOKUPS, LEGACY_LOOKUPS, MASTER, Lookup
 from loanloom.plans.paths import LegacyPaths, ReportingPaths
 from loanloom.runtime.session import run_together
-from loanloom.sinks.files import write_csv
+from loanloom.sinks.files import write_code_table
 from loanloom.sources.tables import LOAN_EXTRACT, code_table_csv, read_table, table_path
 
 
@@ -21,7 +21,7 @@ def _export_code_tables(
         if delivered := code_table_csv(spark, data_dir, lookup):
             return delivered
         path = f"{folder}/lookups/{lookup.name}"
-        write_csv(read_table(spark, data_dir, lookup.name), path)
+        write_code_table(read_table(spark, data_dir, lookup.name), path)
         return path
 
     return run_together(spark, (partial(export, lookup) for lookup in lookups))

@@ -7,13 +7,7 @@ from loanloom.operators.lookups import LEGACY_LOOKUPS
 from loanloom.operators.report import report_rows
 from loanloom.plans.paths import JobOptions, LegacyPaths, refuse_overlaps
 from loanloom.runtime.session import run_together
-from loanloom.sinks.files import (
-    decimal_layout,
-    into_files,
-    over_all_cores,
-    write_csv,
-    write_parquet,
-)
+from loanloom.sinks.files import dealt_out, decimal_layout, write_csv, write_parquet
 
 
 def run_legacy_job(
@@ -23,10 +17,10 @@ def run_legacy_job(
     refuse_overlaps(spark, paths.inputs, paths.outputs)
     extract = spark.read.parquet(paths.extract)
     tables = paths.read_code_tables(spark, LEGACY_LOOKUPS)
-    staging = conform_legacy(into_files(extract, options.files))
-    report = report_rows(conform_legacy(over_all_cores(extract)), tables, options.source_code)
+    loans = conform_legacy(dealt_out(extract, options.tasks))
+    report = report_rows(loans, tables, options.source_code)
     writes = [
-        lambda: write_csv(staging, paths.staging),
+        lambda: write_csv(loans, paths.staging, options.files),
         lambda: write_parquet(report, paths.report, options.files),
     ]
     with decimal_layout(spark, options.legacy_decimals):

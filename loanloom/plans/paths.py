@@ -20,18 +20,24 @@ class JobOptions:
 
     Attributes:
         source_code: The tag in the report's last column.
-        files: Files per output. By default staging and exceptions get two, or a file per task when
-            the extract is too large for two tasks, and the report always gets a file per task.
+        files: Files per output. By default each task writes its own, which needs no shuffle.
         legacy_decimals: Whether the report uses the Parquet decimal layout of old Hive readers.
+        tasks: Deal the extract out to this many tasks first. That pays only for an extract with
+            fewer row groups than there are cores.
     """
 
     source_code: str = DEFAULT_SOURCE_CODE
     files: int | None = None
     legacy_decimals: bool = False
+    tasks: int | None = None
 
     def __post_init__(self) -> None:
-        if self.files is not None and self.files < 1:
-            raise InputError("an output needs at least one file")
+        if any(number is not None and number < 1 for number in (self.files, self.tasks)):
+            raise InputError("an output needs at least one file and one task")
+
+
+# What the loaders of a single export expect unless they ask for something else.
+TWO_FILES = JobOptions(files=2)
 
 
 @dataclass(frozen=True)

@@ -11,15 +11,15 @@ from loanloom.columns import ACCOUNT, BALANCE, BATCH, RECORD_ID
 from loanloom.functions.money import total
 from loanloom.functions.publication import is_late
 from loanloom.functions.status import ROUTE, route
-from loanloom.operators.conform import PUBLICATION_STAMPS, conform
+from loanloom.operators.conform import PUBLICATION_STAMPS, batch_date, conform
 from loanloom.operators.lookups import REPORT_LOOKUPS
-from loanloom.operators.report import loan_report, report_rows
+from loanloom.operators.report import batch_report, loan_report, report_rows
 from loanloom.operators.routing import accepted_loans
 from loanloom.plans.data_folder import legacy_paths, reporting_paths
 from loanloom.plans.incremental import IncrementalReport
 from loanloom.plans.legacy import run_legacy_job
 from loanloom.plans.month_end import pack_contents, write_pack
-from loanloom.plans.paths import JobOptions
+from loanloom.plans.paths import TWO_FILES, JobOptions
 from loanloom.plans.recovery import audit_delivery, expected_counts, expected_totals, rebuild_report
 from loanloom.plans.reporting import (
     ReportingJob,
@@ -30,7 +30,6 @@ from loanloom.plans.reporting import (
 )
 from loanloom.runtime.workspace import new_folder
 from loanloom.sinks.control_files import EXCEPTION_COUNT, REPORT_COUNT, SOURCE_COUNT, ControlFiles
-from loanloom.sinks.files import over_all_cores
 from loanloom.sinks.report_table import ReportTable
 from loanloom.sources.delimited import read_delivery
 from loanloom.sources.loads import DEFAULT_CUTOFFS, published_between, split_into_loads
@@ -68,7 +67,7 @@ def legacy_reporting_job(
 
 
 def staging_export(
-    spark: SparkSession, data_dir: str, options: JobOptions = JobOptions()
+    spark: SparkSession, data_dir: str, options: JobOptions = TWO_FILES
 ) -> DataFrame:
     """Stage every conformed loan as CSV and return what a loader reads back."""
     folder = new_folder(spark, "staging")
@@ -77,7 +76,7 @@ def staging_export(
 
 
 def exception_export(
-    spark: SparkSession, data_dir: str, options: JobOptions = JobOptions()
+    spark: SparkSession, data_dir: str, options: JobOptions = TWO_FILES
 ) -> DataFrame:
     """Deliver the exceptions as CSV with their count, and return what a loader reads back."""
     folder = new_folder(spark, "exceptions")
@@ -133,14 +132,14 @@ def report_table_publish(
 ) -> DataFrame:
     """Publish the earlier batches as a named table, add the latest, and summarise each date."""
     extract = read_extract(spark, data_dir)
-    report = loan_report(over_all_cores(extract), read_lookups(spark, data_dir, REPORT_LOOKUPS))
+    tables = read_lookups(spark, data_dir, REPORT_LOOKUPS)
     latest = _latest_batch(extract)
     name = f"loan_report_{uuid.uuid4().hex}"
     table = ReportTable(spark, new_folder(spark, "report-table"), name, legacy_decimals)
-    table.publish(report.where(F.col(BATCH) < F.lit(latest)))
+    table.publish(loan_report(extract.where(batch_date(extract) < F.lit(latest)), tables))
     _log.info("%s holds %d rows before %s is added", name, spark.table(name).count(), latest)
     if latest is not None:
-        table.replace_batch(report, latest)
+        table.replace_batch(batch_report(extract, latest, tables), latest)
         table.refresh()
     return (
         spark.table(name)
@@ -161,12 +160,13 @@ def batch_date_reload(spark: SparkSession, data_dir: str, batch: date | None = N
     extract = read_extract(spark, data_dir)
     tables = read_lookups(spark, data_dir, REPORT_LOOKUPS)
     table = ReportTable(spark, new_folder(spark, "report-table"))
-    on_time = accepted_loans(over_all_cores(extract), PUBLICATION_STAMPS).where(~is_late())
-    table.publish(report_rows(on_time.drop(*PUBLICATION_STAMPS), tables))
-    report = loan_report(extract, tables)
+    on_time = accepted_loans(extract, PUBLICATION_STAMPS).where(~is_late())
+    report = report_rows(on_time.drop(*PUBLICATION_STAMPS), tables)
+    table.publish(report)
     if batch := batch or _latest_batch(extract):
-        table.replace_batch(report, batch)
-        table.replace_batch(report, batch)
+        reloaded = batch_report(extract, batch, tables)
+        table.replace_batch(reloaded, batch)
+        table.replace_batch(reloaded, batch)
     stored = spark.read.schema(report.schema).parquet(table.path)
     return stored.groupBy(BATCH).agg(
         F.count("*").alias("row_count"), total(BALANCE).alias("balance_total")

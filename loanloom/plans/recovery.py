@@ -17,7 +17,7 @@ from loanloom.plans.paths import JobOptions, ReportingPaths, refuse_overlaps
 from loanloom.plans.reporting import read_report_tables
 from loanloom.runtime.workspace import materialize
 from loanloom.sinks.control_files import EXCEPTION_COUNT, REPORT_COUNT, SOURCE_COUNT, ControlFiles
-from loanloom.sinks.files import counted, decimal_layout, over_all_cores, write_parquet
+from loanloom.sinks.files import counted, dealt_out, decimal_layout, write_parquet
 from loanloom.sources.delimited import read_delivery
 
 
@@ -37,7 +37,7 @@ def rebuild_report(
     accepted = materialize(staged.where(Routing.of_conformed().accepted), "accepted")
     if (found := seen.get["rows"]) != declared:
         raise InputError(f"{paths.staging} holds {found} rows, but {declared} were staged")
-    report = report_rows(over_all_cores(accepted), tables, options.source_code)
+    report = report_rows(dealt_out(accepted, options.tasks), tables, options.source_code)
     controls.withdraw(REPORT_COUNT)
     with decimal_layout(spark, options.legacy_decimals):
         count = write_parquet(report, paths.report, options.files)

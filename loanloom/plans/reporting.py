@@ -14,17 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.operators.conform import conform
 from loanloom.operators.lookups import CODE_LOOKUPS, MASTER, Tables
 from loanloom.operators.report import loan_report
-from loanloom.operators.routing import extract_routing
-from loanloom.plans.paths import JobOptions, ReportingPaths, refuse_overlaps
+from loanloom.operators.routing import exception_loans
+from loanloom.plans.paths import TWO_FILES, JobOptions, ReportingPaths, refuse_overlaps
 from loanloom.runtime.session import run_together
 from loanloom.sinks.control_files import EXCEPTION_COUNT, REPORT_COUNT, SOURCE_COUNT, ControlFiles
-from loanloom.sinks.files import (
-    decimal_layout,
-    into_files,
-    over_all_cores,
-    write_csv,
-    write_parquet,
-)
+from loanloom.sinks.files import dealt_out, decimal_layout, write_csv, write_parquet
 
 
 @dataclass(frozen=True)
@@ -42,17 +36,16 @@ def read_report_tables(spark: SparkSession, paths: ReportingPaths) -> Tables:
     return {MASTER: master, **paths.read_code_tables(spark, CODE_LOOKUPS)}
 
 
-def export_exceptions(extract: DataFrame, folder: str, options: JobOptions = JobOptions()) -> int:
+def export_exceptions(extract: DataFrame, folder: str, options: JobOptions = TWO_FILES) -> int:
     """Overwrite ``folder`` with the exceptions as CSV, then add their count to it."""
-    exceptions = extract.where(extract_routing(extract).exception)
-    count = write_csv(conform(into_files(exceptions, options.files)), folder)
+    count = write_csv(exception_loans(extract), folder, options.files)
     ControlFiles(extract.sparkSession, folder).write_count(EXCEPTION_COUNT, count)
     return count
 
 
-def export_staging(extract: DataFrame, folder: str, options: JobOptions = JobOptions()) -> int:
+def export_staging(extract: DataFrame, folder: str, options: JobOptions = TWO_FILES) -> int:
     """Overwrite ``folder`` with every conformed row as CSV, whatever its route."""
-    return write_csv(conform(into_files(extract, options.files)), folder)
+    return write_csv(conform(dealt_out(extract, options.tasks)), folder, options.files)
 
 
 class ReportingJob:
@@ -68,7 +61,7 @@ class ReportingJob:
         self._spark = extract.sparkSession
         refuse_overlaps(self._spark, paths.inputs, paths.outputs)
         self._extract = extract
-        self._report = loan_report(over_all_cores(extract), tables, options.source_code)
+        self._report = loan_report(dealt_out(extract, options.tasks), tables, options.source_code)
         self._paths = paths
         self._options = options
         self._controls = ControlFiles(self._spark, paths.exceptions)

@@ -7,40 +7,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.columns import map_texts
+from loanloom.functions.delimiting import LINE_BREAKS, escaped
 from loanloom.runtime.session import session_settings
-from loanloom.runtime.sizes import estimated_bytes
 
 _log = logging.getLogger(__name__)
 
-DEFAULT_FILES = 2
 
-# Bounds on the compressed input that one writing task is given.
-_LEAST_BYTES_PER_TASK = 1024 * 1024
-_MOST_BYTES_PER_TASK = 16 * 1024 * 1024
-# A Parquet row group is read by one task, and is commonly up to this large.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-
-
-def into_files(source: DataFrame, files: int | None = None) -> DataFrame:
-    """``source`` divided so that what is made of it row by row is written as ``files`` files.
-
-    The default is two files. If that is too much for two tasks, ``source`` is left as it is read,
-    which gives a file per task and needs no shuffle.
-    """
-    if files is None and estimated_bytes(source) > DEFAULT_FILES * _MOST_BYTES_PER_TASK:
-        return source
-    return source.repartition(files or DEFAULT_FILES)
-
-
-def over_all_cores(source: DataFrame) -> DataFrame:
-    """``source``, dealt out anew only if it has too few row groups to keep the cores writing."""
-    cores = source.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(source)
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    if tasks < 2 or size > cores * _ROW_GROUP_BYTES:
-        return source
-    busy_tasks = len(source.select(F.spark_partition_id()).distinct().take(tasks))
-    return source.repartition(tasks) if 2 * busy_tasks <= tasks else source
+def dealt_out(rows: DataFrame, parts: int | None) -> DataFrame:
+    """``rows`` shuffled into that many equal parts; as they are if no number is given."""
+    return rows if parts is None else rows.repartition(parts)
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
@@ -59,9 +35,14 @@ def _logged_count(written: Observation, path: str) -> int:
     return count
 
 
-def write_csv(rows: DataFrame, path: str) -> int:
-    """Overwrite ``path`` with CSV, a header in every file and outer spaces kept; count the rows."""
-    rows, written = counted(rows)
+def write_csv(
+    rows: DataFrame, path: str, files: int | None = None, escaping: str = LINE_BREAKS
+) -> int:
+    """Overwrite ``path`` with CSV, in ``files`` files if that is given, and count the rows.
+
+    Every file has a header, outer spaces are kept, and a row is always a single line.
+    """
+    rows, written = counted(dealt_out(map_texts(rows, lambda text: escaped(text, escaping)), files))
     rows.write.csv(
         path,
         mode="overwrite",
@@ -72,11 +53,16 @@ def write_csv(rows: DataFrame, path: str) -> int:
     return _logged_count(written, path)
 
 
+def write_code_table(entries: DataFrame, path: str) -> int:
+    """Overwrite ``path`` with a lookup as CSV. A backslash before a quote would be misread."""
+    return write_csv(entries, path, escaping=f"{LINE_BREAKS}\\")
+
+
 def write_parquet(
     rows: DataFrame, path: str, files: int | None = None, overwrite: bool = True
 ) -> int:
     """Write Parquet to ``path``, in ``files`` files if that is given, and count the rows."""
-    rows, written = counted(rows if files is None else rows.repartition(files))
+    rows, written = counted(dealt_out(rows, files))
     rows.write.parquet(path, mode="overwrite" if overwrite else "error")
     return _logged_count(written, path)
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from loanloom.operators.grouping import last_per_key
 from loanloom.runtime import filesystem
+from loanloom.sinks.buckets import Touched, bucket_folders, touched_by, writer_by_bucket
 
 CHANGE = "change"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -34,6 +35,8 @@ class VersionedTable:
         precedence: Columns that decide between two rows of a key; by default the later version.
         compact_after: The number of change folders after which a full version is written too,
             which bounds the folders that a reader merges.
+        bucketed: Whether to divide each version by the first key column, for a large table of
+            which loads look up a part.
     """
 
     def __init__(
@@ -44,6 +47,7 @@ class VersionedTable:
         key: Sequence[str],
         precedence: Sequence[str] = (),
         compact_after: int = 16,
+        bucketed: bool = False,
     ) -> None:
         self._spark = spark
         self._path = path
@@ -51,6 +55,7 @@ class VersionedTable:
         self._key = list(key)
         self._precedence = precedence
         self._compact_after = compact_after
+        self._bucketed = bucketed
         self.columns = StructType.fromDDL(schema).fieldNames()
 
     def _folder(self, kind: str, version: int) -> str:
@@ -70,12 +75,13 @@ class VersionedTable:
                     break
         return parts
 
-    def _read_part(self, kind: str, version: int) -> DataFrame:
+    def _read_part(self, kind: str, version: int, touched: Touched | None = None) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, {CHANGE} string")
-        return reader.parquet(self._folder(kind, version))
+        return reader.parquet(*bucket_folders(self._spark, self._folder(kind, version), touched))
 
     def _write_part(self, kind: str, version: int, rows: DataFrame) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = writer_by_bucket(rows, self._key[0]) if self._bucketed else rows.write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(kind, version), mode="overwrite")
 
     def has(self, version: int) -> bool:
@@ -89,15 +95,19 @@ class VersionedTable:
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was ``before`` a version.
 
-        ``only`` holds values of some key columns. Other rows are left out before any merging, and
-        the rest are partitioned by those columns, so that work per value needs no further shuffle.
+        ``only`` holds values of the first key columns. Buckets without any of them are not read,
+        and the rows that match are partitioned by those columns, which saves a later shuffle.
         """
         return self._merge(self._parts(before), only)
 
     def _merge(self, parts: list[tuple[str, int]], only: DataFrame | None = None) -> DataFrame:
         if not parts:
             return self._spark.read.schema(self._schema).parquet().limit(0)
-        numbered = (self._read_part(*part).withColumn(_VERSION, F.lit(part[1])) for part in parts)
+        touched = None if only is None else touched_by(only, self._key[0])
+        numbered = (
+            self._read_part(kind, version, touched).withColumn(_VERSION, F.lit(version))
+            for kind, version in parts
+        )
         rows = reduce(DataFrame.unionByName, numbered)
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi").repartition(*only.columns)

@@ -1,48 +1,54 @@
 """Reading CSV: hand-kept lookups by their header, and deliveries by a declared schema."""
 
-import csv
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from loanloom.columns import CONFORMED_SCHEMA, repeated_names
+from loanloom.columns import CONFORMED_SCHEMA, map_texts, repeated_names
 from loanloom.errors import InputError
+from loanloom.functions.delimiting import fields_of, lines_of, unescaped
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Unless null has a spelling of its own, Spark reads a quoted empty text as null. An empty field
 # stays null. U+FFFF is reserved by Unicode as a non-character.
 _UNUSED_NULL_SPELLING = chr(0xFFFF)
 
 
 def read_delivery(spark: SparkSession, path: str, schema: str = CONFORMED_SCHEMA) -> DataFrame:
-    """A staging or exceptions folder. Reading fails on a differing header or a malformed line."""
-    return spark.read.csv(
+    """A staging or exceptions folder. Reading fails on a differing header or a malformed line.
+
+    Every row is one line, so any number of tasks can share a file.
+    """
+    rows = spark.read.csv(
         path,
         schema=schema,
         header=True,
         enforceSchema=False,
         mode="FAILFAST",
-        multiLine=True,
         nullValue=_UNUSED_NULL_SPELLING,
     )
+    return map_texts(rows, unescaped)
 
 
 def read_code_table(spark: SparkSession, path: str) -> DataFrame:
     """A lookup CSV file or folder, with all columns as text and named by the header.
 
-    The header is checked here because Spark would silently rename a repeated name. Columns
-    without a name are dropped.
+    Empty and missing fields are null; surplus fields and columns without a name are dropped.
+    Malformed quoting affects only its own line. The files of a folder must share their header.
     """
-    first = spark.read.text(path).where(F.col("value") != "").first()
-    if first is None:
+    lines = F.col("lines")
+    files = spark.read.text(path, wholetext=True).select(lines_of(F.col("value")).alias("lines"))
+    # One short row for each file of a hand-kept table.
+    headers = files.where(F.size(lines) > 0).select(fields_of(lines[0])).collect()
+    if not headers:
         raise InputError(f"{path} has no header")
-    names = next(csv.reader([first["value"].removeprefix(BYTE_ORDER_MARK)]))
+    if len({tuple(map(str.lower, names)) for (names,) in headers}) > 1:
+        raise InputError(f"the files of {path} have different headers")
+    (names,) = headers[0]
     if repeats := repeated_names(filter(None, names)):
         raise InputError(f"the header of {path} repeats the columns: {', '.join(repeats)}")
-    unnamed = {place: f"_unnamed_{place}" for place, name in enumerate(names) if not name}
-    fields = [StructField(name or unnamed[place], StringType()) for place, name in enumerate(names)]
-    table = spark.read.csv(
-        path, schema=StructType(fields), header=True, enforceSchema=bool(unnamed), multiLine=True
+    entries = F.explode(F.transform(F.slice(lines, 2, F.size(lines)), fields_of))
+    values = (
+        F.nullif(F.get("fields", place), F.lit("")).alias(name)
+        for place, name in enumerate(names)
+        if name
     )
-    return table.drop(*unnamed.values())
+    return files.select(entries.alias("fields")).select(*values)

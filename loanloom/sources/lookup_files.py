@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.columns import CONFORMED_COLUMNS, FINANCE_TYPE, PRODUCT, STATUS, TYPE_CODE
+from loanloom.functions.delimiting import fields_of, lines_of
 from loanloom.operators.lookups import CODE_LOOKUPS, Lookup
-from loanloom.sources.delimited import BYTE_ORDER_MARK
 
 # The loaded column that holds the key for each loan column.
 KEY_COLUMNS = {
@@ -22,18 +22,6 @@ KEY_COLUMNS = {
 }
 _LOADED_COLUMNS = (*dict.fromkeys(KEY_COLUMNS.values()), "payload")
 
-# A comma, then a quoted field in which a backslash escapes a quote, or else a plain field.
-_FIELD = r',("(?:[^"\\]++|\\"?+)*+"|[^,]*+)'
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('\\"'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
-
-
-def _fields(line: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD)), _unquoted)
-
 
 def per_lookup(value_of: Callable[[Lookup], Column]) -> Column:
     """The value for the lookup that a row's ``lookup_name`` names; null for any other name."""
@@ -43,8 +31,7 @@ def per_lookup(value_of: Callable[[Lookup], Column]) -> Column:
 
 def _inspect(files: DataFrame) -> DataFrame:
     """Each file's non-empty ``lines``, its header ``names`` in lower case, and the verdict."""
-    text = F.regexp_replace("content", rf"\A{BYTE_ORDER_MARK}", "")
-    header = F.transform(_fields(F.get("lines", 0)), lambda name: F.lower(name))
+    header = F.transform(fields_of(F.get("lines", 0)), lambda name: F.lower(name))
     names = F.col("names")
     required = F.coalesce(per_lookup(lambda lookup: F.lit(list(lookup.required))), F.array())
     repeated = F.filter(names, lambda name, place: F.array_position(names, name) <= place)
@@ -52,7 +39,7 @@ def _inspect(files: DataFrame) -> DataFrame:
     reserved = F.array_except(F.array_intersect(names, conformed), required)
     known = F.col("lookup_name").isin([lookup.name for lookup in CODE_LOOKUPS])
     return (
-        files.withColumn("lines", F.array_remove(F.split(text, r"\r?\n"), ""))
+        files.withColumn("lines", lines_of(F.col("content")))
         .withColumn("names", F.coalesce(header, F.array()))
         .withColumn("missing", F.size(F.array_except(required, names)))
         .withColumn("clashing", F.size(F.array_remove(F.array_union(repeated, reserved), "")))
@@ -85,6 +72,6 @@ def load_entries(files: DataFrame) -> DataFrame:
     return (
         _inspect(files)
         .where("usable")
-        .withColumn("fields", F.explode(F.transform(data_lines, _fields)))
+        .withColumn("fields", F.explode(F.transform(data_lines, fields_of)))
         .select("file_id", "lookup_name", *map(value, _LOADED_COLUMNS))
     )

@@ -1,6 +1,5 @@
-"""Bringing a new streaming job up to date with the extract that has accumulated so far."""
+"""Two ways to bring a new streaming job up to date with the extract that has accumulated."""
 
-import math
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -8,45 +7,32 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from loanloom.columns import EXTRACT_TYPES, require_columns, schema_of
-from loanloom.operators.conform import PUBLICATION_STAMPS, source_fields
+from loanloom.columns import PUBLISHED_AT, require_columns, schema_of
 from loanloom.runtime import filesystem
 from loanloom.runtime.session import run_together
 from loanloom.runtime.workspace import new_folder
-from loanloom.sinks.files import over_all_cores
 from loanloom.sources.loads import DEFAULT_CUTOFFS, split_into_loads
 from loanloom.streaming.runner import StreamJob, read_inbox
 
 
-def backfill(job: StreamJob, extract_path: str, cutoffs: Sequence[date] = DEFAULT_CUTOFFS) -> None:
-    """Pass the whole extract through ``job``, in about as many deliveries as ``cutoffs`` make.
-
-    A folder of files with the declared types is streamed where it lies. Of any other extract, the
-    fields that the job needs are first cut into loads by time of publication, and the job stops
-    and resumes between them.
-    """
-    extract = job.spark.read.parquet(extract_path)
-    require_columns(extract, EXTRACT_TYPES, "the loan extract")
-    files, deliveries = extract.inputFiles(), len(cutoffs) + 1
-    if len(files) >= deliveries and _has_declared_types(job, files[0]):
-        job.catch_up(read_inbox(job.spark, extract_path, math.ceil(len(files) / deliveries)))
-    else:
-        _replay_loads(job, extract, cutoffs)
+def stream_in_place(job: StreamJob, folder: str, files_per_delivery: int | None = None) -> None:
+    """Take ``folder`` as the inbox. Nothing is copied, but its files need the declared types."""
+    job.catch_up(read_inbox(job.spark, folder, files_per_delivery))
 
 
-def _has_declared_types(job: StreamJob, file: str) -> bool:
-    """Asks a file itself, because a column that only folder names hold would be read as null."""
-    stored = {name.lower(): data_type for name, data_type in job.spark.read.parquet(file).dtypes}
-    return EXTRACT_TYPES.items() <= stored.items()
+def replay_loads(
+    job: StreamJob, extract: DataFrame, cutoffs: Sequence[date] = DEFAULT_CUTOFFS
+) -> None:
+    """Deliver any extract in the order of its publication, stopping and resuming at each cut-off.
 
-
-def _replay_loads(job: StreamJob, extract: DataFrame, cutoffs: Sequence[date]) -> None:
+    Only the fields that the job reads are copied into the deliveries.
+    """
+    fields = list(dict.fromkeys([*job.fields, PUBLISHED_AT]))
+    require_columns(extract, fields, "the loan extract")
     folder = new_folder(job.spark, "replay")
-    needed = schema_of(*PUBLICATION_STAMPS, *source_fields(job.columns))
-    declared = over_all_cores(extract.to(StructType.fromDDL(needed)))
-    loads = split_into_loads(declared, cutoffs)
+    loads = split_into_loads(extract.to(StructType.fromDDL(schema_of(*fields))), cutoffs)
     writes = (partial(load.write.parquet, f"{folder}/waiting/{n}") for n, load in loads.items())
     run_together(job.spark, writes)
     for n in loads:
         filesystem.move(job.spark, f"{folder}/waiting/{n}", f"{folder}/inbox/{n}")
-        job.catch_up(read_inbox(job.spark, f"{folder}/inbox"))
+        stream_in_place(job, f"{folder}/inbox")

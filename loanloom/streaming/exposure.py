@@ -1,5 +1,7 @@
 """Each customer's current exposure, kept up to date as records arrive."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +37,9 @@ class CustomerExposure(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._accounts = VersionedTable(spark, f"{path}/accounts", _ACCOUNTS_SCHEMA, [ACCOUNT])
-        self.customers = VersionedTable(spark, f"{path}/customers", _CUSTOMERS_SCHEMA, [CUSTOMER])
+        table = partial(VersionedTable, spark, bucketed=True)
+        self._accounts = table(f"{path}/accounts", _ACCOUNTS_SCHEMA, [ACCOUNT])
+        self.customers = table(f"{path}/customers", _CUSTOMERS_SCHEMA, [CUSTOMER])
 
     def transform(self, extract: DataFrame) -> DataFrame:
         counts = (loan_state() == LIVE) & F.col(CUSTOMER).isNotNull()

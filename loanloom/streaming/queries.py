@@ -1,14 +1,15 @@
 """The streaming jobs backfilled from a data folder.
 
-The extract reaches each job in several deliveries, and the job's stored result is returned.
+The extract reaches each job in three deliveries with a stop after each, whatever its size or
+layout, and the job's stored result is returned.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators.lookups import REPORT_LOOKUPS
 from loanloom.runtime.workspace import new_folder
-from loanloom.sources.tables import LOAN_EXTRACT, read_lookups, table_path
-from loanloom.streaming.backfill import backfill
+from loanloom.sources.tables import read_extract, read_lookups
+from loanloom.streaming.backfill import replay_loads
 from loanloom.streaming.closures import ClosureEvents
 from loanloom.streaming.exposure import CustomerExposure
 from loanloom.streaming.first_arrivals import FirstArrivals
@@ -18,7 +19,7 @@ from loanloom.streaming.runner import StreamJob
 
 
 def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
-    backfill(job, table_path(data_dir, LOAN_EXTRACT))
+    replay_loads(job, read_extract(job.spark, data_dir))
     return job.result()
 
 

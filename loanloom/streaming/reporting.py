@@ -1,12 +1,20 @@
 """The reporting job, run on each delivery as it arrives."""
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from loanloom.operators.conform import conform
-from loanloom.operators.lookups import Tables
-from loanloom.operators.report import DEFAULT_SOURCE_CODE, loan_report
-from loanloom.operators.routing import exception_loans
+from loanloom.columns import ACCOUNT
+from loanloom.operators.conform import conform, source_fields
+from loanloom.operators.lookups import MASTER, Tables
+from loanloom.operators.report import DEFAULT_SOURCE_CODE, report_rows
+from loanloom.operators.routing import accepted_loans, exception_loans
 from loanloom.runtime.session import run_together
+from loanloom.runtime.sizes import fits_broadcast
+from loanloom.runtime.workspace import materialize
+from loanloom.sinks.buckets import KeyedCopy
 from loanloom.sinks.control_files import EXCEPTION_COUNT, REPORT_COUNT, SOURCE_COUNT, ControlFiles
 from loanloom.sinks.files import write_csv, write_parquet
 from loanloom.streaming.runner import DELIVERY, StreamJob
@@ -17,6 +25,9 @@ class ReportingStream(StreamJob):
 
     Each delivery owns a ``delivery=n`` folder in all three, so a repeated delivery replaces its
     own rows. Its three counts lie in its exceptions folder, the report's count written last.
+
+    A master that is too large to broadcast is bucketed once, when the job first starts. A delivery
+    then reads only the buckets of its own accounts, and never shuffles the master.
     """
 
     def __init__(
@@ -29,6 +40,7 @@ class ReportingStream(StreamJob):
         super().__init__(spark, path)
         self._tables = tables
         self._source_code = source_code
+        self._master: KeyedCopy | None = None
 
     def _folder(self, output: str, delivery: int) -> str:
         return f"{self.path}/{output}/{DELIVERY}={delivery}"
@@ -37,16 +49,42 @@ class ReportingStream(StreamJob):
         """The count files of one delivery."""
         return ControlFiles(self.spark, self._folder("exceptions", delivery))
 
+    @property
+    def fields(self) -> list[str]:
+        return source_fields(self.columns)
+
+    def start(self, extract: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        master = self._tables.get(MASTER)
+        if master and not self._master and not fits_broadcast(master.entries):
+            name = f"stream_master_{uuid.uuid5(uuid.NAMESPACE_URL, self.path).hex}"
+            self._master = KeyedCopy(master.entries, ACCOUNT, name)
+        return super().start(extract, **trigger)
+
+    def tables_for(self, loans: DataFrame) -> Tables:
+        """The lookups, with a large master cut down to the accounts of ``loans``."""
+        if not self._master:
+            return self._tables
+        entries = materialize(self._master.matching(loans), "master-rows")
+        return {**self._tables, MASTER: replace(self._tables[MASTER], entries=entries)}
+
     def store(self, rows: DataFrame, delivery: int) -> None:
+        try:
+            # Reading all of the delivery first lets a bad file stop it before any output.
+            rows.persist().count()
+            self._write(rows, delivery)
+        finally:
+            rows.unpersist()
+
+    def _write(self, rows: DataFrame, delivery: int) -> None:
         exceptions, staging, report = (
             self._folder(output, delivery) for output in ("exceptions", "staging", "report")
         )
+        accepted = accepted_loans(rows)
+        reported = report_rows(accepted, self.tables_for(accepted), self._source_code)
         writes = {
             EXCEPTION_COUNT: lambda: write_csv(exception_loans(rows), exceptions),
             SOURCE_COUNT: lambda: write_csv(conform(rows), staging),
-            REPORT_COUNT: lambda: write_parquet(
-                loan_report(rows, self._tables, self._source_code), report
-            ),
+            REPORT_COUNT: lambda: write_parquet(reported, report),
         }
         counts = run_together(rows.sparkSession, writes.values())
         for name, count in zip(writes, counts, strict=True):

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from loanloom.columns import CONFORMED_COLUMNS, EXTRACT_SCHEMA
-from loanloom.operators.conform import PUBLICATION_STAMPS, conform_records
+from loanloom.columns import CONFORMED_COLUMNS, EXTRACT_SCHEMA, EXTRACT_TYPES
+from loanloom.operators.conform import PUBLICATION_STAMPS, conform_records, source_fields
 from loanloom.runtime.session import session_settings
 
 # Outputs that are only appended to keep each delivery in a folder "delivery=n".
@@ -16,15 +17,36 @@ DELIVERY = "delivery"
 # By default Spark skips a file that was last changed a week before the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
 
+# Spark reads a column that a file lacks as null, unless its field names a value for that case.
+# These values, by type, occur in no extract and so give such a file away.
+_WHEN_ABSENT = {
+    "string": "'\uffff'",
+    "int": "-2147483597",
+    "bigint": "-9223372036854775783L",
+    "decimal(15,2)": "-9876543210987.65BD",
+    "timestamp_ntz": "TIMESTAMP_NTZ'1583-02-03 04:05:06.789012'",
+}
+
 
 def read_inbox(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
-    """The Parquet extract files that arrive under ``inbox``, at most ``max_files`` per delivery."""
-    reader = spark.readStream.schema(EXTRACT_SCHEMA).options(
+    """The Parquet extract files that arrive under ``inbox``, at most ``max_files`` per delivery.
+
+    A delivery fails if one of its files lacks a column that the job reads.
+    """
+    schema = StructType.fromDDL(EXTRACT_SCHEMA)
+    for field in schema:
+        field.metadata = {"EXISTS_DEFAULT": _WHEN_ABSENT[EXTRACT_TYPES[field.name]]}
+    reader = spark.readStream.schema(schema).options(
         maxFileAge=_ANY_FILE_AGE, recursiveFileLookup=True
     )
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(inbox)
+    return reader.parquet(inbox).selectExpr(*map(_required, EXTRACT_TYPES))
+
+
+def _required(name: str) -> str:
+    refusal = f"raise_error(_metadata.file_path || ' lacks the required column {name}')"
+    return f"if({name} = {_WHEN_ABSENT[EXTRACT_TYPES[name]]}, {refusal}, {name}) AS {name}"
 
 
 class StreamJob(ABC):
@@ -38,6 +60,11 @@ class StreamJob(ABC):
         self.spark = spark
         self.path = path
 
+    @property
+    def fields(self) -> list[str]:
+        """The fields of the extract that the job reads."""
+        return [*PUBLICATION_STAMPS, *source_fields(self.columns)]
+
     def settings(self) -> dict[str, str]:
         """SQL settings that the stream keeps for its whole life."""
         return {}
@@ -48,7 +75,7 @@ class StreamJob(ABC):
 
     def transform(self, extract: DataFrame) -> DataFrame:
         """The streaming plan over the raw extract."""
-        return extract
+        return extract.select(*self.fields)
 
     @abstractmethod
     def store(self, rows: DataFrame, delivery: int) -> None:

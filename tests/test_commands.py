@@ -176,3 +176,11 @@ def test_stored_model_scores_a_later_batch(spark, run, load, tmp_path):
     assert scores[padded("3")] > 0.5 > scores[padded("4")]
     with pytest.raises(SystemExit, match="the events are closure, arrears"):
         run("train-risk", "default", history, tmp_path / "other")
+
+
+def test_query_keeps_what_it_stores_where_it_is_asked_to(spark, run, tmp_path):
+    data = write_tables(tmp_path / "data", loan_extract_text=[as_text(record(capod121="1,5"))])
+    run("query", "text_cast_failures", data, tmp_path / "values", "--store", tmp_path / "kept")
+    assert tuples(spark.read.parquet(str(tmp_path / "kept")), "capod121") == [("1,5",)]
+    with pytest.raises(SystemExit, match="stores no"):
+        run("query", "route_loans", data, tmp_path / "routes", "--store", tmp_path / "other")

@@ -11,20 +11,28 @@ from pyspark import TaskContext
 from loanloom import cli
 from loanloom.errors import InputError
 from loanloom.plans import reporting
-from loanloom.plans.paths import JobOptions, ReportingPaths
+from loanloom.plans.legacy import run_legacy_job
+from loanloom.plans.paths import JobOptions, LegacyPaths, ReportingPaths
 from loanloom.plans.recovery import audit_delivery, rebuild_report
 from loanloom.plans.reporting import DeliveryCounts, export_staging, run_reporting_job
+from loanloom.runtime.sizes import estimated_bytes
 from loanloom.sinks.control_files import SOURCE_COUNT, ControlFiles
 from tests.rows import NEVER, arrow_table, padded, record, tuples
 
 # Hand-edited lookup files, made up for the tests.
 LOOKUPS = {
     "account_status": "\N{ZERO WIDTH NO-BREAK SPACE}Source,Canonical,SOURCE_ACCOUNT_STATUS_CODE\r\n"
-    "x,ACT,1\r\n\r\nx,CLS,99\r\n",
+    "x,ACT,1\n\r\nx,CLS,99\r\n",
     "account_type": 'Finance_Type,Source_Account_Type_Code,kind.text\n 01,1,"Car, 14\\" wheels"\n',
     "source_status": "source_account_status_code,status text,\n1,Fine,\n1,Good,\n",
     "product": "source_account_type_code,fintd121,product_code,sub\n1,1,CARD,C\n1,1,LOAN,L\n",
 }
+LEGACY_LOOKUPS = {
+    "account_status": "account_status_code,if_account_status_code\nACT,1\r\nCLS,99\n",
+    "account_type": "if_account_type_code_source,kind\r\n1,Car\n",
+    "source_status": 'if_account_status_code,meaning\nCLS,"Paid\nACT,Running\n',
+    "product": "actpd121,fintd121,flind121,product_code\n1,1,N,OLD\n",
+}
 
 
 def write_extract(path, *rows):
@@ -44,6 +52,13 @@ def paths(tmp_path):
     return ReportingPaths(*(str(tmp_path / name) for name in names))
 
 
+@pytest.fixture
+def legacy_paths(paths):
+    for name, text in LEGACY_LOOKUPS.items():
+        Path(getattr(paths, name)).write_bytes(text.encode())
+    return LegacyPaths(paths.extract, *paths.code_tables, paths.staging, paths.report)
+
+
 def count_lines(paths):
     return {part.parent.name: part.read_text() for part in Path(paths.exceptions).glob("_*/part-*")}
 
@@ -142,10 +157,17 @@ def test_output_inside_an_input_is_refused(spark, paths):
         run_reporting_job(spark, replace(paths, report=f"{paths.extract}/report"))
 
 
-@pytest.mark.parametrize(("files", "expected"), [(None, 2), (3, 3)])
-def test_staging_has_a_header_in_each_of_its_files(spark, odd_dir, tmp_path, files, expected):
-    rows = spark.read.parquet(f"{odd_dir}/loan_extract.parquet")
-    export_staging(rows, str(tmp_path / "staging"), JobOptions(files=files))
+@pytest.mark.parametrize(
+    ("options", "expected"),
+    [((), 2), ((JobOptions(files=3),), 3), ((JobOptions(files=None, tasks=5),), 5)],
+    ids=["default", "chosen", "file per task"],
+)
+def test_staging_has_a_header_in_each_of_its_files(spark, odd_dir, tmp_path, options, expected):
+    # Spark knows no size of these rows, and so takes them for an extract of any size.
+    stored = spark.read.parquet(f"{odd_dir}/loan_extract.parquet")
+    rows = spark.createDataFrame(stored.take(50), stored.schema)
+    assert estimated_bytes(rows) > 2**40
+    export_staging(rows, str(tmp_path / "staging"), *options)
     beginnings = [part.read_text("utf-8")[:13] for part in tmp_path.glob("staging/*.csv")]
     assert beginnings == ["FINANCE_TYPE,"] * expected
 
@@ -167,3 +189,31 @@ def test_rebuild_refuses_damaged_staging(spark, paths, added_file, error):
     with pytest.raises(error):
         rebuild_report(spark, paths)
     assert not Path(paths.report).exists()
+
+
+def test_legacy_job_stages_every_row_and_a_rerun_replaces_both_outputs(spark, legacy_paths):
+    def outputs():
+        staged = spark.read.csv(legacy_paths.staging, header=True)
+        assert len(staged.columns) == 15
+        report = spark.read.parquet(legacy_paths.report)
+        return tuples(staged, "ACCOUNT_NUMBER"), tuples(report, "meaning", "kind", "product_code")
+
+    assert run_legacy_job(spark, legacy_paths) == (4, 4)
+    assert outputs() == (
+        [(f"{account:016d}",) for account in (1, 2, 3, 4)],
+        [(meaning, "Car", "OLD") for meaning in (None, None, '"Paid', "Running")],
+    )
+    write_extract(legacy_paths.extract, record("5", flind121="Y"))
+    assert run_legacy_job(spark, legacy_paths) == (1, 1)
+    assert outputs() == ([(f"{5:016d}",)], [("Running", "Car", None)])
+
+
+@pytest.mark.parametrize(
+    ("header", "reason"),
+    [("actpd121,fintd121", "lacks .*: flind121"), ("actpd121,fintd121,flind121,KIND", "repeat")],
+)
+def test_legacy_job_refuses_an_unusable_lookup(spark, legacy_paths, header, reason):
+    Path(legacy_paths.product).write_text(header)
+    with pytest.raises(InputError, match=reason):
+        run_legacy_job(spark, legacy_paths)
+    assert not any(Path(output).exists() for output in legacy_paths.outputs)

@@ -6,6 +6,8 @@ from decimal import Decimal
 from loanloom.history.current_accounts import CurrentAccounts
 from loanloom.history.derived_tables import STATUS_HISTORY, DerivedTable
 from loanloom.plans.incremental import IncrementalReport
+from loanloom.runtime.session import session_settings
+from loanloom.sinks.buckets import BUCKETS_SETTING
 from loanloom.sinks.report_table import ReportTable
 from loanloom.sinks.versioned_table import VersionedTable
 from tests.rows import FEB, JAN, MAR, extract, frame, padded, record, records, tuples
@@ -33,6 +35,17 @@ def test_versions_merge_across_compaction_and_ignore_an_unfinished_write(spark,
     assert tuples(table.read(before=2)) == [(2, None)]
 
 
+def test_one_key_is_read_from_one_bucket_of_each_version(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "k int, v int", ["k"], bucketed=True)
+    for version, buckets in enumerate(["8", "5"]):
+        with session_settings(spark, {BUCKETS_SETTING: buckets}):
+            rows = frame(spark, "k int, v int", ((key, version) for key in range(100)))
+            table.write_changes(version, rows)
+    found = table.read(only=frame(spark, "k int", [(42,)]))
+    assert tuples(found) == [(42, 1)]
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (2, 13)
+
+
 def test_batch_is_replaced_without_touching_the_others(spark, tmp_path):
     def files_of_january():
         return {file: file.stat().st_mtime_ns for file in tmp_path.glob(f"table/*={JAN}/*")}

@@ -1,6 +1,7 @@
 """Streams under out-of-order deliveries, with a crash between storing and committing each."""
 
 import os
+import re
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -8,16 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loanloom.operators.lookups import MASTER
+from loanloom.sinks.buckets import KeyedCopy
 from loanloom.sinks.control_files import EXCEPTION_COUNT, REPORT_COUNT, SOURCE_COUNT
 from loanloom.sources.delimited import read_delivery
-from loanloom.streaming.backfill import backfill
+from loanloom.streaming.backfill import replay_loads, stream_in_place
 from loanloom.streaming.closures import ClosureEvents
 from loanloom.streaming.exposure import CustomerExposure
 from loanloom.streaming.first_arrivals import FirstArrivals
 from loanloom.streaming.monitors import HourlyArrivals, PublishingSessions
 from loanloom.streaming.reporting import ReportingStream
 from loanloom.streaming.runner import read_inbox
-from tests.rows import FEB, JAN, MAR, NEVER, arrow_table, padded, record, tuples
+from tests.rows import FEB, JAN, MAR, NEVER, arrow_table, padded, record, table, tuples
 
 NOON = datetime(2024, 6, 1, 12)
 
@@ -124,18 +127,45 @@ def test_file_with_an_old_modification_time_is_not_skipped(spark, tmp_path, deli
     assert tuples(deliver(job), "record_id") == [(1,), (2,)]
 
 
-@pytest.mark.parametrize(("id_type", "deliveries"), [("int64", [2, 2, 1]), ("int32", [5, 0, 0])])
-def test_backfill_streams_a_folder_where_it_lies_if_the_types_allow(
-    spark, tmp_path, id_type, deliveries
-):
+@pytest.mark.parametrize(("in_place", "deliveries"), [(True, [2, 2, 1]), (False, [5, 0, 0])])
+def test_the_caller_chooses_how_to_backfill(spark, tmp_path, in_place, deliveries):
     (tmp_path / "extract").mkdir()
     for n in range(5):
         rows = arrow_table("loan_extract", [record(record_id=n)])
-        rows = rows.set_column(0, "record_id", rows["record_id"].cast(id_type))
         pq.write_table(rows, tmp_path / "extract" / f"{n}.parquet")
     job = FirstArrivals(spark, str(tmp_path / "job"))
-    backfill(job, str(tmp_path / "extract"))
+    if in_place:
+        stream_in_place(job, str(tmp_path / "extract"), files_per_delivery=2)
+    else:
+        extract = spark.read.parquet(str(tmp_path / "extract"))
+        replay_loads(job, extract.withColumn("record_id", extract["record_id"].cast("int")))
 
     assert tuples(job.result(), "record_id") == [(n,) for n in range(5)]
     folders = sorted((tmp_path / "job" / "records").iterdir())
     assert [spark.read.parquet(str(folder)).count() for folder in folders] == deliveries
+
+
+@pytest.mark.parametrize("lacking", ["acstd121", "acnod121", "capod121", "siald121", "efdcd121"])
+def test_file_without_a_required_column_stops_the_stream_before_any_output(
+    spark, tmp_path, deliver, lacking
+):
+    rows = arrow_table("loan_extract", [record()]).drop_columns([lacking])
+    pq.write_table(rows, tmp_path / "inbox" / "short.parquet")
+    with pytest.raises(StreamingQueryException, match=f"short.parquet lacks .* column {lacking}"):
+        deliver(ReportingStream(spark, str(tmp_path), tables={}), record())
+    assert {folder.name for folder in tmp_path.iterdir()} == {"inbox", "checkpoint"}
+
+
+def test_small_delivery_reads_one_bucket_of_a_large_master_without_shuffling_it(
+    spark, tmp_path, deliver, as_on_a_cluster, capsys
+):
+    states = [(padded(str(n)), str(n)) for n in range(99)]
+    master = MASTER.bind(table(spark, "account_master", states))
+    report = deliver(ReportingStream(spark, str(tmp_path), {MASTER: master}), record("7"))
+    assert tuples(report, "dm9_status") == [("7",)]
+
+    copy = KeyedCopy(master.entries, "ACCOUNT_NUMBER", "master_copy")
+    copy.matching(report.select("ACCOUNT_NUMBER")).explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert re.search(r"PartitionFilters: \[.*_bucket#\d+ = \d+", plan)
