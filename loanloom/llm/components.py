@@ -22,23 +22,33 @@ def connected_roots(links: DataFrame, scratch: Scratch, links_per_task: int = 50
 
     The result has one row for every linked node that is not itself a root.
     """
+
+    def collapse(batches: Batches) -> Batches:
+        held = []
+        for batch in batches:
+            for start in range(0, len(batch), links_per_task):
+                held.append(batch[start : start + links_per_task])
+                if sum(map(len, held)) >= links_per_task:
+                    yield _stars(held)
+                    held = []
+        if held:
+            yield _stars(held)
+
     while True:
-        tasks = max(1, math.ceil(links.count() / links_per_task))
-        # Ranges keep the links of a root together, and cut only those of a very large group.
-        shares = links.repartitionByRange(tasks, "root", "node")
-        stars = scratch.store(map_batches(shares, _collapse, "node bigint, root bigint"))
+        # Links that were found together lie together, so they need no shuffle to collapse well.
+        shares = links.coalesce(max(1, math.ceil(links.count() / links_per_task)))
+        stars = scratch.store(map_batches(shares, collapse, "node bigint, root bigint"))
         if _contested_nodes(stars).isEmpty():
             return stars
         links = scratch.store(_hooked(stars, scratch))
 
 
-def _collapse(batches: Batches) -> Batches:
-    """Replace a task's links by one from each node to the least that they connect it with."""
-    if held := list(batches):
-        ends = np.concatenate([batch[end].to_numpy() for end in ("node", "root") for batch in held])
-        nodes, places = np.unique(ends, return_inverse=True)
-        roots = nodes[merge_labels(np.arange(len(nodes)), *places.reshape(2, -1))]
-        yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
+def _stars(links: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One link from each node to the least that ``links`` connect it with."""
+    ends = np.concatenate([batch[end].to_numpy() for end in ("node", "root") for batch in links])
+    nodes, places = np.unique(ends, return_inverse=True)
+    roots = nodes[merge_labels(np.arange(len(nodes)), *places.reshape(2, -1))]
+    return pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
 
 def _contested_nodes(stars: DataFrame) -> DataFrame:

@@ -167,13 +167,13 @@ def _linked_classes(
     texts = scratch.store(texts.dropDuplicates(["key"]))
 
     links = verifier.links_within_cells(members, texts).toDF("node", "root")
-    roots = connected_roots(scratch.store(links.distinct()), scratch)
+    roots = connected_roots(scratch.store(links), scratch)
     divided = members.where(F.col("cells") > 1)
     if divided.isEmpty():
         return roots
     marked = _outside_main_group(divided, roots, scratch)
     links = verifier.links_across_cells(marked, texts, scratch)
-    return connected_roots(scratch.store(roots.union(links).distinct()), scratch)
+    return connected_roots(scratch.store(roots.union(links)), scratch)
 
 
 def _outside_main_group(members: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
