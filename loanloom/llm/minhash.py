@@ -147,10 +147,11 @@ def _sketches(docs: DataFrame, banding: Banding) -> DataFrame:
 
 def _table_buckets(classes: DataFrame, scratch: Scratch) -> DataFrame:
     """Each class's table keys, leaving out those whose left half no other class has."""
-    halves = classes.select("key", "size", "right", F.explode("left").alias("half"))
+    halves = classes.select("key", F.explode("left").alias("half"))
     shared = halves.groupBy("half").count().where(F.col("count") > 1).select("half")
     return (
         halves.join(scratch.store(shared), "half", "left_semi")
+        .join(classes.select("key", "size", "right"), "key")
         .select("key", "size", "half", F.explode("right").alias("other_half"))
         .select(F.xxhash64("half", "other_half").alias("bucket"), "key", "size")
     )
