@@ -61,7 +61,8 @@ def apply_quality_rules(
     """The rows that ``judge_quality`` keeps, with all their columns and without frequent lines."""
     verdict = F.struct("kept", "removed_lines").alias("verdict")
     touched = _verdicts(docs, host, rules).where(~F.col("kept") | (F.size("removed_lines") > 0))
-    rows, found = with_finding(docs, touched.select(*IDENTITY, verdict).distinct(), "verdict")
+    findings = keep(touched.select(*IDENTITY, verdict).distinct(), "quality-findings")
+    rows, found = with_finding(docs, findings, "verdict")
     return (
         rows.where(F.coalesce(F.col(found)["kept"], F.lit(True)))
         .withColumn("text", without_lines(F.col("text"), F.col(found)["removed_lines"]))
