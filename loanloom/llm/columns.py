@@ -10,15 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.columns import quoted, require_columns
-from loanloom.runtime.sizes import fits_broadcast
+from loanloom.llm.scratch import broadcast_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents are ordered by these two: the id, and a hash that tells the texts of one id apart.
 IDENTITY = ["owner", "variant"]
 # The ``owner`` of a document without an id, which so comes after all others.
 NO_ID = 2**63 - 1
-# Stored findings up to this size are broadcast, since the other way is to shuffle all texts.
-_BROADCAST_BYTES = 16 << 20
 
 
 def identity() -> list[Column]:
@@ -43,9 +41,7 @@ def with_finding(docs: DataFrame, findings: DataFrame, value: str) -> tuple[Data
     or null.
     """
     key, name = unused_name("_document", docs.columns), unused_name("_finding", docs.columns)
-    found = findings.select(F.struct(*IDENTITY).alias(key), F.col(value).alias(name))
-    if fits_broadcast(findings, _BROADCAST_BYTES):
-        found = F.broadcast(found)
+    found = broadcast_if_small(findings).select(F.struct(*IDENTITY), value).toDF(key, name)
     joined = docs.withColumn(key, F.struct(*identity())).join(found, key, "left")
     return joined.select(*map(quoted, docs.columns), name), name
 

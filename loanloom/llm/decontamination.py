@@ -12,13 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.columns import IDENTITY, identified, text_or_empty, with_finding
-from loanloom.llm.scratch import Scratch, keep
-from loanloom.runtime.sizes import fits_broadcast
+from loanloom.llm.scratch import Scratch, broadcast_if_small, keep
 
 _TOKEN = r"[\p{L}\p{M}]+|\d+(?:[.,]\d+)*+"
 # A template holds the hash of each ordinary word, and one of these for each slot.
 _NUMBER, _UNIT, _NAME = 1, 2, 3
-_BROADCAST_BYTES = 32 << 20
 
 # English number words, and units of length, weight, volume, time and money.
 _NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
@@ -85,13 +83,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
         wanted = scratch.store(_item_windows(benchmark, matching))
         widths = wanted.select("width").distinct().collect()
         widths = F.lit([row.width for row in widths] or [matching.window])
-        if fits_broadcast(wanted, _BROADCAST_BYTES):
-            wanted = F.broadcast(wanted)
         offered = _windows(_templates(identified(docs)).withColumn("width", F.explode(widths)))
         offered = offered.select(
             *IDENTITY, "key", F.col("start").alias("found_at"), F.col("values").alias("found")
         )
-        passages = _consistent_passages(offered.join(wanted, "key"))
+        passages = _consistent_passages(offered.join(broadcast_if_small(wanted), "key"))
         return keep(_contaminated(passages, matching), "leaks")
 
 

@@ -3,13 +3,16 @@
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.runtime import filesystem
 from loanloom.runtime.session import session_settings
+from loanloom.runtime.sizes import fits_broadcast
 from loanloom.runtime.workspace import new_folder
 
 # A written table replaces the shuffles that led to it, so their disk is given back at once.
 _WHILE_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BROADCAST_BYTES = 16 << 20
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -25,6 +28,14 @@ def keep(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, purpose))
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of up to 16 MB for a broadcast; a larger one is joined by a shuffle.
+
+    This is for joins whose other side is a whole corpus, where a broadcast saves the most.
+    """
+    return F.broadcast(stored) if fits_broadcast(stored, _BROADCAST_BYTES) else stored
+
+
 class Scratch:
     """The tables that one operator needs only while it runs. Leaving the block removes them."""
 

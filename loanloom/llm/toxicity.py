@@ -15,11 +15,11 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import Ragged, Words, offsets_of, scrambled, text_slices
-from loanloom.llm.scratch import Scratch
+from loanloom.llm.scratch import Scratch, broadcast_if_small
 from loanloom.llm.tasks import Batches, map_batches, map_values
 
 # The score from which a text counts as toxic.
@@ -63,6 +63,7 @@ _CLEAN_PER_TOXIC = 9
 _HALVING_WORDS = 100
 _LEAST_TOXIC_CONTEXTS = 5
 _STEM_LETTERS = range(3, 9)
+_EVERY_WORD = "*"
 _LEARNING_SLICE_BYTES = 1 << 22
 
 
@@ -244,7 +245,7 @@ def learn_lexicon(
     examples of both kinds the lexicon is empty, and every text scores 0.
     """
     examples = examples.select("text", F.col("toxic").cast("boolean")).dropna(subset=["toxic"])
-    weights = _learn_weights(_word_uses(examples), max_terms, min_weight)
+    weights = _learn_weights(examples, max_terms, min_weight)
     if not weights:
         return Lexicon(weights)
     phrases = (
@@ -257,85 +258,89 @@ def learn_lexicon(
     return Lexicon(weights, [row.phrase for row in phrases.take(max_terms)])
 
 
-def _word_uses(examples: DataFrame) -> DataFrame:
-    """Each word's ``toxic`` and ``clean`` use, in which short texts count more than long ones.
+def _learn_weights(examples: DataFrame, max_terms: int, min_weight: float) -> dict[str, float]:
+    """Find candidates in the toxic examples, and count only those in the many clean ones."""
+    toxic, clean = F.col("toxic"), F.coalesce("clean", F.lit(0.0))
+    # A toxic use between the same two neighbours counts once, so that the many copies of one
+    # toxic text do not taint all its words.
+    toxic_uses = _word_uses(examples.where(toxic), in_context=True)
+    candidates = (
+        _as_terms(toxic_uses.groupBy("word", "context").agg(F.max("use").alias("use")))
+        .groupBy("term")
+        .agg(F.sum("use").alias("toxic"), F.count("*").alias("contexts"))
+        .where((F.col("contexts") >= _LEAST_TOXIC_CONTEXTS) & (toxic / (toxic + 1) >= min_weight))
+    )
+    with Scratch(examples.sparkSession, "lexicon") as scratch:
+        candidates = scratch.store(candidates)
+        clean_uses = (
+            _as_terms(_word_uses(examples.where(~toxic), in_context=False))
+            .join(broadcast_if_small(candidates), "term", "left_semi")
+            .groupBy("term")
+            .agg(F.sum("use").alias("clean"))
+        )
+        terms = scratch.store(candidates.join(clean_uses, "term", "left"))
+        everything = terms.where(F.col("term") == _EVERY_WORD).first()
+        if not everything or not everything.clean:
+            return {}
+        balance = _CLEAN_PER_TOXIC * everything.toxic / everything.clean
+        weighted = terms.withColumn("weight", toxic / (toxic + balance * clean + 1))
+        telling = weighted.where(F.col("weight") >= min_weight)
+        return _without_needless_stems(telling.orderBy(toxic.desc(), "term").take(max_terms))
+
+
+def _word_uses(examples: DataFrame, in_context: bool) -> DataFrame:
+    """The ``use`` of each ``word``, in which short texts count more than long ones.
 
-    A toxic use between the same two neighbours counts once, so that the many copies of one toxic
-    text do not taint all its words.
+    It is the greatest in each ``context`` of two neighbours, or else the sum over all of them.
     """
     folder = Folder()
 
-    def uses(rows: pa.RecordBatch) -> pa.Table:
-        folded = pa.array(folder.fold(rows["text"].to_pylist()))
-        hashed = Words(folded).hashes()
+    def uses(texts: pa.Array) -> pa.Table:
+        folded = pa.array(folder.fold(texts.to_pylist()))
         words = pc.ascii_split_whitespace(folded).flatten()
-        words = words.filter(pc.not_equal(words, ""))
-        hashes, sizes = hashed.values, hashed.sizes
-        toxic = np.repeat(rows["toxic"].to_numpy(zero_copy_only=False), sizes)
+        offsets, hashes = Words(folded).hashes()
+        sizes = np.diff(offsets)
         before, after = np.roll(hashes, 1), np.roll(hashes, -1)
-        before[hashed.offsets[:-1][sizes > 0]] = after[hashed.offsets[1:][sizes > 0] - 1] = 0
+        before[offsets[:-1][sizes > 0]] = after[offsets[1:][sizes > 0] - 1] = 0
         table = pa.table(
             {
-                "word": words,
-                "context": pa.array((scrambled(before) + after).view(np.int64), mask=~toxic),
+                "word": words.filter(pc.not_equal(words, "")),
+                "context": (scrambled(before) + after).view(np.int64) * in_context,
                 "use": np.repeat(_HALVING_WORDS / (sizes + _HALVING_WORDS), sizes),
             }
         )
         grouped = table.group_by(["word", "context"], use_threads=False)
-        return grouped.aggregate([("use", "max"), ("use", "sum")])
+        reduced = grouped.aggregate([("use", "max" if in_context else "sum")])
+        return reduced.rename_columns(table.column_names)
 
     def all_uses(batches: Batches) -> Batches:
         for batch in batches:
             for part in text_slices(batch["text"], _LEARNING_SLICE_BYTES):
-                yield from uses(batch[part]).to_batches()
-
-    schema = "word string, context bigint, use_max double, use_sum double"
-    is_toxic = F.col("context").isNotNull()
-    return (
-        map_batches(examples, all_uses, schema)
-        .groupBy("word", "context")
-        .agg(
-            F.max(F.when(is_toxic, F.col("use_max")).otherwise(0.0)).alias("toxic"),
-            F.sum(F.when(is_toxic, 0.0).otherwise(F.col("use_sum"))).alias("clean"),
-        )
-    )
+                yield from uses(batch["text"][part]).to_batches()
 
+    return map_batches(examples.select("text"), all_uses, "word string, context bigint, use double")
 
-def _learn_weights(uses: DataFrame, max_terms: int, min_weight: float) -> dict[str, float]:
-    word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
-    stems = [
+
+def _as_terms(uses: DataFrame) -> DataFrame:
+    """Each use under its word, under each stem of that word, and under ``_EVERY_WORD``."""
+    word = F.col("word")
+    stems = (
         F.when(F.length(word) >= letters, F.concat(F.left(word, F.lit(letters)), F.lit("*")))
-        for letters in (0, *_STEM_LETTERS)
-    ]
-    terms = (
-        uses.select(F.explode(F.array(word, *stems)).alias("term"), toxic, clean)
-        .dropna(subset=["term"])
-        .groupBy("term")
-        .agg(
-            F.sum(toxic).alias("toxic"),
-            F.sum(clean).alias("clean"),
-            F.count_if(toxic > 0).alias("contexts"),
-        )
-        .where(F.col("contexts") >= _LEAST_TOXIC_CONTEXTS)
+        for letters in _STEM_LETTERS
     )
-    with Scratch(uses.sparkSession, "lexicon") as scratch:
-        terms = scratch.store(terms)
-        everything = terms.where(F.col("term") == "*").first()
-        if not everything or not everything.clean:
-            return {}
-        balance = _CLEAN_PER_TOXIC * everything.toxic / everything.clean
-        found = (
-            terms.withColumn("weight", toxic / (toxic + balance * clean + 1))
-            .where(F.col("weight") >= min_weight)
-            .orderBy(toxic.desc(), "term")
-            .take(max_terms)
-        )
-    # A stem is worth having only if it covers clearly more than any one longer term does.
+    term = F.explode(F.array(word, *stems, F.lit(_EVERY_WORD))).alias("term")
+    return uses.select(term, "use").dropna(subset=["term"])
+
+
+def _without_needless_stems(most_used_first: Sequence[Row]) -> dict[str, float]:
+    """A stem is worth having only if it covers clearly more than any one longer term does."""
     longer: dict[str, float] = {}
-    for row in found:
-        for letters in range(len(row.term.rstrip("*")) + (not row.term.endswith("*"))):
+    for row in most_used_first:
+        shorter = len(row.term) - 1 if row.term.endswith("*") else len(row.term) + 1
+        for letters in range(shorter):
             longer.setdefault(f"{row.term[:letters]}*", row.toxic)
-    return {row.term: row.weight for row in found if row.toxic > 1.25 * longer.get(row.term, 0)}
+    needed = (row for row in most_used_first if row.toxic > 1.25 * longer.get(row.term, 0))
+    return {row.term: row.weight for row in needed}
 
 
 def _matches_in_context(examples: DataFrame, matcher: Matcher) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.errors import InputError
-from loanloom.llm.scratch import Scratch, keep
-from loanloom.runtime.sizes import fits_broadcast
+from loanloom.llm.scratch import Scratch, broadcast_if_small, keep
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -26,7 +25,6 @@ _START, _END = "^", "$"
 _ALPHABET_SIZE = len(_UPPER) + len(_SIGNS) + 3
 _CALIBRATION_FOLDS = 5
 _LEAST_VARIANCE = 1e-4
-_BROADCAST_BYTES = 16 << 20
 
 
 class Rule(NamedTuple):
@@ -60,9 +58,8 @@ def judge_urls(
     with Scratch(pages.sparkSession, "url-models") as scratch:
         urls = scratch.store(_ruled(pages, rules))
         grams = urls.select("row", "ruling", "calibrates", _grams(order).alias("gram"))
-        ratios = scratch.store(_log_ratios(scratch.store(_gram_counts(grams)), order))
-        if fits_broadcast(ratios, _BROADCAST_BYTES):
-            ratios = F.broadcast(ratios)
+        counts = scratch.store(_gram_counts(grams))
+        ratios = broadcast_if_small(scratch.store(_log_ratios(counts, order)))
         evidence = grams.join(ratios, "gram").groupBy("row").agg(F.avg("ratio").alias("log_ratio"))
         scored = keep(urls.drop("url").join(evidence, "row"), "url-scores")
     probability = _calibrated(scored)

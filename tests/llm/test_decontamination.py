@@ -1,6 +1,6 @@
 """Benchmark items are found literally and with other values, and other texts are left alone."""
 
-from loanloom.llm import columns, decontamination
+from loanloom.llm import scratch
 from loanloom.llm.decontamination import drop_contaminated, find_leaks
 from loanloom.llm.queries import benchmark_leaks
 from tests.llm.corpus import bag, documents, odd_rows, sentence, table_rows, with_clashing_columns
@@ -57,8 +57,7 @@ def test_short_items_match_whole_and_rows_of_numbers_only_literally(spark):
 
 
 def test_odd_rows_when_nothing_fits_a_broadcast(spark, as_on_a_cluster, monkeypatch):
-    for module in (columns, decontamination):
-        monkeypatch.setattr(module, "_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(scratch, "_BROADCAST_BYTES", 0)
     leaking = [(5, QUESTION), (None, QUESTION), *[(8, sentence(3, 30_000) + " " + QUESTION)] * 2]
     docs = with_clashing_columns(documents(spark, odd_rows() + leaking))
     items = with_clashing_columns(benchmark(spark, QUESTION).union(benchmark(spark, QUESTION)))
