@@ -1,6 +1,7 @@
 """The reporting job, run on each delivery as it arrives."""
 
 import uuid
+from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +10,23 @@ from pyspark.sql.streaming import StreamingQuery
 from loanloom.columns import ACCOUNT
 from loanloom.operators.conform import conform, source_fields
 from loanloom.operators.lookups import MASTER, Tables
-from loanloom.operators.report import DEFAULT_SOURCE_CODE, report_rows
+from loanloom.operators.report import DEFAULT_SOURCE_CODE, loan_report
 from loanloom.operators.routing import accepted_loans, exception_loans
 from loanloom.runtime.session import run_together
 from loanloom.runtime.sizes import fits_broadcast
-from loanloom.runtime.workspace import materialize
 from loanloom.sinks.buckets import KeyedCopy
 from loanloom.sinks.control_files import EXCEPTION_COUNT, REPORT_COUNT, SOURCE_COUNT, ControlFiles
 from loanloom.sinks.files import write_csv, write_parquet
 from loanloom.streaming.runner import DELIVERY, StreamJob
 
 
+def _hold(rows: DataFrame, until: ExitStack) -> DataFrame:
+    """Compute ``rows`` once, which also gives their true size. A lost part is computed again."""
+    until.callback(rows.unpersist)
+    rows.persist().count()
+    return rows
+
+
 class ReportingStream(StreamJob):
     """Appends to ``staging``, ``exceptions`` and ``report`` under ``path``.
 
@@ -60,27 +67,20 @@ class ReportingStream(StreamJob):
             self._master = KeyedCopy(master.entries, ACCOUNT, name)
         return super().start(extract, **trigger)
 
-    def tables_for(self, loans: DataFrame) -> Tables:
-        """The lookups, with a large master cut down to the accounts of ``loans``."""
-        if not self._master:
-            return self._tables
-        entries = materialize(self._master.matching(loans), "master-rows")
-        return {**self._tables, MASTER: replace(self._tables[MASTER], entries=entries)}
-
     def store(self, rows: DataFrame, delivery: int) -> None:
-        try:
+        with ExitStack() as held:
             # Reading all of the delivery first lets a bad file stop it before any output.
-            rows.persist().count()
-            self._write(rows, delivery)
-        finally:
-            rows.unpersist()
+            rows, tables = _hold(rows, held), dict(self._tables)
+            if self._master:
+                entries = _hold(self._master.matching(accepted_loans(rows)), held)
+                tables[MASTER] = replace(tables[MASTER], entries=entries)
+            self._write(rows, tables, delivery)
 
-    def _write(self, rows: DataFrame, delivery: int) -> None:
+    def _write(self, rows: DataFrame, tables: Tables, delivery: int) -> None:
         exceptions, staging, report = (
             self._folder(output, delivery) for output in ("exceptions", "staging", "report")
         )
-        accepted = accepted_loans(rows)
-        reported = report_rows(accepted, self.tables_for(accepted), self._source_code)
+        reported = loan_report(rows, tables, self._source_code)
         writes = {
             EXCEPTION_COUNT: lambda: write_csv(exception_loans(rows), exceptions),
             SOURCE_COUNT: lambda: write_csv(conform(rows), staging),
