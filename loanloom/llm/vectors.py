@@ -7,7 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from loanloom.llm.tasks import Batches, map_batches
+from loanloom.runtime.sizes import shuffle_partitions
 
+_TASKS_PER_CORE = 8
 _SECTION_BYTES = 1 << 17
 _BITS_PER_KEY = 32
 _MOST_FILTER_BITS = 1 << 30
@@ -22,9 +24,11 @@ def combine_vectors(
 ) -> np.ndarray:
     """Combine the vectors that ``vector_of`` makes of each partition of ``rows``.
 
-    The vectors are cut into sections that different tasks combine, so only one vector is ever
-    collected, whatever the number of partitions. Zero must be neutral for ``operation``.
+    The number of vectors follows the cluster and not the data. They are cut into sections that
+    different tasks combine, so only one is ever collected. Zero must be neutral for ``operation``.
     """
+    spark = rows.sparkSession
+    tasks = max(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     step = _SECTION_BYTES // np.dtype(dtype).itemsize
     schema = "start bigint, section binary"
 
@@ -44,7 +48,7 @@ def combine_vectors(
             yield pa.record_batch({"start": [start], "section": [total.tobytes()]})
 
     result = np.zeros(length, dtype)
-    sections = map_batches(rows, cut, schema).repartition("start")
+    sections = map_batches(rows.coalesce(tasks), cut, schema).repartition("start")
     for start, section in map_batches(sections, combine, schema).collect():
         result[start : start + step] = np.frombuffer(section, dtype)
     return result

@@ -9,9 +9,12 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from loanloom.errors import InputError
+from loanloom.llm import warc
 from loanloom.llm.queries import archived_pages
+from loanloom.llm.tasks import map_batches
 from loanloom.llm.warc import quarantined_gaps, read_archives, restore_pages, write_archives
 from loanloom.llm.warc_format import Gap, Record, SalvageReader, record_bytes
 from tests.comparison import assert_matches_statement
@@ -117,6 +120,21 @@ def test_a_damaged_archive_reports_its_gap_and_its_orphaned_revisits(spark, tmp_
     assert bag(restored) == [(2, None, None), (3, b"b", None)]
 
 
+def test_a_task_that_fails_while_writing_leaves_no_record_twice(spark, tmp_path, monkeypatch):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    def unreliably(rows, write, schema):
+        return map_batches(rows, lambda batches: fail_at_first(write(batches)), schema)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(warc, "map_batches", unreliably)
+        write_archives(spark.createDataFrame(PAGES[:9], SCHEMA).coalesce(2), str(tmp_path))
+    assert read_archives(spark, str(tmp_path)).count() == 9
+
+
 def test_no_pages_give_no_records_and_a_used_folder_is_refused(spark, tmp_path):
     nothing = spark.createDataFrame([], SCHEMA)
     assert write_archives(nothing, str(tmp_path)).isEmpty()
