@@ -6,6 +6,8 @@ one stage. Null and empty texts pass every filter and get no tokens. Repeated ro
 columns beyond those of ``documents`` are carried along until the last stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from loanloom.llm.minhash import Banding, drop_near_duplicates
 from loanloom.llm.queries import default_tokenizer, learned_lexicon
 from loanloom.llm.scratch import write_table
 from loanloom.llm.toxicity import drop_toxic
-from loanloom.runtime.workspace import new_folder
+from loanloom.runtime.session import build_session
+from loanloom.runtime.workspace import discard_working_folders, new_folder
 from loanloom.sources.tables import read_table
 
 
@@ -69,3 +72,22 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline as a job, and say how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the results of the stages")
+    arguments = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    try:
+        run(spark, arguments.data_dir, arguments.output)
+    finally:
+        discard_working_folders(spark)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{arguments.output}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()
