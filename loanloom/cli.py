@@ -29,6 +29,7 @@ _OPTION_HELP = {
     "legacy_decimals": "write Parquet decimals as old Hive readers expect them",
     "name": "the table's name in the catalog",
     "store": "a new folder for the model, summary or quarantine that the query makes",
+    "rows_per_file": "the most rows in one file",
     "max_files": "the most files per delivery",
     "every": "keep running and look for files at this interval, such as '5 minutes'",
 }

@@ -23,6 +23,7 @@ from loanloom.plans.incremental import IncrementalReport
 from loanloom.plans.month_end import write_pack
 from loanloom.plans.paths import refuse_overlaps
 from loanloom.plans.recovery import audit_delivery, expected_totals
+from loanloom.plans.upkeep import ROWS_PER_FILE, Upkeep, accounts_past_retention
 from loanloom.plans.views import register_views
 from loanloom.quality.comparison import differing_rows
 from loanloom.quality.gate import check_batches
@@ -148,6 +149,20 @@ def load_batch(
     return f"rows written for {batch}: {rows}"
 
 
+def compact(spark: SparkSession, table: str, *, rows_per_file: int = ROWS_PER_FILE) -> str:
+    """Merge the files of each date of a report table into as few as the limit allows."""
+    upkeep = Upkeep(spark, table)
+    before = sum(row.files_before for row in upkeep.compact(rows_per_file).collect())
+    return f"{before} files became {upkeep.files().count()}"
+
+
+def purge(spark: SparkSession, extract: str, table: str, closed_before: date) -> str:
+    """Delete from a report table the accounts that the extract shows as closed before a date."""
+    due = accounts_past_retention(_records(spark, extract), closed_before)
+    account = Upkeep(spark, table).purge(due).collect()
+    return f"rows deleted: {sum(row.rows_purged for row in account)}"
+
+
 def append_report(
     spark: SparkSession,
     extract: str,

@@ -1,6 +1,7 @@
 """What a loan's status code and dates say about it."""
 
 from dataclasses import dataclass
+from datetime import date
 from functools import cache
 
 from pyspark.sql import Column
@@ -14,7 +15,9 @@ CLOSED_STATUSES = ("10", "97", "98", "99")
 LEGACY_CLOSED_STATUSES = ("2",)
 # The opening date of a loan that was never opened.
 NEVER_OPENED = "9999-01-01"
-# The year of the filler that stands in for an unknown expiry date.
+# The filler for a closing or expiry date that the source does not know.
+UNKNOWN_DATE = date(1900, 1, 1)
+# The year of the other filler that stands in for an unknown expiry date.
 _FILLER_YEAR = 9999
 
 # Where a row goes. Rows that are neither exceptions nor accepted are only staged.

@@ -21,7 +21,7 @@ WITH agreed AS (
 SELECT loans.* EXCLUDE (record_id, published_at, route, no_loan),
        if(no_loan, NULL, dm9_status) AS dm9_status,
        if(no_loan, NULL, dm9_status_date) AS dm9_status_date,
-       no_loan AS unnumbered,
+       no_loan AS unidentified,
        agreed.* EXCLUDE (record_id),
        'SRC' AS SOURCE_CODE
 FROM loans

@@ -23,7 +23,7 @@ def one_row_per_loan(
     """Each live or closed snapshot with the master state of its date and its decoded codes.
 
     Records without an account number, or under a placeholder, are different loans. Each accepted
-    one is kept once per record id, marked as ``unnumbered`` and without a master state. A code on
+    one is kept once per record id, marked as ``unidentified`` and without a master state. A code on
     which a lookup contradicts itself stays undecoded, rather than being guessed.
     """
     is_numbered = names_a_loan(F.col(ACCOUNT))
@@ -32,7 +32,7 @@ def one_row_per_loan(
         opened.select(*CONFORMED_COLUMNS), tables[MASTER], one_row_per_day=True
     )
     others = records.where(~is_numbered & Routing.of_conformed().accepted)
-    unnumbered = last_in_group(others, [RECORD_ID], [PUBLISHED_AT]).select(*CONFORMED_COLUMNS)
-    loans = numbered.unionByName(unnumbered, allowMissingColumns=True)
+    unidentified = last_in_group(others, [RECORD_ID], [PUBLISHED_AT]).select(*CONFORMED_COLUMNS)
+    loans = numbered.unionByName(unidentified, allowMissingColumns=True)
     codes = {lookup: table.unambiguous() for lookup, table in tables.items() if lookup != MASTER}
-    return report_rows(loans.withColumn("unnumbered", ~is_numbered), codes, source_code)
+    return report_rows(loans.withColumn("unidentified", ~is_numbered), codes, source_code)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.columns import ACCOUNT, BALANCE, BATCH, RECORD_ID
-from loanloom.functions.money import total
+from loanloom.functions.money import TOTAL_TYPE, or_zero, total
 from loanloom.functions.publication import is_late
 from loanloom.functions.status import ROUTE, route
 from loanloom.operators.conform import PUBLICATION_STAMPS, batch_date, conform
@@ -21,6 +21,7 @@ from loanloom.plans.legacy import run_legacy_job
 from loanloom.plans.month_end import pack_contents, write_pack
 from loanloom.plans.paths import TWO_FILES, JobOptions
 from loanloom.plans.recovery import audit_delivery, expected_counts, expected_totals, rebuild_report
+from loanloom.plans.release_history import report_by_release
 from loanloom.plans.reporting import (
     ReportingJob,
     export_exceptions,
@@ -28,12 +29,16 @@ from loanloom.plans.reporting import (
     read_report_tables,
     run_reporting_job,
 )
+from loanloom.plans.upkeep import ROWS_PER_FILE, Upkeep, accounts_past_retention
 from loanloom.runtime.workspace import new_folder
 from loanloom.sinks.control_files import EXCEPTION_COUNT, REPORT_COUNT, SOURCE_COUNT, ControlFiles
+from loanloom.sinks.files import write_parquet
 from loanloom.sinks.report_table import ReportTable
 from loanloom.sources.delimited import read_delivery
 from loanloom.sources.loads import DEFAULT_CUTOFFS, published_between, split_into_loads
+from loanloom.sources.lookup_files import read_file_folder, write_file_folder
 from loanloom.sources.tables import (
+    LOOKUP_FILES,
     TEXT_EXTRACT,
     read_extract,
     read_lookups,
@@ -173,6 +178,62 @@ def batch_date_reload(spark: SparkSession, data_dir: str, batch: date | None = N
     )
 
 
+def report_table_compaction(
+    spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Store the report as daily deliveries would, merge its files, and summarise each date."""
+    stamped = accepted_loans(read_extract(spark, data_dir), PUBLICATION_STAMPS)
+    report = report_rows(stamped, read_lookups(spark, data_dir, REPORT_LOOKUPS))
+    table = ReportTable(spark, new_folder(spark, "report-table"))
+    table.publish_by_day(report)
+    upkeep = Upkeep(spark, table.path, report.drop(*PUBLICATION_STAMPS).schema)
+    before = upkeep.compact(rows_per_file)
+    measures = {
+        "row_count": F.count("*"),
+        "balance_total": total(BALANCE),
+        "files_after": F.count_distinct("_metadata.file_path"),
+    }
+    after = upkeep.rows().groupBy(BATCH).agg(*(m.alias(name) for name, m in measures.items()))
+    return after.join(before, BATCH).select(
+        BATCH, "row_count", "balance_total", "files_before", "files_after"
+    )
+
+
+def report_retention_purge(
+    spark: SparkSession, data_dir: str, closed_before: date = date(2024, 7, 1)
+) -> DataFrame:
+    """Store the report, delete the accounts that closed long ago, and account for each date."""
+    tables = read_lookups(spark, data_dir, REPORT_LOOKUPS)
+    report = loan_report(read_extract(spark, data_dir), tables)
+    table = ReportTable(spark, new_folder(spark, "report-table"))
+    table.publish(report)
+    upkeep = Upkeep(spark, table.path, report.schema)
+    purged = upkeep.purge(accounts_past_retention(read_records(spark, data_dir), closed_before))
+    left = upkeep.rows().groupBy(BATCH).agg(F.count("*").alias("rows"), total(BALANCE).alias("sum"))
+    return purged.join(left, BATCH, "left").select(
+        BATCH,
+        "rows_before",
+        "rows_purged",
+        "accounts_purged",
+        or_zero("rows").alias("rows_after"),
+        "balance_purged",
+        or_zero("sum").cast(TOTAL_TYPE).alias("balance_after"),
+    )
+
+
+def lookup_release_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the report with each batch decoded by the lookup files of its date."""
+    folder = new_folder(spark, "backfill")
+    write_file_folder(read_table(spark, data_dir, LOOKUP_FILES), f"{folder}/releases")
+    report = report_by_release(
+        accepted_loans(read_extract(spark, data_dir)),
+        read_lookups(spark, data_dir, REPORT_LOOKUPS),
+        read_file_folder(spark, f"{folder}/releases"),
+    )
+    write_parquet(report, f"{folder}/report")
+    return spark.read.parquet(f"{folder}/report")
+
+
 def incremental_report_load(
     spark: SparkSession, data_dir: str, cutoffs: tuple[date, date] = DEFAULT_CUTOFFS
 ) -> DataFrame:

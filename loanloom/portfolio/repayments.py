@@ -1,6 +1,5 @@
 """When the book's capital comes back: on schedule, or early."""
 
-from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from loanloom.columns import BATCH, CAPITAL, EXPIRY_DATE, FINANCE_TYPE
 from loanloom.functions.money import TOTAL_TYPE, or_zero, total
 from loanloom.functions.months import months_to_expiry
-from loanloom.functions.status import CLOSED, LIVE, STATE, in_state, known_expiry
+from loanloom.functions.status import CLOSED, LIVE, STATE, UNKNOWN_DATE, in_state, known_expiry
 from loanloom.operators.snapshots import (
     NEXT_DATE,
     account_timeline,
@@ -18,8 +17,6 @@ from loanloom.operators.snapshots import (
     snapshots,
 )
 
-# Besides the year 9999, the source fills an unknown expiry with this date.
-_NO_EXPIRY = date(1900, 1, 1)
 _CENT = Decimal("0.01")
 
 
@@ -56,7 +53,7 @@ def scheduled_repayments(records: DataFrame) -> DataFrame:
     any is spread over months.
     """
     term, cents = F.col("term"), (100 * F.col(CAPITAL)).cast("bigint")
-    months_left = F.when(known_expiry() != _NO_EXPIRY, F.greatest(months_to_expiry(), F.lit(1)))
+    months_left = F.when(known_expiry() != UNKNOWN_DATE, F.greatest(months_to_expiry(), F.lit(1)))
     parts = F.coalesce(term, F.lit(1))
     terms = (
         snapshots(last_batch(records), FINANCE_TYPE, CAPITAL, months_left.alias("term"))

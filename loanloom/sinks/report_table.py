@@ -3,8 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from loanloom.columns import BATCH
+from loanloom.columns import BATCH, PUBLISHED_AT, RECORD_ID
 from loanloom.runtime.filesystem import qualified
 from loanloom.sinks.files import counted, decimal_layout
 
@@ -39,6 +40,13 @@ class ReportTable:
             else:
                 writer.option("path", self.path).saveAsTable(self.name)
 
+    def publish_by_day(self, stamped: DataFrame) -> None:
+        """``publish`` with the files that daily deliveries would leave, given the rows' stamps."""
+        day = F.unix_date(F.col(PUBLISHED_AT).cast("date"))
+        days = [number for (number,) in stamped.select(day).distinct().collect()] or [0]
+        place = (F.array_position(F.lit(days), day) - 1).cast("int")
+        self.publish(stamped.repartitionById(len(days), place).drop(RECORD_ID, PUBLISHED_AT))
+
     def replace_batch(self, report: DataFrame, batch: date) -> int:
         """Replace or add one date's folder with that date's rows of ``report``, and count them.
 

@@ -6,8 +6,9 @@ own, so they are split with column expressions rather than read under one schema
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanloom.columns import CONFORMED_COLUMNS, FINANCE_TYPE, PRODUCT, STATUS, TYPE_CODE
 from loanloom.functions.delimiting import fields_of, lines_of
@@ -21,6 +22,19 @@ KEY_COLUMNS = {
     PRODUCT: "product_code",
 }
 _LOADED_COLUMNS = (*dict.fromkeys(KEY_COLUMNS.values()), "payload")
+_FOLDER_LEVELS = {"lookup_name": "string", "received_on": "date", "file_id": "bigint"}
+
+
+def write_file_folder(files: DataFrame, folder: str) -> None:
+    """Store each file's content as a CSV file under ``lookup_name=/received_on=/file_id=``."""
+    files.select(*_FOLDER_LEVELS, "content").write.partitionBy(*_FOLDER_LEVELS).text(folder)
+
+
+def read_file_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files in a folder that is laid out as by ``write_file_folder``, one per row."""
+    levels = ", ".join(map(" ".join, _FOLDER_LEVELS.items()))
+    files = spark.read.text(folder, wholetext=True).withColumnRenamed("value", "content")
+    return files.to(StructType.fromDDL(f"{levels}, content string"))
 
 
 def per_lookup(value_of: Callable[[Lookup], Column]) -> Column:

@@ -40,6 +40,8 @@ def test_on_odd_tables(odd_table_checks, name):
         "lookup_header_check",
         "lookup_file_load",
         "lookup_release_impact",
+        "lookup_release_backfill",
+        "report_retention_purge",
         "account_snapshots",
         "account_lineage",
     ],
@@ -73,6 +75,9 @@ def test_with_shuffled_joins_and_hot_keys(spark, odd_dir, name):
         "exception_export",
         "report_from_staging",
         "report_table_publish",
+        "report_table_compaction",
+        "report_retention_purge",
+        "lookup_release_backfill",
         "lookup_release_impact",
         "account_lineage",
         "status_projection",

@@ -286,7 +286,7 @@ def test_the_book(results, name):
     assert results[name].result() == [tuple(map(near, row)) for row in EXPECTED[name]]
 
 
-def test_every_unnumbered_loan_reaches_the_trusted_total(spark):
+def test_every_unidentified_loan_reaches_the_trusted_total(spark):
     suspense = [record("99999999999", capod121=Decimal(amount)) for amount in (1, 2, 4)]
     loans = records(
         spark,
@@ -299,7 +299,7 @@ def test_every_unnumbered_loan_reaches_the_trusted_total(spark):
     )
     states = [(padded(account), "OK", JAN) for account in ("1", "99999999999")]
     report = one_row_per_loan(loans, {MASTER: MASTER.bind(table(spark, "account_master", states))})
-    assert tuples(report, "ACCOUNT_BALANCE", "unnumbered", "dm9_status") == [
+    assert tuples(report, "ACCOUNT_BALANCE", "unidentified", "dm9_status") == [
         *((amount, True, None) for amount in (1, 2, 4, 8)),
         (16, False, "OK"),
     ]
