@@ -263,6 +263,8 @@ COMMANDS = (
     audit,
     compare,
     load_batch,
+    compact,
+    purge,
     append_report,
     merge_accounts,
     merge_history,

@@ -12,6 +12,7 @@ from loanloom.history.derived_tables import STATUS_HISTORY, DerivedTable
 from loanloom.plans.data_folder import reporting_paths
 from loanloom.plans.reporting import run_reporting_job
 from loanloom.sinks.control_files import REPORT_COUNT, ControlFiles
+from loanloom.sinks.report_table import ReportTable
 from loanloom.streaming.monitors import ControlTotals
 from tests.comparison import assert_matches_statement
 from tests.rows import (
@@ -23,6 +24,7 @@ from tests.rows import (
     as_text,
     padded,
     record,
+    records,
     tuples,
     write_tables,
 )
@@ -184,3 +186,11 @@ def test_query_keeps_what_it_stores_where_it_is_asked_to(spark, run, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "kept")), "capod121") == [("1,5",)]
     with pytest.raises(SystemExit, match="stores no"):
         run("query", "route_loans", data, tmp_path / "routes", "--store", tmp_path / "other")
+
+
+def test_report_table_is_compacted_and_purged(spark, run, load, tmp_path):
+    rows = [record("1", acstd121=99), record("2", published_at=datetime(2024, 2, 9))]
+    table = tmp_path / "report"
+    ReportTable(spark, str(table)).publish_by_day(records(spark, *rows))
+    assert run("compact", table, "--rows-per-file", 5) == "2 files became 1"
+    assert run("purge", load("extract", *rows), table, FEB) == "rows deleted: 1"
