@@ -153,26 +153,32 @@ def _consistent_passages(hits: DataFrame) -> DataFrame:
     """The item positions that each alignment of an item with a document covers.
 
     Wherever the item repeats a value the document must repeat its own, and two names of the item
-    must stay two names.
+    must stay two names. Where that fails, only the windows that were copied word for word count.
     """
-    cell = F.col("cell")
-    slot = F.when(_is_slot(cell["codes"]), cell)
+    cell, position = F.col("cell"), F.col("start") + F.col("step")
     slots = F.col("slots")
     names = F.filter(slots, lambda entry: entry["codes"] == _NAME)
+    consistent = _all_differ(slots["values"]) & _all_differ(names["found"])
+    changed = F.size(F.filter(slots, lambda entry: entry["values"] != entry["found"]))
     return (
-        hits.where(~F.col("literal") | (F.col("values") == F.col("found")))
+        hits.withColumn("verbatim", F.col("values") == F.col("found"))
+        .where(~F.col("literal") | F.col("verbatim"))
         .select("*", F.posexplode(F.arrays_zip("codes", "values", "found")).alias("step", "cell"))
         .groupBy(*IDENTITY, "item", "item_id", "item_tokens", F.col("found_at") - F.col("start"))
         .agg(
-            F.collect_set(F.col("start") + F.col("step")).alias("positions"),
-            F.collect_set(slot).alias("slots"),
+            F.collect_set(position).alias("matched"),
+            F.collect_set(F.when(F.col("verbatim"), position)).alias("copied"),
+            F.collect_set(F.when(_is_slot(cell["codes"]), cell)).alias("slots"),
         )
-        .where(F.size(F.array_distinct(slots["values"])) == F.size(slots))
-        .where(F.size(F.array_distinct(names["found"])) == F.size(names))
-        .withColumn("changed", F.size(F.filter(slots, lambda e: e["values"] != e["found"])))
+        .withColumn("positions", F.when(consistent, F.col("matched")).otherwise(F.col("copied")))
+        .withColumn("changed", F.when(consistent, changed).otherwise(0))
     )
 
 
+def _all_differ(values: Column) -> Column:
+    return F.size(F.array_distinct(values)) == F.size(values)
+
+
 def _contaminated(passages: DataFrame, matching: Matching) -> DataFrame:
     covered = F.col("covered")
     needed = F.least(F.lit(matching.min_tokens), matching.min_share * F.col("item_tokens"))

@@ -47,6 +47,16 @@ def test_what_counts_as_a_leak(spark, any_ansi_mode):
     assert tuple(rows[6]) == (6, True, [0], len(QUESTION.split()), 5)
 
 
+def test_a_literal_passage_counts_whatever_stands_in_the_slots_around_it(spark):
+    passage = QUESTION[: QUESTION.rindex("Tom")]
+    texts = [f"{passage}\nAnother sentence begins.", TEMPLATE.format(**VALUES | {"again": "Zoe"})]
+    result = find_leaks(documents(spark, map(embedded, texts)), benchmark(spark, QUESTION))
+    assert bag(result) == [
+        (0, True, [0], len(passage.split()), 0),
+        (1, True, [0], len(QUESTION.split()) - 1, 0),
+    ]
+
+
 def test_short_items_match_whole_and_rows_of_numbers_only_literally(spark):
     numbers = " ".join(map(str, range(20)))
     items = benchmark(spark, SHORT_QUESTION, "of the", numbers, None, "")
