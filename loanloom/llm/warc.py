@@ -150,21 +150,31 @@ def _file_system(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(path, safe="/:@"))
 
 
-def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 1 << 28) -> DataFrame:
+def read_archives(
+    spark: SparkSession,
+    folder: str,
+    max_record_bytes: int = 1 << 28,
+    split_bytes: int | None = None,
+) -> DataFrame:
     """Every record and every gap of the ``*.warc`` and ``*.warc.gz`` files in ``folder``.
 
     All rows have ``archive``, ``offset`` and ``length``. A record has a null ``damage``, and
     ``record_type``, ``record_id``, ``refers_to_record``, ``page_id``, ``url`` and ``payload``.
     A gap has only its ``damage``, and is logged too. A record that is larger than
     ``max_record_bytes`` when unpacked is a gap. An empty folder or file gives no rows.
+
+    A task reads whole archives, or with ``split_bytes`` ranges of that size. The rows are the same,
+    but a split through a payload that itself holds valid records fails the read.
     """
 
     def read(batches: Batches) -> Batches:
         rows, held = [], 0
-        for archive in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+        for share in chain.from_iterable(batch.to_pylist() for batch in batches):
+            archive = share["archive"]
             system, path = _file_system(unquote(archive))
             with system.open_input_file(path) as file:
-                for found in SalvageReader(file, file.size(), max_record_bytes):
+                reader = SalvageReader(file, file.size(), max_record_bytes)
+                for found in reader.between(share["start"], share["stop"], path.endswith(".gz")):
                     rows.append(_row(archive, found))
                     held += found.length + len(rows[-1].get("payload", b""))
                     if held >= _BATCH_BYTES:
@@ -172,10 +182,22 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 1 <<
                         rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, _CONTENTS)
 
+    return map_batches(_shares(spark, folder, split_bytes), read, from_arrow_schema(_CONTENTS))
+
+
+def _shares(spark: SparkSession, folder: str, split_bytes: int | None) -> DataFrame:
+    """The ``archive``, ``start`` and ``stop`` of the ranges that each task reads."""
     # Spark lists the files and shares them out by size, without reading their content.
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc{,.gz}").load(folder)
-    paths = files.select(F.col("_metadata.file_path").alias("path"))
-    return map_batches(paths, read, from_arrow_schema(_CONTENTS))
+    files = files.select("_metadata.file_path", "length").toDF("archive", "stop")
+    if split_bytes is None:
+        return files.withColumn("start", F.lit(0))
+    if split_bytes < 1:
+        raise InputError("split_bytes must be positive")
+    starts = F.sequence(F.lit(0), F.col("stop") - 1, F.lit(split_bytes))
+    splits = files.where(F.col("stop") > 0).withColumn("start", F.explode(starts))
+    splits = splits.withColumn("stop", F.least("stop", F.col("start") + split_bytes))
+    return splits.repartition(max(1, splits.count()))
 
 
 def _row(archive: str, found: Record | Gap) -> dict:

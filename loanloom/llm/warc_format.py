@@ -5,8 +5,11 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
+from loanloom.errors import InputError
+
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 31
@@ -114,13 +117,45 @@ class SalvageReader:
         self._buffer, self._buffered_at = b"", 0
 
     def __iter__(self) -> Iterator[Record | Gap]:
-        position, gap = 0, None
+        return self._onward_from(0)
+
+    def between(self, start: int, stop: int, compressed: bool) -> Iterator[Record | Gap]:
+        """All from the first record that begins in a range of bytes up to the first beyond it.
+
+        Adjacent ranges together yield just what the whole archive does. A ``compressed`` archive
+        is divided only at members, since one that did not shrink shows its record as plain bytes.
+        A ``stop`` from which the next range would find a record inside a payload is refused.
+        """
+        mark, end = _GZIP_MAGIC if compressed else b"WARC/", self._size
+        position = self._first_record(start, stop, mark) if start else 0
+        if position >= stop:
+            return
+        for found in self._onward_from(position):
+            beyond = isinstance(found, Record) and found.offset >= stop
+            if beyond and self._read(found.offset, len(mark)) == mark:
+                end = found.offset
+                break
+            yield found
+        if (nested := self._first_record(stop, end, mark)) < end:
+            raise InputError(f"a payload holds a record at byte {nested}; read the archive whole")
+
+    def _first_record(self, position: int, stop: int, mark: bytes) -> int:
+        """Where the first valid record that begins with ``mark`` lies, or else ``stop``."""
+        while (position := self._next_start(position, stop)) < stop:
+            with suppress(_Damaged):
+                if self._read(position, len(mark)) == mark and self._records_at(position):
+                    return position
+            position += 1
+        return stop
+
+    def _onward_from(self, position: int) -> Iterator[Record | Gap]:
+        gap = None
         while position < self._size:
             try:
                 records = self._records_at(position)
             except _Damaged as failure:
                 gap = gap or Gap(position, 0, str(failure))
-                position = self._next_start(position + 1)
+                position = self._next_start(position + 1, self._size)
                 continue
             if gap:
                 yield gap._replace(length=position - gap.offset)
@@ -138,12 +173,12 @@ class SalvageReader:
             self._buffered_at, start = position, 0
         return self._buffer[start : start + length]
 
-    def _next_start(self, position: int) -> int:
-        while position < self._size:
+    def _next_start(self, position: int, stop: int) -> int:
+        while position < stop:
             if found := _POSSIBLE_START.search(self._read(position, _STEP_BYTES + _LONGEST_START)):
                 return position + found.start()
             position += _STEP_BYTES
-        return self._size
+        return stop
 
     def _records_at(self, position: int) -> list[Record]:
         compressed = self._read(position, len(_GZIP_MAGIC)) == _GZIP_MAGIC

@@ -79,6 +79,38 @@ def test_damage_to_one_record_costs_no_other(compression, victim, place, cut, ju
     assert gaps or recovered == blocks
 
 
+@EITHER_FORM
+@settings(max_examples=150, deadline=None, database=None)
+@given(st.lists(st.floats(0, 1), max_size=4), st.integers(0, 900), st.integers(7, 4_000))
+def test_ranges_add_up_to_the_whole_archive(compression, places, cut, step):
+    blocks = [random.Random(n).randbytes(200 * n) for n in range(8)]
+    data = b"".join(record_bytes(FIELDS, block, compression) for block in blocks)
+    for at in (int(place * len(data)) for place in places):
+        data = data[:at] + b"junk" + data[at + cut :]
+    reader = SalvageReader(io.BytesIO(data), len(data), 1 << 20)
+    ranges = [(start, min(start + step, len(data))) for start in range(0, len(data), step)]
+    parts = [reader.between(*span, compressed=bool(compression)) for span in ranges]
+    assert [found for part in parts for found in part] == list(reader)
+
+
+def test_a_split_through_an_archived_archive_is_refused():
+    inner = record_bytes(FIELDS, b"inner", None)
+    data = record_bytes(FIELDS, inner, None)
+    assert salvage(data) == ([inner], [])
+    with pytest.raises(InputError):
+        list(SalvageReader(io.BytesIO(data), len(data), 1 << 20).between(0, 20, compressed=False))
+
+
+def test_one_large_archive_is_read_by_many_tasks(spark, tmp_path):
+    data = b"".join(record_bytes(FIELDS, random.Random(n).randbytes(900), 3) for n in range(40))
+    (tmp_path / "large.warc.gz").write_bytes(data[:9_000] + bytes(2_500) + data[11_000:])
+    (tmp_path / "empty.warc").touch()
+    split = read_archives(spark, str(tmp_path), split_bytes=10_000)
+    assert split.selectExpr("spark_partition_id()").distinct().count() >= 4
+    assert bag(split) == bag(read_archives(spark, str(tmp_path)))
+    assert quarantined_gaps(split).count() == 1
+
+
 def test_each_failed_check_is_named():
     good = record_bytes(FIELDS, b"good", 3)
     plain = record_bytes(FIELDS, b"hello", None)
