@@ -12,7 +12,8 @@ from loanloom.llm.line_dedup import dedup_lines
 from loanloom.llm.minhash import find_near_duplicates
 from loanloom.llm.quality import judge_quality
 from loanloom.llm.scratch import keep
-from loanloom.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from loanloom.llm.url_filter import judge_urls
+from loanloom.llm.url_rules import ALLOW, BLOCK, Rule
 from loanloom.runtime.workspace import new_folder
 from loanloom.sources.tables import read_table
 

@@ -7,56 +7,56 @@ nothing is grouped by host, so a dominant host costs nothing extra.
 """
 
 import math
-from collections.abc import Sequence
-from typing import NamedTuple
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.errors import InputError
 from loanloom.llm.scratch import Scratch, broadcast_if_small, keep
+from loanloom.llm.url_rules import ALLOW, BLOCK, Rules, apply_rules, url_or_empty
+from loanloom.operators.joins import left_join
 
-ALLOW, BLOCK = "allow", "block"
-
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # The models see letters, these signs, 0 for a digit, * for anything else, and an end mark.
 _SIGNS = "./:?&=#_%~-"
 _START, _END = "^", "$"
-_ALPHABET_SIZE = len(_UPPER) + len(_SIGNS) + 3
+_ALPHABET_SIZE = len(ascii_lowercase) + len(_SIGNS) + 3
 _CALIBRATION_FOLDS = 5
 _LEAST_VARIANCE = 1e-4
 
 
-class Rule(NamedTuple):
-    """A verdict for a host and its subdomains, where the URL's path starts with ``path``."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-    @property
-    def name(self) -> str:
-        """The host and the path, written together."""
-        return self.host + self.path
-
-
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], order: int = 4, block_above: float = 0.5
+    pages: DataFrame, rules: Rules, order: int = 4, block_above: float = 0.5
 ) -> DataFrame:
-    """One verdict for every row of ``page_id`` and ``url``.
+    """One verdict for every row of ``page_id`` and ``url``, by a list or a table of ``rules``.
 
-    The columns are ``page_id``, ``host``, ``path``, ``rule`` (the longest that fits, and of equally
-    long ones the first listed), ``verdict``, ``log_ratio`` and ``block_probability``. Where no rule
-    fits, a probability over ``block_above`` blocks. ``order`` is the longest context.
+    The columns are ``page_id``, ``host``, ``path``, ``rule`` (as ``apply_rules`` chooses it),
+    ``verdict``, ``log_ratio`` and ``block_probability``. Where no rule fits, a probability over
+    ``block_above`` blocks. ``order`` is the longest context.
 
     A null URL is empty, and one without ``://`` has an empty host and path. Unless the rules give
     examples of both verdicts, the probability is null and what they leave open is allowed. Null
     and repeated ids are kept as they are. Other columns are ignored.
     """
-    if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
-        raise InputError(f"a rule must allow or block, not {', '.join(sorted(unknown))}")
+    return _verdicts(pages, rules, order, block_above).drop("address")
+
+
+def drop_blocked(
+    pages: DataFrame, rules: Rules, order: int = 4, block_above: float = 0.5
+) -> DataFrame:
+    """The rows that ``judge_urls`` allows, with all their columns as they are."""
+    blocked = _verdicts(pages, rules, order, block_above).where(F.col("verdict") == BLOCK)
+    blocked = keep(blocked.select("address", "verdict").distinct(), "blocked-urls")
+    packed = pages.select(F.xxhash64(url_or_empty()).alias("address"), F.struct("*").alias("page"))
+    judged = left_join(packed, blocked, ["address"], unique=True)
+    return judged.where(F.col("verdict").isNull()).select("page.*")
+
+
+def _verdicts(pages: DataFrame, rules: Rules, order: int, block_above: float) -> DataFrame:
+    """The result of ``judge_urls``, with the hash of each URL as its ``address``."""
     with Scratch(pages.sparkSession, "url-models") as scratch:
-        urls = scratch.store(_ruled(pages, rules))
+        urls = apply_rules(pages, rules, scratch).withColumns(
+            {"calibrates": F.crc32("url") % _CALIBRATION_FOLDS == 0, "address": F.xxhash64("url")}
+        )
         grams = urls.select("row", "ruling", "calibrates", _grams(order).alias("gram"))
         counts = scratch.store(_gram_counts(grams))
         ratios = broadcast_if_small(scratch.store(_log_ratios(counts, order)))
@@ -72,32 +72,7 @@ def judge_urls(
         F.coalesce("ruling", by_model).alias("verdict"),
         "log_ratio",
         probability.alias("block_probability"),
-    )
-
-
-def _ruled(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    url, host, path = F.coalesce("url", F.lit("")), F.col("host"), F.col("path")
-    parts = r"://([^/?#]*)([^?#]*)"
-    parsed = pages.select(
-        "page_id",
-        url.alias("url"),
-        F.translate(F.regexp_extract(url, parts, 1), _UPPER, _UPPER.lower()).alias("host"),
-        F.regexp_extract(url, parts, 2).alias("path"),
-    )
-    fitting = [
-        F.when(
-            ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.lit([rule.name, rule.verdict]),
-        )
-        for rule in sorted(rules, key=lambda rule: -len(rule.name))
-    ]
-    best = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
-    return parsed.select(
-        "*",
-        best[0].alias("rule"),
-        best[1].alias("ruling"),
-        (F.crc32("url") % _CALIBRATION_FOLDS == 0).alias("calibrates"),
-        F.monotonically_increasing_id().alias("row"),
+        "address",
     )
 
 

@@ -9,7 +9,8 @@ import pytest
 
 from loanloom.errors import InputError
 from loanloom.llm.queries import URL_RULES, url_verdicts
-from loanloom.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from loanloom.llm.url_filter import drop_blocked, judge_urls
+from loanloom.llm.url_rules import ALLOW, BLOCK, Rule
 from tests.llm.corpus import bag, prose, table_rows, with_clashing_columns
 
 SCHEMA = "page_id bigint, url string"
@@ -35,6 +36,11 @@ def pages(spark, urls):
     return spark.createDataFrame(list(enumerate(urls)), SCHEMA)
 
 
+def rule_table(spark, rules):
+    table = spark.createDataFrame(list(rules), "verdict string, host string, path string")
+    return table.selectExpr("*", "'extra' AS ruling", "'extra' AS domain")
+
+
 def grams(url, order):
     folded = re.sub(r"[^a-z0./:?&=#_%~-]", "*", re.sub("[0-9]", "0", url.lower()))
     padded = "^" * order + folded + "$"
@@ -66,6 +72,35 @@ def test_hosts_paths_and_longest_rules(spark, any_ansi_mode):
     assert bag(found) == bag((page_id, *CASES[page_id or 0][1:]) for page_id, _ in rows)
 
 
+def test_a_table_of_rules_judges_like_the_list(spark, as_on_a_cluster):
+    urls = [case[0] for case in CASES] + ["http://" + "a." * 20_000 + "net/es/"]
+    table = pages(spark, urls + [f"http://hot.example.com/en/{n}" for n in range(30)])
+    unused = [Rule(BLOCK, "example.com", f"/page/{n}") for n in range(2_000)]
+    by_table = judge_urls(table, rule_table(spark, [*URL_RULES, *URL_RULES, *unused]))
+    shown = ["page_id", "host", "path", "rule", "verdict"]
+    assert bag(by_table.select(shown)) == bag(judge_urls(table, URL_RULES).select(shown))
+
+
+def test_odd_rules_in_a_table(spark):
+    rules = [(ALLOW, "a.org", "/"), (BLOCK, "A.org", None), (BLOCK, None, "/")]
+    table = pages(spark, ["http://www.a.org/x", "http://b.org/", None])
+    result = judge_urls(table, rule_table(spark, rules)).select("page_id", "rule", "verdict")
+    assert bag(result) == [(0, "a.org/", BLOCK), (1, None, ALLOW), (2, None, ALLOW)]
+    assert drop_blocked(table, rule_table(spark, [])).count() == 3
+    with pytest.raises(InputError):
+        judge_urls(table, rule_table(spark, [(None, "a.org", "/")]))
+
+
+def test_blocked_pages_go_and_the_others_keep_their_columns(spark, as_on_a_cluster):
+    allowed = [(1, "http://a.good/"), (1, "http://a.good/"), *[(None, None)] * 20]
+    blocked = [(1, "http://a.bad/"), *[(None, "http://b.bad/")] * 20]
+    table = with_clashing_columns(spark.createDataFrame(allowed + blocked, SCHEMA))
+    table = table.selectExpr("*", "1 AS address", "2 AS verdict", "3 AS page")
+    kept = drop_blocked(table, [Rule(BLOCK, "bad")])
+    assert kept.columns == table.columns
+    assert bag(kept.select("page_id", "url")) == bag(allowed)
+
+
 def test_ratios_are_those_of_witten_bell_models(spark, medium_dir):
     result = url_verdicts(spark, medium_dir).collect()
     urls = {row["page_id"]: row["url"] for row in table_rows(medium_dir, "pages")}
