@@ -10,22 +10,24 @@ the rest. Training goes once through every training text: in each round all task
 the network on their rows, and the copies are averaged.
 """
 
+import io
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm import gru
 from loanloom.llm.arrays import Ragged, Words, slice_by_slice, text_slices
-from loanloom.llm.scratch import Scratch, keep
+from loanloom.llm.scratch import Scratch, keep, write_table
 from loanloom.llm.tasks import Batches, map_batches
 from loanloom.llm.vectors import combine_vectors
+from loanloom.runtime import filesystem
 
 # Every count is raised by this much, which gives unknown words a probability.
 SMOOTHING = 0.5
@@ -96,6 +98,30 @@ class LanguageModel:
     shape: gru.Shape
     weights: np.ndarray
 
+    def save(self, folder: str) -> None:
+        """Store the model in a new folder. The network comes last, and so marks it complete."""
+        write_table(self.counts, f"{folder}/counts")
+        content = io.BytesIO()
+        np.savez(
+            content,
+            totals=[self.n_tokens, self.n_distinct],
+            shape=astuple(self.shape),
+            weights=self.weights,
+            **vars(self.vocabulary),
+        )
+        filesystem.write_bytes(self.counts.sparkSession, f"{folder}/model.npz", content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that ``save`` stored, for scoring later crawls on the same scale."""
+        content = spark.read.format("binaryFile").load(f"{folder}/model.npz").first().content
+        stored = np.load(io.BytesIO(content))
+        vocabulary = Vocabulary(
+            pd.Index(stored["tokens"]), stored["counts"], stored["units"], stored["masses"]
+        )
+        counts, shape = spark.read.parquet(f"{folder}/counts"), gru.Shape(*stored["shape"].tolist())
+        return cls(counts, *stored["totals"].tolist(), vocabulary, shape, stored["weights"])
+
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Count and learn from the ``text`` of every row.

@@ -5,6 +5,7 @@ weights of the matches outside exception phrases are added up and divided by the
 Scoring is one pass without a shuffle. The lexicon is written by hand or learned from labels.
 """
 
+import json
 import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -81,6 +82,15 @@ class Lexicon:
     exceptions: Sequence[str] = ()
     tolerated: float = 0.3
 
+    def to_json(self) -> str:
+        """The lexicon with one entry to a line, so that people can read and correct it."""
+        return json.dumps(vars(self), ensure_ascii=False, indent=2, sort_keys=True)
+
+    @classmethod
+    def from_json(cls, text: str) -> "Lexicon":
+        """The lexicon that ``to_json`` wrote."""
+        return cls(**json.loads(text))
+
 
 class Match(NamedTuple):
     """A term in a folded text: the spaces before and after its words, and its weight."""
