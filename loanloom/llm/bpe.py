@@ -237,9 +237,16 @@ class BpeTokenizer:
     def encode(self, texts: pa.Array) -> Iterator[Ragged]:
         """The token ids of each text, for one slice of the texts after the other."""
         for part in text_slices(texts, _SLICE_BYTES):
-            chunks, offsets = self._chunks(texts[part])
-            tokens = self._encode_chunks(chunks.dictionary).take(chunks.indices.to_numpy())
-            yield Ragged(tokens.offsets[offsets], tokens.values)
+            yield from self._encode_together(texts[part])
+
+    def _encode_together(self, texts: pa.Array) -> Iterator[Ragged]:
+        """Merge the distinct words of all ``texts`` at once, but spell out only a few at a time."""
+        chunks, offsets = self._chunks(texts)
+        distinct, uses = self._encode_chunks(chunks.dictionary), chunks.indices.to_numpy()
+        for few in text_slices(texts):
+            bounds = offsets[few.start : few.stop + 1]
+            tokens = distinct.take(uses[bounds[0] : bounds[-1]])
+            yield Ragged(tokens.offsets[bounds - bounds[0]], tokens.values)
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The text of each row of ids. Ids that the vocabulary lacks are left out."""

@@ -18,6 +18,10 @@ from loanloom.runtime.workspace import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# The JVM and Python each hold a batch several times over, outside the executor's heap.
+_BATCH_BYTES = 8_000_000
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -25,24 +29,44 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """The batches that ``function`` makes of each partition's batches."""
-    _supply_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    _prepare(rows.sparkSession)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    apply.__name__ = function.__name__
+    return rows.mapInArrow(apply, schema)
 
 
 def map_values(
     values: Column, function: Callable[[pa.Array], Iterator[pa.Array]], data_type: str
 ) -> Column:
     """One result for each value. ``function`` may answer a batch in several parts."""
-    _supply_library(SparkSession.active())
+    _prepare(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in filter(len, batches):
             yield from function(batch)
+            _release_memory()
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, data_type)(values)
 
 
+def _release_memory() -> None:
+    """Give freed memory back, so that a reused worker does not stay as large as it ever was."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Supply the library, and bound the Arrow batches unless the session has its own bound."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _supply_library(spark)
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Let the executors import the library, also where it is not installed on them.
 
