@@ -95,6 +95,12 @@ def bytes_of(column: pa.Array, dtype: np.dtype | type = np.uint8) -> Ragged:
     return Ragged((offsets - offsets[0]) // values.itemsize, values)
 
 
+def strings_of(column: pa.Array) -> list[str]:
+    """Each value as a string. Null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    values = column.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return [value.decode(errors="replace") for value in values]
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to at most ``limit``; a larger row stands alone."""
     offsets, start = offsets_of(sizes), 0
@@ -109,9 +115,11 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices(bytes_of(texts).sizes, limit)
 
 
-def slice_by_slice(rows_of: Callable[[pa.Array], Ragged], texts: pa.Array) -> Ragged:
-    """``rows_of(texts)`` for at least one text, computed a slice at a time."""
-    parts = [rows_of(texts[part]) for part in text_slices(texts)]
+def slice_by_slice(
+    rows_of: Callable[[pa.Array], Ragged], texts: pa.Array, limit: int = SLICE_BYTES
+) -> Ragged:
+    """``rows_of(texts)``, computed for about ``limit`` bytes at a time."""
+    parts = [rows_of(texts[part]) for part in text_slices(texts, limit)] or [rows_of(texts)]
     sizes = np.concatenate([part.sizes for part in parts])
     return Ragged(offsets_of(sizes), np.concatenate([part.values for part in parts]))
 

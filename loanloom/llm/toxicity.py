@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from loanloom.llm.arrays import Ragged, Words, offsets_of, scrambled, text_slices
+from loanloom.llm.arrays import Ragged, Words, offsets_of, scrambled, strings_of, text_slices
 from loanloom.llm.scratch import Scratch, broadcast_if_small
 from loanloom.llm.tasks import Batches, map_batches, map_values
 
@@ -195,7 +195,7 @@ class Matcher:
 def toxicity(text: Column, lexicon: Lexicon) -> Column:
     """A struct of a whole text's ``score`` from 0 to 1, ``n_matches`` and distinct ``terms``.
 
-    A null or empty text scores 0.
+    A null or empty text scores 0. Bytes that are not UTF-8 part words, as punctuation does.
     """
     matcher, tolerated = Matcher(lexicon), lexicon.tolerated
     fields = {"score": pa.float64(), "n_matches": pa.int64(), "terms": pa.list_(pa.string())}
@@ -209,7 +209,7 @@ def toxicity(text: Column, lexicon: Lexicon) -> Column:
 
     def lexicon_score(texts: pa.Array) -> Iterator[pa.Array]:
         for part in text_slices(texts):
-            folded = matcher.folder.fold(texts[part].to_pylist())
+            folded = matcher.folder.fold(strings_of(texts[part]))
             yield pa.array([judge(one) for one in folded], pa.struct(fields))
 
     return map_values(text, lexicon_score, "score double, n_matches bigint, terms array<string>")
@@ -306,7 +306,7 @@ def _word_uses(examples: DataFrame, in_context: bool) -> DataFrame:
     folder = Folder()
 
     def uses(texts: pa.Array) -> pa.Table:
-        folded = pa.array(folder.fold(texts.to_pylist()))
+        folded = pa.array(folder.fold(strings_of(texts)))
         words = pc.ascii_split_whitespace(folded).flatten()
         offsets, hashes = Words(folded).hashes()
         sizes = np.diff(offsets)
@@ -367,7 +367,7 @@ def _matches_in_context(examples: DataFrame, matcher: Matcher) -> DataFrame:
 
     def phrases_around(texts: pa.Array) -> Iterator[pa.Array]:
         for part in text_slices(texts):
-            folded = matcher.folder.fold(texts[part].to_pylist())
+            folded = matcher.folder.fold(strings_of(texts[part]))
             yield pa.array([phrases(one) for one in folded], pa.list_(pa.string()))
 
     found = map_values(F.col("text"), phrases_around, "array<string>").alias("phrases")

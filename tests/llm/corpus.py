@@ -59,6 +59,12 @@ def odd_rows():
     ]
 
 
+def undecodable(spark, *contents):
+    """A table of texts with just these bytes, which Spark holds even if they are not UTF-8."""
+    rows = spark.createDataFrame(list(enumerate(contents)), "doc_id bigint, text binary")
+    return rows.selectExpr("doc_id", "string(text) AS text")
+
+
 def with_clashing_columns(rows):
     return rows.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING))
 

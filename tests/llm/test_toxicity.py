@@ -12,7 +12,15 @@ from loanloom.llm.toxicity import (
     learn_lexicon,
     score_toxicity,
 )
-from tests.llm.corpus import bag, documents, odd_rows, sentence, table_rows, with_clashing_columns
+from tests.llm.corpus import (
+    bag,
+    documents,
+    odd_rows,
+    sentence,
+    table_rows,
+    undecodable,
+    with_clashing_columns,
+)
 
 # The insults and their disguises are made up for these tests.
 LEXICON = Lexicon(
@@ -68,6 +76,12 @@ def test_scores_fall_with_length_and_odd_rows_score_zero(spark):
     assert score_toxicity(documents(spark, []), LEXICON).count() == 0
 
 
+def test_bytes_that_are_not_utf8_hide_no_term(spark):
+    # The texts are corrupted on purpose.
+    scores = score_toxicity(undecodable(spark, b"\xffdolt\xc3", b"caf\xe9"), LEXICON)
+    assert bag(scores.select("doc_id", "terms")) == [(0, ["dolt"]), (1, [])]
+
+
 def test_words_stems_and_exceptions_are_learned_despite_copies(spark):
     def text(n, phrase):
         return f"{sentence(f'a{n}', 8)} {phrase} {sentence(f'b{n}', 8)}"
