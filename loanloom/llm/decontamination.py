@@ -2,8 +2,11 @@
 
 Both sides are reduced to templates, in which those values are typed placeholders. Hashes of
 template windows are joined, windows that line up form a passage, and a passage counts only if its
-slots are filled consistently. Only built-in functions are used. While the benchmark fits a
-broadcast, the documents are read in one pass and only their matches are shuffled.
+slots are filled consistently. Only built-in functions are used.
+
+The documents' windows are sifted as they are read, so that little but matches is shuffled. The
+matching windows of a document are its *excerpt*. Each distinct excerpt meets the items once,
+however many documents quote the same question or the instruction that all items begin with.
 """
 
 from dataclasses import dataclass
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.columns import IDENTITY, identified, text_or_empty, with_finding
 from loanloom.llm.scratch import Scratch, broadcast_if_small, keep
+from loanloom.llm.sieve import among
 
 _TOKEN = r"[\p{L}\p{M}]+|\d+(?:[.,]\d+)*+"
 # A template holds the hash of each ordinary word, and one of these for each slot.
@@ -81,14 +85,39 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     """One stored row per contaminated document."""
     with Scratch(docs.sparkSession, "benchmark-windows") as scratch:
         wanted = scratch.store(_item_windows(benchmark, matching))
-        widths = wanted.select("width").distinct().collect()
-        widths = F.lit([row.width for row in widths] or [matching.window])
-        offered = _windows(_templates(identified(docs)).withColumn("width", F.explode(widths)))
-        offered = offered.select(
-            *IDENTITY, "key", F.col("start").alias("found_at"), F.col("values").alias("found")
-        )
-        passages = _consistent_passages(offered.join(broadcast_if_small(wanted), "key"))
-        return keep(_contaminated(passages, matching), "leaks")
+        widths = [row.width for row in wanted.select("width").distinct().collect()]
+        offered = _document_windows(docs, widths or [matching.window])
+        excerpts = scratch.store(_excerpts(among(offered, wanted, "key")))
+
+        distinct = excerpts.select("excerpt", "windows").distinct()
+        windows = distinct.select("excerpt", F.inline("windows"))
+        passages = _consistent_passages(windows.join(broadcast_if_small(wanted), "key"))
+        verdicts = scratch.store(_contaminated(passages, matching))
+        leaks = excerpts.select(*IDENTITY, "excerpt").join(verdicts, "excerpt")
+        return keep(leaks.drop("excerpt"), "leaks")
+
+
+def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
+    """The ``key`` of each window of each width, the tokens ``found`` in it and where they are."""
+    sized = _templates(identified(docs)).withColumn("width", F.explode(F.lit(widths)))
+    return _windows(sized).select(
+        *IDENTITY, "key", F.col("start").alias("found_at"), F.col("values").alias("found")
+    )
+
+
+def _excerpts(matches: DataFrame) -> DataFrame:
+    """Each document's matching ``windows``, counted from the first, and their hash ``excerpt``."""
+    windows = F.col("windows")
+
+    def from_the_first(window: Column) -> Column:
+        return window.withField("found_at", window["found_at"] - windows[0]["found_at"])
+
+    return (
+        matches.groupBy(*IDENTITY)
+        .agg(F.sort_array(F.collect_set(F.struct("found_at", "key", "found"))).alias("windows"))
+        .withColumn("windows", F.transform(windows, from_the_first))
+        .withColumn("excerpt", F.xxhash64(windows))
+    )
 
 
 def _templates(rows: DataFrame) -> DataFrame:
@@ -164,7 +193,7 @@ def _consistent_passages(hits: DataFrame) -> DataFrame:
         hits.withColumn("verbatim", F.col("values") == F.col("found"))
         .where(~F.col("literal") | F.col("verbatim"))
         .select("*", F.posexplode(F.arrays_zip("codes", "values", "found")).alias("step", "cell"))
-        .groupBy(*IDENTITY, "item", "item_id", "item_tokens", F.col("found_at") - F.col("start"))
+        .groupBy("excerpt", "item", "item_id", "item_tokens", F.col("found_at") - F.col("start"))
         .agg(
             F.collect_set(position).alias("matched"),
             F.collect_set(F.when(F.col("verbatim"), position)).alias("copied"),
@@ -184,10 +213,10 @@ def _contaminated(passages: DataFrame, matching: Matching) -> DataFrame:
     needed = F.least(F.lit(matching.min_tokens), matching.min_share * F.col("item_tokens"))
     return (
         passages.withColumn("position", F.explode("positions"))
-        .groupBy(*IDENTITY, "item", "item_id", "item_tokens")
+        .groupBy("excerpt", "item", "item_id", "item_tokens")
         .agg(F.size(F.collect_set("position")).alias("covered"), F.max("changed").alias("changed"))
         .where(covered >= needed)
-        .groupBy(*IDENTITY)
+        .groupBy("excerpt")
         .agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
             F.max(covered).cast("bigint").alias("n_leaked_tokens"),

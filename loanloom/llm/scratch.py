@@ -28,12 +28,17 @@ def keep(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, purpose))
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether a stored table takes at most 16 MB."""
+    return fits_broadcast(stored, _BROADCAST_BYTES)
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table of up to 16 MB for a broadcast; a larger one is joined by a shuffle.
+    """Mark a stored table that ``is_small`` for a broadcast; a larger one is joined by a shuffle.
 
     This is for joins whose other side is a whole corpus, where a broadcast saves the most.
     """
-    return F.broadcast(stored) if fits_broadcast(stored, _BROADCAST_BYTES) else stored
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 class Scratch:

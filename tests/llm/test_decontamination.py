@@ -1,6 +1,6 @@
 """Benchmark items are found literally and with other values, and other texts are left alone."""
 
-from loanloom.llm import scratch
+from loanloom.llm import decontamination, scratch
 from loanloom.llm.decontamination import drop_contaminated, find_leaks
 from loanloom.llm.queries import benchmark_leaks
 from tests.llm.corpus import bag, documents, odd_rows, sentence, table_rows, with_clashing_columns
@@ -66,6 +66,23 @@ def test_short_items_match_whole_and_rows_of_numbers_only_literally(spark):
     assert [row.item_ids for row in rows] == [[0], [], [], [2], []]
 
 
+def test_a_passage_of_many_documents_meets_the_items_that_share_it_once(spark, monkeypatch):
+    instruction, joined = sentence("instruction", 9), []
+    questions = [f"{instruction} {sentence(f'item{n}', 15)}" for n in range(50)]
+    quoting = [f"{sentence(f'before{n}', n % 7)} {instruction}" for n in range(200)]
+    passages_of = decontamination._consistent_passages
+
+    def counted(hits):
+        joined.append(hits.count())
+        return passages_of(hits)
+
+    monkeypatch.setattr(decontamination, "_consistent_passages", counted)
+    docs = documents(spark, [questions[7], embedded(questions[7]), *quoting])
+    leaks = find_leaks(docs, benchmark(spark, *questions)).where("contaminated")
+    assert bag(leaks) == [(0, True, [7], 24, 0), (1, True, [7], 24, 0)]
+    assert joined[0] < 10 * len(questions)
+
+
 def test_odd_rows_when_nothing_fits_a_broadcast(spark, as_on_a_cluster, monkeypatch):
     monkeypatch.setattr(scratch, "_BROADCAST_BYTES", 0)
     leaking = [(5, QUESTION), (None, QUESTION), *[(8, sentence(3, 30_000) + " " + QUESTION)] * 2]
