@@ -7,6 +7,7 @@ merges the lowest-ranked pair of every word. Nothing is shuffled.
 
 import json
 import os
+import string
 import unicodedata
 from collections.abc import Iterator
 from pathlib import Path
@@ -26,12 +27,15 @@ from loanloom.llm.arrays import (
     offsets_of,
     ranges,
     run_offsets,
+    slice_by_slice,
     slices,
+    strings_of,
     text_slices,
 )
 from loanloom.llm.tasks import map_values
 
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 21
+_MERGED_BYTES = 1 << 17
 _SLICE_TOKENS = 1 << 20
 _NO_MERGE = np.iinfo(np.int32).max
 _UNRANKED = -1
@@ -39,6 +43,8 @@ _UNRANKED = -1
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 # All versions of Unicode in use agree on the characters below this one: Latin, Greek, Cyrillic.
 _FIRST_UNSETTLED = chr(0x530)
+# Western European and Cyrillic letters, which are normalised already and are lowered one to one.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x100), *range(0x400, 0x460)])))
 
 # How the two supported families of tokenizer files prepare a text and cut it into words.
 _SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -81,6 +87,11 @@ def _byte_letters() -> list[str]:
     return [chr(byte if byte in printable else next(substitutes)) for byte in range(256)]
 
 
+def _one_of(characters: str, but: set[str]) -> str:
+    """A character class for Arrow's regular expressions."""
+    return "[" + "".join(rf"\x{{{ord(c):x}}}" for c in characters if c not in but) + "]"
+
+
 class MergeTable:
     """The merges of a vocabulary as sorted pair keys, each with its rank."""
 
@@ -110,9 +121,11 @@ class MergeTable:
         ranks = np.where(self._keys[found] == keys, self._ranks[found], _NO_MERGE)
         return ranks[pairs.indices.to_numpy()]
 
-    def merge(self, words: Ragged) -> Ragged:
-        """The token ids of each word, given its bytes. No word may be empty."""
-        sizes, ends = words.sizes, words.offsets[1:] - 1
+    def merge(self, spelled: pa.Array) -> Ragged:
+        """The token ids of each word. An empty word has none."""
+        words = bytes_of(spelled)
+        sizes = words.sizes[words.sizes > 0]
+        ends = sizes.cumsum() - 1
         symbols = self._inner[words.values]
         symbols[ends] = self._last[words.values[ends]]
         origins = np.arange(len(symbols), dtype=np.int32)
@@ -159,6 +172,10 @@ class BpeTokenizer:
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        openers = {token[0] for token in longest_first}
+        letters, signs = _one_of(_PLAIN_LETTERS, openers), _one_of(string.punctuation, openers)
+        word = f" ?(?P<word>{letters}+)" if self._lowers else f"(?P<word> ?{letters}+)"
+        self._plain_chunk = f"^{word}(?P<signs>{signs}*)$"
         self._opens_chunk = np.arange(256) > 32
         self._opens_chunk[[*_WIDE_SPACE_LEADS, *(s.encode()[0] for s in longest_first)]] = False
         self._byte_of_letter = {ord(letter): byte for byte, letter in enumerate(_byte_letters())}
@@ -212,18 +229,32 @@ class BpeTokenizer:
         text = rules.normalizer.normalize_str(text) if self._lowers else text
         return [self._bytes(w).decode() for w, _ in rules.pre_tokenizer.pre_tokenize_str(text)]
 
+    def _cut(self, chunks: pa.Array) -> tuple[pa.ListArray, list[int]]:
+        """The words of each chunk, with a null for each special token, and the ids of those.
+
+        Most chunks are one plain word and perhaps some punctuation. Arrow cuts these all at once,
+        and only the others are looked at one by one.
+        """
+        word, signs = pc.extract_regex(chunks.view(pa.string()), self._plain_chunk).flatten()
+        word = pc.utf8_lower(word) if self._lowers else word
+        plain = pc.split_pattern(pc.binary_join_element_wise(word, signs, "\n"), "\n")
+        others = np.flatnonzero(plain.is_null().to_numpy(zero_copy_only=False))
+        cut, special_ids = [], []
+        for chunk in strings_of(chunks.take(others)):
+            first, *rest = self._special.split(chunk)
+            words: list[str | None] = [*self._words(first)]
+            for special, after in zip(rest[::2], rest[1::2]):
+                special_ids.append(self._special_ids[special])
+                words += [None, *self._words(after)]
+            cut.append(words)
+        places = np.arange(len(chunks))
+        places[others] = len(chunks) + np.arange(len(others))
+        return pa.concat_arrays([plain, pa.array(cut, plain.type)]).take(places), special_ids
+
     def _encode_chunks(self, chunks: pa.Array) -> Ragged:
-        words: list[str | None] = []
-        special_ids, offsets = [], [0]
-        for chunk in chunks.to_pylist():
-            first, *rest = self._special.split(chunk.decode(errors="replace"))
-            words += self._words(first)
-            for at in range(0, len(rest), 2):
-                special_ids.append(self._special_ids[rest[at]])
-                words += [None, *self._words(rest[at + 1])]
-            offsets.append(len(words))
-        distinct = pa.array(words, pa.string()).dictionary_encode()
-        merged = self._merges.merge(bytes_of(distinct.dictionary))
+        words, special_ids = self._cut(chunks)
+        distinct = words.flatten().dictionary_encode()
+        merged = slice_by_slice(self._merges.merge, distinct.dictionary, _MERGED_BYTES)
         # Each special token follows the distinct words as a row of its own.
         known = Ragged(
             offsets_of(np.append(merged.sizes, np.ones(len(special_ids), np.int64))),
@@ -232,7 +263,7 @@ class BpeTokenizer:
         rows = distinct.indices.fill_null(-1).to_numpy().copy()
         rows[rows < 0] = len(distinct.dictionary) + np.arange(len(special_ids))
         tokens = known.take(rows)
-        return Ragged(tokens.offsets[offsets], tokens.values)
+        return Ragged(tokens.offsets[words.offsets.to_numpy()], tokens.values)
 
     def encode(self, texts: pa.Array) -> Iterator[Ragged]:
         """The token ids of each text, for one slice of the texts after the other."""
@@ -291,7 +322,8 @@ def round_trips(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     """``doc_id``, ``token_ids`` and what they are ``decoded`` to, in one visit to Python.
 
     Every row of ``docs`` gives one row, whatever its id and however long its text. A null or
-    empty text has no ids and decodes to the empty text. Other columns are ignored.
+    empty text has no ids and decodes to the empty text. Bytes that are not UTF-8 are encoded as
+    replacement characters. Other columns are ignored.
     """
 
     def bpe_round_trip(texts: pa.Array) -> Iterator[pa.Array]:

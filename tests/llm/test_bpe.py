@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import string
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,7 +15,14 @@ from tokenizers import Tokenizer
 from loanloom.errors import InputError
 from loanloom.llm.bpe import BpeTokenizer, decoded_text, round_trips, token_ids, tokenizer_file
 from loanloom.llm.queries import token_digests
-from tests.llm.corpus import bag, documents, odd_rows, table_rows, with_clashing_columns
+from tests.llm.corpus import (
+    bag,
+    documents,
+    odd_rows,
+    table_rows,
+    undecodable,
+    with_clashing_columns,
+)
 
 WORD_FILE, BYTE_FILE = tokenizer_file("word_bpe_49k.json"), tokenizer_file("byte_bpe_50k.json")
 AWKWARD = [
@@ -57,6 +65,26 @@ def test_runs_of_one_symbol_merge_from_the_left(pair):
     assert_agree(pair, [unit * length for unit in ("a", "!", "ha", " ") for length in range(40)])
 
 
+def test_words_with_any_punctuation_after_them_agree(pair):
+    endings = [one + other for one in string.punctuation for other in ["", *"s\n.'"]]
+    assert_agree(pair, [f"Жük{ending} it{ending}" for ending in endings])
+
+
+def test_a_special_token_that_looks_like_a_word_is_still_found(tmp_path):
+    library, path = Tokenizer.from_file(WORD_FILE), str(tmp_path / "more.json")
+    library.add_special_tokens(["STOP", "!?"])
+    library.save(path)
+    assert_agree((BpeTokenizer(path), library), ["now STOP. nonSTOP Stop what!? what!"])
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark, pair):
+    ours, library = pair
+    # The text is corrupted on purpose, and made up for this test.
+    content = b"caf\xe9 au lait \xff\xfe cut\xc3"
+    result = round_trips(undecodable(spark, content), ours)
+    assert bag(result) == [(0, *expected(library, content.decode(errors="replace")))]
+
+
 def test_odd_rows(spark, pair):
     ours, library = pair
     result = round_trips(with_clashing_columns(documents(spark, odd_rows())), ours)
