@@ -65,7 +65,6 @@ _HALVING_WORDS = 100
 _LEAST_TOXIC_CONTEXTS = 5
 _STEM_LETTERS = range(3, 9)
 _EVERY_WORD = "*"
-_LEARNING_SLICE_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -312,21 +311,25 @@ def _word_uses(examples: DataFrame, in_context: bool) -> DataFrame:
         sizes = np.diff(offsets)
         before, after = np.roll(hashes, 1), np.roll(hashes, -1)
         before[offsets[:-1][sizes > 0]] = after[offsets[1:][sizes > 0] - 1] = 0
-        table = pa.table(
+        return pa.table(
             {
                 "word": words.filter(pc.not_equal(words, "")),
                 "context": (scrambled(before) + after).view(np.int64) * in_context,
                 "use": np.repeat(_HALVING_WORDS / (sizes + _HALVING_WORDS), sizes),
             }
         )
+
+    def reduced(table: pa.Table) -> pa.Table:
         grouped = table.group_by(["word", "context"], use_threads=False)
-        reduced = grouped.aggregate([("use", "max" if in_context else "sum")])
-        return reduced.rename_columns(table.column_names)
+        totals = grouped.aggregate([("use", "max" if in_context else "sum")])
+        return totals.rename_columns(table.column_names)
 
     def all_uses(batches: Batches) -> Batches:
-        for batch in batches:
-            for part in text_slices(batch["text"], _LEARNING_SLICE_BYTES):
-                yield from uses(batch["text"][part]).to_batches()
+        for batch in filter(len, batches):
+            tables = (reduced(uses(batch["text"][part])) for part in text_slices(batch["text"]))
+            # Words recur from slice to slice, whereas their contexts hardly do.
+            for table in tables if in_context else [reduced(pa.concat_tables(tables))]:
+                yield from table.to_batches()
 
     return map_batches(examples.select("text"), all_uses, "word string, context bigint, use double")
 
