@@ -1,12 +1,19 @@
 """Small file operations on any file system that the cluster's Hadoop client can reach."""
 
+from pathlib import Path
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    """``path`` as a Hadoop object."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as a Hadoop object."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = hadoop_path(spark, path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -16,6 +23,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def mounted(spark: SparkSession, path: str) -> Path | None:
+    """``path`` as the operating system knows it, unless it lies in a store such as HDFS or S3."""
+    filesystem, location = locate(spark, path)
+    uri = filesystem.makeQualified(location).toUri()
+    return Path(uri.getPath()) if uri.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     filesystem, location = locate(spark, path)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from loanloom.columns import map_texts
 from loanloom.functions.delimiting import LINE_BREAKS, escaped
+from loanloom.runtime import filesystem
 from loanloom.runtime.session import session_settings
+from loanloom.sinks.csv_parts import write_joined
 
 _log = logging.getLogger(__name__)
 
@@ -40,16 +42,20 @@ def write_csv(
 ) -> int:
     """Overwrite ``path`` with CSV, in ``files`` files if that is given, and count the rows.
 
-    Every file has a header, outer spaces are kept, and a row is always a single line.
+    Every file has a header, outer spaces are kept, and a row is always a single line. On a shared
+    mount all tasks fill those files together; other stores allow a file only one writer.
     """
-    rows, written = counted(dealt_out(map_texts(rows, lambda text: escaped(text, escaping)), files))
-    rows.write.csv(
-        path,
-        mode="overwrite",
-        header=True,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+    spark = rows.sparkSession
+    mount = None if files is None else filesystem.mounted(spark, path)
+    lines = map_texts(rows, lambda text: escaped(text, escaping))
+    lines, written = counted(lines if mount else dealt_out(lines, files))
+    writer = lines.write.options(
+        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+    if mount:
+        write_joined(spark, writer, mount, files)
+    else:
+        writer.csv(path, mode="overwrite")
     return _logged_count(written, path)
 
 

@@ -1,7 +1,8 @@
 """The Spark session and the data folders that tests share."""
 
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -74,6 +75,22 @@ def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def stage_widths(spark: SparkSession) -> Iterator[Callable[[], list[int]]]:
+    """Tells the number of tasks in each stage that the test has run so far."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def stage_widths() -> list[int]:
+        tracker = context.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+        return [stage.numTasks for stage in stages if stage]
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield stage_widths
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def any_ansi_mode(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[None]:
     with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):

@@ -172,6 +172,18 @@ def test_staging_has_a_header_in_each_of_its_files(spark, odd_dir, tmp_path, opt
     assert beginnings == ["FINANCE_TYPE,"] * expected
 
 
+def test_report_is_rebuilt_from_two_files_that_all_tasks_wrote(spark, paths, stage_widths):
+    one = spark.read.parquet(paths.extract).where("acnod121 = '1'")
+    many = spark.sparkContext.parallelize(one.collect() * 60, 6).toDF(one.schema)
+    staged = export_staging(many, paths.staging)
+    assert 6 in stage_widths() and 2 not in stage_widths()
+    files = Path(paths.staging).glob("*.csv")
+    assert [len(file.read_text().splitlines()) for file in files] == [31, 31]
+
+    ControlFiles(spark, paths.exceptions).write_count(SOURCE_COUNT, staged)
+    assert rebuild_report(spark, paths) == 120
+
+
 @pytest.mark.parametrize(
     ("added_file", "error"),
     [
