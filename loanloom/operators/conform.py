@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from loanloom.columns import PUBLISHED_AT, RECORD_ID, require_columns
+from loanloom.columns import BALANCE, CONFORMED_TYPES, PUBLISHED_AT, RECORD_ID, require_columns
 from loanloom.functions.keys import LEGACY_ACCOUNT_WIDTH, account_number, customer_key
 from loanloom.functions.money import or_zero
 from loanloom.functions.parsing import AMOUNT_TYPE, parse_amount, parse_date, parse_integer
@@ -51,6 +51,11 @@ LOAN_PRODUCT = "LOAN"
 WIDE_AMOUNT_TYPE = "decimal(38,10)"
 PUBLICATION_STAMPS = (RECORD_ID, PUBLISHED_AT)
 
+# The columns that hold the parts of the balance, with the extract field of each.
+_AMOUNTS = {
+    name: field for field in BALANCE_FIELDS for name in _LINEAGE if _LINEAGE[name] == (field,)
+}
+
 
 @dataclass(frozen=True)
 class ExtractFields:
@@ -80,10 +85,12 @@ class ExtractFields:
         field = F.col(name)
         return parse_date(field) if name in self.text_fields else field.cast("date")
 
+    def plain_amount(self, name: str) -> Column:
+        return parse_amount(F.col(name)) if name in self.text_fields else F.col(name)
+
     def amount(self, *names: str, as_type: str) -> Column:
         """The sum of the fields; null if one of them is null or the sum does not fit."""
-        parts = (parse_amount(F.col(n)) if n in self.text_fields else F.col(n) for n in names)
-        return reduce(add, parts).try_cast(as_type)
+        return reduce(add, map(self.plain_amount, names)).try_cast(as_type)
 
     def has_status(self, codes: Sequence[str]) -> Column:
         """Tests the status in its own type, which lets Parquet evaluate the test in the scan."""
@@ -141,6 +148,12 @@ def _current_layout(raw: ExtractFields) -> Mapping[str, Column]:
     return _named(layout)
 
 
+@cache
+def _narrow_layout(raw: ExtractFields) -> Mapping[str, Column]:
+    amounts = _named({name: raw.plain_amount(field) for name, field in _AMOUNTS.items()})
+    return MappingProxyType({**_current_layout(raw), **amounts})
+
+
 @cache
 def _legacy_layout(raw: ExtractFields) -> Mapping[str, Column]:
     layout = {
@@ -173,6 +186,18 @@ def conform(extract: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _project(extract, keep, current_layout(extract))
 
 
+def conform_narrow(extract: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``conform`` with the amounts in the extract's own types, which are cheaper to shuffle."""
+    return _project(extract, keep, _narrow_layout(ExtractFields.of(extract, CURRENT_FIELDS)))
+
+
+def widen_amounts(rows: DataFrame) -> DataFrame:
+    """Finish ``conform_narrow``. The balance is added up anew, so no shuffle has to carry it."""
+    amounts = {name: F.col(name) for name in _AMOUNTS}
+    amounts[BALANCE] = reduce(add, amounts.values())
+    return rows.withColumns({n: value.try_cast(CONFORMED_TYPES[n]) for n, value in amounts.items()})
+
+
 def conform_legacy(extract: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The extract columns named in ``keep``, then the legacy layout."""
     return _project(extract, keep, legacy_layout(extract))

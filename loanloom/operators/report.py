@@ -1,6 +1,6 @@
 """The rows of the current and of the legacy report."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanloom.columns import SOURCE_CODE, quoted, repeated_names
 from loanloom.errors import InputError
-from loanloom.operators.conform import batch_date
+from loanloom.operators.conform import batch_date, widen_amounts
 from loanloom.operators.lookups import Tables, enrich
 from loanloom.operators.routing import accepted_loans
 
@@ -27,10 +27,17 @@ def report_rows(
 
 
 def loan_report(
-    extract: DataFrame, tables: Tables, source_code: str = DEFAULT_SOURCE_CODE
+    extract: DataFrame,
+    tables: Tables,
+    source_code: str = DEFAULT_SOURCE_CODE,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The current report: the accepted loans of a raw extract, enriched."""
-    return report_rows(accepted_loans(extract), tables, source_code)
+    """The current report: the accepted loans of a raw extract, enriched.
+
+    The extract columns in ``keep`` come first. Amounts are widened after the master's shuffle.
+    """
+    loans = accepted_loans(extract, keep, narrow=True)
+    return widen_amounts(report_rows(loans, tables, source_code))
 
 
 def batch_report(

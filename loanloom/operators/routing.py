@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 
 from loanloom.functions.status import EXCLUDED_STATUSES, Routing
-from loanloom.operators.conform import ExtractFields, conform
+from loanloom.operators.conform import ExtractFields, conform, conform_narrow
 
 
 def extract_routing(extract: DataFrame) -> Routing:
@@ -27,6 +27,10 @@ def exception_loans(extract: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return conform(extract.where(extract_routing(extract).exception), keep)
 
 
-def accepted_loans(extract: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Conformed loans that have another status and a real opening date."""
-    return conform(extract.where(extract_routing(extract).accepted), keep)
+def accepted_loans(extract: DataFrame, keep: Sequence[str] = (), narrow: bool = False) -> DataFrame:
+    """Conformed loans that have another status and a real opening date.
+
+    If ``narrow``, ``widen_amounts`` is left to the caller.
+    """
+    accepted = extract.where(extract_routing(extract).accepted)
+    return conform_narrow(accepted, keep) if narrow else conform(accepted, keep)

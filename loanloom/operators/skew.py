@@ -7,7 +7,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.columns import quoted
@@ -30,6 +30,11 @@ _BUCKETS = 1 << 20
 _BUCKET = "_key_bucket"
 
 
+def rows_per_piece(spark: SparkSession) -> int:
+    """The most rows of one key that a single task is left with."""
+    return int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
+
+
 def _bucket(hashed: Column) -> Column:
     return F.pmod(hashed, F.lit(_BUCKETS)).alias(_BUCKET)
 
@@ -45,14 +50,14 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Estimate key sizes in one pass over the key columns."""
         spark = rows.sparkSession
-        rows_per_piece = int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
+        piece_rows = rows_per_piece(spark)
         most_pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
-        sampled_per_piece = min(rows_per_piece, _SAMPLED_ROWS_PER_PIECE)
+        sampled_per_piece = min(piece_rows, _SAMPLED_ROWS_PER_PIECE)
         pieces = F.least(F.ceil(F.max("count") / sampled_per_piece), F.lit(most_pieces))
         found = Observation()
         table = materialize(
             rows.select(*keys)
-            .sample(sampled_per_piece / rows_per_piece, seed=0)
+            .sample(sampled_per_piece / piece_rows, seed=0)
             .groupBy(key_hash(keys).alias(KEY_HASH))
             .count()
             .where(F.col("count") > sampled_per_piece)

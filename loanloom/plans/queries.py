@@ -182,10 +182,11 @@ def report_table_compaction(
     spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
     """Store the report as daily deliveries would, merge its files, and summarise each date."""
-    stamped = accepted_loans(read_extract(spark, data_dir), PUBLICATION_STAMPS)
-    report = report_rows(stamped, read_lookups(spark, data_dir, REPORT_LOOKUPS))
+    tables = read_lookups(spark, data_dir, REPORT_LOOKUPS)
+    extract = read_extract(spark, data_dir)
+    report = loan_report(extract, tables, keep=PUBLICATION_STAMPS)
     table = ReportTable(spark, new_folder(spark, "report-table"))
-    table.publish_by_day(report)
+    table.publish_by_day(report, extract)
     upkeep = Upkeep(spark, table.path, report.drop(*PUBLICATION_STAMPS).schema)
     before = upkeep.compact(rows_per_file)
     measures = {

@@ -9,11 +9,12 @@ is finished, those dates must be neither read nor loaded.
 import json
 import math
 import uuid
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,10 +29,11 @@ from loanloom.operators.joins import left_join
 from loanloom.runtime import filesystem
 from loanloom.runtime.session import run_together
 from loanloom.runtime.workspace import materialize
+from loanloom.sinks.merging import stretches, write_merged
 
 ROWS_PER_FILE = 1_000_000
 
-_FILE, _PLACE = "_file", "_place"
+_FILE = "_file"
 
 
 def accounts_past_retention(records: DataFrame, closed_before: date) -> DataFrame:
@@ -73,24 +75,21 @@ class Upkeep:
         """
         if rows_per_file < 1:
             raise InputError("a file must be allowed at least one row")
-        files, size = self.files(), F.col("count")
-        dates = files.groupBy(BATCH).agg(
-            F.count("*").alias("files_before"), F.sum(size), F.max(size)
-        )
-        counts, wanted = {}, {}
-        for batch, present, rows, largest in dates.collect():
-            if present > (fewest := math.ceil(rows / rows_per_file)) or largest > rows_per_file:
-                counts[batch], wanted[batch] = rows, fewest
+        files, sizes = self.files(), defaultdict(dict)
+        # One short row per file, like the listing that any reader of the table holds.
+        for batch, file, count in files.collect():
+            sizes[batch][file] = count
+        counts, plan = {}, []
+        for batch, present in sizes.items():
+            rows, largest = sum(present.values()), max(present.values())
+            if len(present) > math.ceil(rows / rows_per_file) or largest > rows_per_file:
+                counts[batch] = rows
+                plan += [(batch, stretch) for stretch in stretches(present, rows_per_file)]
         if counts:
-            # A row's place in its date follows from the sizes of the files before its own.
-            before = F.sum(size).over(Window.partitionBy(BATCH).orderBy(_FILE)) - size
-            offsets = materialize(files.select(_FILE, before.alias(_PLACE)), "offsets")
-            origin = [F.col("_metadata.file_path").alias(_FILE), F.col("_metadata.row_index")]
-            rows = self.rows().where(F.col(BATCH).isin(*counts)).select("*", *origin)
-            placed = left_join(rows, offsets, [_FILE], unique=True, salt=["row_index"])
-            placed = placed.withColumn(_PLACE, F.col(_PLACE) + F.col("row_index"))
-            self._rewrite(placed.drop(_FILE, "row_index"), counts, wanted)
-        return dates.select(BATCH, "files_before")
+            schema = self.rows().schema
+            merge = partial(write_merged, self._spark, self._path, schema, plan)
+            self._rewrite(merge, schema, counts)
+        return files.groupBy(BATCH).agg(F.count("*").alias("files_before"))
 
     def purge(self, accounts: DataFrame) -> DataFrame:
         """Delete all rows of ``accounts``, and say for each date what it held and what it lost.
@@ -112,37 +111,40 @@ class Upkeep:
         affected = account.where(F.col("rows_purged") > 0).collect()
         if counts := {row[BATCH]: row.rows_before - row.rows_purged for row in affected}:
             kept = marked.where(F.col(BATCH).isin(*counts) & due.isNull()).drop("_due")
-            self._rewrite(kept, counts, files=dict.fromkeys(counts))
+            self._rewrite(kept.write.partitionBy(BATCH).parquet, kept.schema, counts)
         return account
 
     def _rewrite(
-        self, rows: DataFrame, counts: Mapping[date, int], files: Mapping[date, int | None]
+        self, write: Callable[[str], None], schema: StructType, counts: Mapping[date, int]
     ) -> None:
-        """Let ``rows`` replace the dates of ``counts``, provided that they have those counts."""
+        """Replace the dates of ``counts`` by what ``write`` stores, if that has those counts."""
         folder = f"{self._path}-rewrite-{uuid.uuid4().hex}"
-        rows.write.partitionBy(BATCH).parquet(folder)
-        stored = self._spark.read.schema(rows.schema).parquet(folder)
+        write(folder)
+        stored = self._spark.read.schema(schema).parquet(folder)
         found = dict(stored.groupBy(BATCH).count().collect())
         if wrong := [str(batch) for batch, count in counts.items() if found.get(batch, 0) != count]:
             raise CheckError(f"nothing was replaced: {', '.join(wrong)} would lose or gain rows")
-        note = {
-            "folder": folder,
-            "schema": rows.schema.jsonValue(),
-            "files": {str(batch): number for batch, number in files.items()},
-        }
+        note = {"folder": folder, "schema": schema.jsonValue(), "batches": [*map(str, counts)]}
         filesystem.write_text(self._spark, self._note, json.dumps(note))
         self._overwrite(**note)
         system, location = filesystem.locate(self._spark, folder)
         system.delete(location, True)
 
-    def _overwrite(self, folder: str, schema: dict, files: Mapping[str, int | None]) -> None:
-        stored = self._spark.read.schema(StructType.fromJson(schema)).parquet(folder)
-
-        def overwrite(batch: str, number: int | None) -> None:
-            rows = stored.where(F.col(BATCH) == date.fromisoformat(batch))
-            if number:
-                rows = rows.repartitionById(number, (F.col(_PLACE) % number).cast("int"))
-            rows.drop(BATCH, _PLACE).write.parquet(f"{self._path}/{BATCH}={batch}", "overwrite")
-
-        run_together(self._spark, (partial(overwrite, *entry) for entry in files.items()))
-        filesystem.write_text(self._spark, self._note, "")
+    def _overwrite(self, folder: str, schema: dict, batches: Sequence[str]) -> None:
+        """Overwrite each date with its first new file, and move the others in beside it."""
+        spark, columns = self._spark, StructType.fromJson(schema)
+
+        def overwrite(batch: str) -> None:
+            source, target = (f"{root}/{BATCH}={batch}" for root in (folder, self._path))
+            names = [n for n in filesystem.child_names(spark, source) if n.startswith("part-")]
+            # Once files were moved, overwriting the date again would lose them.
+            overwritten = f"{folder}/_overwritten/{batch}"
+            if not filesystem.exists(spark, overwritten):
+                first = spark.read.schema(columns).parquet(*(f"{source}/{n}" for n in names[:1]))
+                first.drop(BATCH).coalesce(1).write.parquet(target, "overwrite")
+                filesystem.write_text(spark, overwritten, "")
+            for name in names[1:]:
+                filesystem.move(spark, f"{source}/{name}", f"{target}/{name}")
+
+        run_together(spark, (partial(overwrite, batch) for batch in batches))
+        filesystem.write_text(spark, self._note, "")

@@ -53,6 +53,26 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"could not move {path} to {target}")
 
 
+def drop_second_level(spark: SparkSession, folder: str) -> None:
+    """Move the files that were just written to ``folder/*/NAME=VALUE`` up by one level.
+
+    The value goes into each file's name, which keeps apart the files of one task.
+    """
+    filesystem, location = locate(spark, folder)
+
+    def subfolders(parent: JavaObject) -> list[JavaObject]:
+        return [entry.getPath() for entry in filesystem.listStatus(parent) if entry.isDirectory()]
+
+    for upper in subfolders(location):
+        for lower in subfolders(upper):
+            value = lower.getName().partition("=")[2]
+            for file in (entry.getPath() for entry in filesystem.listStatus(lower)):
+                name = file.getName().replace(".", f"-{value}.", 1)
+                if not filesystem.rename(file, upper.suffix(f"/{name}")):
+                    raise OSError(f"could not move {file} to {upper}")
+            filesystem.delete(lower, False)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace one small text file."""
     write_bytes(spark, path, text.encode())

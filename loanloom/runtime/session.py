@@ -43,11 +43,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(key, value)
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(
+    spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int | None = None
+) -> list[T]:
     """Submit independent Spark actions at the same time and return their results in order.
 
     All steps have ended by the time that the first failure is raised.
     """
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

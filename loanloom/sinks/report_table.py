@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.columns import BATCH, PUBLISHED_AT, RECORD_ID
-from loanloom.runtime.filesystem import qualified
+from loanloom.functions.publication import ON_TIME_DAYS, delay_days
+from loanloom.operators.skew import rows_per_piece
+from loanloom.runtime.filesystem import drop_second_level, qualified
 from loanloom.sinks.files import counted, decimal_layout
 
+_DAY = "_day"
+
 
 class ReportTable:
     """A report table at ``path``; with a ``name`` it is also kept in the session's catalog."""
@@ -40,12 +44,27 @@ class ReportTable:
             else:
                 writer.option("path", self.path).saveAsTable(self.name)
 
-    def publish_by_day(self, stamped: DataFrame) -> None:
-        """``publish`` with the files that daily deliveries would leave, given the rows' stamps."""
+    def publish_by_day(self, stamped: DataFrame, source: DataFrame | None = None) -> None:
+        """``publish`` with the files that daily deliveries would leave, given the rows' stamps.
+
+        A batch has few days on which it is on time. If those are large, every task writes its own
+        rows of them; only the rest is brought together by day. Days are sized in ``source``, if
+        the rows that ``stamped`` was made from are given, which spares running its joins twice.
+        """
         day = F.unix_date(F.col(PUBLISHED_AT).cast("date"))
-        days = [number for (number,) in stamped.select(day).distinct().collect()] or [0]
-        place = (F.array_position(F.lit(days), day) - 1).cast("int")
-        self.publish(stamped.repartitionById(len(days), place).drop(RECORD_ID, PUBLISHED_AT))
+        sizes = (stamped if source is None else source).groupBy(day).count().collect()
+        most = rows_per_piece(self._spark)
+        is_large = day.isin([number for number, count in sizes if count > most])
+        stays = (is_large & delay_days().between(0, ON_TIME_DAYS)).eqNullSafe(True)
+        dated = stamped.withColumn(_DAY, day)
+        gathered = dated.where(~stays).hint("rebalance", _DAY)
+        rows = dated.where(stays).union(gathered).drop(RECORD_ID, PUBLISHED_AT)
+        if self.name is not None:
+            self.publish(rows.drop(_DAY).limit(0))
+        with decimal_layout(self._spark, self._legacy_decimals):
+            self._writer(rows, "static").partitionBy(BATCH, _DAY).save(self.path)
+        drop_second_level(self._spark, self.path)
+        self.refresh()
 
     def replace_batch(self, report: DataFrame, batch: date) -> int:
         """Replace or add one date's folder with that date's rows of ``report``, and count them.

@@ -45,6 +45,13 @@ def test_master_beyond_the_threshold_is_the_only_shuffled_join(plan_of):
     assert operators(plan, "Exchange") == 2
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_amounts_are_widened_and_added_up_after_the_master_join(plan_of):
+    shuffled = "".join(re.findall(r"\) Exchange\nInput.*", plan_of("reporting_flow")))
+    assert "CIF_CUSTOMER_KEY" in shuffled
+    assert "ACCOUNT_BALANCE" not in shuffled
+
+
 def test_master_join_can_spill_however_small_the_master_looks(spark, plan_of):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
         assert operators(plan_of("join_account_master"), "SortMergeJoin") == 1

@@ -9,6 +9,7 @@ from loanloom import commands
 from loanloom.plans import upkeep
 from loanloom.plans.queries import lookup_release_backfill
 from loanloom.plans.upkeep import Upkeep, accounts_past_retention
+from loanloom.runtime import filesystem
 from loanloom.sinks.report_table import ReportTable
 from tests.rows import FEB, JAN, MAR, padded, record, records, tuples, write_tables
 
@@ -58,6 +59,37 @@ def test_compaction_survives_a_stop_and_leaves_compact_dates_alone(spark, tmp_pa
     assert files(folder) == compacted
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_large_delivery_is_shared_by_tasks_and_no_file_mixes_days(spark, tmp_path):
+    days = [1] * 12 + [2, 20, 20, 21]
+    rows = records(spark, *(record(str(n), published_at=datetime(2024, 2, n)) for n in days))
+    table = ReportTable(spark, str(tmp_path / "report"), "report_by_day")
+    table.publish_by_day(rows.repartition(3))
+
+    found = (pq.read_table(file)["ACCOUNT_NUMBER"] for file in files(tmp_path / "report"))
+    held = sorted(sorted({*map(int, accounts.to_pylist())}) for accounts in found)
+    assert held.count([1]) > 1
+    assert [days for days in held if days != [1]] == [[2], [20], [21]]
+    assert tuples(spark.table(table.name), "ACCOUNT_NUMBER") == tuples(rows, "ACCOUNT_NUMBER")
+
+
+def test_a_stop_while_merged_files_are_moved_in_loses_no_row(spark, tmp_path, monkeypatch):
+    folder, move = tmp_path / "the report", filesystem.move
+    rows = (record(str(n), published_at=datetime(2024, 2, 10 + n % 2)) for n in range(11))
+    table = stored(spark, folder, *rows)
+    before = tuples(table.rows())
+
+    def move_and_stop(*given):
+        move(*given)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(filesystem, "move", move_and_stop)
+        table.compact(rows_per_file=4)
+    assert tuples(table.rows()) == before
+    assert sorted(files(folder).values()) == [3, 4, 4]
+
+
 def test_only_real_accounts_that_stayed_closed_are_past_retention(spark):
     loans = records(
         spark,
