@@ -27,6 +27,14 @@ def unescaped(text: Column) -> Column:
     return text
 
 
+def without_padding(amount: Column) -> Column:
+    """A decimal that has a fraction as text, without the zeros that only fill up its scale."""
+    text = amount.cast("string")
+    trimmed = F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))
+    # Outside ANSI mode Spark gives tiny amounts an exponent, whose zeros count.
+    return F.when(amount == 0, "0").when(text.contains("E"), text).otherwise(trimmed)
+
+
 def lines_of(content: Column) -> Column:
     """The non-empty lines of a lookup file. Each may end in LF or CRLF, also inside quotes."""
     text = F.regexp_replace(content, rf"\A{BYTE_ORDER_MARK}", "")

@@ -6,15 +6,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from loanloom.columns import map_texts
-from loanloom.functions.delimiting import LINE_BREAKS, escaped
+from loanloom.columns import map_texts, quoted
+from loanloom.functions.delimiting import LINE_BREAKS, escaped, without_padding
 from loanloom.runtime import filesystem
 from loanloom.runtime.session import session_settings
 from loanloom.sinks.csv_parts import write_joined
 
 _log = logging.getLogger(__name__)
 
+_CENT_DIGITS = 2
+
 
 def dealt_out(rows: DataFrame, parts: int | None) -> DataFrame:
     """``rows`` shuffled into that many equal parts; as they are if no number is given."""
@@ -37,6 +40,13 @@ def _logged_count(written: Observation, path: str) -> int:
     return count
 
 
+def _short_amounts(rows: DataFrame) -> DataFrame:
+    """Amounts in cents keep both digits; those of a wider scale are written without padding."""
+    decimals = (field for field in rows.schema if isinstance(field.dataType, DecimalType))
+    wide = (field.name for field in decimals if field.dataType.scale > _CENT_DIGITS)
+    return rows.withColumns({name: without_padding(F.col(quoted(name))) for name in wide})
+
+
 def write_csv(
     rows: DataFrame, path: str, files: int | None = None, escaping: str = LINE_BREAKS
 ) -> int:
@@ -47,7 +57,7 @@ def write_csv(
     """
     spark = rows.sparkSession
     mount = None if files is None else filesystem.mounted(spark, path)
-    lines = map_texts(rows, lambda text: escaped(text, escaping))
+    lines = _short_amounts(map_texts(rows, lambda text: escaped(text, escaping)))
     lines, written = counted(lines if mount else dealt_out(lines, files))
     writer = lines.write.options(
         header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False

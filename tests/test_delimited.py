@@ -111,6 +111,18 @@ def test_tasks_that_undo_each_other_leave_no_complete_delivery(spark, tmp_path,
     assert not (tmp_path / "delivery" / "_SUCCESS").exists()
 
 
+@pytest.mark.usefixtures("any_ansi_mode")
+def test_wide_amounts_are_written_without_padding_and_keep_their_value(spark, tmp_path):
+    plain = ["0", "100", "-0.5", "40420.96", "9" * 28 + "." + "9" * 10]
+    texts = frame(spark, "n int, text string", enumerate([*plain, "1E-10", "-1E-7", None]))
+    amounts = texts.selectExpr("n", "cast(text as decimal(38,10)) as amount")
+    write_csv(amounts, str(tmp_path / "delivery"))
+    written = dict(tuples(read_delivery(spark, str(tmp_path / "delivery"), "n int, amount string")))
+    assert [written[n] for n in range(len(plain))] == plain
+    read = read_delivery(spark, str(tmp_path / "delivery"), "n int, amount decimal(38,10)")
+    assert tuples(read) == tuples(amounts)
+
+
 def test_a_store_that_is_not_mounted_gets_its_two_files_too(spark, tmp_path):
     with session_settings(spark, {"fs.viewfs.mounttable.store.link./out": tmp_path.as_uri()}):
         assert write_csv(spark.range(50), "viewfs://store/out/delivery", files=2) == 50
