@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from loanloom.columns import ACCOUNT, BATCH, CONFORMED_COLUMNS, PUBLISHED_AT, schema_of
 from loanloom.functions.keys import KEY_HASH
 from loanloom.operators.conform import PUBLICATION_STAMPS
-from loanloom.operators.snapshots import LOAN_COLUMNS, PUBLICATION_ORDER, by_account
+from loanloom.operators.snapshots import LOAN_COLUMNS, PUBLICATION_ORDER, by_account, with_account
 from loanloom.sinks.versioned_table import VersionedTable
 
 # A record of a later batch beats one of an earlier batch, however late that was published.
 RECENCY = (BATCH, *PUBLICATION_ORDER)
 
+_SHARE = "_share"
+
 
 class CurrentAccounts:
     """The table under ``path``. Loads may be merged in any order and any number of times."""
@@ -29,8 +31,12 @@ class CurrentAccounts:
         unnumbered = records.where(F.col(ACCOUNT).isNull())
         unnumbered.write.parquet(f"{self.quarantine_path}/load_no={load_no}", mode="overwrite")
         arriving = records.withColumn("first_seen", F.col(BATCH))
+        rows = with_account(self._table.read().unionByName(arriving))
+        # Choosing a whole record makes a task sort all its rows, so each first gets a bounded
+        # share. Shares go by a column that is no grouping key: only then may Spark cut a large one.
+        shared_out = rows.withColumn(_SHARE, F.hash(ACCOUNT)).hint("rebalance", _SHARE)
         merged = (
-            by_account(self._table.read().unionByName(arriving))
+            by_account(shared_out)
             .groupBy(KEY_HASH, ACCOUNT)
             .agg(
                 F.max(F.struct(*RECENCY, *LOAN_COLUMNS)).alias("newest"),

@@ -90,6 +90,24 @@ def test_late_record_does_not_overwrite_a_newer_batch(spark, tmp_path):
     assert spark.read.parquet(accounts.quarantine_path).count() == 1
 
 
+def test_a_hot_account_is_divided_before_it_is_sorted(spark, tmp_path, monkeypatch, capsys):
+    write_full = VersionedTable.write_full
+
+    def explain_and_write(table, version, rows):
+        rows.collect()
+        rows.explain()
+        write_full(table, version, rows)
+
+    monkeypatch.setattr(VersionedTable, "write_full", explain_and_write)
+    accounts = CurrentAccounts(spark, str(tmp_path))
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64"}):
+        accounts.merge(1, records(spark, *(record("1", day) for day in [JAN, MAR, FEB] * 20)))
+    plan = capsys.readouterr().out
+    assert "skewed" in plan
+    assert "Sort" not in plan[plan.rindex("Exchange") :]
+    assert tuples(accounts.read(), "INFORMATION_DATE", "first_seen") == [(MAR, JAN)]
+
+
 def test_late_and_restated_records_split_and_join_versions(spark, tmp_path):
     history = DerivedTable(spark, str(tmp_path), STATUS_HISTORY)
 
