@@ -17,6 +17,8 @@ _PIECE = "_piece"
 _RIGHT_PIECE = "_right_piece"
 _RIGHT_PIECES = "_right_pieces"
 _SLOT = "_slot"
+# Enough to sort the keys of one task quickly. More bits would not compress in the shuffle.
+_SLOT_MASK = (1 << 24) - 1
 _STATE = "_state"
 _KEY_LIST_BROADCAST_BYTES = 8 * 1024 * 1024
 
@@ -63,7 +65,8 @@ def _join_splitting_left(
     """Scatter a hot key's left rows over pieces and give every piece that key's right rows."""
 
     def slotted(side: DataFrame) -> DataFrame:
-        return side.withColumn(_SLOT, key_hash(hot.keys).bitwiseXOR(F.col(_PIECE))).drop(_PIECE)
+        slot = key_hash(hot.keys).bitwiseAND(_SLOT_MASK).bitwiseXOR(F.col(_PIECE))
+        return side.withColumn(_SLOT, slot).drop(_PIECE)
 
     left, right = slotted(hot.scatter(left, _PIECE, salt)), slotted(hot.replicate(right, _PIECE))
     return left.join(right, [_SLOT, *hot.keys, *also_on], "left")

@@ -9,6 +9,7 @@ from loanloom.catalog import all_queries
 from loanloom.columns import BATCH, CONFORMED_COLUMNS
 from loanloom.operators import lookups
 from loanloom.operators.conform import source_fields
+from loanloom.operators.joins import left_join
 from loanloom.operators.report import batch_report, loan_report
 from loanloom.runtime.session import session_settings
 from loanloom.sources.tables import read_lookups
@@ -30,6 +31,17 @@ def operators(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
+def shuffled_bytes(rows):
+    def below(node):
+        own, children = node.metrics().get("shuffleBytesWritten"), node.children()
+        others = sum(below(children.apply(place)) for place in range(children.size()))
+        return others + (own.get().value() if own.isDefined() else 0)
+
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+        return below(rows._jdf.queryExecution().executedPlan())
+
+
 def test_report_of_small_tables_needs_no_shuffle_and_filters_in_the_scan(plan_of):
     plan = plan_of("reporting_flow")
     assert operators(plan, "BroadcastHashJoin") == 5
@@ -52,6 +64,15 @@ def test_amounts_are_widened_and_added_up_after_the_master_join(plan_of):
     assert "ACCOUNT_BALANCE" not in shuffled
 
 
+def test_balancing_a_join_adds_few_bytes_to_a_shuffled_row(spark):
+    account = F.lpad(F.col("id").cast("string"), 25, "0").alias("account")
+    left, right = (spark.range(first, first + 20_000).select(account) for first in (0, 5_000))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plain = shuffled_bytes(left.join(right, "account", "left"))
+        balanced = shuffled_bytes(left_join(left, right, ["account"]))
+    assert 0 < (balanced - plain) / 40_000 < 7
+
+
 def test_master_join_can_spill_however_small_the_master_looks(spark, plan_of):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
         assert operators(plan_of("join_account_master"), "SortMergeJoin") == 1
