@@ -1,5 +1,6 @@
 """Small file operations on any file system that the cluster's Hadoop client can reach."""
 
+from collections.abc import Sequence
 from pathlib import Path
 
 from py4j.java_gateway import JavaObject
@@ -23,6 +24,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def real_folder(spark: SparkSession, folder: str) -> str:
+    """Where ``folder`` lies behind any mount table such as ``viewfs:``. It is made if missing."""
+    filesystem, location = locate(spark, folder)
+    if not filesystem.exists(location):
+        filesystem.mkdirs(location)
+    return filesystem.resolvePath(location).toString()
+
+
 def mounted(spark: SparkSession, path: str) -> Path | None:
     """``path`` as the operating system knows it, unless it lies in a store such as HDFS or S3."""
     filesystem, location = locate(spark, path)
@@ -44,6 +53,31 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def file_sizes(spark: SparkSession, folder: str, prefix: str) -> dict[str, int]:
+    """The bytes of each file in ``folder`` whose name begins with ``prefix``, by its path."""
+    filesystem, location = locate(spark, folder)
+    sizes = {entry.getPath().getName(): entry.getLen() for entry in filesystem.listStatus(location)}
+    return {f"{folder}/{name}": sizes[name] for name in sorted(sizes) if name.startswith(prefix)}
+
+
+def can_concatenate(spark: SparkSession, folder: str) -> bool:
+    """Whether the store itself joins files in ``folder``, as HDFS does outside encryption zones."""
+    filesystem, location = locate(spark, folder)
+    offered = filesystem.hasPathCapability(location, "fs.capability.paths.concat")
+    return offered and not filesystem.getFileStatus(location).isEncrypted()
+
+
+def concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> None:
+    """Have the store join non-empty files into a new one beside them. It may use them up."""
+    filesystem, location = locate(spark, target)
+    kind = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    paths = spark.sparkContext._gateway.new_array(kind, len(sources))
+    for place, source in enumerate(sources):
+        paths[place] = hadoop_path(spark, source)
+    filesystem.create(location, False).close()
+    filesystem.concat(location, paths)
+
+
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Move a file or folder to ``target``, whose parent is made if it is missing."""
     filesystem, location = locate(spark, path)

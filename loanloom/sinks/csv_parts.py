@@ -1,47 +1,93 @@
-"""Joining the CSV parts that many tasks wrote into a fixed number of files, on a shared mount.
+"""Joining the CSV parts that many tasks wrote into a fixed number of files.
 
-The sizes of the parts tell where each belongs in its file, so tasks copy them there side by side.
-No task handles more than one part, and the driver reads only a line for each file.
+On a shared mount the sizes of the parts tell where each belongs in its file, so tasks copy them
+there side by side, a bounded piece each. HDFS joins them itself, by relinking their blocks. The
+driver handles only names, sizes and a line for each file.
 """
 
 import math
 import os
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.errors import CheckError
 from loanloom.runtime import filesystem
 
 _BLOCK_BYTES = 4 * 1024 * 1024
+_PIECE_BYTES = 64 * 1024 * 1024
 
-# A part, the start and length of whole lines in it, and the file and offset that they go to.
+# A part, the start and length of some bytes in it, and the file and offset that they go to.
 _Piece = tuple[str, int, int, str, int]
 
 
-def write_joined(spark: SparkSession, writer: DataFrameWriter, folder: Path, files: int) -> None:
-    """Overwrite ``folder`` with ``files`` files of about equal size, or one if there is no row.
+def can_join(spark: SparkSession, path: str) -> bool:
+    """Whether a file in the folder ``path`` can be made of what several tasks wrote."""
+    folder = filesystem.real_folder(spark, path)
+    return bool(filesystem.mounted(spark, folder)) or filesystem.can_concatenate(spark, folder)
 
-    ``writer`` must write a header and one line per row. ``_SUCCESS`` is written last.
+
+def write_joined(lines: DataFrame, path: str, files: int, options: Mapping[str, str]) -> None:
+    """Overwrite ``path`` with ``files`` files that each have a header, or one if there is no row.
+
+    Under the CSV ``options`` each row must be one line. ``_SUCCESS`` is written last.
     """
-    unmarked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.csv(f"file:{folder}", mode="overwrite", compression="none")
+    spark = lines.sparkSession
+    folder = filesystem.real_folder(spark, path)
+    mount = filesystem.mounted(spark, folder)
+    unmarked = lines.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.options(**options).csv(path, mode="overwrite", compression="none", header=bool(mount))
+    if mount:
+        _join_on_mount(spark, mount, files)
+    else:
+        names = F.to_csv(F.struct(*map(F.lit, lines.columns)), options)
+        (header,) = spark.range(1, numPartitions=1).select(names).first()
+        _join_in_store(spark, folder, files, f"{header}\n")
+    filesystem.write_text(spark, f"{folder}/_SUCCESS", "")
+
+
+def _file_names(files: int) -> list[str]:
+    run = uuid.uuid4()
+    return [f"part-{number:05d}-{run}.csv" for number in range(files)]
+
+
+def _discard(spark: SparkSession, folder: str, parts: Iterable[str]) -> None:
+    """Remove the parts that were just written to ``folder`` and joined, if they are still there."""
+    system, _ = filesystem.locate(spark, folder)
+    for part in parts:
+        system.delete(filesystem.hadoop_path(spark, part), False)
+
+
+def _join_in_store(spark: SparkSession, folder: str, files: int, header: str) -> None:
+    """Deal whole parts, which have no header, to the files, and let the store join each file's."""
+    sizes = filesystem.file_sizes(spark, folder, "part-")
+    filled = sorted(filter(sizes.get, sizes), key=sizes.get)
+    names = _file_names(files if filled else 1)
+    headers = [f"{folder}/_header-{name}" for name in names]
+    for number, name in enumerate(names):
+        filesystem.write_text(spark, headers[number], header)
+        sources = [headers[number], *filled[number::files]]
+        filesystem.concatenate(spark, sources, f"{folder}/_{name}")
+    _discard(spark, folder, [*headers, *sizes])
+    for name in names:
+        filesystem.move(spark, f"{folder}/_{name}", f"{folder}/{name}")
+
+
+def _join_on_mount(spark: SparkSession, folder: Path, files: int) -> None:
+    """Let tasks copy the parts, which each have a header, into files of about equal size."""
     parts = sorted(folder.glob("part-*"))
     header = _line_from(parts[0], 0)
     if any(part.stat().st_size > len(header) for part in parts):
-        run = uuid.uuid4()
-        hidden = [folder / f"_part-{number:05d}-{run}.csv" for number in range(files)]
+        hidden = [folder / f"_{name}" for name in _file_names(files)]
         for file in hidden:
             file.write_bytes(header)
-        _copy(spark, [*_pieces(parts, hidden, len(header))])
-        system, _ = filesystem.locate(spark, f"file:{folder}")
-        for part in parts:
-            system.delete(filesystem.hadoop_path(spark, f"file:{part}"), False)
+        _copy(spark, [*_bounded(_pieces(parts, hidden, len(header)))])
+        _discard(spark, f"file:{folder}", (f"file:{part}" for part in parts))
         for file in hidden:
             file.rename(folder / file.name.removeprefix("_"))
-    (folder / "_SUCCESS").touch()
 
 
 def _line_from(part: Path, start: int) -> bytes:
@@ -66,6 +112,13 @@ def _pieces(parts: Sequence[Path], files: Sequence[Path], header_bytes: int) ->
                 number, filled = number + 1, 0
 
 
+def _bounded(pieces: Iterable[_Piece]) -> Iterator[_Piece]:
+    """Cut long pieces up, as a well compressed input split can make a part of any size."""
+    for part, start, length, file, offset in pieces:
+        for done in range(0, length, _PIECE_BYTES):
+            yield part, start + done, min(_PIECE_BYTES, length - done), file, offset + done
+
+
 def _copy(spark: SparkSession, pieces: Sequence[_Piece]) -> None:
     """Copy each piece in a task of its own, then check that no task has undone another's work."""
 

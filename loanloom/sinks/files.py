@@ -12,11 +12,12 @@ from loanloom.columns import map_texts, quoted
 from loanloom.functions.delimiting import LINE_BREAKS, escaped, without_padding
 from loanloom.runtime import filesystem
 from loanloom.runtime.session import session_settings
-from loanloom.sinks.csv_parts import write_joined
+from loanloom.sinks.csv_parts import can_join, write_joined
 
 _log = logging.getLogger(__name__)
 
 _CENT_DIGITS = 2
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def dealt_out(rows: DataFrame, parts: int | None) -> DataFrame:
@@ -53,19 +54,15 @@ def write_csv(
     """Overwrite ``path`` with CSV, in ``files`` files if that is given, and count the rows.
 
     Every file has a header, outer spaces are kept, and a row is always a single line. On a shared
-    mount all tasks fill those files together; other stores allow a file only one writer.
+    mount or HDFS all tasks fill those files together; a store like S3 allows a file one writer.
     """
-    spark = rows.sparkSession
-    mount = None if files is None else filesystem.mounted(spark, path)
+    joined = files is not None and can_join(rows.sparkSession, path)
     lines = _short_amounts(map_texts(rows, lambda text: escaped(text, escaping)))
-    lines, written = counted(lines if mount else dealt_out(lines, files))
-    writer = lines.write.options(
-        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
-    if mount:
-        write_joined(spark, writer, mount, files)
+    lines, written = counted(lines if joined else dealt_out(lines, files))
+    if joined:
+        write_joined(lines, path, files, _KEEP_SPACES)
     else:
-        writer.csv(path, mode="overwrite")
+        lines.write.options(**_KEEP_SPACES).csv(path, mode="overwrite", header=True)
     return _logged_count(written, path)
 
 

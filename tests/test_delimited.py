@@ -7,6 +7,7 @@ import pytest
 
 from loanloom.errors import CheckError, InputError
 from loanloom.operators.lookups import CODE_LOOKUPS
+from loanloom.runtime import filesystem
 from loanloom.runtime.session import run_together, session_settings
 from loanloom.sinks import csv_parts
 from loanloom.sinks.files import write_code_table, write_csv
@@ -129,3 +130,71 @@ def test_a_store_that_is_not_mounted_gets_its_two_files_too(spark, tmp_path):
     assert len([*tmp_path.glob("delivery/*.csv")]) == 2
     read = read_delivery(spark, str(tmp_path / "delivery"), "id bigint")
     assert tuples(read) == tuples(spark.range(50))
+
+
+def test_all_tasks_fill_two_files_behind_a_mount_table(spark, tmp_path, stage_widths):
+    with session_settings(spark, {"fs.viewfs.mounttable.linked.link./out": tmp_path.as_uri()}):
+        assert write_csv(spark.range(50, numPartitions=6), "viewfs://linked/out/delivery", 2) == 50
+    assert 6 in stage_widths() and 2 not in stage_widths()
+    assert len([*tmp_path.glob("delivery/*.csv")]) == 2
+    read = read_delivery(spark, str(tmp_path / "delivery"), "id bigint")
+    assert tuples(read) == tuples(spark.range(50))
+
+
+def test_several_tasks_copy_one_large_part(spark, tmp_path, stage_widths, monkeypatch):
+    monkeypatch.setattr(csv_parts, "_PIECE_BYTES", 101)
+    rows = spark.range(100, 400, numPartitions=1)
+    write_csv(rows, str(tmp_path / "delivery"), files=2)
+    assert max(stage_widths()) == 12
+    assert tuples(read_delivery(spark, str(tmp_path / "delivery"), "id bigint")) == tuples(rows)
+
+
+@pytest.fixture
+def unmounted(monkeypatch):
+    monkeypatch.setattr(filesystem, "mounted", lambda *_: None)
+
+
+@pytest.fixture
+def joining_store(spark, unmounted):
+    """Without its checksums, Hadoop's local file system offers to join files, as HDFS does."""
+    settings = {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.mark.usefixtures("joining_store")
+@pytest.mark.parametrize(("count", "files"), [(500, 2), (500, 9), (1, 2)])
+def test_a_store_joins_what_all_tasks_wrote(spark, tmp_path, stage_widths, count, files):
+    folder = tmp_path / "100% a delivery"
+    for _ in range(2):
+        assert write_csv(spark.range(count, numPartitions=6), str(folder), files) == count
+    assert 6 in stage_widths() and files not in stage_widths()
+    lines = [file.read_text().splitlines() for file in folder.glob("part-*.csv")]
+    assert [header for header, *_ in lines] == ["id"] * files
+    assert sorted(int(line) for _, *body in lines for line in body) == [*range(count)]
+    assert [file.name for file in folder.glob("_*")] == ["_SUCCESS"]
+
+
+@pytest.mark.parametrize("store", ["joining_store", "unmounted"])
+@pytest.mark.parametrize(("rows", "made"), [([*AWKWARD, (1_000, "")], 2), ([], 1)])
+def test_any_store_keeps_every_character_and_name(spark, tmp_path, request, store, rows, made):
+    request.getfixturevalue(store)
+    name, folder = ' té, "xt" ', tmp_path / "delivery"
+    named = frame(spark, "n int, text string", rows).toDF("n", name)
+    assert write_csv(named, str(folder), files=2) == len(rows)
+    assert len([*folder.glob("*.csv")]) == made
+    assert tuples(read_delivery(spark, str(folder), f"n int, `{name}` string")) == rows
+
+
+@pytest.mark.usefixtures("joining_store")
+def test_a_store_that_fails_to_join_leaves_no_complete_delivery(spark, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise OSError("refused")
+
+    monkeypatch.setattr(filesystem, "concatenate", refuse)
+    with pytest.raises(OSError, match="refused"):
+        write_csv(spark.range(50), str(tmp_path / "delivery"), files=2)
+    assert not (tmp_path / "delivery" / "_SUCCESS").exists()
